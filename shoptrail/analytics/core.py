@@ -8,9 +8,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions import pages
 from shoptrail.functions.defaults import with_defaults
+from shoptrail.operators.frames import union_all
 from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
-from shoptrail.schemas import BATCH_HOUR, BROWSER, SIDE_FEEDS, Feed, RawTables
+from shoptrail.schemas import (
+    BATCH_HOUR,
+    BROWSER,
+    DEVICE,
+    GEO,
+    ITEM_ATTRIBUTES,
+    LOCATION,
+    SIDE_FEEDS,
+    Feed,
+    RawTables,
+)
 from shoptrail.session import run_together
 
 
@@ -36,7 +48,8 @@ def side_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     keyed = with_defaults(rows.where(F.col(feed.key) != ""), [*feed.columns, BATCH_HOUR])
     if feed.key == "event_id":
-        return keyed
+        # As large as the browser feed, so never worth broadcasting.
+        return keyed.hint("merge")
     return keyed.groupBy(*feed.columns).agg(F.min(BATCH_HOUR).alias(BATCH_HOUR))
 
 
@@ -53,21 +66,57 @@ def core_events(
     ``as_loaded``, an event sees only side rows of its own or an earlier batch hour, which is what
     an hourly load finds in the raw tables when the event arrives.
     """
-    hot = hot or find_hot_ids(raw.browser)
+    lookups = {
+        key: [_lookup(raw.of(feed), feed, as_loaded) for feed in sides if feed.key == key]
+        for key in ("event_id", "click_id")
+    }
+    events = _join(raw.browser, lookups["event_id"], lookups["click_id"], hot)
+    attributes = [name for feed in sides for name in feed.attributes]
+    return with_defaults(events, [*BROWSER.columns, *attributes, BATCH_HOUR])
 
-    def lookups(key: str) -> list[Lookup]:
-        return [_lookup(raw.of(feed), feed, as_loaded) for feed in sides if feed.key == key]
 
-    events = with_defaults(raw.browser, [*BROWSER.columns, BATCH_HOUR])
+def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
+    """Core without the columns and repeats that cannot change which items count as bought.
+
+    Core repeats an event for every combination of its session's geo and device rows. The repeats
+    are neighbours in session order, so only the last one leads to another page, and that one has
+    the greatest device row. Repeated confirmations are all checkout steps, but the rule looks two
+    steps ahead, so three of them stand for any larger number.
+    """
+    variants = union_all(
+        [
+            side_rows(raw.geo, GEO).selectExpr("click_id", "true AS place"),
+            side_rows(raw.device, DEVICE).select(
+                "click_id", F.struct(*DEVICE.attributes).alias("device")
+            ),
+        ]
+    )
+    device_columns = [name for name in DEVICE.attributes if name in ITEM_ATTRIBUTES]
+    sessions = variants.groupBy("click_id").agg(
+        *(F.max("device")[name].alias(name) for name in device_columns),
+        F.expr("greatest(count(place), 1) * greatest(count(device), 1)").alias("variants"),
+    )
+    by_event = [_lookup(raw.location, LOCATION, as_loaded=False)]
+    events = _join(raw.browser, by_event, [Lookup(sessions.hint("shuffle_hash"))], hot)
+
+    is_repeated = (F.col("variants") > 1) & pages.is_page(pages.CONFIRMATION)
+    copies = F.when(is_repeated, F.least("variants", F.lit(3))).otherwise(1)
+    repeated = events.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    return with_defaults(repeated, [*BROWSER.columns, *LOCATION.attributes, *device_columns])
+
+
+def _join(
+    browser: DataFrame, by_event: list[Lookup], by_session: list[Lookup], hot: HotIds | None
+) -> DataFrame:
+    hot = hot or find_hot_ids(browser)
+    events = with_defaults(browser, [*BROWSER.columns, BATCH_HOUR])
     spread_by = ["event_id", "event_timestamp"]
     if hot.events:
         # Rows with one event id tend to be exact copies, which only their input split tells apart.
         events = events.withColumn("_split", F.spark_partition_id())
         spread_by.append("_split")
-    events = salted_left_join(events, lookups("event_id"), hot.events, spread_by)
-    events = salted_left_join(events, lookups("click_id"), hot.sessions, spread_by)
-    attributes = [name for feed in sides for name in feed.attributes]
-    return with_defaults(events, [*BROWSER.columns, *attributes, BATCH_HOUR])
+    events = salted_left_join(events, by_event, hot.events, spread_by)
+    return salted_left_join(events, by_session, hot.sessions, spread_by)
 
 
 def _lookup(rows: DataFrame, feed: Feed, as_loaded: bool) -> Lookup:

@@ -115,6 +115,22 @@ def buyer_shares(purchases: DataFrame, column: str) -> DataFrame:
     return slices.withColumn("share", F.try_divide("buyers", overall(slices, F.sum("buyers"))))
 
 
+def charts(purchases: DataFrame) -> dict[str, DataFrame]:
+    """The headline block and the nine purchase charts, by title."""
+    return {
+        "totals": kpi_summary(purchases),
+        "sales by hour": sales_by_hour(purchases).orderBy("hr"),
+        "items by hour": items_by_hour(purchases).orderBy("hr"),
+        "top pages": top_purchase_pages(purchases),
+        **{
+            f"purchases by {tag}": purchases_by(purchases, f"utm_{tag}").orderBy(F.desc("items"))
+            for tag in ("source", "campaign", "content", "medium")
+        },
+        "buyers by source": buyers_by(purchases, "utm_source").orderBy(F.desc("buyers")),
+        "buyers by browser": buyer_shares(purchases, "browser_name").orderBy(F.desc("buyers")),
+    }
+
+
 def sales_cube(purchases: DataFrame) -> DataFrame:
     """Exact totals for every combination of day, browser, device and source; null means all."""
     return (

@@ -36,7 +36,9 @@ _STEP_COLUMNS = ("click_id", "event_id", "event_timestamp", "page_url", "cur_typ
 
 def in_session_order(core: DataFrame, keep: Sequence[str], hot: HotKeys | None) -> Sequences:
     """Core rows by session. A session is all rows of one click id, however long its pauses."""
-    return Sequences.of(core, ["click_id"], SESSION_ORDER, hot, keep)
+    present = set(core.columns)
+    order = [name for name in SESSION_ORDER if name in present]
+    return Sequences.of(core, ["click_id"], order, hot, keep)
 
 
 def page_types(core: DataFrame) -> DataFrame:
@@ -144,12 +146,13 @@ def _steps(sessions: Sequences) -> Sequences:
     def goes(page: str, next_page: str) -> Column:
         return (F.col("next_step") == next_page) & pages.is_page(page)
 
-    return _moves(sessions).where(
+    is_step = (
         ((F.col("next_step") == pages.CART) & pages.is_product())
         | goes(pages.CART, pages.PAYMENT)
         | goes(pages.PAYMENT, pages.CONFIRMATION)
         | pages.is_page(pages.CONFIRMATION)
     )
+    return _moves(sessions).where(is_step).settle()
 
 
 def _with_converted(steps: Sequences) -> Sequences:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
 from shoptrail.functions import pages
+from shoptrail.functions.defaults import or_default
 from shoptrail.operators.cooccurrence import repeated_pairs
 from shoptrail.operators.frames import overall, union_all
-from shoptrail.operators.skew import HotKeys
+from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
 from shoptrail.schemas import ORDER_KEY
 from shoptrail.session import task_slots
 from shoptrail.storage.scratch import materialize
@@ -44,19 +45,30 @@ def product_conversion(core: DataFrame, hot: HotKeys | None = None) -> DataFrame
     )
 
 
-def abandoned_carts(core: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Products that a session did not buy after last carting them, with the user to remind."""
-    sessions = funnel.in_session_order(core, [*_VIEW_COLUMNS, "user_custom_id"], hot)
-    return (
-        funnel.cart_adds(sessions.total("session_user_id", F.max, "user_custom_id"))
-        .groupBy("click_id", "page_url", F.col("session_user_id").alias("user_custom_id"))
+def abandoned_carts(core: DataFrame, device: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Products that a session did not buy after last carting them, with the user to remind.
+
+    That is the greatest user among the session's rows in the raw ``device`` table.
+    """
+    if hot is None:
+        hot = find_hot_keys(core, "click_id")
+    abandoned = (
+        funnel.cart_adds(funnel.in_session_order(core, _VIEW_COLUMNS, hot))
+        .groupBy("click_id", "page_url")
         .agg(
             F.count_distinct("event_timestamp").alias("adds"),
             F.max("event_timestamp").alias("last_added_at"),
             F.max("confirmation_time").alias("last_bought_at"),
         )
         .where("last_bought_at IS NULL OR last_bought_at <= last_added_at")
-        .drop("last_bought_at")
+    )
+    users = (
+        device.where(F.col("click_id") != "")
+        .groupBy("click_id")
+        .agg(F.max("user_custom_id").alias("user_custom_id"))
+    )
+    return salted_left_join(abandoned, [Lookup(users)], hot, ["page_url"]).selectExpr(
+        "click_id", "page_url", or_default("user_custom_id"), "adds", "last_added_at"
     )
 
 

@@ -63,12 +63,24 @@ def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
         .total("converted_at", F.min, F.when(pages.converts(), F.col("arrival")))
         .where(F.isnotnull("converted_at"))
         .with_columns(arrival=F.greatest("arrival", "converted_at"))
+        .following("next", F.struct("page_url_path", "event_timestamp", "arrival"), _REACH)
+        .where(~_is_shadowed())
         .next_time("episode", "event_timestamp", pages.is_page(pages.CONFIRMATION))
         .rows()
         .select("click_id", "episode", F.col(PLACE).alias("turn"), *columns)
     )
 
 
+def _is_shadowed() -> Column:
+    """Whether so many repeats follow a row, in every refresh that sees it, that it plays no part."""
+    repeats = (
+        f"next[{step}].page_url_path <=> page_url_path AND next[{step}].arrival <= arrival "
+        f"AND next[{step}].event_timestamp = event_timestamp"
+        for step in range(_REACH)
+    )
+    return F.expr(" AND ".join(repeats))
+
+
 def _schedule(events: DataFrame, hot: HotKeys) -> DataFrame:
     """Per episode, the refreshes that judge its views and those that need to see its rows.
 

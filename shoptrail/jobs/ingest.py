@@ -95,7 +95,13 @@ def load(delivery: Delivery, warehouse: Warehouse, load_id: str | None = None) -
     mismatch = checked.where("loaded != expected").first()
     if mismatch:
         raise LoadMismatch(f"load {load_id} is incomplete: {mismatch.asDict()}")
-    warehouse.folder_reports.append(delivery.report(), load_id)
+    warehouse.folder_reports.upsert(delivery.report(), ["folder"], load_id)
+
+
+def rejected_folders(warehouse: Warehouse) -> DataFrame:
+    """The folders that have not been loaded, with their batch hour and the reason."""
+    reports = warehouse.folder_reports.read()
+    return reports.where(F.col("status") != LOADED).select("folder", BATCH_HOUR, "status")
 
 
 def quarantine_bad_lines(files: DataFrame, warehouse: Warehouse) -> None:
@@ -114,13 +120,14 @@ def reload_hours(
 
     This undoes a double load. Other hours are not touched, and their archives are not opened.
     """
-    wanted = archives.describe_paths(files).where(BY_BATCH_HOUR.is_among(batch_hours))
-    delivery = inspect(wanted)
+    is_named = BY_BATCH_HOUR.is_among(batch_hours)
+    delivery = inspect(archives.describe_paths(files).where(is_named))
     for feed in feeds:
-        table, rows = warehouse.raw(feed), delivery.rows(feed)
-        table.overwrite_partitions(rows)
-        for hour in set(map(str, batch_hours)) - BY_BATCH_HOUR.values_in(rows):
-            table.clear_partition(hour)
+        rows = delivery.rows(feed)
+        emptied = set(map(str, batch_hours)) - BY_BATCH_HOUR.values_in(rows)
+        warehouse.raw(feed).overwrite_partitions(rows, emptied)
+    if set(feeds) == set(FEEDS):
+        warehouse.folder_reports.upsert(delivery.report(), ["folder"])
 
 
 def _judge_folders(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from shoptrail.analytics import dashboard, estimates, funnel, monitoring
-from shoptrail.analytics.core import core_events, find_hot_ids
+from shoptrail.analytics.core import compact_core, core_events, find_hot_ids
 from shoptrail.schemas import RawTables
 from shoptrail.session import run_together
 from shoptrail.storage.warehouse import Warehouse
@@ -20,13 +20,16 @@ def store_raw(warehouse: Warehouse, raw: RawTables) -> None:
 def bootstrap(warehouse: Warehouse, raw: RawTables) -> None:
     """Start a warehouse from existing history: its raw tables, their core and their purchases."""
     hot = find_hot_ids(raw.browser)
-    core = core_events(raw, hot)
+
+    def store_purchases() -> None:
+        warehouse.purchases.overwrite(funnel.purchases(compact_core(raw, hot), hot.sessions))
+
     run_together(
         warehouse.spark,
         [
             lambda: store_raw(warehouse, raw),
-            lambda: warehouse.core.overwrite(core),
-            lambda: warehouse.purchases.overwrite(funnel.purchases(core, hot.sessions)),
+            lambda: warehouse.core.overwrite(core_events(raw, hot)),
+            store_purchases,
         ],
     )
 

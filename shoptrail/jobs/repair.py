@@ -21,7 +21,8 @@ def repair_core(core: Table, wanted: DataFrame) -> DataFrame:
     report = materialize(_differences(core.read(), wanted, [BATCH_HOUR]))
     changed = BY_BATCH_HOUR.values_in(report)
     if changed:
-        core.overwrite_partitions(wanted.where(BY_BATCH_HOUR.is_among(changed)))
+        emptied = BY_BATCH_HOUR.values_in(report.where("rows_after = 0"))
+        core.overwrite_partitions(wanted.where(BY_BATCH_HOUR.is_among(changed)), emptied)
     return report
 
 

@@ -33,16 +33,15 @@ def session_segments(events: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     """
     sessions = materialize(session_measures(events))
     logs = [F.log1p(name) for name in sessions.columns[1:]]
-    count, means, spreads = sessions.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    spreads = sessions.agg(
+        *(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)
     ).first()
-    if count == 0:
-        return sessions.withColumn("segment", F.lit(0))
-
     point = [
-        (log - mean) / spread if spread else F.lit(0.0)
-        for log, mean, spread in zip(logs, means, spreads)
+        (log - mean) / deviation for log, (mean, deviation, varies) in zip(logs, spreads) if varies
     ]
+    if not point:
+        return sessions.withColumn("segment", F.lit(0))
+
     points = sessions.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -35,6 +35,8 @@ class Sequences:
     keys: tuple[str, ...]
     whole: DataFrame
     sliced: DataFrame | None = None
+    slices: int = 1
+    is_dealt_out: bool = False
 
     @classmethod
     def of(
@@ -70,11 +72,7 @@ class Sequences:
                 F.spark_partition_id().alias(_SLICE),
             )
         )
-        return cls(
-            tuple(keys),
-            ordinary.select(*columns, place.alias(PLACE)),
-            sliced.repartitionById(hot.slices, _SLICE),
-        )
+        return cls(tuple(keys), ordinary.select(*columns, place.alias(PLACE)), sliced, hot.slices)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far and ``PLACE``."""
@@ -86,6 +84,15 @@ class Sequences:
         """Drop rows. Later steps see the remaining rows as neighbours."""
         return self._each(lambda rows: rows.where(condition))
 
+    def settle(self) -> Sequences:
+        """Store the slices as they are now.
+
+        Every step passes over them once for its summary, so this pays after a selective filter.
+        """
+        if self.sliced is None:
+            return self
+        return replace(self, sliced=materialize(self.sliced), is_dealt_out=False)
+
     def with_columns(self, **columns: Column) -> Sequences:
         """Add or replace columns that depend on one row alone."""
         return self._each(lambda rows: rows.withColumns(columns))
@@ -116,8 +123,8 @@ class Sequences:
         if self.sliced is None:
             return replace(self, whole=whole)
         earlier = self._group().orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(self._per_slice(F.sum(value)), F.sum(_VALUE).over(earlier))
-        return self._with(whole, carried, name, so_far(self._slice()) + F.zeroifnull(_CARRY))
+        carries = self._per_slice(F.sum(value)).withColumn(_CARRY, F.sum(_VALUE).over(earlier))
+        return self._with(name, whole, carries, so_far(self._slice()) + F.zeroifnull(_CARRY))
 
     def position(self, name: str) -> Sequences:
         """Number each group's rows from 1, without gaps."""
@@ -129,8 +136,8 @@ class Sequences:
         if self.sliced is None:
             return replace(self, whole=whole)
         summary = self._per_slice(aggregate(value))
-        carried = self._carry(summary, aggregate(_VALUE).over(self._group()))
-        return self._with(whole, carried, name, F.col(_CARRY))
+        carries = summary.withColumn(_CARRY, aggregate(_VALUE).over(self._group()))
+        return self._with(name, whole, carries, F.col(_CARRY))
 
     def next_time(self, name: str, time: str, marked: Column) -> Sequences:
         """Add the earliest ``time`` of a marked row that is strictly later than the row's own.
@@ -149,21 +156,22 @@ class Sequences:
             return replace(self, whole=whole)
 
         # Equal times may straddle a cut, so a slice needs the first two marked times beyond it.
-        local = replace(
-            self, sliced=self.sliced.withColumn(name, first_after(self._slice(), time, mark))
-        )
-        own_two = F.struct(F.col(time).alias("first"), F.col(name).alias("second"))
-        second = F.coalesce("second", first_after(self._group(), "first", "first"))
-        summary = (
-            local._per_slice(F.min(F.when(marked, own_two)))
-            .select(*self.keys, _SLICE, f"{_VALUE}.*")
-            .withColumn("second", second)
-        )
+        inside = first_after(self._slice(), time, mark)
+        own_two = F.struct(F.col(time).alias("first"), inside.alias("second"))
         later = self._group().orderBy(F.desc(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         next_two = F.min(F.when(F.isnotnull("first"), F.struct("first", "second"))).over(later)
-        beyond = F.col(_CARRY)
-        across = F.when(beyond["first"] > F.col(time), beyond["first"]).otherwise(beyond["second"])
-        return self._with(whole, local._carry(summary, next_two), name, F.coalesce(name, across))
+        carries = (
+            self.sliced.withColumn(_VALUE, F.when(marked, own_two))
+            .groupBy(*self.keys, _SLICE)
+            .agg(F.min(_VALUE).alias(_VALUE))
+            .select(*self.keys, _SLICE, f"{_VALUE}.*")
+            .withColumn("across", first_after(self._group(), "first", "first"))
+            .withColumn("second", F.coalesce("second", "across"))
+            .withColumn(_CARRY, next_two)
+        )
+        first, second = F.col(_CARRY)["first"], F.col(_CARRY)["second"]
+        beyond = F.when(first > F.col(time), first).otherwise(second)
+        return self._with(name, whole, carries, F.coalesce(inside, beyond))
 
     def concat(self, name: str, text: Column) -> DataFrame:
         """One row per group, with the ``text`` of all its rows joined in order."""
@@ -182,26 +190,28 @@ class Sequences:
     def _neighbours(
         self, name: str, value: Column | str, count: int, direction: Column
     ) -> Sequences:
-        def ahead(column: Column | str, window: WindowSpec) -> Column:
+        def ahead(column: Column | str, window: WindowSpec) -> list[Column]:
             ordered = window.orderBy(direction)
-            return F.array(*[F.lead(column, step + 1).over(ordered) for step in range(count)])
+            return [F.lead(column, step + 1).over(ordered) for step in range(count)]
 
-        whole = self.whole.withColumn(name, ahead(value, self._group()))
+        whole = self.whole.withColumn(name, F.array(*ahead(value, self._group())))
         if self.sliced is None:
             return replace(self, whole=whole)
 
         # Among the first rows of all slices, those after a slice's last one lie just beyond it.
-        summary = (
+        carries = (
             self.sliced.withColumn("_rank", F.row_number().over(self._slice().orderBy(direction)))
             .where(F.col("_rank") <= count)
-            .withColumn(_VALUE, ahead(value, self._group()))
+            .withColumn(_VALUE, F.array(*ahead(value, self._group())))
             .groupBy(*self.keys, _SLICE)
-            .agg(F.max_by(_VALUE, "_rank").alias(_VALUE))
+            .agg(F.max_by(_VALUE, "_rank").alias(_CARRY))
         )
-        inside = F.array_size(F.array_compact(ahead(PLACE, self._slice())))
-        joined = F.concat(F.slice(ahead(value, self._slice()), 1, inside), _CARRY)
-        carried = self._carry(summary, F.col(_VALUE))
-        return self._with(whole, carried, name, F.slice(joined, 1, count))
+        left = sum(place.isNotNull().cast("int") for place in ahead(PLACE, self._slice()))
+        values = [
+            F.when(left > step, inside).otherwise(F.get(_CARRY, step - left))
+            for step, inside in enumerate(ahead(value, self._slice()))
+        ]
+        return self._with(name, whole, carries, F.array(*values))
 
     def _group(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
@@ -212,13 +222,18 @@ class Sequences:
     def _per_slice(self, aggregate: Column) -> DataFrame:
         return self.sliced.groupBy(*self.keys, _SLICE).agg(aggregate.alias(_VALUE))
 
-    def _carry(self, summary: DataFrame, carry: Column) -> DataFrame:
-        """Hand every sliced row what its slice needs to know about the others."""
-        carries = materialize(summary.select(*self.keys, _SLICE, carry.alias(_CARRY)))
-        return self.sliced.join(carries, [*self.keys, _SLICE], "left")
-
-    def _with(self, whole: DataFrame, carried: DataFrame, name: str, value: Column) -> Sequences:
-        return replace(self, whole=whole, sliced=carried.withColumn(name, value).drop(_CARRY))
+    def _with(self, name: str, whole: DataFrame, carries: DataFrame, value: Column) -> Sequences:
+        """Finish a step: tell each slice what it needs to know of the others, and add ``value``."""
+        rows = self.sliced
+        if not self.is_dealt_out:
+            # Hashing would put several slices into one task and leave other tasks idle.
+            rows = rows.repartitionById(self.slices, _SLICE)
+        # Inside a struct, null keys match each other as they do in a window.
+        part = F.struct(*self.keys, _SLICE)
+        stored = materialize(carries.select(part.alias("_part"), _CARRY))
+        informed = rows.join(stored, part == F.col("_part"), "left")
+        sliced = informed.withColumn(name, value).drop("_part", _CARRY)
+        return replace(self, whole=whole, sliced=sliced, is_dealt_out=True)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         sliced = None if self.sliced is None else change(self.sliced)

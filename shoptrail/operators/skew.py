@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.frames import estimated_bytes
 from shoptrail.session import task_slots
 
 HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
@@ -19,6 +20,8 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 2048
 _SAMPLES_PER_HOT_KEY = 200
+# An input too small to hold a hot key at this many bytes a row is not worth sampling.
+_LEAST_ROW_BYTES = 12
 _SALT = "_salt"
 
 
@@ -49,6 +52,8 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Estimate from a sample of one column which of its values are hot."""
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
+        return HotKeys(column)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
     largest = (
         rows.select(column)

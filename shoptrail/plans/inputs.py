@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import funnel, sessions
 from shoptrail.analytics.clean import clean_events
-from shoptrail.analytics.core import HotIds, core_events, find_hot_ids
+from shoptrail.analytics.core import HotIds, compact_core, core_events, find_hot_ids
 from shoptrail.operators.skew import HotKeys
 from shoptrail.sources.tables import read_raw
 
@@ -31,8 +31,11 @@ class Shop:
     def core(self, *, as_loaded: bool = False) -> DataFrame:
         return core_events(self.raw, self.hot_ids, as_loaded=as_loaded)
 
+    def compact_core(self) -> DataFrame:
+        return compact_core(self.raw, self.hot_ids)
+
     def purchases(self) -> DataFrame:
-        return funnel.purchases(self.core(), self.hot)
+        return funnel.purchases(self.compact_core(), self.hot)
 
     def events(self, *columns: str) -> DataFrame:
         """Clean events with the given core columns."""

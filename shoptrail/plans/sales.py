@@ -22,19 +22,19 @@ def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaid_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that count as bought although no payment page came before their confirmation."""
     shop = Shop(spark, data_dir)
-    return orders.unpaid_purchases(shop.purchases(), shop.core(), shop.hot)
+    return orders.unpaid_purchases(shop.purchases(), shop.compact_core(), shop.hot)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that were left in a cart, with the user to remind."""
     shop = Shop(spark, data_dir)
-    return products.abandoned_carts(shop.core(), shop.hot)
+    return products.abandoned_carts(shop.compact_core(), shop.raw.device, shop.hot)
 
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that viewed, carted and bought each product."""
     shop = Shop(spark, data_dir)
-    return products.product_conversion(shop.core(), shop.hot)
+    return products.product_conversion(shop.compact_core(), shop.hot)
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

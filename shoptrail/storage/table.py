@@ -141,10 +141,13 @@ class Table:
         load_id = load_id or new_load_id()
         self._replace_matches(self._stamped(rows, load_id), keys, load_id)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into. The rows must not come from the table."""
+    def overwrite_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and clear the ``emptied`` ones.
+
+        The rows must not come from the table. After an interruption, simply do it again.
+        """
         self.recover()
-        self._writer(self._stamped(rows, new_load_id()), "dynamic").parquet(self.path)
+        self._write_partitions(self._stamped(rows, new_load_id()), emptied)
 
     def clear_partition(self, value: object) -> None:
         """Overwrite one partition with no rows."""
@@ -167,9 +170,7 @@ class Table:
         note = journal.read_note(_STAGED)
         if note is None:
             return
-        self._writer(self._read_staged(), "dynamic").parquet(self.path)
-        for value in json.loads(note)["emptied"]:
-            self.clear_partition(value)
+        self._write_partitions(self._read_staged(), json.loads(note)["emptied"])
         journal.rename(_STAGED, _APPLIED)
 
     def _replace_matches(self, stamped: DataFrame, keys: DataFrame, load_id: str) -> None:
@@ -193,6 +194,11 @@ class Table:
         Folder(self.spark, self._rewrite_path).write_note(_STAGED, note)
         self.recover()
 
+    def _write_partitions(self, stamped: DataFrame, emptied: Iterable[object]) -> None:
+        self._writer(stamped, "dynamic").parquet(self.path)
+        for value in emptied:
+            self.clear_partition(value)
+
     def _read_staged(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(self._rewrite_path)
 

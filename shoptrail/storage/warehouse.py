@@ -64,7 +64,7 @@ class Warehouse:
 
     @property
     def folder_reports(self) -> Table:
-        """What each load made of each folder of archives."""
+        """The latest verdict on each folder of archives."""
         counts = ", ".join(f"{feed.kind}_rows bigint" for feed in FEEDS)
         schema = f"folder string, {BATCH_HOUR} timestamp_ntz, status string, {counts}"
         return self.table("intake/folder_reports", schema)
