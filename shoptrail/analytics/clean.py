@@ -17,7 +17,7 @@ from shoptrail.functions.defaults import with_defaults
 from shoptrail.functions.time import epoch
 from shoptrail.operators.ranking import first_per_key
 from shoptrail.operators.sequences import Sequences
-from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import (
     BATCH_HOUR,
     BROWSER,
@@ -28,6 +28,7 @@ from shoptrail.schemas import (
     Feed,
     RawTables,
 )
+from shoptrail.storage.scratch import materialize
 
 EVENT_ORDER = ("event_timestamp", "event_id")
 
@@ -42,9 +43,8 @@ def clean_events(
     """
     wanted = {"click_id", *EVENT_ORDER, *columns}
     tie_breakers = _through_last_wanted(BROWSER.columns[2:], wanted)
-    usable = raw.browser.where(
-        (F.col("event_id") != "") & (F.col("click_id") != "") & (F.col("event_timestamp") != epoch())
-    )
+    has_ids = (F.col("event_id") != "") & (F.col("click_id") != "")
+    usable = raw.browser.where(has_ids & (F.col("event_timestamp") != epoch()))
     events = first_per_key(
         with_defaults(usable, [*EVENT_ORDER, *tie_breakers, BATCH_HOUR]),
         "event_id",
@@ -54,13 +54,11 @@ def clean_events(
     if wanted & set(LOCATION.attributes):
         events = events.join(_greatest_rows(raw, LOCATION, wanted), "event_id", "left")
     per_session = [
-        Lookup(_greatest_rows(raw, feed, wanted))
-        for feed in (GEO, DEVICE)
-        if wanted & set(feed.attributes)
+        _greatest_rows(raw, feed, wanted) for feed in (GEO, DEVICE) if wanted & set(feed.attributes)
     ]
     if per_session:
         hot = find_hot_keys(usable, "click_id") if hot is None else hot
-        events = salted_left_join(events, per_session, hot, ["event_id"])
+        events = join_one_per_key(events, per_session, hot)
 
     events = with_defaults(events, [name for name in CORE_COLUMNS if name in wanted])
     return events.withColumn("stage", pages.stage()) if "page_url_path" in wanted else events
@@ -68,6 +66,10 @@ def clean_events(
 
 def by_session(events: DataFrame, keep: Sequence[str], hot: HotKeys | None) -> Sequences:
     """Clean events in the order of their sessions."""
+    if hot:
+        # An event's session is known only after cleaning, so hot and ordinary sessions would each
+        # clean all events again.
+        events = materialize(events.select(*dict.fromkeys(["click_id", *EVENT_ORDER, *keep])))
     return Sequences.of(events, ["click_id"], EVENT_ORDER, hot, keep)
 
 

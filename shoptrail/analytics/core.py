@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions import pages
 from shoptrail.functions.defaults import with_defaults
 from shoptrail.operators.frames import union_all
-from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import (
+    HotKeys,
+    Lookup,
+    find_hot_keys,
+    join_one_per_key,
+    salted_left_join,
+)
 from shoptrail.schemas import (
     BATCH_HOUR,
     BROWSER,
@@ -66,11 +72,8 @@ def core_events(
     ``as_loaded``, an event sees only side rows of its own or an earlier batch hour, which is what
     an hourly load finds in the raw tables when the event arrives.
     """
-    lookups = {
-        key: [_lookup(raw.of(feed), feed, as_loaded) for feed in sides if feed.key == key]
-        for key in ("event_id", "click_id")
-    }
-    events = _join(raw.browser, lookups["event_id"], lookups["click_id"], hot)
+    hot = hot or find_hot_ids(raw.browser)
+    events = _join_sides(raw, sides, hot, as_loaded)
     attributes = [name for feed in sides for name in feed.attributes]
     return with_defaults(events, [*BROWSER.columns, *attributes, BATCH_HOUR])
 
@@ -96,8 +99,9 @@ def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
         *(F.max("device")[name].alias(name) for name in device_columns),
         F.expr("greatest(count(place), 1) * greatest(count(device), 1)").alias("variants"),
     )
-    by_event = [_lookup(raw.location, LOCATION, as_loaded=False)]
-    events = _join(raw.browser, by_event, [Lookup(sessions.hint("shuffle_hash"))], hot)
+    hot = hot or find_hot_ids(raw.browser)
+    events = _join_sides(raw, [LOCATION], hot, as_loaded=False)
+    events = join_one_per_key(events, [sessions.hint("shuffle_hash")], hot.sessions)
 
     is_repeated = (F.col("variants") > 1) & pages.is_page(pages.CONFIRMATION)
     copies = F.when(is_repeated, F.least("variants", F.lit(3))).otherwise(1)
@@ -105,21 +109,19 @@ def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
     return with_defaults(repeated, [*BROWSER.columns, *LOCATION.attributes, *device_columns])
 
 
-def _join(
-    browser: DataFrame, by_event: list[Lookup], by_session: list[Lookup], hot: HotIds | None
-) -> DataFrame:
-    hot = hot or find_hot_ids(browser)
-    events = with_defaults(browser, [*BROWSER.columns, BATCH_HOUR])
+def _join_sides(raw: RawTables, sides: Sequence[Feed], hot: HotIds, as_loaded: bool) -> DataFrame:
+    def lookup(feed: Feed) -> Lookup:
+        arrived = f"{feed.kind}_batch"
+        side = side_rows(raw.of(feed), feed).withColumnRenamed(BATCH_HOUR, arrived)
+        return Lookup(side, F.col(arrived) <= F.col(BATCH_HOUR) if as_loaded else None)
+
+    events = with_defaults(raw.browser, [*BROWSER.columns, BATCH_HOUR])
     spread_by = ["event_id", "event_timestamp"]
     if hot.events:
         # Rows with one event id tend to be exact copies, which only their input split tells apart.
         events = events.withColumn("_split", F.spark_partition_id())
         spread_by.append("_split")
-    events = salted_left_join(events, by_event, hot.events, spread_by)
-    return salted_left_join(events, by_session, hot.sessions, spread_by)
-
-
-def _lookup(rows: DataFrame, feed: Feed, as_loaded: bool) -> Lookup:
-    arrived = f"{feed.kind}_batch"
-    side = side_rows(rows, feed).withColumnRenamed(BATCH_HOUR, arrived)
-    return Lookup(side, F.col(arrived) <= F.col(BATCH_HOUR) if as_loaded else None)
+    for hot_keys in hot:
+        lookups = [lookup(feed) for feed in sides if feed.key == hot_keys.column]
+        events = salted_left_join(events, lookups, hot_keys, spread_by)
+    return events

@@ -64,10 +64,11 @@ def heavy_addresses(geo: DataFrame, share: float = 0.002) -> DataFrame:
     One pass fills a frequent-items sketch whose counts are off by under a quarter of ``share``, so
     the line is drawn midway, at three quarters.
     """
-    candidates, tracked = int(2 / share), int(20 / share)
+    # At most 2 / share addresses can each hold half of the share.
+    top = f"approx_top_k(ip_address, {int(2 / share)}, {int(20 / share)}) AS top"
     return (
         geo.where(~F.col("ip_address").isin("", UNKNOWN_ADDRESS))
-        .selectExpr(f"approx_top_k(ip_address, {candidates}, {tracked}) AS top", "count(*) AS total")
+        .selectExpr(top, "count(*) AS total")
         .select(F.inline("top"), "total")
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .selectExpr("item AS ip_address", "count AS cnt")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.orders import order_totals, sales_per_session
 from shoptrail.functions.zones import local_hour
-from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.storage.scratch import materialize
 
 CAMPAIGN_COLUMNS = ("utm_source", "utm_medium", "utm_campaign")
@@ -57,10 +57,10 @@ def sales_by_local_hour(
     """Orders and items by the hour of day in the session's own zone, -1 where that is unknown."""
     if hot is None:
         hot = find_hot_keys(purchases, "click_id")
-    zones = Lookup(sessions.select("click_id", "geo_timezone"))
+    zones = sessions.select("click_id", "geo_timezone")
     hour = local_hour(purchases.sparkSession, "confirmation_time", "geo_timezone")
     return (
-        salted_left_join(order_totals(purchases), [zones], hot, ["confirmation_time"])
+        join_one_per_key(order_totals(purchases), [zones], hot)
         .groupBy(F.coalesce(hour, F.lit(UNKNOWN_HOUR)).alias("local_hour"))
         .agg(F.count("*").alias("orders"), F.sum("items").alias("items"))
     )

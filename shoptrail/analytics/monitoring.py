@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.core import side_rows
+from shoptrail.functions.fingerprint import FINGERPRINT, fingerprint
 from shoptrail.functions.time import hour_range, hours_between, start_of_hour
 from shoptrail.operators.frames import union_all
 from shoptrail.schemas import BATCH_HOUR, FEEDS, SIDE_FEEDS, Feed, RawTables
@@ -48,17 +49,14 @@ def duplicate_loads(raw: RawTables) -> DataFrame:
     """Repeats per table and batch hour. An hour is ``doubled`` if all its rows come in pairs."""
 
     def of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*fingerprint(feed.columns), BATCH_HOUR).count()
         # After counting copies, a group has at most one row per batch hour.
-        first_batch = F.min(BATCH_HOUR).over(Window.partitionBy(*feed.columns))
-        return (
-            rows.groupBy(*feed.columns, BATCH_HOUR)
-            .agg(F.count("*").alias("copies"))
-            .select(
-                F.lit(feed.table_name).alias("table_name"),
-                BATCH_HOUR,
-                "copies",
-                (first_batch < F.col(BATCH_HOUR)).alias("is_repeat"),
-            )
+        first_batch = F.min(BATCH_HOUR).over(Window.partitionBy(*FINGERPRINT))
+        return counted.select(
+            F.lit(feed.table_name).alias("table_name"),
+            BATCH_HOUR,
+            F.col("count").alias("copies"),
+            (first_batch < F.col(BATCH_HOUR)).alias("is_repeat"),
         )
 
     return (

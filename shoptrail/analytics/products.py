@@ -17,7 +17,7 @@ from shoptrail.functions import pages
 from shoptrail.functions.defaults import or_default
 from shoptrail.operators.cooccurrence import repeated_pairs
 from shoptrail.operators.frames import overall, union_all
-from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import ORDER_KEY
 from shoptrail.session import task_slots
 from shoptrail.storage.scratch import materialize
@@ -67,7 +67,7 @@ def abandoned_carts(core: DataFrame, device: DataFrame, hot: HotKeys | None = No
         .groupBy("click_id")
         .agg(F.max("user_custom_id").alias("user_custom_id"))
     )
-    return salted_left_join(abandoned, [Lookup(users)], hot, ["page_url"]).selectExpr(
+    return join_one_per_key(abandoned, [users], hot).selectExpr(
         "click_id", "page_url", or_default("user_custom_id"), "adds", "last_added_at"
     )
 

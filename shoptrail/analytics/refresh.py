@@ -18,7 +18,7 @@ from shoptrail.analytics import funnel
 from shoptrail.functions import pages
 from shoptrail.functions.time import epoch, hours_between
 from shoptrail.operators.sequences import PLACE, Sequences
-from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import BATCH_HOUR, PURCHASE_COLUMNS, PURCHASE_KEY
 from shoptrail.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
 
 
 def _is_shadowed() -> Column:
-    """Whether so many repeats follow a row, in every refresh that sees it, that it plays no part."""
+    """Whether every refresh sees so many repeats after a row that the row plays no part."""
     repeats = (
         f"next[{step}].page_url_path <=> page_url_path AND next[{step}].arrival <= arrival "
         f"AND next[{step}].event_timestamp = event_timestamp"
@@ -109,17 +109,25 @@ def _schedule(events: DataFrame, hot: HotKeys) -> DataFrame:
         .agg(F.collect_set("arrival").alias("refreshes"))
     )
 
-    def disturbed_by(near: Column) -> Column:
-        unopened = F.filter("refreshes", lambda hour: hour < F.array_max(near["opened"]))
-        changed = F.array_remove(F.flatten(F.array_compact(near["arrivals"])), _LONG_AGO)
-        return F.array_union(changed, unopened)
-
-    onwards = F.array_prepend("ahead", F.col("own"))
-    return salted_left_join(neighbourhoods, [Lookup(session_refreshes)], hot, ["episode"]).select(
-        F.col("click_id").alias("of_session"),
-        F.col("episode").alias("of_episode"),
-        disturbed_by(onwards).alias("judged_at"),
-        disturbed_by(F.concat("behind", onwards)).alias("seen_at"),
+    def disturbed_by(near: str) -> Column:
+        changed = F.array_remove(F.flatten(F.array_compact(f"{near}.arrivals")), _LONG_AGO)
+        all_open = F.col(f"{near}_open")
+        unopened = F.filter("refreshes", lambda hour: hour < all_open)
+        has_to_wait = F.array_min("own.arrivals") < all_open
+        return F.array_union(changed, F.when(has_to_wait, unopened).otherwise(F.array()))
+
+    return (
+        join_one_per_key(neighbourhoods, [session_refreshes], hot)
+        .withColumn("onwards", F.array_prepend("ahead", F.col("own")))
+        .withColumn("around", F.concat("behind", "onwards"))
+        .withColumn("onwards_open", F.array_max("onwards.opened"))
+        .withColumn("around_open", F.array_max("around.opened"))
+        .select(
+            F.col("click_id").alias("of_session"),
+            F.col("episode").alias("of_episode"),
+            disturbed_by("onwards").alias("judged_at"),
+            disturbed_by("around").alias("seen_at"),
+        )
     )
 
 

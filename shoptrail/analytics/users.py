@@ -9,7 +9,7 @@ from shoptrail.functions import measures
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.ranking import with_count_below
-from shoptrail.operators.skew import Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import find_hot_keys, join_one_per_key
 from shoptrail.storage.scratch import materialize
 
 SCORE_LEVELS = 5
@@ -95,7 +95,7 @@ def identity_clusters(device: DataFrame) -> DataFrame:
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     hot = find_hot_keys(members, "component")
-    return salted_left_join(members, [Lookup(clusters)], hot, ["id"]).selectExpr(
+    return join_one_per_key(members, [clusters], hot).selectExpr(
         "substring_index(id, ':', 1) AS id_kind",
         "substr(id, instr(id, ':') + 1) AS id_value",
         "cluster_id",

@@ -58,6 +58,15 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     maintain_events_per_hour(warehouse, warehouse.progress("events_per_hour"))
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Append the archives of an hour range to the raw tables only, as for a backfill."""
+    delivery = ingest.inspect(archives.within_hours(_files(spark, args), args.start, args.end))
+    if args.strict:
+        delivery.require_sound()
+    ingest.load(delivery, Warehouse(spark, args.warehouse))
+    _show("folders", delivery.report().groupBy("status").count(), args)
+
+
 def _rejected(spark: SparkSession, args: Namespace) -> None:
     """Show the folders that no load has accepted, and why."""
     _show("rejected folders", ingest.rejected_folders(Warehouse(spark, args.warehouse)), args)
@@ -138,6 +147,10 @@ def _parser() -> ArgumentParser:
     command("bootstrap", _bootstrap, data, warehouse)
     hourly = command("catch-up", _catch_up, files, warehouse)
     hourly.add_argument("--progress", help="where to record progress; by default in the warehouse")
+    load = command("load", _load, files, warehouse)
+    load.add_argument("--start", type=_utc_time, required=True, help="the first batch hour")
+    load.add_argument("--end", type=_utc_time, required=True, help="the hour after the last one")
+    load.add_argument("--strict", action="store_true", help="load nothing if a folder is faulty")
     command("rejected", _rejected, warehouse)
     command("quarantine", _quarantine, files, warehouse)
     reload = command("reload", _reload, files, warehouse)

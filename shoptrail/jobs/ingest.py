@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ LOADED = "loaded"
 MISSING_ARCHIVE = "missing_archive"
 
 
+class FaultyDelivery(ValueError):
+    """Some folder cannot be loaded, and the caller wants all or nothing."""
+
+
 class LoadMismatch(RuntimeError):
     """A raw table did not receive as many rows as the loaded folders had lines."""
 
@@ -34,6 +39,19 @@ class Delivery:
     lines: DataFrame
     folders: DataFrame
 
+    @cached_property
+    def batch_hours(self) -> set[str]:
+        """The hours that have a sound folder."""
+        return BY_BATCH_HOUR.values_in(self.folders.where(F.col("status") == LOADED))
+
+    def require_sound(self) -> None:
+        """Raise unless there is at least one folder and all of them would load."""
+        fault = self.folders.where(F.col("status") != LOADED).first()
+        if fault:
+            raise FaultyDelivery(f"{fault.folder}: {fault.status}")
+        if not self.batch_hours:
+            raise FaultyDelivery("there are no archives to load")
+
     def report(self) -> DataFrame:
         """Each folder's status, and how many rows it adds to each raw table."""
         loaded = F.col("status") == LOADED
@@ -88,9 +106,8 @@ def load(delivery: Delivery, warehouse: Warehouse, load_id: str | None = None) -
     """Append the sound folders to the raw tables, verify the counts and record every verdict."""
     load_id = load_id or new_load_id()
     warehouse.append_raw(delivery.raw(), load_id)
-    added = RawTables(
-        *(warehouse.raw(feed).scan().where(F.col(LOAD_ID) == load_id) for feed in FEEDS)
-    )
+    stored = (warehouse.raw(feed).scan(delivery.batch_hours) for feed in FEEDS)
+    added = RawTables(*(rows.where(F.col(LOAD_ID) == load_id) for rows in stored))
     checked = monitoring.reconcile(delivery.line_counts(only_loaded=True), added)
     mismatch = checked.where("loaded != expected").first()
     if mismatch:

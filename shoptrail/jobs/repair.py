@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.fingerprint import FINGERPRINT, fingerprint
 from shoptrail.operators.frames import union_all
 from shoptrail.schemas import BATCH_HOUR, PURCHASE_KEY
 from shoptrail.storage.scratch import materialize
@@ -42,14 +43,15 @@ def repair_purchases(mart: Table, wanted: DataFrame) -> DataFrame:
 
 
 def _differences(stored: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
-    """Row counts of the groups in which the two differ. Rows match exactly, and copies count."""
+    """Row counts of the groups in which the two differ. All columns count, and so do copies."""
+    identity = [*by, *fingerprint(stored.columns)]
     sides = [
-        stored.selectExpr("*", "1 AS had", "0 AS gets"),
-        wanted.selectExpr(*stored.columns, "0 AS had", "1 AS gets"),
+        stored.select(*identity).selectExpr("*", "1 AS had", "0 AS gets"),
+        wanted.select(*identity).selectExpr("*", "0 AS had", "1 AS gets"),
     ]
     return (
         union_all(sides)
-        .groupBy(*stored.columns)
+        .groupBy(*by, *FINGERPRINT)
         .agg(F.sum("had").alias("had"), F.sum("gets").alias("gets"))
         .groupBy(*by)
         .agg(

@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from shoptrail.functions.defaults import or_default
 from shoptrail.schemas import BATCH_HOUR, BROWSER, CORE_COLUMNS, DEVICE, GEO, LOCATION, Feed
 from shoptrail.session import scoped_settings
+from shoptrail.storage.files import Folder
+from shoptrail.storage.table import listing_settings
 from shoptrail.storage.warehouse import Warehouse
 
 # A view keeps the settings it was defined under. This one makes it read hours without a zone.
@@ -19,10 +23,11 @@ _VIEW_SETTINGS = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
 
 def create_core_view(warehouse: Warehouse, name: str = "core_events") -> None:
     """Define core as a temporary view over the raw tables, so late side rows show at once."""
+    spark = warehouse.spark
 
     def rows(feed: Feed) -> str:
         table = warehouse.raw(feed)
-        if not table.exists():
+        if not Folder(spark, table.path).has_match(f"{BATCH_HOUR}=*"):
             # Spark needs at least one file to learn the columns from.
             table.clear_partition(datetime(1970, 1, 1))
         return f"parquet.{_quoted(table.path)}"
@@ -42,8 +47,14 @@ def create_core_view(warehouse: Warehouse, name: str = "core_events") -> None:
             FULL JOIN (SELECT DISTINCT {side(DEVICE)}) USING (click_id)
         ) USING (click_id)
     """
-    with scoped_settings(warehouse.spark, _VIEW_SETTINGS):
-        warehouse.spark.sql(definition)
+    with scoped_settings(spark, _VIEW_SETTINGS | listing_settings(spark)):
+        spark.sql(definition)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """What the view shows now."""
+    with scoped_settings(spark, listing_settings(spark)):
+        return spark.table(_quoted(name))
 
 
 def _quoted(identifier: str) -> str:

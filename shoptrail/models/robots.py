@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.clean import by_session
 from shoptrail.analytics.navigation import MAX_DWELL_SECONDS
 from shoptrail.functions.time import seconds_between
-from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import UNKNOWN_ADDRESS
 from shoptrail.storage.scratch import materialize
 
@@ -51,8 +51,7 @@ def session_traits(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         .agg(F.count("*").alias("address_sessions"))
     )
     gateways = find_hot_keys(sessions, "ip_address")
-    with_crowds = salted_left_join(sessions, [Lookup(crowds)], gateways, ["click_id"])
-    return with_crowds.fillna({"address_sessions": 1})
+    return join_one_per_key(sessions, [crowds], gateways).fillna({"address_sessions": 1})
 
 
 def robot_scores(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -77,11 +76,11 @@ def robot_scores(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         ),
         "address": _ramp(F.col("address_sessions"), human=20, machine=1000),
     }
-    innocence = prod(1 - weight * F.col(f"{name}_signal") for name, weight in SIGNAL_WEIGHTS.items())
+    doubts = [1 - weight * F.col(f"{name}_signal") for name, weight in SIGNAL_WEIGHTS.items()]
     return (
         session_traits(events, hot)
         .withColumns({f"{name}_signal": signal for name, signal in signals.items()})
-        .withColumn("score", 1 - innocence)
+        .withColumn("score", 1 - prod(doubts))
         .withColumn("is_robot", F.col("score") >= ROBOT_THRESHOLD)
     )
 

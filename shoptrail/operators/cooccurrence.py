@@ -31,7 +31,8 @@ def repeated_pairs(contents: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
     pairs = _count_pairs(away.where("size > 1"), block_items)
 
     for side, partner in (("a", "b"), ("b", "a")):
-        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
+        facts = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = pairs.join(facts, f"item_{side}")
         guests = contents.selectExpr(
             f"basket AS home_{side}", f"item AS item_{partner}", f"1 AS met_at_{side}"
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -77,7 +77,7 @@ def semi_join(rows: DataFrame, wanted: DataFrame, hot: HotKeys) -> DataFrame:
     keys = wanted.select(hot.column).dropna().distinct()
     if not hot:
         return rows.join(keys, hot.column, "left_semi")
-    present = replace(hot, values=tuple(value for value, in hot.split(keys)[1].collect()))
+    present = replace(hot, values=tuple(value for (value,) in hot.split(keys)[1].collect()))
     matched = hot.split(rows)[0].join(keys, hot.column, "left_semi")
     return matched.unionByName(present.split(rows)[1])
 
@@ -116,6 +116,24 @@ def salted_left_join(
     )
 
 
+def join_one_per_key(rows: DataFrame, sides: Sequence[DataFrame], hot: HotKeys) -> DataFrame:
+    """Left-join ``rows`` on ``hot.column`` to sides that have at most one row per key.
+
+    Such a side has at most ``MAX_HOT_KEYS`` rows for hot keys. Those are broadcast, so the rows of
+    hot keys are not shuffled at all.
+    """
+
+    def joined(left: DataFrame, rights: Iterable[DataFrame]) -> DataFrame:
+        return _left_join(left, [Lookup(right) for right in rights], [hot.column])
+
+    if not hot:
+        return joined(rows, sides)
+    ordinary_rows, hot_rows = hot.split(rows)
+    ordinary_sides, hot_sides = zip(*map(hot.split, sides))
+    unshuffled = joined(hot_rows, map(F.broadcast, hot_sides))
+    return joined(ordinary_rows, ordinary_sides).unionByName(unshuffled)
+
+
 def _left_join(rows: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))

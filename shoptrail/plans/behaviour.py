@@ -22,7 +22,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that get to a product, the cart, payment and confirmation, by source and device."""
+    """The sessions that get to product, cart, payment and confirmation, by source and device."""
     shop, by = Shop(spark, data_dir), ("utm_source", "device_type")
     return sessions.conversion_funnel(shop.events("page_url_path", *by), by, shop.hot)
 
@@ -73,7 +73,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per hour, and estimate distinct sessions per hour, day and overall from them."""
+    """Estimate distinct sessions per hour, per day and overall from stored hourly sketches."""
     sketches = Warehouse.in_scratch(spark).session_sketches
     sketches.overwrite(estimates.hourly_session_sketches(read_feed(spark, data_dir, BROWSER)))
     return estimates.session_rollup(sketches.read())

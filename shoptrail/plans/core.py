@@ -45,7 +45,7 @@ def core_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
     view = f"core_events_{uuid4().hex}"
     views.create_core_view(warehouse, view)
     warehouse.append_raw(delivery.raw())
-    return spark.table(view)
+    return views.read_view(spark, view)
 
 
 def core_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:

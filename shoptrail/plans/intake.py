@@ -36,7 +36,7 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_range_scan(
     spark: SparkSession, data_dir: str, start: datetime = SCAN_START, end: datetime = SCAN_END
 ) -> DataFrame:
-    """Every line of the batch hours from ``start`` to before ``end``. No other archive is opened."""
+    """Every line of a range of batch hours, its end excluded. No other archive is opened."""
     return archives.text_lines(archives.within_hours(read_archives(spark, data_dir), start, end))
 
 

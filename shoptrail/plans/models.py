@@ -17,7 +17,7 @@ FORECAST_DAY = date(2025, 4, 2)
 def conversion_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime = LEARN_BEFORE
 ) -> DataFrame:
-    """The chance to convert of each session from ``cutoff`` on, judged by its first three events."""
+    """Each later session's chance to convert, learned from the sessions before a cutoff."""
     shop = Shop(spark, data_dir)
     return propensity.conversion_propensity(shop.events(*propensity.EVENT_INPUTS), cutoff, shop.hot)
 
@@ -30,13 +30,13 @@ def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = LEARN_BEFORE
 ) -> DataFrame:
-    """Ten unseen products for each known user, from the views before ``cutoff``."""
+    """Ten unseen products for each known user, from the views before a cutoff."""
     events = Shop(spark, data_dir).events(*recommendations.EVENT_INPUTS)
     return recommendations.recommend_products(events, cutoff)
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:
-    """Each source's forecast hourly events on ``day``, beside what really happened."""
+    """Each source's forecast hourly events on one day, beside what really happened."""
     return forecast.traffic_forecast(Shop(spark, data_dir).events("utm_source"), day)
 
 

@@ -63,7 +63,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_positions(spark: SparkSession, data_dir: str, min_events: int = 5) -> DataFrame:
-    """The numbered core rows of all sessions with at least ``min_events`` of them."""
+    """The numbered core rows of all sessions of a minimum length."""
     shop = Shop(spark, data_dir)
     return funnel.session_positions(shop.core(), min_events, shop.hot)
 

@@ -13,6 +13,8 @@ WITH differing AS (
     GROUP BY ALL
 )
 SELECT click_id, event_timestamp,
-       CASE 0 WHEN rows_after THEN 'delete' WHEN rows_before THEN 'insert' ELSE 'update' END AS action,
+       CASE WHEN rows_after = 0 THEN 'delete'
+            WHEN rows_before = 0 THEN 'insert'
+            ELSE 'update' END AS action,
        rows_before, rows_after
 FROM counted

@@ -19,6 +19,7 @@ from shoptrail.operators.frames import overall
 from shoptrail.schemas import BATCH_HOUR, FEEDS
 from shoptrail.session import task_slots
 from shoptrail.sources import unzip
+from shoptrail.storage.files import FILE_STREAM_OPTIONS
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
@@ -40,8 +41,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder, each once, as they land."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default Spark would skip a file that is a week older than the newest one.
-    return _as_files(reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"))
+    return _as_files(reader.load(folder, recursiveFileLookup=True, **FILE_STREAM_OPTIONS))
 
 
 def folder_of_path() -> Column:

@@ -108,8 +108,8 @@ def _parse(feed: Feed) -> Column:
         f"{name} {'variant' if name == _BARE_FIELD else 'string'}" for name in feed.columns
     )
     schema = f"items array<struct<{fields}, _seal string>>, damage string"
-    sealed = F.concat(F.lit('{"items":['), line_text(), F.lit(',{"_seal":"'), _seal(), F.lit('"}]}'))
-    return F.from_json(sealed, schema, _STRICT_JSON)
+    pieces = [F.lit('{"items":['), line_text(), F.lit(',{"_seal":"'), _seal(), F.lit('"}]}')]
+    return F.from_json(F.concat(*pieces), schema, _STRICT_JSON)
 
 
 def _single_object(parsed: Column) -> Column:

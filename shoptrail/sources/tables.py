@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.schemas import ARCHIVE_SCHEMA, FEEDS, FILTER_SCHEMA, Feed, RawTables
-from shoptrail.storage.files import Folder
+from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder
 
 ARCHIVES_TABLE = "feed_archives"
 FILTERS_TABLE = "dashboard_filters"
@@ -46,4 +46,4 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataF
     if not Folder(spark, path).exists():
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(path)

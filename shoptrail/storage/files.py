@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# By default a stream would skip any new file that is a week older than the newest one.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -24,6 +27,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return len(self.file_system.globStatus(self._child(pattern)) or ()) > 0
+
     def write_note(self, name: str, text: str = "") -> None:
         """Create a small new text file. Readers see all of it or nothing."""
         draft = self._child(f"{name}.draft")

@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from shoptrail.schemas import BATCH_HOUR
 from shoptrail.session import scoped_settings, task_slots
-from shoptrail.storage.files import Folder
+from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder
 
 LOAD_ID = "load_id"
 
+_FIRST_WRITE = "_first_write"
 _STAGED = "_staged"
 _APPLIED = "_applied"
 
@@ -46,13 +47,19 @@ class Partitioning:
     def value(self) -> Column:
         return F.expr(self.expression).alias(self.column)
 
+    def folder(self, value: object) -> str:
+        """The name that Spark gives to a partition's folder."""
+        return f"{self.column}={quote(str(value), safe=' ')}"
+
     def is_among(self, values: Iterable[object]) -> Column:
+        """A filter that Spark can prune partitions with."""
         literals = ", ".join(f"CAST('{value}' AS {self.data_type})" for value in values)
         return F.expr(f"{self.column} IN ({literals})") if literals else F.lit(False)
 
     def values_in(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows fall into, as text."""
         distinct = rows.select(self.value()).distinct()
-        return {text for text, in distinct.selectExpr(f"string({self.column})").collect()}
+        return {text for (text,) in distinct.selectExpr(f"string({self.column})").collect()}
 
 
 BY_BATCH_HOUR = Partitioning(BATCH_HOUR, "timestamp_ntz", BATCH_HOUR)
@@ -96,17 +103,23 @@ class Table:
     def read(self) -> DataFrame:
         return self.scan().select(*self.columns)
 
-    def scan(self) -> DataFrame:
-        """The rows together with their load id and partition column."""
-        if not self.exists():
+    def scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows with their load id and partition column. Naming partitions lists only those."""
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            root, names = Folder(self.spark, self.path), map(self.partitioning.folder, partitions)
+            paths = [f"{self.path}/{name}" for name in names if root.has(name)]
+        if not paths:
             return self._no_rows()
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         with scoped_settings(self.spark, listing_settings(self.spark)):
-            return self.spark.read.schema(self._stored_schema).parquet(self.path)
+            return reader.parquet(*paths)
 
     def stream(self) -> DataFrame:
         """The rows of each new file. A rewritten partition comes again in full."""
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(self._stored_schema)
+        reader = self.spark.readStream.schema(self._stored_schema).options(**FILE_STREAM_OPTIONS)
         with scoped_settings(self.spark, listing_settings(self.spark)):
             return reader.option("ignoreMissingFiles", True).parquet(self.path)
 
@@ -151,9 +164,8 @@ class Table:
 
     def clear_partition(self, value: object) -> None:
         """Overwrite one partition with no rows."""
-        column = self.partitioning.column
-        folder = f"{self.path}/{column}={quote(str(value), safe=' ')}"
-        self._no_rows().drop(column).write.mode("overwrite").parquet(folder)
+        folder = f"{self.path}/{self.partitioning.folder(value)}"
+        self._no_rows().drop(self.partitioning.column).write.mode("overwrite").parquet(folder)
 
     def has_applied(self, load_id: str) -> bool:
         """Whether the latest rewrite was that of ``load_id``, finishing it if need be.
@@ -165,8 +177,11 @@ class Table:
         return note is not None and json.loads(note)["load_id"] == load_id
 
     def recover(self) -> None:
-        """Copy a completely staged rewrite into the table, if one is waiting."""
+        """Finish a rewrite that was completely staged, or undo a first one that was not done."""
         journal = Folder(self.spark, self._rewrite_path)
+        if journal.has(_FIRST_WRITE):
+            self._writer(self._no_rows(), "static").parquet(self.path)
+            journal.rename(_FIRST_WRITE, "_undone")
         note = journal.read_note(_STAGED)
         if note is None:
             return
@@ -174,8 +189,12 @@ class Table:
         journal.rename(_STAGED, _APPLIED)
 
     def _replace_matches(self, stamped: DataFrame, keys: DataFrame, load_id: str) -> None:
-        if not self.exists():
-            self._rewrite(stamped, set(), load_id)
+        journal = Folder(self.spark, self._rewrite_path)
+        if not (self.exists() or journal.exists()):
+            # With nothing to lose there is no need to stage: an unfinished first write is undone.
+            journal.write_note(_FIRST_WRITE, json.dumps({"load_id": load_id}))
+            self._writer(stamped).parquet(self.path)
+            journal.rename(_FIRST_WRITE, _APPLIED)
             return
         stored = self.scan()
         touched: set[str] = set()

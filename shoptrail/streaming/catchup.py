@@ -33,35 +33,43 @@ def catch_up(files: DataFrame, warehouse: Warehouse, progress: str) -> None:
 
 
 def _load(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
-    is_this_load = F.col(LOAD_ID) == load_id
-    loaded_before = warehouse.folder_reports.scan().where(
-        ~is_this_load & (F.col("status") == ingest.LOADED)
-    )
     # A streamed batch cannot skip its content column, which the steps on paths alone should do.
-    new_files = _with_folder(materialize(landed)).join(loaded_before, "folder", "left_anti")
-    new_files = new_files.withColumn(BATCH_HOUR, archives.batch_hour_of_path())
+    new_files = _still_wanted(warehouse, materialize(landed), load_id)
     waiting = _waiting_siblings(warehouse, new_files, load_id)
-
     delivery = ingest.inspect(new_files.unionByName(waiting))
     incomplete = delivery.folders.where(F.col("status") == ingest.MISSING_ARCHIVE)
     early = new_files.where(archives.is_archive()).join(incomplete, "folder", "left_semi")
     warehouse.waiting_archives.append(early, load_id)
     ingest.load(delivery, warehouse, load_id)
+    if not delivery.batch_hours:
+        return
 
+    is_this_load = F.col(LOAD_ID) == load_id
     # Rows of earlier loads are there for every hour of this one, whatever hour they carry.
     stored_by = F.when(is_this_load, F.col(BATCH_HOUR)).otherwise(utc(_BEFORE_ANY_HOUR))
-    browser = warehouse.raw(BROWSER).scan().where(is_this_load)
+    browser = warehouse.raw(BROWSER).scan(delivery.batch_hours).where(is_this_load)
     sides = {feed.kind: warehouse.raw(feed).scan() for feed in SIDE_FEEDS}
     warehouse.core.append(core_increment(RawTables(browser=browser, **sides), stored_by), load_id)
     refresh_purchases(warehouse, browser, is_this_load, load_id)
 
 
+def _still_wanted(warehouse: Warehouse, landed: DataFrame, load_id: str) -> DataFrame:
+    """Drop the files of loaded folders, and stray files that could not change a verdict."""
+    verdicts = warehouse.folder_reports.scan().where(F.col(LOAD_ID) != load_id)
+    may_help = (F.col("status") != ingest.LOADED) & archives.is_archive()
+    return (
+        _with_folder(landed)
+        .join(verdicts.select("folder", "status"), "folder", "left")
+        .where(F.isnull("status") | may_help)
+        .drop("status")
+        .withColumn(BATCH_HOUR, archives.batch_hour_of_path())
+    )
+
+
 def _waiting_siblings(warehouse: Warehouse, new_files: DataFrame, load_id: str) -> DataFrame:
     """The archives that earlier runs put aside for the folders that now have new files."""
     hours = BY_BATCH_HOUR.values_in(new_files.where(F.isnotnull(BATCH_HOUR)))
-    waiting = warehouse.waiting_archives.scan().where(
-        BY_BATCH_HOUR.is_among(hours) & (F.col(LOAD_ID) != load_id)
-    )
+    waiting = warehouse.waiting_archives.scan(hours).where(F.col(LOAD_ID) != load_id)
     return (
         _with_folder(waiting.drop(LOAD_ID))
         .join(new_files, "folder", "left_semi")

@@ -22,7 +22,7 @@ DEFAULTS = {
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
-        groups[key(row) if callable(key) else row[key]].append(row)
+        groups[key(row) if callable(key) else row.get(key)].append(row)
     return groups
 
 
@@ -33,7 +33,7 @@ def filled(row, columns):
 
 
 def core(feeds, as_loaded=False):
-    by_key = {f: grouped(feeds.get(f.kind, []), lambda row, f=f: row.get(f.key)) for f in SIDE_FEEDS}
+    by_key = {feed: grouped(feeds.get(feed.kind, []), feed.key) for feed in SIDE_FEEDS}
 
     def matches(event, feed):
         candidates = by_key[feed][event[feed.key]] if event.get(feed.key) else []
@@ -81,7 +81,7 @@ def _bought(session):
     ]
     for step, following in zip(steps, [*steps[1:], {"to": ""}]):
         step["then"] = following["to"]
-    kept = [step for step in steps if step["is"] != "cart" or step["then"] not in ("cart", "payment")]
+    kept = [s for s in steps if s["is"] != "cart" or s["then"] not in ("cart", "payment")]
     confirmations = [step["event_timestamp"] for step in kept if step["is"] == "confirmation"]
     for step, second in zip(kept, kept[2:]):
         later = [time for time in confirmations if time > step["event_timestamp"]]

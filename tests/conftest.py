@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # The test data crosses this zone's daylight-saving gap, which must not move any time.
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

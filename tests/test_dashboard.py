@@ -43,7 +43,7 @@ def test_controls(purchases, setting, passing):
 
 def test_saved_filters_agree_with_the_controls(purchases, filters):
     result = dashboard.apply_saved_filters(purchases, filters).select("filter_id", "click_id")
-    expected = [(n, session) for n, (_, passing) in enumerate(SETTINGS) for session in passing.split()]
+    expected = [(n, session) for n, (_, shown) in enumerate(SETTINGS) for session in shown.split()]
     assert_same(result, expected)
 
 

@@ -33,9 +33,8 @@ def test_sketches_merge_for_any_range_of_hours(spark):
 
 def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, large_data_dir):
     stays = rows_of(by_sql(large_data_dir, "clean_trail").select(["stage", "dwell"]).drop_null())
-    exact = {
-        stage: sorted(row["dwell"] for row in rows) for stage, rows in grouped(stays, "stage").items()
-    }
+    by_stage = grouped(stays, "stage")
+    exact = {stage: sorted(row["dwell"] for row in rows) for stage, rows in by_stage.items()}
     result = rows_of(behaviour.approx_dwell_quantiles(spark, large_data_dir))
     assert len(result) == 3 * len(exact)
     for row in result:

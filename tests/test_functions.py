@@ -25,7 +25,9 @@ def test_times_in_the_sessions_daylight_saving_gap_stay_put(spark):
 
 def test_times_before_the_epoch_are_cut_downwards(spark):
     rows = frame(spark, [(datetime(1969, 12, 31, 23, 59, 59, 999999),)], "t timestamp_ntz")
-    result = rows.select(time.start_of_hour("t"), time.epoch_micros("t"), time.period_number("t", 30))
+    result = rows.select(
+        time.start_of_hour("t"), time.epoch_micros("t"), time.period_number("t", 30)
+    )
     assert_same(result, [(datetime(1969, 12, 31, 23), -1, -1)])
 
 

@@ -25,9 +25,9 @@ def components_of(edges):
     return set(groups.values())
 
 
-def expected_clusters(device_rows):
+def expected_clusters(device):
     kinds = {"user": "user_custom_id", "cookie": "user_domain_id"}
-    links = [[(kind, row[name]) for kind, name in kinds.items() if row[name]] for row in device_rows]
+    links = [[(kind, row[name]) for kind, name in kinds.items() if row[name]] for row in device]
     return [
         (*member, min(map(":".join, cluster)), len(cluster))
         for cluster in components_of(links)
@@ -97,7 +97,8 @@ def test_conversion_chance_is_exact_at_both_ends(spark, tmp_path):
 
 
 def test_removal_effect_matches_removing_each_source(spark, data_dir):
-    sessions = [row for row in rows_of(by_sql(data_dir, "session_summary")) if row["user_custom_id"]]
+    summaries = rows_of(by_sql(data_dir, "session_summary"))
+    sessions = [row for row in summaries if row["user_custom_id"]]
     sessions.sort(key=lambda row: (row["started_at"], row["click_id"]))
     start, win, moves = object(), object(), []
     for own in grouped(sessions, "user_custom_id").values():

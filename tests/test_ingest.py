@@ -29,7 +29,7 @@ def expected_load(data_dir):
     return brute_force.ingest(read_rows(data_dir, "feed_archives"))
 
 
-def test_a_folder_gets_the_first_status_that_applies_and_loads_whole_or_not_at_all(spark, warehouse):
+def test_a_folder_loads_whole_or_is_rejected_for_its_first_fault(spark, warehouse):
     def folder(status, *contents):
         files = folder_files(at(2), status, browser=[{"event_id": status}])
         for file, content in zip(files[1:], contents):
@@ -51,11 +51,19 @@ def test_a_folder_gets_the_first_status_that_applies_and_loads_whole_or_not_at_a
     faults = ["bad_line", "unknown_member", "bad_zip", "missing_archive"]
     rejected = [("", None, "bad_path"), *((hour_folder(at(2), f), at(2), f) for f in faults)]
     loaded = (hour_folder(at(2), "loaded"), at(2), "loaded", 1, 0, 2, 0)
-    assert_same(warehouse.folder_reports.read(), [loaded, *((*row, 0, 0, 0, 0) for row in rejected)])
+    adding_nothing = [(*row, 0, 0, 0, 0) for row in rejected]
+    assert_same(warehouse.folder_reports.read(), [loaded, *adding_nothing])
     assert_same(ingest.rejected_folders(warehouse), rejected)
     assert_same(warehouse.raw(BROWSER).read().select("event_id"), [("loaded",)])
 
 
+def test_a_strict_load_stops_at_any_faulty_folder(spark):
+    files = folder_files(at(0)) + folder_files(at(1))
+    ingest.inspect(frame(spark, files, ARCHIVE_SCHEMA)).require_sound()
+    with pytest.raises(ingest.FaultyDelivery, match="hour=01.*missing_archive"):
+        ingest.inspect(frame(spark, files[:-1], ARCHIVE_SCHEMA)).require_sound()
+
+
 def test_a_load_that_loses_rows_is_refused(spark, warehouse, monkeypatch):
     delivery = ingest.inspect(frame(spark, folder_files(at(), geo=[{}]), ARCHIVE_SCHEMA))
     monkeypatch.setattr(Warehouse, "append_raw", lambda *_: None)

@@ -56,9 +56,10 @@ def test_propensity_looks_at_nothing_after_the_opening(spark):
 def test_segments_are_tight(spark, large_data_dir, trail):
     result = as_pandas(models.session_segments(spark, large_data_dir))
     result = result.set_index("click_id").sort_index()
-    times, stages = trail.groupby("click_id").event_timestamp, pd.crosstab(trail.click_id, trail.stage)
+    times = trail.groupby("click_id").event_timestamp
+    stages = pd.crosstab(trail.click_id, trail.stage)[["product", "cart", "confirmation"]]
     duration = (times.max() - times.min()).dt.total_seconds()
-    measures = np.column_stack([times.size(), stages[["product", "cart", "confirmation"]], duration])
+    measures = np.column_stack([times.size(), stages, duration])
     np.testing.assert_allclose(result.drop(columns="segment"), measures)
 
     logs = np.log1p(measures)

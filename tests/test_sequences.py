@@ -10,7 +10,7 @@ from shoptrail.operators.ranking import exact_percentiles, with_count_below
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.skew import HotKeys
 from tests.brute_force import grouped
-from tests.support import assert_same, at, frame
+from tests.support import assert_same, at, frame, rows_of
 
 SCHEMA = "key string, time timestamp_ntz, id int, value int, marked boolean"
 
@@ -100,8 +100,8 @@ def test_concat_keeps_the_order(spark, hot):
 def test_exact_copies_are_spread_over_tasks(spark, tiny_hot_keys):
     copies = spark.range(0, 800, numPartitions=8).selectExpr("'same' AS key", "1 AS value")
     numbered = Sequences.of(copies, ["key"], ["value"]).position("n").rows()
-    placed = numbered.select("n", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row.n for row in placed) == list(range(1, 801))
+    placed = rows_of(numbered.select("n", F.spark_partition_id().alias("task")))
+    assert sorted(row["n"] for row in placed) == list(range(1, 801))
     assert max(map(len, grouped(placed, "task").values())) <= 200
 
 

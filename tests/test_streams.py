@@ -102,7 +102,7 @@ def test_browser_stream(spark, inputs, warehouse, progress, feeds, in_steps, nam
         ("stream_checkout_timeouts", checkouts, checkouts.track_checkout_timeouts),
     ],
 )
-def test_stream_with_pages(spark, inputs, warehouse, progress, feeds, in_steps, name, module, track):
+def test_page_stream(spark, inputs, warehouse, progress, feeds, in_steps, name, module, track):
     def job():
         pages = read_feed(spark, inputs, LOCATION)
         return track(stream_feed(spark, inputs, BROWSER), pages, warehouse, progress)

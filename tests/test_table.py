@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.storage.files import Folder
 from shoptrail.storage.scratch import materialize, new_folder, scratch_scope
 from shoptrail.storage.table import Table, by_day_of
 from tests.support import assert_same, at, data_files, frame
@@ -20,7 +21,7 @@ def table(warehouse):
 @pytest.fixture
 def notes(spark):
     """Rows from (id, day, note)."""
-    return lambda *rows: frame(spark, [(key, at(24 * day), note) for key, day, note in rows], SCHEMA)
+    return lambda *rows: frame(spark, [(n, at(24 * day), note) for n, day, note in rows], SCHEMA)
 
 
 def test_a_table_never_written_is_empty(table):
@@ -36,6 +37,14 @@ def test_files_are_partitioned_and_sorted(table, notes):
         assert ids == sorted(ids)
 
 
+def test_a_scan_of_named_partitions_lists_no_others(table, notes):
+    table.append(notes((1, 0, ""), (2, 1, "")))
+    named = table.scan(["2025-03-31", "2030-01-01"])
+    assert len(named.inputFiles()) == 1
+    assert_same(named.select("id", "day"), [(2, at(24).date())])
+    assert table.scan([]).isEmpty()
+
+
 def test_overwrite_also_replaces_partitions_without_new_rows(table, notes):
     table.overwrite(notes((1, 0, "old")))
     table.overwrite(notes((2, 1, "new")))
@@ -55,7 +64,8 @@ def test_upsert_rewrites_only_the_partitions_it_touches(table, notes):
     table.overwrite(notes((1, 0, "kept"), (2, 0, "old"), (2, 0, "older"), (3, 1, "apart")))
     before = data_files(table)
     table.upsert(notes((2, 0, "new"), (4, 2, "added")), ["id"])
-    assert_same(table.read(), notes((1, 0, "kept"), (2, 0, "new"), (3, 1, "apart"), (4, 2, "added")))
+    expected = notes((1, 0, "kept"), (2, 0, "new"), (3, 1, "apart"), (4, 2, "added"))
+    assert_same(table.read(), expected)
     assert {file.parent.name for file in before & data_files(table)} == {"day=2025-03-31"}
 
 
@@ -81,6 +91,24 @@ def test_an_interrupted_rewrite_is_finished_from_the_journal(table, notes, monke
     assert_same(table.read(), notes((1, 0, "kept"), (2, 0, "new")))
 
 
+def test_an_interrupted_first_upsert_is_undone(table, notes, monkeypatch):
+    rename = Folder.rename
+
+    def stop_before_the_last_step(self, name, new_name):
+        if table.exists():
+            raise InterruptedError
+        rename(self, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_before_the_last_step)
+        table.upsert(notes((1, 0, "lost")), ["id"], "load")
+
+    assert not table.has_applied("load")
+    assert table.read().isEmpty()
+    table.upsert(notes((1, 0, "again")), ["id"], "load")
+    assert_same(table.read(), notes((1, 0, "again")))
+
+
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(new_folder(spark, "label")).parent == root
