@@ -12,7 +12,7 @@ from shoptrail.functions.measures import is_known_user
 from shoptrail.functions.time import hour_label, start_of_hour, utc
 from shoptrail.operators.ranking import in_one_order
 from shoptrail.schemas import UNKNOWN_ADDRESS
-from shoptrail.session import task_slots
+from shoptrail.session import shuffle_tasks
 from shoptrail.storage.scratch import materialize
 
 # HyperLogLog with 2^14 buckets: at most 16 KB, and a standard error of 0.8%.
@@ -89,7 +89,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     pairs = (
         numbered.where("number > 1")
         .selectExpr("explode(sequence(1, number - 1)) AS number_a", "number AS number_b")
-        .repartition(task_slots(events.sparkSession), "number_a", "number_b")
+        .repartition(shuffle_tasks(events.sparkSession), "number_a", "number_b")
     )
     for side in "ab":
         named = [f"{name} AS {name}_{side}" for name in ("number", "source", "sketch")]

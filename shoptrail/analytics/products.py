@@ -19,7 +19,7 @@ from shoptrail.operators.cooccurrence import repeated_pairs
 from shoptrail.operators.frames import overall, union_all
 from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import ORDER_KEY
-from shoptrail.session import task_slots
+from shoptrail.session import shuffle_tasks
 from shoptrail.storage.scratch import materialize
 
 _VIEW_COLUMNS = ("event_timestamp", "page_url", "page_url_path")
@@ -96,7 +96,7 @@ def frequent_baskets(
     )
     # The miner turns the share back into a count; half an order less absorbs any rounding.
     support = (needed - 0.5) / max(baskets.count(), needed)
-    miner = FPGrowth(minSupport=support, numPartitions=task_slots(purchases.sparkSession))
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(purchases.sparkSession))
     return miner.fit(baskets).freqItemsets.selectExpr(
         "sort_array(items) AS pages", "array_size(items) AS set_size", "freq AS orders"
     )

@@ -65,6 +65,7 @@ def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
         .with_columns(arrival=F.greatest("arrival", "converted_at"))
         .following("next", F.struct("page_url_path", "event_timestamp", "arrival"), _REACH)
         .where(~_is_shadowed())
+        .settle(columns)
         .next_time("episode", "event_timestamp", pages.is_page(pages.CONFIRMATION))
         .rows()
         .select("click_id", "episode", F.col(PLACE).alias("turn"), *columns)

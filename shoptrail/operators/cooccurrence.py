@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.session import task_slots
+from shoptrail.session import shuffle_tasks
 from shoptrail.storage.scratch import materialize
 
 BLOCK_ITEMS = 128
@@ -57,7 +57,7 @@ def _count_pairs(sized: DataFrame, block_items: int) -> DataFrame:
     tiles = (
         blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), "block")))
         .join(partners, ["basket", "partner"])
-        .repartition(task_slots(sized.sparkSession), "basket", "block", "partner")
+        .repartition(shuffle_tasks(sized.sparkSession), "basket", "block", "partner")
     )
     return (
         tiles.withColumn("one", F.explode("members"))

@@ -33,7 +33,11 @@ class Sequences:
     """Rows in a fixed order within groups. Every method returns a new instance."""
 
     keys: tuple[str, ...]
+    # The ordinary groups, the columns that sort them, and those of these that serve nothing else.
     whole: DataFrame
+    order: tuple[str, ...]
+    spare: tuple[str, ...]
+    # The hot groups, sorted by ``PLACE``, and whether each slice has been sent to its own task.
     sliced: DataFrame | None = None
     slices: int = 1
     is_dealt_out: bool = False
@@ -55,11 +59,13 @@ class Sequences:
         if hot is None:
             hot = find_hot_keys(rows, keys[0])
         columns = list(dict.fromkeys([*keys, *(rows.columns if keep is None else keep)]))
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+        spare = tuple(name for name in order if name not in columns)
+        ordinary, oversized = hot.split(rows) if hot else (rows, None)
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        whole = ordinary.select(*columns, *spare, place.alias(PLACE))
         if not hot:
-            return cls(tuple(keys), rows.select(*columns, place.alias(PLACE)))
+            return cls(tuple(keys), whole, tuple(order), spare)
 
-        ordinary, oversized = hot.split(rows)
         # The partition a row comes from lets a cut fall between exact copies. Storing the slices
         # fixes the cuts, which Spark would otherwise draw anew for every job.
         sliced = materialize(
@@ -72,38 +78,38 @@ class Sequences:
                 F.spark_partition_id().alias(_SLICE),
             )
         )
-        return cls(tuple(keys), ordinary.select(*columns, place.alias(PLACE)), sliced, hot.slices)
+        return cls(tuple(keys), whole, tuple(order), spare, sliced, hot.slices)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far and ``PLACE``."""
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
+        whole = self.whole.drop(*self.spare)
+        return whole if self.sliced is None else whole.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> Sequences:
         """Drop rows. Later steps see the remaining rows as neighbours."""
         return self._each(lambda rows: rows.where(condition))
 
-    def settle(self) -> Sequences:
-        """Store the slices as they are now.
+    def settle(self, keep: Sequence[str] | None = None) -> Sequences:
+        """Make further steps cheaper after a selective filter, optionally with fewer columns.
 
-        Every step passes over them once for its summary, so this pays after a selective filter.
+        ``PLACE`` takes over from the sort columns, and the slices, which every step passes over
+        once more for its summary, are stored as they are now.
         """
-        if self.sliced is None:
-            return self
-        return replace(self, sliced=materialize(self.sliced), is_dealt_out=False)
+        unused = self.spare if keep is None else {*self.whole.columns} - {*self.keys, *keep, PLACE}
+        sliced = None if self.sliced is None else materialize(self.sliced.drop(*unused))
+        return Sequences(self.keys, self.whole.drop(*unused), (PLACE,), (), sliced, self.slices)
 
     def with_columns(self, **columns: Column) -> Sequences:
-        """Add or replace columns that depend on one row alone."""
+        """Add or replace columns that depend on one row alone, leaving keys and order as is."""
         return self._each(lambda rows: rows.withColumns(columns))
 
     def following(self, name: str, value: Column | str, count: int) -> Sequences:
         """Add an array with ``value`` of the next ``count`` rows, null beyond the group's end."""
-        return self._neighbours(name, value, count, F.asc(PLACE))
+        return self._neighbours(name, value, count, F.asc)
 
     def preceding(self, name: str, value: Column | str, count: int) -> Sequences:
         """Like ``following``, looking back: the nearest row comes first."""
-        return self._neighbours(name, value, count, F.desc(PLACE))
+        return self._neighbours(name, value, count, F.desc)
 
     def lead(
         self, name: str, value: Column | str, offset: int = 1, default: object = None
@@ -116,15 +122,16 @@ class Sequences:
         """Add the sum of ``value``, which must not be null, up to and including each row."""
 
         def so_far(window: WindowSpec) -> Column:
-            frame = window.orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return F.sum(value).over(frame)
 
-        whole = self.whole.withColumn(name, so_far(self._group()))
+        whole = self.whole.withColumn(name, so_far(self._group().orderBy(*self.order)))
         if self.sliced is None:
             return replace(self, whole=whole)
         earlier = self._group().orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carries = self._per_slice(F.sum(value)).withColumn(_CARRY, F.sum(_VALUE).over(earlier))
-        return self._with(name, whole, carries, so_far(self._slice()) + F.zeroifnull(_CARRY))
+        inside = so_far(self._slice().orderBy(PLACE))
+        return self._with(name, whole, carries, inside + F.zeroifnull(_CARRY))
 
     def position(self, name: str) -> Sequences:
         """Number each group's rows from 1, without gaps."""
@@ -188,28 +195,29 @@ class Sequences:
         return whole.unionByName(parts.groupBy(*self.keys).agg(joined(_SLICE).alias(name)))
 
     def _neighbours(
-        self, name: str, value: Column | str, count: int, direction: Column
+        self, name: str, value: Column | str, count: int, direction: Callable[[str], Column]
     ) -> Sequences:
         def ahead(column: Column | str, window: WindowSpec) -> list[Column]:
-            ordered = window.orderBy(direction)
-            return [F.lead(column, step + 1).over(ordered) for step in range(count)]
+            return [F.lead(column, step + 1).over(window) for step in range(count)]
 
-        whole = self.whole.withColumn(name, F.array(*ahead(value, self._group())))
+        in_group = self._group().orderBy(*map(direction, self.order))
+        whole = self.whole.withColumn(name, F.array(*ahead(value, in_group)))
         if self.sliced is None:
             return replace(self, whole=whole)
 
+        in_slice = self._slice().orderBy(direction(PLACE))
         # Among the first rows of all slices, those after a slice's last one lie just beyond it.
         carries = (
-            self.sliced.withColumn("_rank", F.row_number().over(self._slice().orderBy(direction)))
+            self.sliced.withColumn("_rank", F.row_number().over(in_slice))
             .where(F.col("_rank") <= count)
-            .withColumn(_VALUE, F.array(*ahead(value, self._group())))
+            .withColumn(_VALUE, F.array(*ahead(value, self._group().orderBy(direction(PLACE)))))
             .groupBy(*self.keys, _SLICE)
             .agg(F.max_by(_VALUE, "_rank").alias(_CARRY))
         )
-        left = sum(place.isNotNull().cast("int") for place in ahead(PLACE, self._slice()))
+        left = sum(place.isNotNull().cast("int") for place in ahead(PLACE, in_slice))
         values = [
             F.when(left > step, inside).otherwise(F.get(_CARRY, step - left))
-            for step, inside in enumerate(ahead(value, self._slice()))
+            for step, inside in enumerate(ahead(value, in_slice))
         ]
         return self._with(name, whole, carries, F.array(*values))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import estimated_bytes
-from shoptrail.session import task_slots
+from shoptrail.session import shuffle_tasks, task_slots
 
 HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
 # About one standard 128 MB partition of core rows.
@@ -49,24 +49,32 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Estimate from a sample of one column which of its values are hot."""
+    """Estimate from a sample of one column which of its values are hot.
+
+    Unless ``HOT_KEY_SETTING`` gives a number of rows, a key is hot if it outweighs both
+    ``DEFAULT_HOT_KEY_ROWS`` and an average shuffle partition. Splitting a smaller one costs more
+    than it saves.
+    """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    configured = spark.conf.get(HOT_KEY_SETTING, None)
+    limit = int(configured or DEFAULT_HOT_KEY_ROWS)
     if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
         return HotKeys(column)
+
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
     largest = (
         rows.select(column)
         .sample(fraction, seed=0)
-        .groupBy(column)
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .rollup(column)
+        .agg((F.count("*") / fraction).alias("size"), F.grouping(column).alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    hot_rows = sum(count for _, count in largest) / fraction
-    slices = min(MAX_SLICES, max(task_slots(spark), ceil(hot_rows / limit)))
-    return HotKeys(column, tuple(value for value, _ in largest), slices)
+    if largest and not configured:
+        limit = max(limit, largest[0].size / shuffle_tasks(spark))
+    sizes = {value: size for value, size, _ in largest[1:] if size > limit}
+    slices = min(MAX_SLICES, max(task_slots(spark), ceil(sum(sizes.values()) / limit)))
+    return HotKeys(column, tuple(sizes), slices)
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, hot: HotKeys) -> DataFrame:

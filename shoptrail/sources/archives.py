@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoptrail.functions.time import epoch, hour_range, hours, utc
 from shoptrail.operators.frames import overall
 from shoptrail.schemas import BATCH_HOUR, FEEDS
-from shoptrail.session import task_slots
+from shoptrail.session import shuffle_tasks
 from shoptrail.sources import unzip
 from shoptrail.storage.files import FILE_STREAM_OPTIONS
 
@@ -121,8 +121,7 @@ def raw_lines(files: DataFrame) -> DataFrame:
     member. Only one task can unzip an archive, so its lines are dealt out again in chunks before
     anything costly is done with them.
     """
-    spark = files.sparkSession
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = shuffle_tasks(files.sparkSession)
     chunks = _chunks(files, with_lines=True).repartition(tasks, "path", "member", "lines_before")
     origin = ["path", "folder", "member", BATCH_HOUR, "table_name"]
     return (

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.core import core_events
+from shoptrail.operators.frames import estimated_bytes
 from shoptrail.schemas import BATCH_HOUR, SIDE_FEEDS, Feed, RawTables
 from shoptrail.session import run_together
 from shoptrail.storage.table import BY_BATCH_HOUR, Table
 from shoptrail.streaming.runner import drain
 
+# A side table below this size is cheaper to join whole than to search first.
+SHORT_HISTORY_BYTES = 256 << 20
+
 
 def maintain_core(raw: RawTables, core: Table, progress: str) -> None:
     """Append the core rows of new browser rows. Only ``raw.browser`` is a stream.
@@ -29,21 +35,21 @@ def core_increment(raw: RawTables, stored_by: Column | None = None) -> DataFrame
 
     ``stored_by`` is the first batch hour whose events see a side row, by default the row's own.
     """
-    own_hours = BY_BATCH_HOUR.values_in(raw.browser)
-
-    def matching_hours(feed: Feed) -> DataFrame:
-        # A pass over hashed keys finds the few older partitions whose wide rows are needed.
-        fingerprint = F.xxhash64(feed.key).alias("fingerprint")
-        history = raw.of(feed).where(~BY_BATCH_HOUR.is_among(own_hours) & (F.col(feed.key) != ""))
-        matches = (
-            history.select(fingerprint, BATCH_HOUR)
-            .distinct()
-            .join(raw.browser.select(fingerprint).distinct(), "fingerprint", "left_semi")
-        )
-        needed = own_hours | BY_BATCH_HOUR.values_in(matches)
-        rows = raw.of(feed).where(BY_BATCH_HOUR.is_among(needed))
+
+    def side(feed: Feed) -> DataFrame:
+        rows = _hours_with_matches(raw.of(feed), raw.browser, feed.key)
         return rows if stored_by is None else rows.withColumn(BATCH_HOUR, stored_by)
 
-    searches = [lambda feed=feed: (feed.kind, matching_hours(feed)) for feed in SIDE_FEEDS]
-    sides = dict(run_together(raw.browser.sparkSession, searches))
+    found = run_together(raw.browser.sparkSession, [partial(side, feed) for feed in SIDE_FEEDS])
+    sides = {feed.kind: rows for feed, rows in zip(SIDE_FEEDS, found)}
     return core_events(raw._replace(**sides), as_loaded=True)
+
+
+def _hours_with_matches(side: DataFrame, browser: DataFrame, key: str) -> DataFrame:
+    """Narrow a side table to the few batch hours that matter, by a pass over hashed keys only."""
+    if estimated_bytes(side) < SHORT_HISTORY_BYTES:
+        return side
+    hashed = F.xxhash64(key).alias("hashed")
+    offered = side.where(F.col(key) != "").select(hashed, BATCH_HOUR).distinct()
+    matches = offered.join(browser.select(hashed).distinct(), "hashed", "left_semi")
+    return side.where(BY_BATCH_HOUR.is_among(BY_BATCH_HOUR.values_in(matches)))

@@ -133,7 +133,9 @@ def test_folder_readiness(spark, inputs, warehouse, progress, in_steps):
     assert_same(in_steps(intake, job, deliveries).read(), by_sql(inputs, "stream_folder_readiness"))
 
 
-def test_core_from_a_stream(spark, inputs, warehouse, progress, feeds, in_steps):
+def test_core_from_a_stream(spark, inputs, warehouse, progress, feeds, in_steps, monkeypatch):
+    monkeypatch.setattr(core, "SHORT_HISTORY_BYTES", 0)
+
     def job():
         raw = read_raw(spark, inputs)._replace(browser=stream_feed(spark, inputs, BROWSER))
         core.maintain_core(raw, warehouse.core, progress)
