@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
 from shoptrail.functions import pages
-from shoptrail.functions.time import epoch, hours_between
+from shoptrail.functions.time import epoch, hours_between, start_of_hour
 from shoptrail.operators.sequences import PLACE, Sequences
 from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import BATCH_HOUR, PURCHASE_COLUMNS, PURCHASE_KEY
 from shoptrail.storage.scratch import materialize
+from shoptrail.storage.table import BY_BATCH_HOUR
 
 # A confirmation is always a counted step, so two of them hold both look-aheads of any earlier
 # view, and the third bounds the page that the second leads to.
@@ -33,8 +34,8 @@ def refreshed_purchases(
 ) -> DataFrame:
     """The rows to upsert for one refresh per batch hour of the new rows, oldest hour first.
 
-    ``core`` must hold whole sessions. ``is_new`` tells the rows that the mart does not reflect yet,
-    by default all; the others are visible to every refresh.
+    ``is_new`` tells the rows that the mart does not reflect yet, by default all; the others are
+    visible to every refresh. ``core`` must hold whole sessions, or at least ``near_new_rows``.
     """
     if hot is None:
         hot = find_hot_keys(core, "click_id")
@@ -50,6 +51,32 @@ def refreshed_purchases(
     return ranked.where("age = 1").select(*PURCHASE_COLUMNS)
 
 
+def near_new_rows(core: DataFrame, is_new: Column) -> DataFrame:
+    """The part of a long history that refreshes for the new rows can depend on.
+
+    A pass over a few columns sums up each session by hour of event time. An hour is needed unless
+    more confirmations than the rule can look across lie between it and every new row. Only the
+    batch hours that hold such rows are then read in full.
+    """
+    hour = start_of_hour("event_timestamp")
+    summaries = core.groupBy("click_id", hour.alias("hour")).agg(
+        F.bool_or(is_new).alias("has_new"),
+        F.max((~is_new & pages.converts()).cast("int")).alias("barrier"),
+        F.collect_set(BATCH_HOUR).alias("batch_hours"),
+    )
+    for name, direction in (("after_new", F.asc), ("before_new", F.desc)):
+        so_far = Window.partitionBy("click_id").orderBy(direction("hour"))
+        passed_at_new = F.max(F.when(F.col("has_new"), F.col("passed"))).over(so_far)
+        summaries = summaries.withColumn("passed", F.sum("barrier").over(so_far)).withColumn(
+            name, F.col("passed") - F.col("barrier") - passed_at_new <= _REACH
+        )
+    needed = materialize(summaries.where("after_new OR before_new"))
+
+    batch_hours = BY_BATCH_HOUR.values_in(needed.select(F.explode("batch_hours").alias(BATCH_HOUR)))
+    candidates = core.where(BY_BATCH_HOUR.is_among(batch_hours)).withColumn("hour", hour)
+    return candidates.join(needed, ["click_id", "hour"], "left_semi").select(*core.columns)
+
+
 def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
     """The events of converted sessions, with their episode and the refresh that first sees them.
 

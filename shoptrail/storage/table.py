@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.time import epoch
 from shoptrail.schemas import BATCH_HOUR
 from shoptrail.session import scoped_settings, task_slots
 from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder
@@ -35,17 +36,17 @@ def new_load_id() -> str:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A time column to partition by, and the SQL expression that gives its value.
+    """A column to partition by, which is the time column ``source`` cast to ``data_type``.
 
     Partitions follow the calendar, so their number does not grow with the traffic.
     """
 
     column: str
     data_type: str
-    expression: str
+    source: str
 
     def value(self) -> Column:
-        return F.expr(self.expression).alias(self.column)
+        return F.coalesce(self.source, epoch()).cast(self.data_type).alias(self.column)
 
     def folder(self, value: object) -> str:
         """The name that Spark gives to a partition's folder."""
@@ -66,7 +67,7 @@ BY_BATCH_HOUR = Partitioning(BATCH_HOUR, "timestamp_ntz", BATCH_HOUR)
 
 
 def by_day_of(time: str) -> Partitioning:
-    return Partitioning("day", "date", f"date({time})")
+    return Partitioning("day", "date", time)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -116,6 +117,11 @@ class Table:
         with scoped_settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(*paths)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` on its columns. Other partitions are not read in full."""
+        partitions = self._partitions_with(keys) if self.partitioning else None
+        return self.scan(partitions).join(keys, keys.columns, "left_semi").select(*self.columns)
+
     def stream(self) -> DataFrame:
         """The rows of each new file. A rewritten partition comes again in full."""
         Folder(self.spark, self.path).create()
@@ -196,14 +202,19 @@ class Table:
             self._writer(stamped).parquet(self.path)
             journal.rename(_FIRST_WRITE, _APPLIED)
             return
-        stored = self.scan()
-        touched: set[str] = set()
+        touched = None
         if self.partitioning:
-            matched = stored.join(keys, keys.columns, "left_semi")
-            touched = self.partitioning.values_in(matched.unionByName(stamped))
-            stored = stored.where(self.partitioning.is_among(touched))
-        kept = stored.join(keys, keys.columns, "left_anti")
-        self._rewrite(kept.unionByName(stamped), touched, load_id)
+            touched = self._partitions_with(keys) | self.partitioning.values_in(stamped)
+        kept = self.scan(touched).join(keys, keys.columns, "left_anti")
+        self._rewrite(kept.unionByName(stamped), touched or set(), load_id)
+
+    def _partitions_with(self, keys: DataFrame) -> set[str]:
+        """The partitions that may hold the keys, from the keys or else from a narrow scan."""
+        if not self.exists():
+            return set()
+        if self.partitioning.source not in keys.columns:
+            keys = self.scan().join(keys, keys.columns, "left_semi")
+        return self.partitioning.values_in(keys)
 
     def _rewrite(self, stamped: DataFrame, partitions: set[str], load_id: str) -> None:
         stamped.write.mode("overwrite").parquet(self._rewrite_path)

@@ -67,8 +67,7 @@ class Warehouse:
         """The latest verdict on each folder of archives."""
         counts = ", ".join(f"{feed.kind}_rows bigint" for feed in FEEDS)
         schema = f"folder string, {BATCH_HOUR} timestamp_ntz, status string, {counts}"
-        days = by_day_of(f"coalesce({BATCH_HOUR}, DATE '1970-01-01')")
-        return self.table("intake/folder_reports", schema, days)
+        return self.table("intake/folder_reports", schema, by_day_of(BATCH_HOUR))
 
     @property
     def waiting_archives(self) -> Table:

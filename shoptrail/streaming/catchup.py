@@ -50,7 +50,7 @@ def _load(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
     browser = warehouse.raw(BROWSER).scan(delivery.batch_hours).where(is_this_load)
     sides = {feed.kind: warehouse.raw(feed).scan() for feed in SIDE_FEEDS}
     warehouse.core.append(core_increment(RawTables(browser=browser, **sides), stored_by), load_id)
-    refresh_purchases(warehouse, browser, is_this_load, load_id)
+    refresh_purchases(warehouse, is_this_load, load_id)
 
 
 def _still_wanted(warehouse: Warehouse, landed: DataFrame, load_id: str) -> DataFrame:

@@ -48,7 +48,7 @@ def track_checkout_timeouts(
         confirmations.append(steps.where(pages.converts()), load_id)
 
         touched = steps.select("click_id").distinct()
-        listed = alerts.read().join(touched, "click_id", "left_semi").select(*_PAYMENT)
+        listed = alerts.matching(touched).select(*_PAYMENT)
         payments = union_all([listed, steps.where(~pages.converts()).select(*_PAYMENT)]).distinct()
         confirmed = confirmations.read().join(touched, "click_id", "left_semi")
         unsettled = materialize(unsettled_payments(payments, confirmed, allowed_minutes))

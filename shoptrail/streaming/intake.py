@@ -67,7 +67,7 @@ def deduplicate_events(browser: DataFrame, warehouse: Warehouse, progress: str)
             return
         ids = batch.select("event_id").distinct()
         merged = (
-            union_all([batch, table.read().join(ids, "event_id", "left_semi")])
+            union_all([batch, table.matching(ids)])
             .groupBy("event_id")
             .agg(F.min(F.struct(*precedence)).alias("first"), F.sum("copies").alias("copies"))
         )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.refresh import refreshed_purchases
+from shoptrail.analytics.refresh import near_new_rows, refreshed_purchases
 from shoptrail.functions.time import start_of_hour, utc
-from shoptrail.operators.skew import find_hot_keys, semi_join
 from shoptrail.schemas import BATCH_HOUR, PURCHASE_KEY
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import BY_BATCH_HOUR
@@ -19,25 +18,24 @@ def maintain_purchases(warehouse: Warehouse, progress: str) -> None:
     """Upsert the purchases that new core rows bring, as if refreshed after every batch hour.
 
     Nothing is deleted, so a purchase that a late event undoes stays until
-    ``jobs.repair.repair_purchases`` runs. The stream only says which sessions changed and since
-    when; their rows are read from the table, so it does not matter how files are cut into batches.
+    ``jobs.repair.repair_purchases`` runs. The stream only says from which batch hour on core has
+    changed. The rows are read from the table, so it does not matter how files are cut into batches.
     """
 
     def refresh(batch: DataFrame, load_id: str) -> None:
         since = batch.agg(F.min(BATCH_HOUR).cast("string")).first()[0]
         if since is not None:
-            refresh_purchases(warehouse, batch, F.col(BATCH_HOUR) >= utc(since), load_id)
+            refresh_purchases(warehouse, F.col(BATCH_HOUR) >= utc(since), load_id)
 
-    drain(warehouse.core.stream().select("click_id", BATCH_HOUR), progress, refresh)
+    drain(warehouse.core.stream().select(BATCH_HOUR), progress, refresh)
 
 
-def refresh_purchases(
-    warehouse: Warehouse, touched: DataFrame, is_new: Column, load_id: str
-) -> None:
-    """Bring the mart up to date for the click ids in ``touched``, given which core rows are new."""
+def refresh_purchases(warehouse: Warehouse, is_new: Column, load_id: str) -> None:
+    """Bring the mart up to date, given which core rows it does not reflect yet."""
     core = warehouse.core.scan()
-    hot = find_hot_keys(core, "click_id")
-    changes = materialize(refreshed_purchases(semi_join(core, touched, hot), is_new, hot))
+    if not core.where(~is_new).isEmpty():
+        core = near_new_rows(core, is_new)
+    changes = materialize(refreshed_purchases(core, is_new))
     warehouse.purchases.upsert(changes, PURCHASE_KEY, load_id)
 
 

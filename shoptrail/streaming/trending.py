@@ -56,12 +56,12 @@ def track_trending_products(
         gains = materialize(_new_window_views(views, earlier, window_hours))
         seen.append(views, load_id)
         if not counts.has_applied(load_id):
-            cells = union_all([gains, counts.read().join(gains, _CELL, "left_semi")])
+            cells = union_all([gains, counts.matching(gains.select(*_CELL))])
             totals = cells.groupBy(*_CELL).agg(F.sum("page_views").alias("page_views"))
             counts.replace(gains.select(*_CELL), totals, load_id)
 
         changed = gains.select("window_start").distinct()
-        contenders = counts.read().join(changed, "window_start", "left_semi")
+        contenders = counts.matching(changed)
         best_first = [F.desc("page_views"), "page_url_path"]
         ranked = top_per_key(contenders, ["window_start"], best_first, top, "rnk")
         leaders.replace(changed, ranked, load_id)

@@ -29,7 +29,7 @@ def track_visits(
     def merge(batch: DataFrame, load_id: str) -> None:
         if table.has_applied(load_id):
             return
-        known = table.read().join(batch.select("click_id").distinct(), "click_id", "left_semi")
+        known = table.matching(batch.select("click_id").distinct())
         spans = union_all([known, _short_spans(batch, gap_minutes)])
         visits = materialize(merge_spans(spans, gap_minutes))
         outdated = known.subtract(visits).select("click_id", "started_at")

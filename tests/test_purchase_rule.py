@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
 from shoptrail.analytics.core import HotIds, compact_core, core_events
-from shoptrail.analytics.refresh import refreshed_purchases
+from shoptrail.analytics.refresh import near_new_rows, refreshed_purchases
 from shoptrail.functions.time import utc
 from shoptrail.jobs.repair import repair_purchases
 from shoptrail.operators.skew import HotKeys
@@ -102,14 +103,18 @@ def test_one_pass_equals_a_refresh_per_hour(spark, either_path):
     assert_same(refreshed_purchases(core_frame(spark, core)), expected)
 
 
-def test_refreshing_later_hours_leaves_settled_purchases_alone(spark):
-    core = brute_force.core(messy_feeds(6, robot_moves=600, hours=24), as_loaded=True)
-    mart = brute_force.hourly_purchases([row for row in core if row[BATCH_HOUR] < at(22)])
-    rows = core_frame(spark, core)
-    changes = refreshed_purchases(rows, rows[BATCH_HOUR] >= utc(at(22)))
-    changes = {tuple(row.values()) for row in rows_of(changes)}
-    assert brute_force.upserted(mart, changes) == brute_force.hourly_purchases(core)
-    assert len(changes) < len(mart)
+@pytest.mark.parametrize(("first", "last"), [(53, 57), (70, 71)])
+def test_later_refreshes_need_only_the_rows_near_new_ones(spark, first, last):
+    core = brute_force.core(messy_feeds(6, robot_moves=600, hours=96), as_loaded=True)
+    core = [row for row in core if row[BATCH_HOUR] <= at(last)]
+    old = [row for row in core if row[BATCH_HOUR] < at(first)]
+    is_new = F.col(BATCH_HOUR) >= utc(at(first))
+
+    nearby = near_new_rows(core_frame(spark, core), is_new)
+    assert nearby.where("click_id = 'robot'").count() < sum(r["click_id"] == "robot" for r in core)
+    changes = {tuple(row.values()) for row in rows_of(refreshed_purchases(nearby, is_new))}
+    mart = brute_force.upserted(brute_force.hourly_purchases(old), changes)
+    assert mart == brute_force.hourly_purchases(core)
 
 
 def test_repair_makes_the_mart_equal_a_recomputation(spark, warehouse):
