@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import pages
 from shoptrail.functions.defaults import with_defaults
+from shoptrail.operators.copies import fold_copies, unfold_copies
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.skew import (
+    MAX_HOT_KEYS,
     HotKeys,
     Lookup,
     find_hot_keys,
@@ -33,17 +36,27 @@ from shoptrail.session import run_together
 
 
 class HotIds(NamedTuple):
-    """The oversized values of the two join keys among browser rows."""
+    """The oversized event ids of the browser and location feeds, and core's oversized sessions."""
 
     events: HotKeys
+    pages: HotKeys
     sessions: HotKeys
 
 
-def find_hot_ids(browser: DataFrame) -> HotIds:
-    """Sample the browser table once. What is hot there is hot in everything built from it."""
-    ids = with_defaults(browser, ["event_id", "click_id"])
-    searches = [lambda key=key: find_hot_keys(ids, key) for key in ("event_id", "click_id")]
-    return HotIds(*run_together(browser.sparkSession, searches))
+def find_hot_ids(raw: RawTables) -> HotIds:
+    """Sample the raw tables once. What is hot there is hot in everything built from them."""
+    ids = with_defaults(raw.browser, ["event_id", "click_id"])
+    page_ids = raw.location.select("event_id").where(F.col("event_id") != "")
+    searches = [(ids, "event_id"), (page_ids, "event_id"), (ids, "click_id")]
+    hot = HotIds(*run_together(ids.sparkSession, [partial(find_hot_keys, *s) for s in searches]))
+    if not hot.pages:
+        return hot
+
+    # An event with that many pages makes its session just as large.
+    owners = hot.pages.split(ids)[1].select("click_id").distinct()
+    swollen = [row.click_id for row in owners.take(MAX_HOT_KEYS - len(hot.sessions.values))]
+    slices = max(hot.sessions.slices, hot.pages.slices)
+    return hot._replace(sessions=HotKeys("click_id", (*hot.sessions.values, *swollen), slices))
 
 
 def side_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -53,9 +66,8 @@ def side_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     hour that first brought them. Location rows all count.
     """
     keyed = with_defaults(rows.where(F.col(feed.key) != ""), [*feed.columns, BATCH_HOUR])
-    if feed.key == "event_id":
-        # As large as the browser feed, so never worth broadcasting.
-        return keyed.hint("merge")
+    if feed is LOCATION:
+        return keyed
     return keyed.groupBy(*feed.columns).agg(F.min(BATCH_HOUR).alias(BATCH_HOUR))
 
 
@@ -72,8 +84,16 @@ def core_events(
     ``as_loaded``, an event sees only side rows of its own or an earlier batch hour, which is what
     an hourly load finds in the raw tables when the event arrives.
     """
-    hot = hot or find_hot_ids(raw.browser)
-    events = _join_sides(raw, sides, hot, as_loaded)
+    hot = hot or find_hot_ids(raw)
+    events, spread_by = _browser_rows(raw, hot)
+    if LOCATION in sides:
+        events = _join_pages(events, raw, hot, spread_by, as_loaded)
+    per_session = [
+        _lookup(side_rows(raw.of(feed), feed), feed, as_loaded)
+        for feed in sides
+        if feed is not LOCATION
+    ]
+    events = salted_left_join(events, per_session, hot.sessions, spread_by)
     attributes = [name for feed in sides for name in feed.attributes]
     return with_defaults(events, [*BROWSER.columns, *attributes, BATCH_HOUR])
 
@@ -86,42 +106,55 @@ def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
     the greatest device row. Repeated confirmations are all checkout steps, but the rule looks two
     steps ahead, so three of them stand for any larger number.
     """
-    variants = union_all(
-        [
-            side_rows(raw.geo, GEO).selectExpr("click_id", "true AS place"),
-            side_rows(raw.device, DEVICE).select(
-                "click_id", F.struct(*DEVICE.attributes).alias("device")
-            ),
-        ]
+    places = side_rows(raw.geo, GEO).selectExpr("click_id", "true AS place")
+    devices = side_rows(raw.device, DEVICE).select(
+        "click_id", F.struct(*DEVICE.attributes).alias("device")
     )
     device_columns = [name for name in DEVICE.attributes if name in ITEM_ATTRIBUTES]
-    sessions = variants.groupBy("click_id").agg(
-        *(F.max("device")[name].alias(name) for name in device_columns),
-        F.expr("greatest(count(place), 1) * greatest(count(device), 1)").alias("variants"),
+    sessions = (
+        union_all([places, devices])
+        .groupBy("click_id")
+        .agg(
+            *(F.max("device")[name].alias(name) for name in device_columns),
+            F.expr("greatest(count(place), 1) * greatest(count(device), 1)").alias("variants"),
+        )
     )
-    hot = hot or find_hot_ids(raw.browser)
-    events = _join_sides(raw, [LOCATION], hot, as_loaded=False)
+
+    hot = hot or find_hot_ids(raw)
+    events, spread_by = _browser_rows(raw, hot)
+    events = _join_pages(events, raw, hot, spread_by, as_loaded=False)
+    # One short row per session is a few percent of a partition, and hashing it saves a sort.
     events = join_one_per_key(events, [sessions.hint("shuffle_hash")], hot.sessions)
 
     is_repeated = (F.col("variants") > 1) & pages.is_page(pages.CONFIRMATION)
-    copies = F.when(is_repeated, F.least("variants", F.lit(3))).otherwise(1)
-    repeated = events.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    repeats = F.when(is_repeated, F.least("variants", F.lit(3))).otherwise(1)
+    repeated = events.withColumn("repeat", F.explode(F.sequence(F.lit(1), repeats)))
     return with_defaults(repeated, [*BROWSER.columns, *LOCATION.attributes, *device_columns])
 
 
-def _join_sides(raw: RawTables, sides: Sequence[Feed], hot: HotIds, as_loaded: bool) -> DataFrame:
-    def lookup(feed: Feed) -> Lookup:
-        arrived = f"{feed.kind}_batch"
-        side = side_rows(raw.of(feed), feed).withColumnRenamed(BATCH_HOUR, arrived)
-        return Lookup(side, F.col(arrived) <= F.col(BATCH_HOUR) if as_loaded else None)
-
+def _browser_rows(raw: RawTables, hot: HotIds) -> tuple[DataFrame, list[str]]:
+    """Browser rows with defaults, and the columns by which to spread those of one key."""
     events = with_defaults(raw.browser, [*BROWSER.columns, BATCH_HOUR])
     spread_by = ["event_id", "event_timestamp"]
-    if hot.events:
-        # Rows with one event id tend to be exact copies, which only their input split tells apart.
-        events = events.withColumn("_split", F.spark_partition_id())
-        spread_by.append("_split")
-    for hot_keys in hot:
-        lookups = [lookup(feed) for feed in sides if feed.key == hot_keys.column]
-        events = salted_left_join(events, lookups, hot_keys, spread_by)
-    return events
+    if not hot.events:
+        return events, spread_by
+    # Rows with one event id tend to be exact copies, which only their input split tells apart.
+    return events.withColumn("_split", F.spark_partition_id()), [*spread_by, "_split"]
+
+
+def _join_pages(
+    events: DataFrame, raw: RawTables, hot: HotIds, spread_by: list[str], as_loaded: bool
+) -> DataFrame:
+    location = side_rows(raw.location, LOCATION)
+    if hot.pages:
+        location = fold_copies(location, hot.pages)
+    # This feed is as large as the browser's, so it is never worth broadcasting.
+    lookup = _lookup(location.hint("merge"), LOCATION, as_loaded)
+    joined = salted_left_join(events, [lookup], hot.events, spread_by)
+    return unfold_copies(joined, spread_by) if hot.pages else joined
+
+
+def _lookup(side: DataFrame, feed: Feed, as_loaded: bool) -> Lookup:
+    arrived = f"{feed.kind}_batch"
+    in_time = F.col(arrived) <= F.col(BATCH_HOUR) if as_loaded else None
+    return Lookup(side.withColumnRenamed(BATCH_HOUR, arrived), in_time)

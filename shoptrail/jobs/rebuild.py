@@ -19,7 +19,7 @@ def store_raw(warehouse: Warehouse, raw: RawTables) -> None:
 
 def bootstrap(warehouse: Warehouse, raw: RawTables) -> None:
     """Start a warehouse from existing history: its raw tables, their core and their purchases."""
-    hot = find_hot_ids(raw.browser)
+    hot = find_hot_ids(raw)
 
     def store_purchases() -> None:
         warehouse.purchases.overwrite(funnel.purchases(compact_core(raw, hot), hot.sessions))

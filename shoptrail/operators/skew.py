@@ -22,6 +22,7 @@ MAX_SLICES = 2048
 _SAMPLES_PER_HOT_KEY = 200
 # An input too small to hold a hot key at this many bytes a row is not worth sampling.
 _LEAST_ROW_BYTES = 12
+_SALTS_PER_SLICE = 4
 _SALT = "_salt"
 
 
@@ -111,14 +112,17 @@ def salted_left_join(
         return _left_join(rows, lookups, [hot.column])
 
     ordinary_rows, hot_rows = hot.split(rows)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(hot.slices - 1)))
+    salts = _SALTS_PER_SLICE * hot.slices
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     ordinary_lookups, hot_lookups = [], []
     for lookup in lookups:
         ordinary_side, hot_side = hot.split(lookup.rows)
         ordinary_lookups.append(Lookup(ordinary_side, lookup.condition))
         hot_lookups.append(Lookup(hot_side.withColumn(_SALT, every_salt), lookup.condition))
 
-    salted = hot_rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(hot.slices)))
+    salted = hot_rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    # Left to itself, Spark would merge these partitions again whenever they compress well.
+    salted = salted.repartition(hot.slices, hot.column, _SALT)
     return _left_join(ordinary_rows, ordinary_lookups, [hot.column]).unionByName(
         _left_join(salted, hot_lookups, [hot.column, _SALT]).drop(_SALT)
     )

@@ -21,7 +21,7 @@ class Shop:
 
     @cached_property
     def hot_ids(self) -> HotIds:
-        return find_hot_ids(self.raw.browser)
+        return find_hot_ids(self.raw)
 
     @property
     def hot(self) -> HotKeys:

@@ -31,17 +31,24 @@ def device(click_id, user, hour=0):
 def test_core_matches_nested_loops(spark, either_path, as_loaded):
     feeds = messy_feeds(seed=2)
     feeds["browser"] += [feeds["browser"][0]] * 30
+    feeds["location"] += [feeds["location"][-1]] * 30
     result = core_events(raw_tables(spark, feeds), as_loaded=as_loaded)
     assert_same(result, brute_force.core(feeds, as_loaded))
 
 
 def test_copies_of_one_event_are_found_as_a_hot_id(spark, tiny_hot_keys):
     browser = [event("copied", "s1")] * 20 + [event(None, f"s{n}") for n in range(2, 22)]
-    hot = find_hot_ids(raw_tables(spark, {"browser": browser}).browser)
+    hot = find_hot_ids(raw_tables(spark, {"browser": browser}))
     assert set(hot.events.values) == {"copied", ""}
     assert hot.sessions.values == ("s1",)
 
 
+def test_copies_of_one_page_make_its_session_hot(spark, tiny_hot_keys):
+    feeds = {"browser": [event("e1", "s1"), event("e2", "s2")], "location": [event("e1", "")] * 20}
+    hot = find_hot_ids(raw_tables(spark, feeds))
+    assert (hot.events.values, hot.pages.values, hot.sessions.values) == ((), ("e1",), ("s1",))
+
+
 def test_equal_side_rows_count_once_and_empty_keys_match_nothing(spark):
     feeds = {
         "browser": [event("e1", "same"), event("e2", "two"), event("", "")],

@@ -146,7 +146,7 @@ def test_ordinary_sessions_pay_no_extra_shuffle_for_hot_ones(spark, data_dir, ca
     raw = read_raw(spark, data_dir)
 
     def shuffles(hot_sessions):
-        hot = HotIds(HotKeys("event_id"), HotKeys("click_id", hot_sessions, 8))
+        hot = HotIds(HotKeys("event_id"), HotKeys("event_id"), HotKeys("click_id", hot_sessions, 8))
         ordered = funnel.in_session_order(compact_core(raw, hot), ["page_url"], hot.sessions)
         return len(re.findall(r"\bExchange", physical_plan(ordered.whole, capsys)))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shoptrail.operators.copies import fold_copies, unfold_copies
 from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join, semi_join
 from shoptrail.session import scoped_settings
 from tests.support import assert_same, frame
@@ -38,6 +39,13 @@ def test_salted_join_equals_a_plain_one_and_is_balanced(spark):
     assert placed["task"].to_pandas().value_counts().max() < placed.num_rows / 4
 
 
+def test_folded_copies_unfold_to_the_same_rows(spark):
+    rows = [("hot", 1)] * 23 + [("hot", 2)] * 5 + [("cold", 1)] * 2 + [(None, None)]
+    folded = fold_copies(frame(spark, rows, "key string, value int"), HotKeys("key", ("hot",)))
+    assert folded.count() == 5
+    assert_same(unfold_copies(folded, ["key"], block_rows=5), rows)
+
+
 def test_semi_join_keeps_only_wanted_hot_keys(spark):
     rows = frame(spark, [(key,) for key in "aaabbbcd"], "key string")
     wanted = frame(spark, [("a",), ("a",), ("c",), (None,)], "key string")
