@@ -29,8 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:28} {_summary(query)}")
         return
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    with scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except ingest.FaultyDelivery as fault:
+        raise SystemExit(f"nothing was loaded: {fault}") from fault
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 # By default a stream would skip any new file that is a week older than the newest one.
@@ -56,3 +60,23 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self.hadoop_path, name)
+
+
+def unused_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def own_folder(
+    spark: SparkSession, parent: str, label: str, *, keep_on_error: bool = False
+) -> Iterator[str]:
+    """Give the path of a new folder below ``parent``, and remove that folder after the block."""
+    path = unused_path(parent, label)
+    succeeded = False
+    try:
+        yield path
+        succeeded = True
+    finally:
+        if succeeded or not keep_on_error:
+            own = Folder(spark, path)
+            own.file_system.delete(own.hadoop_path, True)

@@ -11,11 +11,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.storage.files import Folder
+from shoptrail.storage.files import own_folder, unused_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +23,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a scratch folder that nothing else uses."""
-    return f"{_scope.get() or _shared_root(spark)}/{label}-{uuid4().hex}"
+    return unused_path(_scope.get() or _shared_root(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,14 +44,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames built inside the block must not be used after it.
     """
-    path = new_folder(spark, "scope")
-    token = _scope.set(path)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        own = Folder(spark, path)
-        own.file_system.delete(own.hadoop_path, True)
+    with own_folder(spark, _scope.get() or _shared_root(spark), "scope") as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -8,9 +8,9 @@ takes one writer at a time, and readers may see a rewrite half done.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from secrets import randbits
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -21,14 +21,11 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.time import epoch
 from shoptrail.schemas import BATCH_HOUR
 from shoptrail.session import scoped_settings, task_slots
-from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder
+from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder, own_folder
+from shoptrail.storage.journal import Journal, Rewrite
 
 LOAD_ID = "load_id"
 
-_FIRST_WRITE = "_first_write"
-_STAGED = "_staged"
-_APPLIED = "_applied"
-
 
 def new_load_id() -> str:
     return uuid4().hex
@@ -95,8 +92,7 @@ class Table:
         self._stored_schema.add(LOAD_ID, "string")
         if partitioning and partitioning.column not in self.columns:
             self._stored_schema.add(partitioning.column, partitioning.data_type)
-        self._appends = f"{self.path}.journal/appends"
-        self._rewrite_path = f"{self.path}.journal/rewrite"
+        self._journal = Journal(spark, self.path)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
@@ -138,13 +134,10 @@ class Table:
         """Add rows. Appending again under the same ``load_id`` replaces the earlier attempt."""
         self.recover()
         stamped = self._stamped(rows, load_id or new_load_id())
-        if load_id is not None:
-            begun = Folder(self.spark, self._appends)
-            if begun.has(load_id):
-                self._replace_matches(stamped, stamped.select(LOAD_ID).distinct(), load_id)
-                return
-            begun.write_note(load_id)
-        self._writer(stamped).parquet(self.path)
+        if load_id is None or self._journal.begin_append(load_id):
+            self._writer(stamped).parquet(self.path)
+        else:
+            self._replace_matches(stamped, stamped.select(LOAD_ID).distinct(), load_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> None:
         """Replace the stored rows of every key that ``rows`` has, and keep all others."""
@@ -174,36 +167,23 @@ class Table:
         self._no_rows().drop(self.partitioning.column).write.mode("overwrite").parquet(folder)
 
     def has_applied(self, load_id: str) -> bool:
-        """Whether the latest rewrite was that of ``load_id``, finishing it if need be.
+        """Whether ``load_id`` has rewritten the table, finishing that rewrite if need be.
 
         A job that adds to stored counts asks this first, so that a replayed batch counts once.
         """
         self.recover()
-        note = Folder(self.spark, self._rewrite_path).read_note(_APPLIED)
-        return note is not None and json.loads(note)["load_id"] == load_id
+        return self._journal.has_applied(load_id)
 
     def recover(self) -> None:
-        """Finish a rewrite that was completely staged, or undo a first one that was not done."""
-        journal = Folder(self.spark, self._rewrite_path)
-        if journal.has(_FIRST_WRITE):
-            self._writer(self._no_rows(), "static").parquet(self.path)
-            journal.rename(_FIRST_WRITE, "_undone")
-        note = journal.read_note(_STAGED)
-        if note is None:
-            return
-        self._write_partitions(self._read_staged(), json.loads(note)["emptied"])
-        journal.rename(_STAGED, _APPLIED)
+        """Finish an interrupted rewrite. A job does this before it derives rows from the table."""
+        rewrite = self._journal.pending()
+        if rewrite is not None:
+            self._write_partitions(self._read_staged(rewrite.staged), rewrite.emptied)
+            self._journal.complete(rewrite)
 
     def _replace_matches(self, stamped: DataFrame, keys: DataFrame, load_id: str) -> None:
-        journal = Folder(self.spark, self._rewrite_path)
-        if not (self.exists() or journal.exists()):
-            # With nothing to lose there is no need to stage: an unfinished first write is undone.
-            journal.write_note(_FIRST_WRITE, json.dumps({"load_id": load_id}))
-            self._writer(stamped).parquet(self.path)
-            journal.rename(_FIRST_WRITE, _APPLIED)
-            return
         touched = None
-        if self.partitioning:
+        if self.partitioning and self.exists():
             touched = self._partitions_with(keys) | self.partitioning.values_in(stamped)
         kept = self.scan(touched).join(keys, keys.columns, "left_anti")
         self._rewrite(kept.unionByName(stamped), touched or set(), load_id)
@@ -217,20 +197,21 @@ class Table:
         return self.partitioning.values_in(keys)
 
     def _rewrite(self, stamped: DataFrame, partitions: set[str], load_id: str) -> None:
-        stamped.write.mode("overwrite").parquet(self._rewrite_path)
-        if partitions:
-            partitions = partitions - self.partitioning.values_in(self._read_staged())
-        note = json.dumps({"load_id": load_id, "emptied": sorted(partitions)})
-        Folder(self.spark, self._rewrite_path).write_note(_STAGED, note)
-        self.recover()
+        """Make ``stamped`` the content of its own partitions and of the named ones."""
+        with own_folder(self.spark, self._journal.path, "staged", keep_on_error=True) as staged:
+            stamped.write.parquet(staged)
+            if partitions:
+                partitions = partitions - self.partitioning.values_in(self._read_staged(staged))
+            self._journal.announce(Rewrite(load_id, staged, emptied=sorted(partitions)))
+            self.recover()
 
     def _write_partitions(self, stamped: DataFrame, emptied: Iterable[object]) -> None:
         self._writer(stamped, "dynamic").parquet(self.path)
         for value in emptied:
             self.clear_partition(value)
 
-    def _read_staged(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self._rewrite_path)
+    def _read_staged(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(path)
 
     def _stamped(self, rows: DataFrame, load_id: str) -> DataFrame:
         stamped = rows.select(*self.columns, F.lit(load_id).alias(LOAD_ID))
@@ -250,5 +231,7 @@ class Table:
             arranged = arranged.sortWithinPartitions(*folders, *self.sort_by)
         writer = arranged.write.partitionBy(*folders)
         if overwrite is None:
-            return writer.mode("append")
+            # With the usual attempt number, this job would commit what a killed one left behind.
+            attempt = {"mapreduce.job.application.attempt.id": 1 + randbits(30)}
+            return writer.mode("append").options(**attempt)
         return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)

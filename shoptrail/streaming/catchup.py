@@ -33,6 +33,8 @@ def catch_up(files: DataFrame, warehouse: Warehouse, progress: str) -> None:
 
 
 def _load(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
+    warehouse.folder_reports.recover()
+    warehouse.waiting_archives.recover()
     # A streamed batch cannot skip its content column, which the steps on paths alone should do.
     new_files = _still_wanted(warehouse, materialize(landed), load_id)
     waiting = _waiting_siblings(warehouse, new_files, load_id)

@@ -51,14 +51,16 @@ def maintain_events_per_hour(warehouse: Warehouse, progress: str) -> None:
     mart = warehouse.events_per_hour
 
     def recount(batch: DataFrame, load_id: str) -> None:
-        changed = BY_BATCH_HOUR.is_among(BY_BATCH_HOUR.values_in(batch))
+        shares.recover()
+        mart.recover()
+        changed = BY_BATCH_HOUR.values_in(batch)
         fresh = (
-            warehouse.core.read()
-            .where(changed)
+            warehouse.core.scan(changed)
             .groupBy(BATCH_HOUR, start_of_hour("event_timestamp").alias("hr"))
             .agg(F.count("*").alias("cnt"))
         )
-        shares.replace(shares.read().where(changed).select(BATCH_HOUR), fresh, load_id)
+        outdated = shares.read().where(BY_BATCH_HOUR.is_among(changed))
+        shares.replace(outdated.select(BATCH_HOUR), fresh, load_id)
 
         totals = shares.read().groupBy("hr").agg(F.sum("cnt").alias("cnt"))
         stored = mart.read()

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.storage.files import Folder
+from shoptrail.storage.journal import Journal
 from shoptrail.storage.scratch import materialize, new_folder, scratch_scope
 from shoptrail.storage.table import Table, by_day_of
 from tests.support import assert_same, at, data_files, frame
@@ -91,16 +91,12 @@ def test_an_interrupted_rewrite_is_finished_from_the_journal(table, notes, monke
     assert_same(table.read(), notes((1, 0, "kept"), (2, 0, "new")))
 
 
-def test_an_interrupted_first_upsert_is_undone(table, notes, monkeypatch):
-    rename = Folder.rename
-
-    def stop_before_the_last_step(self, name, new_name):
-        if table.exists():
-            raise InterruptedError
-        rename(self, name, new_name)
+def test_a_rewrite_stopped_while_staging_has_no_effect(table, notes, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "rename", stop_before_the_last_step)
+        patch.setattr(Journal, "announce", stop)
         table.upsert(notes((1, 0, "lost")), ["id"], "load")
 
     assert not table.has_applied("load")
@@ -109,6 +105,18 @@ def test_an_interrupted_first_upsert_is_undone(table, notes, monkeypatch):
     assert_same(table.read(), notes((1, 0, "again")))
 
 
+def test_an_append_does_not_commit_the_files_of_a_killed_job(table, notes):
+    table.append(notes((1, 0, "first")))
+    (written,) = data_files(table)
+    # Where a task's finished output waits for its job's commit.
+    left_behind = Path(table.path, "_temporary/0/task_0_0000_m_000000", written.parent.name)
+    left_behind.mkdir(parents=True)
+    (left_behind / "stale.parquet").write_bytes(written.read_bytes())
+
+    table.append(notes((2, 0, "second")))
+    assert_same(table.read(), notes((1, 0, "first"), (2, 0, "second")))
+
+
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(new_folder(spark, "label")).parent == root
