@@ -1,12 +1,13 @@
 """Solve the linear systems behind random walks: PageRank and absorbing Markov chains.
 
 Events are first aggregated into transition weights, which leaves a system as large as the site, not
-as large as the traffic. One that is checked to be small is solved directly; any other by iteration
-on the cluster.
+as large as the traffic. One that is checked to be small is solved in memory, and any other on
+the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,18 +19,19 @@ from pyspark.sql import functions as F
 from shoptrail.operators.frames import union_all
 from shoptrail.storage.scratch import materialize
 
-# The direct solver takes a dense matrix of at most 50 MB, from at most 256 MB of rows.
-DIRECT_STATES = 2500
-_DIRECT_BYTES = 256 << 20
+# A system is small if its rows and the solver's vectors fit into this many bytes.
+SMALL_SYSTEM_BYTES = 256 << 20
 
 _TOLERANCE = 1e-13
-_STEPS_PER_CYCLE = 5
+_FIRST_CYCLE_STEPS = 32
+_LONGEST_CYCLE_STEPS = 2048
+_CLUSTER_CYCLE_STEPS = 5
 _MAX_CYCLES = 2000
 _ENTRY = ("state", "system")
 
 
 def solve_walk(
-    weights: DataFrame, constants: DataFrame, direct_states: int = DIRECT_STATES
+    weights: DataFrame, constants: DataFrame, small_bytes: int = SMALL_SYSTEM_BYTES
 ) -> DataFrame:
     """Solve ``x[state] = constant[state] + sum(weight * x[other])``, once for every system.
 
@@ -39,14 +41,14 @@ def solve_walk(
     """
     weights = materialize(weights.select("state", "other", "weight"))
     constants = materialize(constants.where("value != 0").select(*_ENTRY, "value"))
-    if _is_small(weights, constants, direct_states):
-        return _solve_directly(weights, constants)
-    return _solve_iteratively(weights, constants)
+    if _bytes_needed(weights, constants) <= small_bytes:
+        return _solve_in_memory(weights, constants)
+    return _solve_on_cluster(weights, constants)
 
 
-def _is_small(weights: DataFrame, constants: DataFrame, direct_states: int) -> bool:
+def _bytes_needed(weights: DataFrame, constants: DataFrame) -> int:
     mentions = weights.selectExpr("explode(array(state, other)) AS state", "'' AS system")
-    states, systems, size = (
+    states, systems, row_bytes = (
         mentions.unionByName(constants.select(*_ENTRY))
         .agg(
             F.count_distinct("state"),
@@ -55,37 +57,66 @@ def _is_small(weights: DataFrame, constants: DataFrame, direct_states: int) -> b
         )
         .first()
     )
-    return max(states, systems) <= direct_states and size <= _DIRECT_BYTES
+    return row_bytes + 8 * states * systems * _FIRST_CYCLE_STEPS
 
 
-def _solve_directly(weights: DataFrame, constants: DataFrame) -> DataFrame:
+def _solve_in_memory(weights: DataFrame, constants: DataFrame) -> DataFrame:
     links, given = weights.toArrow().to_pandas(), constants.toArrow().to_pandas()
     states = pd.Index(pd.concat([links["state"], links["other"], given["state"]]).unique())
     systems = pd.Index(given["system"].unique())
+    targets, sources = states.get_indexer(links["state"]), states.get_indexer(links["other"])
+    shares = links["weight"].to_numpy()
+    start = np.zeros((len(systems), len(states)))
+    start[systems.get_indexer(given["system"]), states.get_indexer(given["state"])] = given["value"]
 
-    def dense(entries: pd.DataFrame, across: str, names: pd.Index, value: str) -> np.ndarray:
-        matrix = np.zeros((len(states), len(names)))
-        cells = states.get_indexer(entries["state"]), names.get_indexer(entries[across])
-        matrix[cells] = entries[value]
-        return matrix
+    def step(values: np.ndarray) -> np.ndarray:
+        flows = (shares * system[sources] for system in values.reshape(start.shape))
+        return np.ravel([np.bincount(targets, flow, len(states)) for flow in flows])
 
-    step, start = dense(links, "other", states, "weight"), dense(given, "system", systems, "value")
-    solution = np.linalg.solve(np.eye(len(states)) - step, start)
-
-    # Elimination may leave noise where the true value is 0, so find those entries by reachability.
-    reached = start != 0
-    while (wider := reached | (step @ reached > 0)).sum() > reached.sum():
-        reached = wider
-    rows, columns = np.nonzero(reached)
+    solution = _gmres(step, start.ravel()).reshape(start.shape)
+    of_system, of_state = np.nonzero(solution)
     result = {
-        "state": pa.array(states[rows], pa.string()),
-        "system": pa.array(systems[columns], pa.string()),
-        "value": solution[rows, columns],
+        "state": pa.array(states[of_state], pa.string()),
+        "system": pa.array(systems[of_system], pa.string()),
+        "value": solution[of_system, of_state],
     }
     return weights.sparkSession.createDataFrame(pa.table(result))
 
 
-def _solve_iteratively(weights: DataFrame, constants: DataFrame) -> DataFrame:
+def _gmres(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Solve ``x = start + step(x)`` by restarted GMRES (Saad and Schultz, 1986).
+
+    Each cycle takes twice as many steps as the last, since short ones crawl along the long loops
+    that a robot leaves in the graph.
+    """
+    solution, steps = np.zeros_like(start), _FIRST_CYCLE_STEPS
+    # Plain steps settle short walks without rounding noise, and give longer ones a good start.
+    for _ in range(steps):
+        solution = start + step(solution)
+    for _ in range(_MAX_CYCLES):
+        residual = start + step(solution) - solution
+        error = np.linalg.norm(residual)
+        if error <= _TOLERANCE * np.linalg.norm(solution):
+            return solution
+        basis, hessenberg = np.zeros((steps + 1, len(start))), np.zeros((steps + 1, steps))
+        basis[0] = residual / error
+        for known, column in enumerate(hessenberg.T, 1):
+            vector = basis[known - 1] - step(basis[known - 1])
+            # A second pass removes what rounding left over from the first.
+            for _ in range(2):
+                overlap = basis[:known] @ vector
+                column[:known] += overlap
+                vector -= overlap @ basis[:known]
+            column[known] = np.linalg.norm(vector)
+            if column[known] <= _TOLERANCE:
+                break
+            basis[known] = vector / column[known]
+        solution += np.linalg.lstsq(hessenberg, basis @ residual)[0] @ basis[:-1]
+        steps = min(2 * steps, _LONGEST_CYCLE_STEPS, SMALL_SYSTEM_BYTES // start.nbytes)
+    raise ArithmeticError(f"the walk has not settled: its residual is still {error:g}")
+
+
+def _solve_on_cluster(weights: DataFrame, constants: DataFrame) -> DataFrame:
     """Sum the series of ever longer walks, extrapolating after every few steps."""
     progress = constants.selectExpr(*_ENTRY, "0D AS value", "value AS residual")
     error = lowest_error = _residual_norm(progress)
@@ -105,7 +136,7 @@ def _cycle(weights: DataFrame, progress: DataFrame, lowest_error: float) -> Data
     The best mix can stall, so it is used only if it clearly beats every earlier cycle. Otherwise
     the steps are simply added up, which always converges in the end.
     """
-    names = [f"term{step}" for step in range(_STEPS_PER_CYCLE + 1)]
+    names = [f"term{step}" for step in range(_CLUSTER_CYCLE_STEPS + 1)]
     walks = [progress.withColumnRenamed("residual", names[0])]
     for last, name in zip(names, names[1:]):
         moved = weights.join(walks[-1].withColumnRenamed("state", "other"), "other")

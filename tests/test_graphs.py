@@ -10,7 +10,7 @@ import pytest
 from shoptrail.analytics.users import identity_clusters
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.cooccurrence import repeated_pairs
-from shoptrail.operators.markov import DIRECT_STATES, solve_walk
+from shoptrail.operators.markov import SMALL_SYSTEM_BYTES, solve_walk
 from shoptrail.plans import behaviour, sales
 from tests.brute_force import grouped
 from tests.support import add_feeds, assert_same, by_sql, frame, read_rows, rows_of, walks
@@ -57,18 +57,25 @@ def trail(data_dir):
     return rows_of(by_sql(data_dir, "clean_trail"))
 
 
-@pytest.mark.parametrize("direct_states", [DIRECT_STATES, 0], ids=["direct", "distributed"])
-def test_a_walk_that_takes_thousands_of_steps_to_end(spark, direct_states):
+@pytest.mark.parametrize("small_bytes", [SMALL_SYSTEM_BYTES, 0], ids=["in memory", "on cluster"])
+def test_a_walk_that_takes_thousands_of_steps_to_end(spark, small_bytes):
     links = [("a", "b", 1.0), ("b", "a", 0.999), ("b", "goal", 0.0005), ("stuck", "stuck", 0.5)]
     weights = frame(spark, links, "state string, other string, weight double")
     given = [("goal", "win", 1.0), ("stuck", "stay", 3.0)]
     constants = frame(spark, given, "state string, system string, value double")
     assert_same(
-        solve_walk(weights, constants, direct_states),
+        solve_walk(weights, constants, small_bytes),
         [("a", "win", 0.5), ("b", "win", 0.5), ("goal", "win", 1.0), ("stuck", "stay", 6.0)],
     )
 
 
+def test_a_walk_along_one_long_chain(spark):
+    chain = [(str(state + 1), str(state), 1.0) for state in range(500)]
+    links = frame(spark, chain, "state string, other string, weight double")
+    constants = frame(spark, [("0", "", 1.0)], "state string, system string, value double")
+    assert_same(solve_walk(links, constants), [(str(state), "", 1.0) for state in range(501)])
+
+
 def test_page_rank_matches_power_iteration(spark, data_dir, trail):
     paths = sorted({row["page_url_path"] for row in trail})
     moves = [(row["page_url_path"], row["to_path"]) for row in trail if row["to_path"] is not None]
