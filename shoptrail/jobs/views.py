@@ -10,7 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.defaults import or_default
+from shoptrail.functions.defaults import or_default, with_defaults
+from shoptrail.operators.skew import HotKeys, find_hot_keys
 from shoptrail.schemas import BATCH_HOUR, BROWSER, CORE_COLUMNS, DEVICE, GEO, LOCATION, Feed
 from shoptrail.session import scoped_settings
 from shoptrail.storage.files import Folder
@@ -36,16 +37,20 @@ def create_core_view(warehouse: Warehouse, name: str = "core_events") -> None:
         columns = ", ".join(map(or_default, feed.columns))
         return f"{columns} FROM {rows(feed)} WHERE {feed.key} != ''"
 
-    # Geo and device are combined first: Spark can split a hot session in one join, not in a chain.
+    hot = find_hot_keys(with_defaults(warehouse.raw(BROWSER).read(), ["click_id"]), "click_id")
+    # Sessions that are hot now are salted. Spark can split those that become hot later by itself,
+    # but only in a single join, which is why geo and device are combined first.
+    salts = f"if({_is_hot(hot)}, {hot.salts}, 1)"
     definition = f"""
         CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS
         SELECT {", ".join(map(or_default, CORE_COLUMNS))}
-        FROM (SELECT {", ".join(BROWSER.columns)}, {BATCH_HOUR} FROM {rows(BROWSER)})
+        FROM (SELECT *, pmod(hash(event_id), {salts}) AS salt FROM {rows(BROWSER)})
         LEFT JOIN (SELECT {side(LOCATION)}) USING (event_id)
         LEFT JOIN (
-            SELECT * FROM (SELECT DISTINCT {side(GEO)})
+            SELECT *, explode(sequence(0, {salts} - 1)) AS salt
+            FROM (SELECT DISTINCT {side(GEO)})
             FULL JOIN (SELECT DISTINCT {side(DEVICE)}) USING (click_id)
-        ) USING (click_id)
+        ) USING (click_id, salt)
     """
     with scoped_settings(spark, _VIEW_SETTINGS | listing_settings(spark)):
         spark.sql(definition)
@@ -57,5 +62,11 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
         return spark.table(_quoted(name))
 
 
+def _is_hot(hot: HotKeys) -> str:
+    """Ids come from visitors, so they are written as bytes and cannot break out of the SQL."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in hot.values)
+    return f"coalesce({hot.column}, '') IN ({literals})" if hot else "false"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -40,6 +40,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.values)
 
+    @property
+    def salts(self) -> int:
+        """Several per slice, so that hashing them fills the slices evenly."""
+        return _SALTS_PER_SLICE * self.slices
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
         known = [value for value in self.values if value is not None]
@@ -112,15 +117,14 @@ def salted_left_join(
         return _left_join(rows, lookups, [hot.column])
 
     ordinary_rows, hot_rows = hot.split(rows)
-    salts = _SALTS_PER_SLICE * hot.slices
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(hot.salts - 1)))
     ordinary_lookups, hot_lookups = [], []
     for lookup in lookups:
         ordinary_side, hot_side = hot.split(lookup.rows)
         ordinary_lookups.append(Lookup(ordinary_side, lookup.condition))
         hot_lookups.append(Lookup(hot_side.withColumn(_SALT, every_salt), lookup.condition))
 
-    salted = hot_rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    salted = hot_rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(hot.salts)))
     # Left to itself, Spark would merge these partitions again whenever they compress well.
     salted = salted.repartition(hot.slices, hot.column, _SALT)
     return _left_join(ordinary_rows, ordinary_lookups, [hot.column]).unionByName(

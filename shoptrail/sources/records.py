@@ -73,19 +73,27 @@ def field_kinds(lines: DataFrame) -> DataFrame:
 
     New, vanished and retyped fields show here before they hurt a report.
     """
-    objects = parse_lines(lines).where(
-        F.isnotnull("table_name") & ~F.col("reason").eqNullSafe(BAD_JSON)
-    )
-    entries = F.map_entries(F.from_json(line_text(), "map<string, variant>"))
-    described = F.transform(
-        entries,
-        lambda entry: F.struct(entry["key"].alias("field"), _kind(entry["value"]).alias("kind")),
+    # Coming out of a generator, the parsed line is not parsed again for every use.
+    parsed = F.explode(F.array(_parse_sealed("map<string, variant>")))
+    record = _single_object(F.col("parsed"))
+    # Lines have few different shapes, so these are counted before they are split into fields.
+    shapes = (
+        lines.where(F.isnotnull("table_name"))
+        .withColumn("parsed", parsed)
+        .groupBy(
+            "table_name",
+            BATCH_HOUR,
+            F.map_keys(record).alias("field"),
+            F.transform(F.map_values(record), _kind).alias("kind"),
+        )
+        .count()
     )
+    fields = F.inline(F.array_distinct(F.arrays_zip("field", "kind")))
     is_column = [_if_of(feed, F.col("field").isin(*feed.columns)) for feed in FEEDS]
     return (
-        objects.select("table_name", BATCH_HOUR, F.inline(F.array_distinct(described)))
+        shapes.select("table_name", BATCH_HOUR, fields, "count")
         .groupBy("table_name", BATCH_HOUR, "field", "kind")
-        .agg(F.count("*").alias("line_count"))
+        .agg(F.sum("count").alias("line_count"))
         .withColumn("known", F.coalesce(*is_column))
     )
 
@@ -99,22 +107,23 @@ def _seal() -> Column:
 
 
 def _parse(feed: Feed) -> Column:
+    fields = (f"{name} {'variant' if name == _BARE_FIELD else 'string'}" for name in feed.columns)
+    return _parse_sealed(f"struct<{', '.join(fields)}, _seal string>")
+
+
+def _parse_sealed(item_type: str) -> Column:
     """Parse the line as the first item of a list whose second item is a seal.
 
     ``from_json`` ignores whatever follows the first value. The seal is a hash of the line, so it is
     found in second place only if the line is exactly one JSON value.
     """
-    fields = ", ".join(
-        f"{name} {'variant' if name == _BARE_FIELD else 'string'}" for name in feed.columns
-    )
-    schema = f"items array<struct<{fields}, _seal string>>, damage string"
     pieces = [F.lit('{"items":['), line_text(), F.lit(',{"_seal":"'), _seal(), F.lit('"}]}')]
-    return F.from_json(F.concat(*pieces), schema, _STRICT_JSON)
+    return F.from_json(F.concat(*pieces), f"items array<{item_type}>, damage string", _STRICT_JSON)
 
 
 def _single_object(parsed: Column) -> Column:
     items = parsed["items"]
-    intact = parsed["damage"].isNull() & (F.get(items, 1)["_seal"] == _seal())
+    intact = parsed["damage"].isNull() & (F.get(items, 1)["_seal"].cast("string") == _seal())
     return F.when(intact, F.get(items, 0))
 
 

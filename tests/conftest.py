@@ -5,8 +5,7 @@ import pytest
 from shoptrail.operators.skew import HOT_KEY_SETTING
 from shoptrail.session import build_session, scoped_settings
 from shoptrail.storage.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import add_feeds, messy_feeds
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +35,14 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy_data_dir(spark, tmp_path_factory):
+    """Small raw tables full of odd rows."""
+    folder = str(tmp_path_factory.mktemp("messy"))
+    add_feeds(folder, messy_feeds(seed=1))
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

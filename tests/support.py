@@ -202,5 +202,6 @@ def messy_feeds(seed, sessions=40, robot_moves=120, hours=6):
         for _ in range(chance.choice([0, 1, 1, 1, 2])):
             zone = chance.choice(["Europe/Paris", "Asia/Kathmandu", "Mars/Base", "+02:00"])
             place = {"geo_country": "NA", "geo_region_name": chance.choice("PQR")}
+            place["ip_address"] = {"P": "192.0.2.1", "Q": "0.0.0.0"}.get(place["geo_region_name"])
             deliver("geo", first // 60, {"click_id": click_id, "geo_timezone": zone, **place})
     return feeds

@@ -179,6 +179,16 @@ def test_text_fields_take_any_value_and_other_fields_are_ignored(spark):
     assert_same(typed, [("é ", '{"a":[1,true]}', "", "", "", "", "", "7", "", at(2))])
 
 
+def test_field_kinds_count_each_line_once_and_skip_broken_lines(spark):
+    lines = [b'{"a": 1, "a": 2.5, "a": "1"}', b'{"a": [{"b": 1}], "click_id": null}', b'{"a": 1} x']
+    files = one_archive(spark, {"geo_events": b"\n".join(lines), "device_events": b"", "x": b"{}"})
+    assert_same(
+        records.field_kinds(archives.raw_lines(files)).drop("table_name", BATCH_HOUR),
+        [("a", kind, 1, False) for kind in ("number", "string", "array")]
+        + [("click_id", "null", 1, True)],
+    )
+
+
 def test_manifest_of_the_test_data(spark, data_dir, all_members):
     expected = [
         (path, name, hour, feed and feed.table_name, len(lines))

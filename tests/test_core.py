@@ -80,6 +80,15 @@ def test_view_shows_rows_appended_after_it_was_defined(spark, warehouse):
     assert_same(spark.sql("SELECT * FROM live_core"), brute_force.core(feeds))
 
 
+def test_view_with_salted_sessions(spark, warehouse, tiny_hot_keys):
+    feeds = messy_feeds(seed=3, sessions=10, robot_moves=30)
+    # A made-up hostile id.
+    feeds["browser"] += [event(f"q{number}", "'); --\\") for number in range(20)]
+    warehouse.append_raw(raw_tables(spark, feeds))
+    create_core_view(warehouse, "salted_core")
+    assert_same(spark.table("salted_core"), brute_force.core(feeds))
+
+
 def test_view_over_history_and_loaded_archives(spark, data_dir):
     _, loaded = brute_force.ingest(read_rows(data_dir, "feed_archives"))
     feeds = {kind: rows + loaded[kind] for kind, rows in read_feeds(data_dir).items()}

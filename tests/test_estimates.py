@@ -4,19 +4,26 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from shoptrail.analytics import estimates
 from shoptrail.plans import behaviour, monitoring, sales
 from tests.brute_force import grouped
 from tests.support import assert_same, at, by_sql, frame, read_rows, rows_of
 
 
-def test_session_counts_are_within_five_percent(spark, large_data_dir):
+@pytest.fixture(params=["large_data_dir", "messy_data_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_session_counts_are_within_five_percent(spark, tables):
     exact = defaultdict(set)
-    for row in read_rows(large_data_dir, "raw_browser_events"):
+    for row in read_rows(tables, "raw_browser_events"):
         if (time := row["event_timestamp"]) and row["click_id"]:
             for period in [("hour", f"{time:%Y-%m-%d %H:00}"), ("day", f"{time:%F}"), ("all", "")]:
                 exact[period].add(row["click_id"])
-    result = rows_of(behaviour.approx_session_rollup(spark, large_data_dir))
+    result = rows_of(behaviour.approx_session_rollup(spark, tables))
     assert sorted((row["grain"], row["label"]) for row in result) == sorted(exact)
     for row in result:
         count = len(exact[row["grain"], row["label"]])
@@ -31,11 +38,11 @@ def test_sketches_merge_for_any_range_of_hours(spark):
     assert_same(estimates.sessions_between(sketches, at(7), at(9)), [(0,)])
 
 
-def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, large_data_dir):
-    stays = rows_of(by_sql(large_data_dir, "clean_trail").select(["stage", "dwell"]).drop_null())
+def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, tables):
+    stays = rows_of(by_sql(tables, "clean_trail").select(["stage", "dwell"]).drop_null())
     by_stage = grouped(stays, "stage")
     exact = {stage: sorted(row["dwell"] for row in rows) for stage, rows in by_stage.items()}
-    result = rows_of(behaviour.approx_dwell_quantiles(spark, large_data_dir))
+    result = rows_of(behaviour.approx_dwell_quantiles(spark, tables))
     assert len(result) == 3 * len(exact)
     for row in result:
         dwells = exact[row["stage"]]
@@ -45,10 +52,10 @@ def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, large_data_dir
         assert dwells[lowest - 1] <= row["dwell_seconds"] <= dwells[highest - 1]
 
 
-def test_heavy_addresses_are_all_found_and_light_ones_left_out(spark, large_data_dir):
-    addresses = (row["ip_address"] for row in read_rows(large_data_dir, "raw_geo_events"))
+def test_heavy_addresses_are_all_found_and_light_ones_left_out(spark, tables):
+    addresses = (row["ip_address"] for row in read_rows(tables, "raw_geo_events"))
     exact = Counter(address for address in addresses if address not in (None, "", "0.0.0.0"))
-    found = dict(monitoring.approx_heavy_addresses(spark, large_data_dir).collect())
+    found = dict(monitoring.approx_heavy_addresses(spark, tables).collect())
     total = exact.total()
     assert found.keys() >= {address for address, count in exact.items() if count > 0.002 * total}
     assert found
@@ -65,13 +72,13 @@ def test_heavy_addresses_among_more_addresses_than_the_sketch_tracks(spark):
     assert_same(estimates.heavy_addresses(geo).select("ip_address"), [("heavy",)])
 
 
-def test_audience_overlaps_are_within_five_percent_of_the_union(spark, large_data_dir):
-    events = by_sql(large_data_dir, "clean_events").select(["utm_source", "user_custom_id"])
+def test_audience_overlaps_are_within_five_percent_of_the_union(spark, tables):
+    events = by_sql(tables, "clean_events").select(["utm_source", "user_custom_id"])
     audiences = defaultdict(set)
     for row in rows_of(events):
         if row["utm_source"] and row["user_custom_id"]:
             audiences[row["utm_source"]].add(row["user_custom_id"])
-    result = sales.approx_audience_overlap(spark, large_data_dir).collect()
+    result = sales.approx_audience_overlap(spark, tables).collect()
     assert sorted(row[:2] for row in result) == list(combinations(sorted(audiences), 2))
     for a, b, either, both in result:
         union = len(audiences[a] | audiences[b])

@@ -52,9 +52,14 @@ def chance_to_reach(goals, matrix):
     return chance
 
 
+@pytest.fixture(scope="module", params=["data_dir", "messy_data_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def trail(data_dir):
-    return rows_of(by_sql(data_dir, "clean_trail"))
+def trail(tables):
+    return rows_of(by_sql(tables, "clean_trail"))
 
 
 @pytest.mark.parametrize("small_bytes", [SMALL_SYSTEM_BYTES, 0], ids=["in memory", "on cluster"])
@@ -76,7 +81,7 @@ def test_a_walk_along_one_long_chain(spark):
     assert_same(solve_walk(links, constants), [(str(state), "", 1.0) for state in range(501)])
 
 
-def test_page_rank_matches_power_iteration(spark, data_dir, trail):
+def test_page_rank_matches_power_iteration(spark, tables, trail):
     paths = sorted({row["page_url_path"] for row in trail})
     moves = [(row["page_url_path"], row["to_path"]) for row in trail if row["to_path"] is not None]
     matrix = transition_matrix(moves, paths)
@@ -84,16 +89,16 @@ def test_page_rank_matches_power_iteration(spark, data_dir, trail):
     for _ in range(300):
         followed = 0.85 * scores @ matrix
         scores = followed + (1 - followed.sum()) / len(paths)
-    assert_same(behaviour.page_rank(spark, data_dir), list(zip(paths, scores.tolist())))
+    assert_same(behaviour.page_rank(spark, tables), list(zip(paths, scores.tolist())))
 
 
-def test_conversion_chance_matches_value_iteration(spark, data_dir, trail):
+def test_conversion_chance_matches_value_iteration(spark, tables, trail):
     moves = [(r["page_url_path"], r["to_path"]) for r in trail if r["earlier_confirmations"] == 0]
     views = Counter(path for path, _ in moves)
     goals = np.array([path.lower() == "/confirmation" for path in views])
     chances = chance_to_reach(goals, transition_matrix(moves, views))
     expected = list(zip(views, views.values(), chances.tolist()))
-    assert_same(behaviour.page_conversion_chance(spark, data_dir), expected)
+    assert_same(behaviour.page_conversion_chance(spark, tables), expected)
 
 
 def test_conversion_chance_is_exact_at_both_ends(spark, tmp_path):
@@ -103,8 +108,8 @@ def test_conversion_chance_is_exact_at_both_ends(spark, tmp_path):
     assert chances == {"/home": 0.5, "/confirmation": 1.0, "/product_a": 0.0, "/product_c": 0.0}
 
 
-def test_removal_effect_matches_removing_each_source(spark, data_dir):
-    summaries = rows_of(by_sql(data_dir, "session_summary"))
+def test_removal_effect_matches_removing_each_source(spark, tables):
+    summaries = rows_of(by_sql(tables, "session_summary"))
     sessions = [row for row in summaries if row["user_custom_id"]]
     sessions.sort(key=lambda row: (row["started_at"], row["click_id"]))
     start, win, moves = object(), object(), []
@@ -129,7 +134,7 @@ def test_removal_effect_matches_removing_each_source(spark, data_dir):
     ]
     wins = sum(row["converted"] for row in sessions)
     expected = [(s, effect, wins * effect / sum(effects)) for s, effect in zip(sources, effects)]
-    assert_same(sales.source_removal_effect(spark, data_dir), expected)
+    assert_same(sales.source_removal_effect(spark, tables), expected)
 
 
 def test_components_by_contraction_follow_long_chains(spark):
@@ -141,9 +146,9 @@ def test_components_by_contraction_follow_long_chains(spark):
     assert {frozenset(row["node"] for row in rows) for rows in clusters} == components_of(edges)
 
 
-def test_identity_clusters_of_the_test_data(spark, data_dir):
-    expected = expected_clusters(read_rows(data_dir, "raw_device_events"))
-    assert_same(behaviour.identity_clusters(spark, data_dir), expected)
+def test_identity_clusters_match_merging_sets(spark, tables):
+    expected = expected_clusters(read_rows(tables, "raw_device_events"))
+    assert_same(behaviour.identity_clusters(spark, tables), expected)
 
 
 def test_identity_clusters_of_odd_identifiers(spark, tiny_hot_keys):

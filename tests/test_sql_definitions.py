@@ -5,7 +5,7 @@ import pytest
 
 from shoptrail.plans import sql
 from shoptrail.plans.catalog import QUERIES
-from tests.support import add_feeds, assert_same, by_sql, messy_feeds
+from tests.support import assert_same, by_sql
 
 DEFINED = [name for name in sql.statement_names() if name in QUERIES]
 SORTED = ["raw_monitoring", "top_purchase_pages"]
@@ -45,8 +45,7 @@ def test_query_matches_its_definition(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_query_matches_on_messy_data_with_hot_keys(spark, tmp_path, tiny_hot_keys, name):
-    add_feeds(tmp_path, messy_feeds(seed=1))
-    expected = by_sql(tmp_path, name)
+def test_query_matches_on_messy_data_with_hot_keys(spark, messy_data_dir, tiny_hot_keys, name):
+    expected = by_sql(messy_data_dir, name)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, str(tmp_path)), expected)
+    assert_same(QUERIES[name](spark, messy_data_dir), expected)
