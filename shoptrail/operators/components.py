@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +15,12 @@ SINGLE_TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
-    """Give (node, component) for the text nodes of the edges (a, b) that join two different nodes.
+    """Give (node, component) for the nodes of the edges (a, b) that join two different nodes.
 
-    A component is named after an arbitrary member. The graph shrinks by randomised contraction
-    (Bögeholz, Brand and Todor, 2020): every node takes the name of the neighbour with the smallest
-    hash, itself included. That removes a constant share of the nodes in each pass, so the number of
-    passes is logarithmic even for one long chain.
+    Nodes are texts or longs, and a component is named after an arbitrary member. The graph shrinks
+    by randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the
+    neighbour with the smallest hash, itself included. That removes a constant share of the nodes in
+    each pass, so the number of passes is logarithmic even for one long chain.
     """
     renamings = []
     edges = _simple(edges)
@@ -58,9 +58,9 @@ def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _finish(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
+        parent: dict[Hashable, Hashable] = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
@@ -72,4 +72,5 @@ def _finish(edges: DataFrame) -> DataFrame:
         if parent:
             yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(union_find, f"node {kind}, component {kind}")
