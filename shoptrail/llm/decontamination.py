@@ -93,8 +93,10 @@ def leaked_passages(
         .withColumn("part", F.floor(number / _ITEMS_PER_ROW))
         .groupBy("doc_id", "part")
         .agg(F.collect_list(F.struct("item", "text", "seeds")).alias("items"))
+        .withColumnRenamed("doc_id", "suspect_id")
     )
-    passages = _aligned(with_ids(docs, candidates).join(by_document, "doc_id"), matching)
+    suspects = with_ids(docs, candidates).join(by_document, F.expr("doc_id <=> suspect_id"))
+    passages = _aligned(suspects, matching)
     words = F.col("points") / MATCH
     similarity = words / F.col("item_words")
     leaks = materialize(
