@@ -8,11 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
 
@@ -26,6 +28,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few megabytes at a time, unless the session says otherwise.
+
+    Batches of the default 64 MB cost each task several times that outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     rows: DataFrame,
     make_function: Callable[[], TextFunction],
@@ -33,6 +44,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace the column ``text`` by ``columns``, computed by a function made once per task."""
+    use_small_batches(rows.sparkSession)
     carried = rows.drop("text").schema
     schema = StructType([*carried.toNullable(), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)

@@ -21,7 +21,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import TextFunction, id_and_text, lists_of, map_texts, text_slices
+from shoptrail.llm.batches import (
+    TextFunction,
+    id_and_text,
+    lists_of,
+    map_texts,
+    text_slices,
+    use_small_batches,
+)
 from shoptrail.llm.joins import join_by_id
 from shoptrail.llm.words import distinct_by_text, folded_alphabet, ngrams, split_words
 from shoptrail.operators.frames import union_all
@@ -117,6 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has the margin 0 and is not toxic. Null and repeated ids are carried along.
     """
+    use_small_batches(docs.sparkSession)
     margins = id_and_text(docs).select("doc_id", model.margin(F.col("text")).alias("margin"))
     scores = margins.withColumn("score", model.score(F.col("margin")))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -124,6 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that ``score_toxicity`` does not predict to be toxic, in one pass with no shuffle."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.margin(F.col("text")) < model.threshold)
 
 
