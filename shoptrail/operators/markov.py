@@ -1,173 +1,183 @@
 """Solve the linear systems behind random walks: PageRank and absorbing Markov chains.
 
-Events are first aggregated into transition weights, which leaves a system as large as the site, not
-as large as the traffic. One that is checked to be small is solved in memory, and any other on
-the cluster.
+An iteration moves along a chain of pages by a few links at a time, so chains are taken out first:
+states with few links are substituted into their neighbours, a constant share of them per pass. What
+remains is solved by restarted GMRES (Saad and Schultz, 1986). Links and vectors stay in tables
+throughout, whatever their size, and only dot products are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement
+from math import sqrt
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import union_all
 from shoptrail.storage.scratch import materialize
 
-# A system is small if its rows and the solver's vectors fit into this many bytes.
-SMALL_SYSTEM_BYTES = 256 << 20
-
 _TOLERANCE = 1e-13
+# So few states make no chain that is too long for the iteration.
+_FEW_STATES = 16
+_MOVES_PER_STEP = 4
 _FIRST_CYCLE_STEPS = 32
-_LONGEST_CYCLE_STEPS = 2048
-_CLUSTER_CYCLE_STEPS = 5
-_MAX_CYCLES = 2000
+_LONGEST_CYCLE_STEPS = 4096
+# A new direction that is this short beside its vector is lost in rounding.
+_LEAST_DIRECTION = 1e-7
 _ENTRY = ("state", "system")
 
 
-def solve_walk(
-    weights: DataFrame, constants: DataFrame, small_bytes: int = SMALL_SYSTEM_BYTES
-) -> DataFrame:
+def solve_walk(weights: DataFrame, constants: DataFrame) -> DataFrame:
     """Solve ``x[state] = constant[state] + sum(weight * x[other])``, once for every system.
 
     ``weights`` has one row per (state, other) with its weight, and must describe a walk that ends
     with certainty. ``constants`` has one row per (state, system) with its value. States and systems
     are text. The result has the columns of ``constants``; entries that are exactly 0 are left out.
     """
-    weights = materialize(weights.select("state", "other", "weight"))
-    constants = materialize(constants.where("value != 0").select(*_ENTRY, "value"))
-    if _bytes_needed(weights, constants) <= small_bytes:
-        return _solve_in_memory(weights, constants)
-    return _solve_on_cluster(weights, constants)
-
-
-def _bytes_needed(weights: DataFrame, constants: DataFrame) -> int:
-    mentions = weights.selectExpr("explode(array(state, other)) AS state", "'' AS system")
-    states, systems, row_bytes = (
-        mentions.unionByName(constants.select(*_ENTRY))
-        .agg(
-            F.count_distinct("state"),
-            F.count_distinct("system"),
-            F.zeroifnull(F.sum(F.octet_length("state") + F.octet_length("system") + 16)),
-        )
-        .first()
+    # A term of an equation names either the other state or, as a constant, its system.
+    given = constants.where("value != 0").selectExpr(*_ENTRY, "value AS weight")
+    terms = materialize(union_all([weights.select("state", "other", "weight"), given]))
+    removed = []
+    while (equations := _thin_equations(terms, seed=len(removed))) is not None:
+        removed.append(equations)
+        terms = materialize(_substitute(terms, equations))
+
+    solution = _iterate(*_links_and_constants(terms))
+    for equations in reversed(removed):
+        links, given = _links_and_constants(equations)
+        solution = materialize(_total(solution, given, _moved(links, solution)))
+    return solution.where("value != 0")
+
+
+def _thin_equations(terms: DataFrame, seed: int) -> DataFrame | None:
+    """The equations, solved for their state, of unlinked states whose removal adds no links."""
+    links = terms.where("state != other")
+    ends = [
+        terms.selectExpr(
+            "state", "int(state != other) AS outgoing", "if(state = other, weight, 0) AS loop"
+        ),
+        links.selectExpr("other AS state", "1 AS incoming"),
+    ]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("incoming", "outgoing", "loop")]
+    is_thin = F.expr("incoming * outgoing <= incoming + outgoing")
+    states = materialize(union_all(ends).groupBy("state").agg(*sums))
+    count, total = states.agg(F.count_if(is_thin), F.count("*")).first()
+    if count <= min(_FEW_STATES, total / 2):
+        return None
+
+    # Of two thin neighbours, the one that draws the greater lot waits for a later pass.
+    thin = states.where(is_thin).select("state", "loop")
+    lots = (F.expr(f"struct(xxhash64({seed}, {end}), {end} AS name)") for end in ("state", "other"))
+    waiting = (
+        links.join(thin, "state", "left_semi")
+        .join(thin.withColumnRenamed("state", "other"), "other", "left_semi")
+        .select(F.greatest(*lots)["name"].alias("state"))
     )
-    return row_bytes + 8 * states * systems * _FIRST_CYCLE_STEPS
+    chosen = terms.where("NOT state <=> other").join(thin.join(waiting, "state", "anti"), "state")
+    return materialize(chosen.selectExpr(*_ENTRY, "other", "weight / (1 - loop) AS weight"))
 
 
-def _solve_in_memory(weights: DataFrame, constants: DataFrame) -> DataFrame:
-    links, given = weights.toArrow().to_pandas(), constants.toArrow().to_pandas()
-    states = pd.Index(pd.concat([links["state"], links["other"], given["state"]]).unique())
-    systems = pd.Index(given["system"].unique())
-    targets, sources = states.get_indexer(links["state"]), states.get_indexer(links["other"])
-    shares = links["weight"].to_numpy()
-    start = np.zeros((len(systems), len(states)))
-    start[systems.get_indexer(given["system"]), states.get_indexer(given["state"])] = given["value"]
+def _substitute(terms: DataFrame, equations: DataFrame) -> DataFrame:
+    """The other states' terms, with the given equations put in place of their states."""
+    remaining = terms.join(equations, "state", "left_anti")
+    through = remaining.selectExpr("state", "other AS via", "weight AS share").join(
+        equations.withColumnRenamed("state", "via"), "via"
+    )
+    # A state that has no term but its own loop is worth 0, so links to it go as well.
+    live = remaining.where("NOT state <=> other").selectExpr("state AS other").distinct()
+    kept = [remaining.where("other IS NULL"), remaining.join(live, "other", "left_semi")]
+    return (
+        union_all([*kept, through.withColumn("weight", F.expr("share * weight"))])
+        .groupBy("state", "other", "system")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
-    def step(values: np.ndarray) -> np.ndarray:
-        flows = (shares * system[sources] for system in values.reshape(start.shape))
-        return np.ravel([np.bincount(targets, flow, len(states)) for flow in flows])
 
-    solution = _gmres(step, start.ravel()).reshape(start.shape)
-    of_system, of_state = np.nonzero(solution)
-    result = {
-        "state": pa.array(states[of_state], pa.string()),
-        "system": pa.array(systems[of_system], pa.string()),
-        "value": solution[of_system, of_state],
-    }
-    return weights.sparkSession.createDataFrame(pa.table(result))
+def _iterate(links: DataFrame, constants: DataFrame) -> DataFrame:
+    """Solve the system in its form ``x = early + stepped(x)``, where a step is several moves."""
+    if links.isEmpty():
+        return constants
+    early = constants
+    for _ in range(_MOVES_PER_STEP - 1):
+        early = _total(constants, _moved(links, early))
+    solution = early = materialize(early)
+
+    steps, last_error = _FIRST_CYCLE_STEPS, float("inf")
+    while steps <= _LONGEST_CYCLE_STEPS:
+        negated = solution.withColumn("value", -F.col("value"))
+        residual = materialize(_total(early, _stepped(links, solution), negated))
+        error, goal = _length(residual), _TOLERANCE * _length(solution)
+        if error <= goal:
+            return solution
+        if error > last_error / 2:
+            steps *= 2
+        solution = materialize(_total(solution, _correction(links, residual, error, goal, steps)))
+        last_error = error
+    raise ArithmeticError(f"the walk has not settled: its residual is still {last_error:g}")
 
 
-def _gmres(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
-    """Solve ``x = start + step(x)`` by restarted GMRES (Saad and Schultz, 1986).
+def _correction(
+    links: DataFrame, residual: DataFrame, error: float, goal: float, steps: int
+) -> DataFrame:
+    """One GMRES cycle. Each entry holds its part of all basis vectors in one array."""
+    basis = residual.select(*_ENTRY, F.array(F.col("value") / error).alias("basis"))
+    gram, hessenberg = np.zeros((steps, steps)), np.zeros((steps + 1, steps))
+    for size in range(1, steps + 1):
+        newest = F.element_at("basis", -1)
+        stepped = _stepped(links, basis.select(*_ENTRY, newest.alias("value")))
+        known = F.coalesce("basis", F.array_repeat(F.lit(0.0), size)).alias("basis")
+        entries = basis.join(stepped, list(_ENTRY), "full")
+        entries = materialize(entries.select(*_ENTRY, known, F.zeroifnull("value").alias("value")))
+        products = (
+            entries.select("*", F.posexplode(F.array_append("basis", F.col("value"))))
+            .groupBy("pos")
+            .agg(F.sum(F.col("col") * newest), F.expr("sum(col * value)"))
+        )
+        _, with_newest, with_stepped = np.array(sorted(products.collect())).T
 
-    Each cycle takes twice as many steps as the last, since short ones crawl along the long loops
-    that a robot leaves in the graph.
-    """
-    solution, steps = np.zeros_like(start), _FIRST_CYCLE_STEPS
-    # Plain steps settle short walks without rounding noise, and give longer ones a good start.
-    for _ in range(steps):
-        solution = start + step(solution)
-    for _ in range(_MAX_CYCLES):
-        residual = start + step(solution) - solution
-        error = np.linalg.norm(residual)
-        if error <= _TOLERANCE * np.linalg.norm(solution):
-            return solution
-        basis, hessenberg = np.zeros((steps + 1, len(start))), np.zeros((steps + 1, steps))
-        basis[0] = residual / error
-        for known, column in enumerate(hessenberg.T, 1):
-            vector = basis[known - 1] - step(basis[known - 1])
-            # A second pass removes what rounding left over from the first.
-            for _ in range(2):
-                overlap = basis[:known] @ vector
-                column[:known] += overlap
-                vector -= overlap @ basis[:known]
-            column[known] = np.linalg.norm(vector)
-            if column[known] <= _TOLERANCE:
-                break
-            basis[known] = vector / column[known]
-        solution += np.linalg.lstsq(hessenberg, basis @ residual)[0] @ basis[:-1]
-        steps = min(2 * steps, _LONGEST_CYCLE_STEPS, SMALL_SYSTEM_BYTES // start.nbytes)
-    raise ArithmeticError(f"the walk has not settled: its residual is still {error:g}")
-
-
-def _solve_on_cluster(weights: DataFrame, constants: DataFrame) -> DataFrame:
-    """Sum the series of ever longer walks, extrapolating after every few steps."""
-    progress = constants.selectExpr(*_ENTRY, "0D AS value", "value AS residual")
-    error = lowest_error = _residual_norm(progress)
-    goal = _TOLERANCE * error
-    for _ in range(_MAX_CYCLES):
-        if error <= goal:
-            return progress.where("value != 0").select(*_ENTRY, "value")
-        progress = _cycle(weights, progress, lowest_error)
-        error = _residual_norm(progress)
-        lowest_error = min(error, lowest_error)
-    raise ArithmeticError(f"the walk has not settled: its residual is still {error:g}")
+        # Projecting by the measured Gram matrix makes up for what rounding did to earlier vectors.
+        gram[size - 1, :size] = gram[:size, size - 1] = with_newest[:size]
+        overlap = np.linalg.solve(gram[:size, :size], with_stepped[:size])
+        beyond = sqrt(max(0.0, with_stepped[size] - overlap @ with_stepped[:size]))
+        hessenberg[: size + 1, size - 1] = *overlap, beyond
+        effect = np.eye(size + 1, size) - hessenberg[: size + 1, :size]
+        wanted = error * np.eye(size + 1)[0]
+        mix = np.linalg.lstsq(effect, wanted, rcond=None)[0]
+        is_exhausted = beyond <= _LEAST_DIRECTION * sqrt(with_stepped[size])
+        if is_exhausted or np.linalg.norm(effect @ mix - wanted) <= goal / 2:
+            break
+        direction = (F.col("value") - _combination(overlap)) / beyond
+        basis = entries.select(*_ENTRY, F.array_append("basis", direction).alias("basis"))
+    return entries.select(*_ENTRY, _combination(mix).alias("value"))
 
 
-def _cycle(weights: DataFrame, progress: DataFrame, lowest_error: float) -> DataFrame:
-    """Take a few steps and add the mix of them that leaves the least residual, as GMRES does.
+def _combination(shares: np.ndarray) -> Column:
+    listed = ", ".join(f"{share!r}D" for share in shares.tolist())
+    parts = f"zip_with(basis, array({listed}), (part, share) -> part * share)"
+    return F.expr(f"aggregate({parts}, 0D, (total, part) -> total + part)")
 
-    The best mix can stall, so it is used only if it clearly beats every earlier cycle. Otherwise
-    the steps are simply added up, which always converges in the end.
-    """
-    names = [f"term{step}" for step in range(_CLUSTER_CYCLE_STEPS + 1)]
-    walks = [progress.withColumnRenamed("residual", names[0])]
-    for last, name in zip(names, names[1:]):
-        moved = weights.join(walks[-1].withColumnRenamed("state", "other"), "other")
-        spread = F.sum(F.col("weight") * F.col(last)).alias(name)
-        walks.append(materialize(moved.groupBy(*_ENTRY).agg(spread)))
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("value", *names)]
-    terms = materialize(union_all(walks).groupBy(*_ENTRY).agg(*sums))
-
-    gains = [F.col(last) - F.col(name) for last, name in zip(names, names[1:])]
-    mix, left_over = _least_squares(terms, gains, F.col(names[0]))
-    if left_over > 0.9 * lowest_error:
-        mix = [1.0] * len(gains)
-    value = F.col("value") + sum(share * F.col(name) for share, name in zip(mix, names))
-    residual = F.col(names[0]) - sum(share * gain for share, gain in zip(mix, gains))
-    return terms.select(*_ENTRY, value.alias("value"), residual.alias("residual"))
-
-
-def _least_squares(
-    rows: DataFrame, columns: list[Column], target: Column
-) -> tuple[list[float], float]:
-    """The coefficients that best build ``target`` from ``columns``, and the length of the miss."""
-    vectors = [*columns, target]
-    cells = list(combinations_with_replacement(range(len(vectors)), 2))
-    products = rows.agg(*(F.sum(vectors[i] * vectors[j]) for i, j in cells)).first()
-    gram = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(cells, products):
-        gram[i, j] = gram[j, i] = product
-    mix = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-13)[0]
-    miss = np.append(mix, -1.0)
-    return mix.tolist(), float(np.sqrt(max(miss @ gram @ miss, 0.0)))
-
-
-def _residual_norm(progress: DataFrame) -> float:
-    return progress.selectExpr("sqrt(zeroifnull(sum(residual * residual)))").first()[0]
+
+def _links_and_constants(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    links = terms.where("other IS NOT NULL").select("state", "other", "weight")
+    return links, terms.where("other IS NULL").selectExpr(*_ENTRY, "weight AS value")
+
+
+def _moved(links: DataFrame, vector: DataFrame) -> DataFrame:
+    """What each link passes on, not yet added up."""
+    reached = links.join(vector.withColumnRenamed("state", "other"), "other")
+    return reached.selectExpr(*_ENTRY, "weight * value AS value")
+
+
+def _stepped(links: DataFrame, vector: DataFrame) -> DataFrame:
+    for _ in range(_MOVES_PER_STEP):
+        vector = _total(_moved(links, vector))
+    return vector
+
+
+def _total(*vectors: DataFrame) -> DataFrame:
+    return union_all(vectors).groupBy(*_ENTRY).agg(F.sum("value").alias("value"))
+
+
+def _length(vector: DataFrame) -> float:
+    return vector.selectExpr("sqrt(zeroifnull(sum(value * value)))").first()[0]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from shoptrail.analytics.users import identity_clusters
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.cooccurrence import repeated_pairs
-from shoptrail.operators.markov import SMALL_SYSTEM_BYTES, solve_walk
+from shoptrail.operators.markov import solve_walk
 from shoptrail.plans import behaviour, sales
 from tests.brute_force import grouped
 from tests.support import add_feeds, assert_same, by_sql, frame, read_rows, rows_of, walks
@@ -62,14 +63,13 @@ def trail(tables):
     return rows_of(by_sql(tables, "clean_trail"))
 
 
-@pytest.mark.parametrize("small_bytes", [SMALL_SYSTEM_BYTES, 0], ids=["in memory", "on cluster"])
-def test_a_walk_that_takes_thousands_of_steps_to_end(spark, small_bytes):
+def test_a_walk_that_takes_thousands_of_steps_to_end(spark):
     links = [("a", "b", 1.0), ("b", "a", 0.999), ("b", "goal", 0.0005), ("stuck", "stuck", 0.5)]
     weights = frame(spark, links, "state string, other string, weight double")
     given = [("goal", "win", 1.0), ("stuck", "stay", 3.0)]
     constants = frame(spark, given, "state string, system string, value double")
     assert_same(
-        solve_walk(weights, constants, small_bytes),
+        solve_walk(weights, constants),
         [("a", "win", 0.5), ("b", "win", 0.5), ("goal", "win", 1.0), ("stuck", "stay", 6.0)],
     )
 
@@ -81,6 +81,19 @@ def test_a_walk_along_one_long_chain(spark):
     assert_same(solve_walk(links, constants), [(str(state), "", 1.0) for state in range(501)])
 
 
+def test_a_dense_slow_walk_with_a_two_way_chain_and_a_trap(spark):
+    chance = np.random.default_rng(0)
+    matrix = np.eye(130, k=1) + np.eye(130, k=-1)
+    matrix[:80, :80] += chance.random((80, 80)) * (chance.random((80, 80)) < 0.1)
+    matrix[-1] = np.eye(130)[-1]
+    matrix *= 0.999 / matrix.sum(axis=1, keepdims=True)
+    links = [(str(i), str(j), matrix[i, j]) for i, j in zip(*np.nonzero(matrix))]
+    weights = frame(spark, links, "state string, other string, weight double")
+    constants = frame(spark, [("0", "", 1.0)], "state string, system string, value double")
+    exact = np.linalg.solve(np.eye(130) - matrix, np.eye(130)[0]).tolist()
+    assert_same(solve_walk(weights, constants), [(str(i), "", exact[i]) for i in range(129)])
+
+
 def test_page_rank_matches_power_iteration(spark, tables, trail):
     paths = sorted({row["page_url_path"] for row in trail})
     moves = [(row["page_url_path"], row["to_path"]) for row in trail if row["to_path"] is not None]
@@ -151,6 +164,13 @@ def test_identity_clusters_match_merging_sets(spark, tables):
     assert_same(behaviour.identity_clusters(spark, tables), expected)
 
 
+def test_identity_clusters_by_contraction_alone(spark, data_dir, monkeypatch):
+    contraction = partial(connected_components, single_task_edges=0)
+    monkeypatch.setattr("shoptrail.analytics.users.connected_components", contraction)
+    expected = expected_clusters(read_rows(data_dir, "raw_device_events"))
+    assert_same(behaviour.identity_clusters(spark, data_dir), expected)
+
+
 def test_identity_clusters_of_odd_identifiers(spark, tiny_hot_keys):
     pairs = [("x", None), ("", "x"), (None, None), ("a:b", ":"), ("A:b", ":"), ("a:b ", "")]
     pairs += [(f"guest{number}", "kiosk") for number in range(20)]
