@@ -1,88 +1,95 @@
-"""Suggest products to known users from what people view in succession.
+"""Suggest products to known users from what people with similar tastes have viewed.
 
-The model is a sparse graph of links between products plus each product's popularity. A user's score
-for an unseen product is the sum of the links to it from the products they have seen, plus a little
-for its popularity.
+The model is a matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008). It learns
+from every view, at a cost that is linear in their number.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_known_user
 from shoptrail.functions.time import utc
-from shoptrail.operators.frames import overall, union_all
+from shoptrail.operators.frames import union_all
 from shoptrail.operators.ranking import in_one_order, top_per_key
-from shoptrail.operators.sequences import Sequences
+from shoptrail.session import shuffle_tasks
 from shoptrail.storage.scratch import materialize
 
 SUGGESTIONS = 10
+FACTORS = 32
 EVENT_INPUTS = ("page_url_path", "user_custom_id")
 
-# Two products are linked when a user discovers them at most this many products apart.
-CONTEXT = 4
-# Added to a product's count of contexts, so that the links of a rarely seen product stay weak.
-SHRINKAGE = 100
-# Weaker links are noise that popularity explains as well.
-MIN_STRENGTH = 0.005
-POPULARITY_WEIGHT = 0.3
+# One task scores this many users against this many products, in 32 MB.
+TILE_USERS, TILE_PRODUCTS = 2048, 4096
 
 _USER = "user_custom_id"
 _PRODUCT = "page_url_path"
 
 
-def recommend_products(events: DataFrame, cutoff: datetime, count: int = SUGGESTIONS) -> DataFrame:
+def recommend_products(
+    events: DataFrame, cutoff: datetime, count: int = SUGGESTIONS, factors: int = FACTORS
+) -> DataFrame:
     """The ``count`` best unseen products for every user, from clean events before ``cutoff``."""
     is_view = (F.col("stage") == "product") & is_known_user()
-    seen = materialize(
-        events.where(is_view & (F.col("event_timestamp") < utc(cutoff)))
-        .groupBy(_USER, _PRODUCT)
-        .agg(F.min("event_timestamp").alias("discovered_at"))
-    )
-    popularity = materialize(_popularity(seen))
-    linked = seen.join(materialize(_links(seen)), _PRODUCT).selectExpr(
-        _USER, f"partner AS {_PRODUCT}", "strength"
-    )
-    # Among products without a link, only a user's most popular unseen ones can reach the top.
-    popular = (
-        seen.groupBy(_USER)
-        .agg(F.explode(F.sequence(F.lit(1), F.count("*") + count)).alias("place"))
-        .join(popularity, "place")
-        .select(_USER, _PRODUCT)
-    )
-    score = F.zeroifnull("strength") + POPULARITY_WEIGHT * F.col("share")
-    scored = (
-        union_all([linked, popular, seen])
-        .groupBy(_USER, _PRODUCT)
-        .agg(F.sum("strength").alias("strength"), F.count("discovered_at").alias("own_views"))
-        .where("own_views = 0")
-        .join(popularity, _PRODUCT)
-        .select(_USER, _PRODUCT, score.alias("score"))
-    )
-    best = top_per_key(scored, [_USER], [F.desc("score"), _PRODUCT], count, "rnk")
-    return best.select(_USER, "rnk", _PRODUCT, "score")
-
-
-def _popularity(seen: DataFrame) -> DataFrame:
-    viewers = seen.groupBy(_PRODUCT).count().withColumn("rarity", -F.col("count"))
-    share = F.col("count") / overall(seen, F.count("*"))
-    ranked = in_one_order(viewers, ["rarity", _PRODUCT]).position("place")
-    return ranked.rows().select(_PRODUCT, "place", share.alias("share"))
-
-
-def _links(seen: DataFrame) -> DataFrame:
-    contexts = (
-        Sequences.of(seen, [_USER], ["discovered_at", _PRODUCT])
-        .following("after", _PRODUCT, CONTEXT)
-        .preceding("before", _PRODUCT, CONTEXT)
-        .rows()
-        .select(_PRODUCT, F.explode(F.array_compact(F.concat("before", "after"))).alias("partner"))
-    )
-    pairs = contexts.groupBy(_PRODUCT, "partner").count()
-    totals = pairs.groupBy(_PRODUCT).agg(F.sum("count").alias("contexts"))
-    strength = F.col("count") / (F.col("contexts") + SHRINKAGE)
-    links = pairs.join(totals, _PRODUCT).select(_PRODUCT, "partner", strength.alias("strength"))
-    return links.where(F.col("strength") >= MIN_STRENGTH)
+    earlier = events.where(is_view & (F.col("event_timestamp") < utc(cutoff)))
+    seen = materialize(earlier.select(_USER, _PRODUCT).distinct())
+    if seen.isEmpty():
+        return seen.selectExpr(_USER, "1 AS rnk", _PRODUCT, "0D AS score")
+
+    users, products = _numbered(seen, _USER, "user"), _numbered(seen, _PRODUCT, "item")
+    views = materialize(seen.join(users, _USER).join(products, _PRODUCT).select("user", "item"))
+    learner = ALS(rank=factors, maxIter=8, regParam=1, implicitPrefs=True, alpha=10, seed=0)
+    model = learner.setRatingCol("").setNumBlocks(shuffle_tasks(seen.sparkSession)).fit(views)
+
+    own_row, own_column = F.expr(f"user DIV {TILE_USERS}"), F.expr(f"item DIV {TILE_PRODUCTS}")
+    tiled = [
+        _in_tiles(views, own_row, own_column),
+        _in_tiles(model.userFactors.toDF("user", "taste"), own_row, _each(products, TILE_PRODUCTS)),
+        _in_tiles(model.itemFactors.toDF("item", "taste"), _each(users, TILE_USERS), own_column),
+    ]
+    scored = _best_in_each_tile(union_all(tiled), count)
+    best = top_per_key(scored, ["user"], [F.desc("score"), "item"], count, "rnk")
+    return best.join(users, "user").join(products, "item").select(_USER, "rnk", _PRODUCT, "score")
+
+
+def _numbered(seen: DataFrame, column: str, number: str) -> DataFrame:
+    """The values of a column in order, numbered from 0."""
+    ordered = in_one_order(seen.select(column).distinct(), [column]).position(number)
+    return materialize(ordered.rows().selectExpr(column, f"int({number} - 1) AS {number}"))
+
+
+def _each(numbered: DataFrame, per_tile: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {(numbered.count() - 1) // per_tile}L))")
+
+
+def _in_tiles(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+    return rows.withColumn("row", row).withColumn("column", column)
+
+
+def _best_in_each_tile(tiled: DataFrame, count: int) -> DataFrame:
+    """A tile holds the tastes of its users and of its products, and the views between them."""
+
+    def best(tile: pa.Table) -> pa.Table:
+        def tastes(name: str) -> tuple[np.ndarray, np.ndarray]:
+            own = tile.select([name, "taste"]).drop_null().sort_by(name)
+            values = own["taste"].combine_chunks().flatten().to_numpy()
+            return own[name].to_numpy(), values.reshape(len(own), -1)
+
+        (users, user_tastes), (items, item_tastes) = tastes("user"), tastes("item")
+        scores = user_tastes @ item_tastes.T
+        views = tile.select(["user", "item"]).drop_null()
+        scores[views["user"].to_numpy() - users[0], views["item"].to_numpy() - items[0]] = -np.inf
+        leading = np.argpartition(-scores, min(count, len(items)) - 1, axis=1)[:, :count]
+        scores = np.take_along_axis(scores, leading, axis=1).astype(float)
+        unseen = np.nonzero(scores > -np.inf)
+        return pa.table(
+            {"user": users[unseen[0]], "item": items[leading[unseen]], "score": scores[unseen]}
+        )
+
+    return tiled.groupBy("row", "column").applyInArrow(best, "user int, item int, score double")
