@@ -16,11 +16,14 @@ PROFILE_DAYS = 28
 PROFILE_PRIOR_EVENTS = 10_000
 
 
-def traffic_forecast(events: DataFrame, day: date) -> DataFrame:
+def traffic_forecast(
+    events: DataFrame, day: date, level_days: int = LEVEL_DAYS, profile_days: int = PROFILE_DAYS
+) -> DataFrame:
     """Forecast and actual events per source and hour of ``day``, learning only from earlier days.
 
-    A forecast is the source's mean daily volume of the past week, spread over the day by its hourly
-    profile. Small sources borrow most of that profile from the shop as a whole.
+    A forecast is the source's mean daily volume over the past ``level_days``, spread over the day
+    by its hourly profile of the past ``profile_days``. Small sources borrow most of that profile
+    from the shop as a whole.
     """
     age = F.datediff(F.lit(day), F.to_date("event_timestamp")).alias("age")
     counts = materialize(
@@ -28,7 +31,7 @@ def traffic_forecast(events: DataFrame, day: date) -> DataFrame:
         .count()
         .where("age >= 0")
     )
-    days_of_history, shop_profile = _shop_rhythm(counts)
+    days_of_history, shop_profile = _shop_rhythm(counts, profile_days)
 
     def hourly(ages: str) -> Column:
         sums = (f"sum(if(hour = {hour} AND age {ages}, count, 0))" for hour in range(24))
@@ -38,9 +41,9 @@ def traffic_forecast(events: DataFrame, day: date) -> DataFrame:
         counts.groupBy("utm_source")
         .agg(
             F.max("age").alias("oldest"),
-            F.expr(f"sum(if(age BETWEEN 1 AND {LEVEL_DAYS}, count, 0))").alias("recent"),
-            F.expr(f"sum(if(age BETWEEN 1 AND {PROFILE_DAYS}, count, 0))").alias("evidence"),
-            hourly(f"BETWEEN 1 AND {PROFILE_DAYS}").alias("own_profile"),
+            F.expr(f"sum(if(age BETWEEN 1 AND {level_days}, count, 0))").alias("recent"),
+            F.expr(f"sum(if(age BETWEEN 1 AND {profile_days}, count, 0))").alias("evidence"),
+            hourly(f"BETWEEN 1 AND {profile_days}").alias("own_profile"),
             hourly("= 0").alias("actuals"),
         )
         .where("oldest > 0")
@@ -52,20 +55,20 @@ def traffic_forecast(events: DataFrame, day: date) -> DataFrame:
         "utm_source",
         (utc(day) + hours(hour)).alias("hr"),
         "actual",
-        (F.col("recent") / days_of_history * share).alias("forecast"),
+        (F.col("recent") / min(days_of_history, level_days) * share).alias("forecast"),
     )
 
 
-def _shop_rhythm(counts: DataFrame) -> tuple[int, list[float]]:
-    """How many days of the past week the data covers, and each hour's share of a usual day."""
+def _shop_rhythm(counts: DataFrame, profile_days: int) -> tuple[int, list[float]]:
+    """How many earlier days the data covers, and each hour's share of a usual day."""
     per_hour = (
         counts.where("age > 0")
         .groupBy("hour")
-        .agg(F.max("age"), F.expr(f"sum(if(age <= {PROFILE_DAYS}, count, 0))"))
+        .agg(F.max("age"), F.expr(f"sum(if(age <= {profile_days}, count, 0))"))
         .collect()
     )
     volumes = [1] * 24
     for hour, _, volume in per_hour:
         volumes[hour] += volume
     oldest = max((age for _, age, _ in per_hour), default=1)
-    return min(oldest, LEVEL_DAYS), [volume / sum(volumes) for volume in volumes]
+    return oldest, [volume / sum(volumes) for volume in volumes]
