@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from math import inf
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Spark's parser sends a bare decimal through a double. To keep its digits, it is first made a
+# string between two marks that no line holds, and these are taken off after parsing.
+_MARK = uuid4().hex
+_STRING_END = r'(?:[^"\\]++|\\(?s:.))*+"'
+_BARE_DECIMAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_UP_TO_DECIMAL = rf'\G((?:"{_STRING_END}|[^"\d-]++|-?\d++(?![.eE]))*+)({_BARE_DECIMAL})'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_END}(?=\s*+:))*+")({_STRING_END})'
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Read each raw line with the fixed schema of its feed.
@@ -73,8 +84,10 @@ def field_kinds(lines: DataFrame) -> DataFrame:
 
     New, vanished and retyped fields show here before they hurt a report.
     """
+    # Once every string value begins with an "s", a value's first character tells its kind.
+    flagged = F.regexp_replace(line_text(), _UP_TO_STRING_VALUE, "$1s$2")
     # Coming out of a generator, the parsed line is not parsed again for every use.
-    parsed = F.explode(F.array(_parse_sealed("map<string, variant>")))
+    parsed = F.explode(F.array(_parse_sealed(flagged, "map<string, string>")))
     record = _single_object(F.col("parsed"))
     # Lines have few different shapes, so these are counted before they are split into fields.
     shapes = (
@@ -108,28 +121,32 @@ def _seal() -> Column:
 
 def _parse(feed: Feed) -> Column:
     fields = (f"{name} {'variant' if name == _BARE_FIELD else 'string'}" for name in feed.columns)
-    return _parse_sealed(f"struct<{', '.join(fields)}, _seal string>")
+    text = F.regexp_replace(line_text(), _UP_TO_DECIMAL, f'$1"{_MARK}<$2>{_MARK}"')
+    return _parse_sealed(text, f"struct<{', '.join(fields)}, _seal string>")
 
 
-def _parse_sealed(item_type: str) -> Column:
-    """Parse the line as the first item of a list whose second item is a seal.
+def _parse_sealed(text: Column, item_type: str) -> Column:
+    """Parse a line's text as the first item of a list whose second item is a seal.
 
     ``from_json`` ignores whatever follows the first value. The seal is a hash of the line, so it is
     found in second place only if the line is exactly one JSON value.
     """
-    pieces = [F.lit('{"items":['), line_text(), F.lit(',{"_seal":"'), _seal(), F.lit('"}]}')]
+    pieces = [F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(), F.lit('"}]}')]
     return F.from_json(F.concat(*pieces), f"items array<{item_type}>, damage string", _STRICT_JSON)
 
 
 def _single_object(parsed: Column) -> Column:
     items = parsed["items"]
-    intact = parsed["damage"].isNull() & (F.get(items, 1)["_seal"].cast("string") == _seal())
+    intact = parsed["damage"].isNull() & (F.get(items, 1)["_seal"] == _seal())
     return F.when(intact, F.get(items, 0))
 
 
 def _field_text(feed: Feed, name: str) -> Column:
     value = F.col(feed.kind)[name]
-    return F.nullif(F.to_json(value), F.lit("null")) if name == _BARE_FIELD else value
+    if name == _BARE_FIELD:
+        return F.nullif(F.to_json(value), F.lit("null"))
+    unmarked = F.regexp_replace(value, f'"?{_MARK}<|>{_MARK}"?', "")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
 
 
 def _typed_value(feed: Feed, name: str) -> Column:
@@ -140,16 +157,16 @@ def _typed_value(feed: Feed, name: str) -> Column:
 
 
 def _breaks_format(feed: Feed, name: str) -> Column:
-    text = _field_text(feed, name)
-    well_formed = text.rlike(rf"\A({FIELD_FORMATS[name]})\z")
-    return text.isNotNull() & ~(well_formed & _typed_value(feed, name).isNotNull())
+    text, value = _field_text(feed, name), _typed_value(feed, name)
+    is_possible = F.abs(value) < inf if COLUMN_TYPES.get(name) == "double" else value.isNotNull()
+    is_sound = text.rlike(rf"\A({FIELD_FORMATS[name]})\z") & is_possible
+    return text.isNotNull() & ~is_sound.eqNullSafe(True)
 
 
-def _kind(value: Column) -> Column:
-    """The JSON kind of a variant. Types other than those listed are all numeric."""
+def _kind(text: Column) -> Column:
+    """The JSON kind of a value, by its first character."""
     kinds = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', "
-        "'OBJECT', 'object', 'ARRAY', 'array')"
+        "map('s', 'string', 't', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array')"
     )
-    type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(kinds, type_name), F.lit("number"))
+    named = F.try_element_at(kinds, F.left(text, F.lit(1)))
+    return F.when(text.isNull(), "null").otherwise(F.coalesce(named, F.lit("number")))
