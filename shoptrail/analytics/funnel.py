@@ -121,8 +121,15 @@ def cart_adds(sessions: Sequences, *, all_converted: bool = False) -> DataFrame:
     """
     if all_converted:
         return _confirm(_steps(sessions))
-    adds = _confirm(_with_converted(_steps(sessions)))
-    return adds.withColumn("confirmation_time", F.expr("if(converted, confirmation_time, NULL)"))
+    return _confirm_if_converted(_steps(sessions))
+
+
+def product_views(sessions: Sequences) -> DataFrame:
+    """Every product view, with ``carted`` and, if it counts as bought, a confirmation_time."""
+    moves = _moves(sessions).with_columns(carted=_is_step())
+    # The views that are no steps form a group of their own, which never converts.
+    groups = moves.where(F.col("carted") | pages.is_product()).settle().split_by("carted")
+    return _confirm_if_converted(groups)
 
 
 def first_purchases(bought: DataFrame) -> DataFrame:
@@ -140,19 +147,22 @@ def _moves(sessions: Sequences) -> Sequences:
     )
 
 
-def _steps(sessions: Sequences) -> Sequences:
-    """Keep the moves along the checkout. Case counts in the next path but not in the own one."""
+def _is_step() -> Column:
+    """Whether a move goes along the checkout. Case counts in the next path but not the own one."""
 
     def goes(page: str, next_page: str) -> Column:
         return (F.col("next_step") == next_page) & pages.is_page(page)
 
-    is_step = (
+    return (
         ((F.col("next_step") == pages.CART) & pages.is_product())
         | goes(pages.CART, pages.PAYMENT)
         | goes(pages.PAYMENT, pages.CONFIRMATION)
         | pages.is_page(pages.CONFIRMATION)
     )
-    return _moves(sessions).where(is_step).settle()
+
+
+def _steps(sessions: Sequences) -> Sequences:
+    return _moves(sessions).where(_is_step()).settle()
 
 
 def _with_converted(steps: Sequences) -> Sequences:
@@ -198,3 +208,8 @@ def _confirm(steps: Sequences) -> DataFrame:
         .where(F.col("cur_type") == "product")
         .withColumn("confirmation_time", F.expr("if(fl_buy > 0, confirmation_time, NULL)"))
     )
+
+
+def _confirm_if_converted(steps: Sequences) -> DataFrame:
+    adds = _confirm(_with_converted(steps))
+    return adds.withColumn("confirmation_time", F.expr("if(converted, confirmation_time, NULL)"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.analytics import funnel
 from shoptrail.functions import measures, pages
 from shoptrail.functions.time import seconds_between
-from shoptrail.operators.frames import union_all
 from shoptrail.operators.ranking import exact_percentiles
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.skew import HotKeys
-from shoptrail.schemas import ORDER_KEY
+from shoptrail.schemas import ORDER_KEY, PURCHASE_COLUMNS
 from shoptrail.storage.scratch import materialize
 
 
@@ -51,23 +51,16 @@ def time_to_purchase(purchases: DataFrame, by: str = "device_type") -> DataFrame
     )
 
 
-def unpaid_purchases(
-    purchases: DataFrame, core: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def unpaid_purchases(core: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The purchases whose session saw no payment page from the view to the confirmation."""
-    payments = (
-        core.where(pages.is_page(pages.PAYMENT))
-        .selectExpr("click_id", "event_timestamp AS moment", "true AS is_payment")
-        .distinct()
-    )
-    # Asking from one microsecond earlier lets a payment at the very time of the view count.
-    asking = purchases.selectExpr(
-        "*", "event_timestamp - INTERVAL 1 MICROSECOND AS moment", "false AS is_payment"
-    )
-    return (
-        Sequences.of(union_all([asking, payments]), ["click_id"], ["moment"], hot)
-        .next_time("paid_at", "moment", F.col("is_payment"))
-        .rows()
-        .where("NOT is_payment AND (paid_at IS NULL OR paid_at > confirmation_time)")
-        .select(*purchases.columns)
+    payment = F.when(pages.is_page(pages.PAYMENT), F.col("event_timestamp"))
+    sessions = (
+        funnel.in_session_order(core, funnel.RULE_COLUMNS, hot)
+        # A payment page that sorts before the view still counts if it has the very same time.
+        .running("last_paid", F.max, payment)
+        .settle()
+        .running("next_paid", F.min, payment, backwards=True)
     )
+    is_paid = F.expr("last_paid = event_timestamp OR next_paid <= confirmation_time")
+    bought = funnel.cart_adds(sessions).where(F.isnotnull("confirmation_time"))
+    return bought.where(~is_paid.eqNullSafe(True)).select(*PURCHASE_COLUMNS).distinct()

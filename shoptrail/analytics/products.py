@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
-from shoptrail.functions import pages
 from shoptrail.functions.defaults import or_default
 from shoptrail.operators.cooccurrence import repeated_pairs
-from shoptrail.operators.frames import overall, union_all
+from shoptrail.operators.frames import overall
 from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import ORDER_KEY
 from shoptrail.session import shuffle_tasks
@@ -27,14 +26,11 @@ _VIEW_COLUMNS = ("event_timestamp", "page_url", "page_url_path")
 
 def product_conversion(core: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """For each product, how many sessions viewed it, carted it and bought it."""
-    views = core.where(pages.is_product()).select("page_url", "click_id").distinct()
-    adds = funnel.cart_adds(funnel.in_session_order(core, _VIEW_COLUMNS, hot)).selectExpr(
-        "page_url", "click_id", "true AS carted", "confirmation_time IS NOT NULL AS bought"
-    )
+    bought = F.bool_or(F.isnotnull("confirmation_time"))
     return (
-        union_all([views, adds])
+        funnel.product_views(funnel.in_session_order(core, _VIEW_COLUMNS, hot))
         .groupBy("page_url", "click_id")
-        .agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
+        .agg(F.bool_or("carted").alias("carted"), bought.alias("bought"))
         .groupBy("page_url")
         .agg(
             F.count("*").alias("viewed"),

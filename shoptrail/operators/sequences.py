@@ -27,6 +27,13 @@ _CARRY = "_carry"
 
 Aggregate = Callable[[Column | str], Column]
 
+# How each running aggregate takes in that of the slices before, which is null for the first.
+_WITH_CARRY = {
+    F.sum: lambda own, carry: own + F.zeroifnull(carry),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -99,6 +106,10 @@ class Sequences:
         sliced = None if self.sliced is None else materialize(self.sliced.drop(*unused))
         return Sequences(self.keys, self.whole.drop(*unused), (PLACE,), (), sliced, self.slices)
 
+    def split_by(self, column: str) -> Sequences:
+        """Divide each group by the values of one more column. That takes no further shuffle."""
+        return replace(self, keys=(*self.keys, column))
+
     def with_columns(self, **columns: Column) -> Sequences:
         """Add or replace columns that depend on one row alone, leaving keys and order as is."""
         return self._each(lambda rows: rows.withColumns(columns))
@@ -118,20 +129,30 @@ class Sequences:
         picked = F.coalesce(F.col(name)[offset - 1], F.lit(default))
         return self.following(name, value, offset).with_columns(**{name: picked})
 
-    def running_sum(self, name: str, value: Column | str) -> Sequences:
-        """Add the sum of ``value``, which must not be null, up to and including each row."""
+    def running(
+        self, name: str, aggregate: Aggregate, value: Column | str, *, backwards: bool = False
+    ) -> Sequences:
+        """Add the ``F.sum``, ``F.min`` or ``F.max`` of ``value`` up to and including each row.
 
-        def so_far(window: WindowSpec) -> Column:
-            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return F.sum(value).over(frame)
+        A summed value must not be null. ``backwards`` starts from the group's end.
+        """
+        direction = F.desc if backwards else F.asc
+
+        def so_far(window: WindowSpec, *order: str, last: int = Window.currentRow) -> WindowSpec:
+            ordered = window.orderBy(*map(direction, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, last)
 
-        whole = self.whole.withColumn(name, so_far(self._group().orderBy(*self.order)))
+        in_group = aggregate(value).over(so_far(self._group(), *self.order))
+        whole = self.whole.withColumn(name, in_group)
         if self.sliced is None:
             return replace(self, whole=whole)
-        earlier = self._group().orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carries = self._per_slice(F.sum(value)).withColumn(_CARRY, F.sum(_VALUE).over(earlier))
-        inside = so_far(self._slice().orderBy(PLACE))
-        return self._with(name, whole, carries, inside + F.zeroifnull(_CARRY))
+        passed = aggregate(_VALUE).over(so_far(self._group(), _SLICE, last=-1))
+        carries = self._per_slice(aggregate(value)).withColumn(_CARRY, passed)
+        inside = aggregate(value).over(so_far(self._slice(), PLACE))
+        return self._with(name, whole, carries, _WITH_CARRY[aggregate](inside, _CARRY))
+
+    def running_sum(self, name: str, value: Column | str) -> Sequences:
+        return self.running(name, F.sum, value)
 
     def position(self, name: str) -> Sequences:
         """Number each group's rows from 1, without gaps."""

@@ -22,7 +22,7 @@ def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaid_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that count as bought although no payment page came before their confirmation."""
     shop = Shop(spark, data_dir)
-    return orders.unpaid_purchases(shop.purchases(), shop.compact_core(), shop.hot)
+    return orders.unpaid_purchases(shop.compact_core(), shop.hot)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,22 @@ def test_neighbours_skip_dropped_rows_and_keep_nulls(spark, hot):
     assert_same(result.rows().select("id", "after", "before", "second"), expected)
 
 
+def test_running_extremes_skip_nulls_in_either_direction(spark, hot):
+    rows, marked_id = random_rows(0.1), F.when(F.col("marked"), F.col("id"))
+    result = sequences(spark, rows, hot).running("high", F.max, marked_id)
+    result = result.running("low", F.min, marked_id, backwards=True)
+
+    def extreme(choose, part):
+        return choose((row["id"] for row in part if row["marked"]), default=None)
+
+    expected = [
+        (row["id"], extreme(max, group[: i + 1]), extreme(min, group[i:]))
+        for group in ordered_groups(rows)
+        for i, row in enumerate(group)
+    ]
+    assert_same(result.rows().select("id", "high", "low"), expected)
+
+
 def test_positions_sums_and_totals(spark, hot):
     rows = random_rows(0)
     result = sequences(spark, rows, hot).position("n").running_sum("sum", "id")
