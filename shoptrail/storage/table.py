@@ -8,10 +8,12 @@ takes one writer at a time, and readers may see a rewrite half done.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from secrets import randbits
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.time import epoch
+from shoptrail.operators.lookup import matching
 from shoptrail.schemas import BATCH_HOUR
 from shoptrail.session import scoped_settings, task_slots
 from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder, own_folder
@@ -105,7 +108,8 @@ class Table:
         if partitions is None:
             paths = [self.path] if self.exists() else []
         else:
-            root, names = Folder(self.spark, self.path), map(self.partitioning.folder, partitions)
+            root = Folder(self.spark, self.path)
+            names = (self.partitioning.folder(value) for value in partitions)
             paths = [f"{self.path}/{name}" for name in names if root.has(name)]
         if not paths:
             return self._no_rows()
@@ -116,7 +120,16 @@ class Table:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys`` on its columns. Other partitions are not read in full."""
         partitions = self._partitions_with(keys) if self.partitioning else None
-        return self.scan(partitions).join(keys, keys.columns, "left_semi").select(*self.columns)
+        return matching(self.scan(partitions), keys).select(*self.columns)
+
+    def partition_versions(self) -> dict[str, str]:
+        """For each partition, a digest of its files' names, which changes with every write."""
+        digests = defaultdict(sha256)
+        for file in sorted(self.scan().inputFiles()):
+            *_, folder, name = file.split("/")
+            # The value is escaped in its folder's name, and once more in the file's URI.
+            digests[unquote(unquote(folder)).partition("=")[2]].update(name.encode())
+        return {value: digest.hexdigest()[:16] for value, digest in digests.items()}
 
     def stream(self) -> DataFrame:
         """The rows of each new file. A rewritten partition comes again in full."""
@@ -153,6 +166,19 @@ class Table:
         load_id = load_id or new_load_id()
         self._replace_matches(self._stamped(rows, load_id), keys, load_id)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Drop the stored rows that match ``keys`` on its columns."""
+        self.replace(keys, self._no_rows())
+
+    def merge(
+        self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str
+    ) -> None:
+        """Replace the stored rows that match ``keys`` by ``combine`` of them, in one search."""
+        self.recover()
+        found = self._partitions_with(keys)
+        rows = combine(matching(self.scan(found), keys).select(*self.columns))
+        self._replace_matches(self._stamped(rows, load_id), keys, load_id, found)
+
     def overwrite_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and clear the ``emptied`` ones.
 
@@ -181,10 +207,13 @@ class Table:
             self._write_partitions(self._read_staged(rewrite.staged), rewrite.emptied)
             self._journal.complete(rewrite)
 
-    def _replace_matches(self, stamped: DataFrame, keys: DataFrame, load_id: str) -> None:
+    def _replace_matches(
+        self, stamped: DataFrame, keys: DataFrame, load_id: str, found: set[str] | None = None
+    ) -> None:
         touched = None
         if self.partitioning and self.exists():
-            touched = self._partitions_with(keys) | self.partitioning.values_in(stamped)
+            found = self._partitions_with(keys) if found is None else found
+            touched = found | self.partitioning.values_in(stamped)
         kept = self.scan(touched).join(keys, keys.columns, "left_anti")
         self._rewrite(kept.unionByName(stamped), touched or set(), load_id)
 
@@ -193,7 +222,7 @@ class Table:
         if not self.exists():
             return set()
         if self.partitioning.source not in keys.columns:
-            keys = self.scan().join(keys, keys.columns, "left_semi")
+            keys = matching(self.scan(), keys)
         return self.partitioning.values_in(keys)
 
     def _rewrite(self, stamped: DataFrame, partitions: set[str], load_id: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import pages
 from shoptrail.functions.time import minutes
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.lookup import screened
 from shoptrail.operators.sequences import Sequences
 from shoptrail.schemas import schema_of
 from shoptrail.storage.scratch import materialize
@@ -44,13 +45,18 @@ def track_checkout_timeouts(
     def settle(batch: DataFrame, load_id: str) -> None:
         if alerts.has_applied(load_id):
             return
-        steps = materialize(batch.distinct().join(checkout_pages.distinct(), "event_id"))
+        own_pages = screened(checkout_pages, batch.select("event_id")).distinct()
+        steps = materialize(batch.distinct().join(own_pages, "event_id"))
         confirmations.append(steps.where(pages.converts()), load_id)
 
-        touched = steps.select("click_id").distinct()
-        listed = alerts.matching(touched).select(*_PAYMENT)
+        # A payment and the confirmation that settles it lie within the allowed time of each other.
+        time, allowed = F.col("event_timestamp"), minutes(allowed_minutes)
+        span = F.sequence((time - allowed).cast("date"), (time + allowed).cast("date"))
+        near_days = days.values_in(steps.select(F.explode(span).alias("event_timestamp")))
+        sessions = steps.select("click_id")
+        listed = materialize(screened(alerts.scan(near_days), sessions).select(*_PAYMENT))
         payments = union_all([listed, steps.where(~pages.converts()).select(*_PAYMENT)]).distinct()
-        confirmed = confirmations.read().join(touched, "click_id", "left_semi")
+        confirmed = screened(confirmations.scan(near_days), sessions)
         unsettled = materialize(unsettled_payments(payments, confirmed, allowed_minutes))
         alerts.replace(
             listed.join(unsettled, _PAYMENT, "left_anti"),

@@ -7,16 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.core import core_events
-from shoptrail.operators.frames import estimated_bytes
-from shoptrail.schemas import BATCH_HOUR, SIDE_FEEDS, Feed, RawTables
+from shoptrail.analytics.core import core_events, side_rows
+from shoptrail.operators.lookup import matching, screened
+from shoptrail.schemas import BATCH_HOUR, LOCATION, SIDE_FEEDS, Feed, RawTables
 from shoptrail.session import run_together
+from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import BY_BATCH_HOUR, Table
 from shoptrail.streaming.runner import drain
 
-# A side table below this size is cheaper to join whole than to search first.
-SHORT_HISTORY_BYTES = 256 << 20
-
 
 def maintain_core(raw: RawTables, core: Table, progress: str) -> None:
     """Append the core rows of new browser rows. Only ``raw.browser`` is a stream.
@@ -33,23 +31,22 @@ def maintain_core(raw: RawTables, core: Table, progress: str) -> None:
 def core_increment(raw: RawTables, stored_by: Column | None = None) -> DataFrame:
     """The core rows of a batch of browser rows, given side tables with a long history.
 
-    ``stored_by`` is the first batch hour whose events see a side row, by default the row's own.
+    Only side rows with a key of the batch are shuffled. ``stored_by`` is the first batch hour whose
+    events see a side row, by default the row's own.
     """
 
     def side(feed: Feed) -> DataFrame:
-        rows = _hours_with_matches(raw.of(feed), raw.browser, feed.key)
-        return rows if stored_by is None else rows.withColumn(BATCH_HOUR, stored_by)
+        keys = raw.browser.select(feed.key).where(F.col(feed.key) != "")
+        rows = _hours_with_matches(raw.location, keys) if feed is LOCATION else raw.of(feed)
+        rows = screened(rows if stored_by is None else rows.withColumn(BATCH_HOUR, stored_by), keys)
+        return materialize(side_rows(rows, feed))
 
     found = run_together(raw.browser.sparkSession, [partial(side, feed) for feed in SIDE_FEEDS])
     sides = {feed.kind: rows for feed, rows in zip(SIDE_FEEDS, found)}
     return core_events(raw._replace(**sides), as_loaded=True)
 
 
-def _hours_with_matches(side: DataFrame, browser: DataFrame, key: str) -> DataFrame:
-    """Narrow a side table to the few batch hours that matter, by a pass over hashed keys only."""
-    if estimated_bytes(side) < SHORT_HISTORY_BYTES:
-        return side
-    hashed = F.xxhash64(key).alias("hashed")
-    offered = side.where(F.col(key) != "").select(hashed, BATCH_HOUR).distinct()
-    matches = offered.join(browser.select(hashed).distinct(), "hashed", "left_semi")
+def _hours_with_matches(side: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow a wide table to the few batch hours that matter, by a pass over its keys alone."""
+    matches = matching(side.select(*keys.columns, BATCH_HOUR), keys)
     return side.where(BY_BATCH_HOUR.is_among(BY_BATCH_HOUR.values_in(matches)))

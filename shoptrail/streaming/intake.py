@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +56,24 @@ def deduplicate_events(browser: DataFrame, warehouse: Warehouse, progress: str)
     nulls last, so it does not depend on the order in which copies arrive.
     """
     schema = f"{BROWSER.table_schema}, copies bigint"
-    table = warehouse.table("intake/unique_events", schema, by_day_of(BATCH_HOUR), ["event_id"])
+    table = warehouse.table("intake/unique_events", schema, BY_BATCH_HOUR, ["event_id"])
     precedence = [
         part
         for name in (BATCH_HOUR, *BROWSER.attributes)
         for part in (F.isnull(name).alias(f"no_{name}"), name)
     ]
 
-    def merge(batch: DataFrame, load_id: str) -> None:
-        if table.has_applied(load_id):
-            return
-        ids = batch.select("event_id").distinct()
-        merged = (
-            union_all([batch, table.matching(ids)])
+    def first_copies(*parts: DataFrame) -> DataFrame:
+        return materialize(
+            union_all(parts)
             .groupBy("event_id")
             .agg(F.min(F.struct(*precedence)).alias("first"), F.sum("copies").alias("copies"))
+            .select("event_id", "first.*", "copies")
         )
-        table.replace(ids, merged.select("event_id", "first.*", "copies"), load_id)
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        if not table.has_applied(load_id):
+            table.merge(batch.select("event_id").distinct(), partial(first_copies, batch), load_id)
 
     identified = browser.where(F.col("event_id") != "")
     drain(identified.withColumn("copies", F.lit(1).cast("long")), progress, merge)

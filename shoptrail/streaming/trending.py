@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import pages
 from shoptrail.functions.time import hour_range, hours, start_of_hour
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.lookup import matching, screened
 from shoptrail.operators.ranking import top_per_key
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import LOAD_ID, Table, by_day_of
@@ -36,7 +39,9 @@ def track_trending_products(
     """
     days = by_day_of("window_start")
     seen = warehouse.table(
-        "state/product_views", "event_id string, page_url_path string, hr timestamp_ntz"
+        "state/product_views",
+        "event_id string, page_url_path string, hr timestamp_ntz",
+        by_day_of("hr"),
     )
     counts = warehouse.table(
         "state/product_window_counts",
@@ -46,19 +51,24 @@ def track_trending_products(
     leaders = warehouse.table(
         "marts/trending_products",
         "window_start timestamp_ntz, rnk int, page_url_path string, page_views bigint",
-        sort_by=["window_start", "rnk"],
+        days,
+        ["window_start", "rnk"],
     )
-    products = location.where(pages.is_product()).select(*_VIEW).distinct()
+    products = location.where(pages.is_product()).select(*_VIEW)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        views = materialize(batch.distinct().join(products, "event_id"))
-        earlier = seen.scan().where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
+        batch = materialize(batch.distinct())
+        own_pages = screened(products, batch.select("event_id")).distinct()
+        views = materialize(batch.join(own_pages, "event_id"))
+        # Only a copy that lies less than a window away can share one with a view.
+        reach = hours(window_hours - 1)
+        near = F.explode(hour_range(F.col("hr") - reach, F.col("hr") + reach)).alias("hr")
+        near_days = seen.partitioning.values_in(views.select("hr").distinct().select(near))
+        earlier = seen.scan(near_days).where(F.col(LOAD_ID) != load_id).select(*seen.columns)
         gains = materialize(_new_window_views(views, earlier, window_hours))
         seen.append(views, load_id)
         if not counts.has_applied(load_id):
-            cells = union_all([gains, counts.matching(gains.select(*_CELL))])
-            totals = cells.groupBy(*_CELL).agg(F.sum("page_views").alias("page_views"))
-            counts.replace(gains.select(*_CELL), totals, load_id)
+            counts.merge(gains.select(*_CELL), partial(_added_up, gains), load_id)
 
         changed = gains.select("window_start").distinct()
         contenders = counts.matching(changed)
@@ -71,6 +81,10 @@ def track_trending_products(
     return leaders
 
 
+def _added_up(*counts: DataFrame) -> DataFrame:
+    return union_all(counts).groupBy(*_CELL).agg(F.sum("page_views").alias("page_views"))
+
+
 def _new_window_views(views: DataFrame, earlier: DataFrame, window_hours: int) -> DataFrame:
     """Per window and path, the views that no earlier copy of their event has put there."""
 
@@ -78,7 +92,7 @@ def _new_window_views(views: DataFrame, earlier: DataFrame, window_hours: int) -
         spans = F.transform(view_hours, lambda hr: hour_range(hr - hours(window_hours - 1), hr))
         return F.flatten(spans)
 
-    repeats = earlier.join(views, _VIEW, "left_semi").withColumnRenamed("hr", "earlier_hr")
+    repeats = matching(earlier, views.select(*_VIEW)).withColumnRenamed("hr", "earlier_hr")
     gained = F.array_except(windows_of("new_hours"), windows_of("earlier_hours"))
     return (
         union_all([views, repeats])
