@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,13 @@ from shoptrail.functions.defaults import with_defaults
 from shoptrail.operators.copies import fold_copies, unfold_copies
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.skew import (
-    MAX_HOT_KEYS,
     HotKeys,
     Lookup,
-    find_hot_keys,
+    heaviest_keys,
     join_one_per_key,
     salted_left_join,
+    sample_fraction,
+    size_sample,
 )
 from shoptrail.schemas import (
     BATCH_HOUR,
@@ -32,7 +32,6 @@ from shoptrail.schemas import (
     Feed,
     RawTables,
 )
-from shoptrail.session import run_together
 
 
 class HotIds(NamedTuple):
@@ -43,20 +42,28 @@ class HotIds(NamedTuple):
     sessions: HotKeys
 
 
-def find_hot_ids(raw: RawTables) -> HotIds:
-    """Sample the raw tables once. What is hot there is hot in everything built from them."""
+def find_hot_ids(raw: RawTables, *, fan_out: bool = False) -> HotIds:
+    """Sample the raw tables once. What is hot there is hot in everything built from them.
+
+    Core also repeats an event for every combination of its session's geo and device rows. With
+    ``fan_out`` a session weighs that many times its events, which takes a pass over both feeds.
+    """
     ids = with_defaults(raw.browser, ["event_id", "click_id"])
-    page_ids = raw.location.select("event_id").where(F.col("event_id") != "")
-    searches = [(ids, "event_id"), (page_ids, "event_id"), (ids, "click_id")]
-    hot = HotIds(*run_together(ids.sparkSession, [partial(find_hot_keys, *s) for s in searches]))
+    page_ids = raw.location.selectExpr("'pages' AS search", "event_id AS key").where("key != ''")
+    both_ids = "stack(2, 'events', event_id, 'sessions', click_id) AS (search, key)"
+    sizes = size_sample(ids).selectExpr(both_ids, "size").union(size_sample(page_ids))
+    if fan_out:
+        sizes = _with_fan_out(sizes, raw)
+    columns = {"events": "event_id", "pages": "event_id", "sessions": "click_id"}
+    hot = HotIds(**heaviest_keys(sizes, columns))
     if not hot.pages:
         return hot
 
     # An event with that many pages makes its session just as large.
-    owners = hot.pages.split(ids)[1].select("click_id").distinct()
-    swollen = [row.click_id for row in owners.take(MAX_HOT_KEYS - len(hot.sessions.values))]
-    slices = max(hot.sessions.slices, hot.pages.slices)
-    return hot._replace(sessions=HotKeys("click_id", (*hot.sessions.values, *swollen), slices))
+    page_counts = hot.pages.split(raw.location)[1].groupBy("event_id").count()
+    swollen = hot.pages.split(ids)[1].join(F.broadcast(page_counts), "event_id")
+    swollen = swollen.selectExpr("'sessions' AS search", "click_id AS key", "count AS size")
+    return hot._replace(**heaviest_keys(sizes.union(swollen), {"sessions": "click_id"}))
 
 
 def side_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -84,7 +91,7 @@ def core_events(
     ``as_loaded``, an event sees only side rows of its own or an earlier batch hour, which is what
     an hourly load finds in the raw tables when the event arrives.
     """
-    hot = hot or find_hot_ids(raw)
+    hot = hot or find_hot_ids(raw, fan_out=GEO in sides or DEVICE in sides)
     events, spread_by = _browser_rows(raw, hot)
     if LOCATION in sides:
         events = _join_pages(events, raw, hot, spread_by, as_loaded)
@@ -132,6 +139,29 @@ def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
     return with_defaults(repeated, [*BROWSER.columns, *LOCATION.attributes, *device_columns])
 
 
+def _with_fan_out(sizes: DataFrame, raw: RawTables) -> DataFrame:
+    """Multiply the sampled size of each session by its combinations of geo and device rows."""
+    different = union_all(
+        raw.of(feed)
+        .where("click_id != ''")
+        .select("click_id", F.lit(feed is GEO).alias("geo"), F.hash(*feed.attributes).alias("row"))
+        for feed in (GEO, DEVICE)
+    ).distinct()
+    combinations = F.expr("greatest(count_if(geo), 1) * greatest(count_if(NOT geo), 1)")
+    variants = (
+        different.groupBy(F.lit("sessions").alias("search"), F.col("click_id").alias("key"))
+        .agg(combinations.alias("variants"))
+        .where("variants > 1")
+    )
+    # Such a session counts with as many more events as the sample could well have missed.
+    missed = F.lit(1 / sample_fraction(sizes.sparkSession) - 1)
+    return (
+        union_all([sizes, variants.withColumn("size", missed)])
+        .groupBy("search", "key")
+        .agg(F.expr("sum(size) * coalesce(max(variants), 1)").alias("size"))
+    )
+
+
 def _browser_rows(raw: RawTables, hot: HotIds) -> tuple[DataFrame, list[str]]:
     """Browser rows with defaults, and the columns by which to spread those of one key."""
     events = with_defaults(raw.browser, [*BROWSER.columns, BATCH_HOUR])

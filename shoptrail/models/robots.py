@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.clean import by_session
 from shoptrail.analytics.navigation import MAX_DWELL_SECONDS
 from shoptrail.functions.time import seconds_between
-from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
+from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key, semi_join
 from shoptrail.schemas import UNKNOWN_ADDRESS
 from shoptrail.storage.scratch import materialize
 
@@ -85,9 +85,13 @@ def robot_scores(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     )
 
 
-def without_robots(purchases: DataFrame, scores: DataFrame) -> DataFrame:
+def without_robots(
+    purchases: DataFrame, scores: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The purchases of all sessions that were not judged to be robots."""
-    return purchases.join(scores.where("is_robot"), "click_id", "left_anti")
+    if hot is None:
+        hot = find_hot_keys(purchases, "click_id")
+    return semi_join(purchases, scores.where("is_robot"), hot, anti=True)
 
 
 def _ramp(value: Column, human: float, machine: float) -> Column:

@@ -16,8 +16,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, as a value usable in any other query."""
     return rows.agg(aggregate).scalar()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, from file sizes alone. It is huge where Spark cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.frames import estimated_bytes
 from shoptrail.session import shuffle_tasks, task_slots
 
 HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
 # About one standard 128 MB partition of core rows.
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# Any key beyond the largest 1,000 holds under 0.1% of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 1000
-MAX_SLICES = 2048
 _SAMPLES_PER_HOT_KEY = 200
-# An input too small to hold a hot key at this many bytes a row is not worth sampling.
-_LEAST_ROW_BYTES = 12
 _SALTS_PER_SLICE = 4
 _SALT = "_salt"
 
@@ -55,45 +49,65 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Estimate from a sample of one column which of its values are hot.
+    """Estimate from a sample of one column which of its values are hot."""
+    sizes = size_sample(rows.selectExpr("'' AS search", f"{column} AS key"))
+    return heaviest_keys(sizes, {"": column})[""]
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    """A share of the rows that is enough to tell hot keys by."""
+    return min(1.0, _SAMPLES_PER_HOT_KEY / _least_hot_rows(spark))
+
+
+def size_sample(rows: DataFrame) -> DataFrame:
+    """Some of the rows, each with the ``size`` in rows that it stands for."""
+    fraction = sample_fraction(rows.sparkSession)
+    return rows.sample(fraction, seed=0).withColumn("size", F.lit(1 / fraction))
+
+
+def heaviest_keys(sizes: DataFrame, columns: Mapping[str, str]) -> dict[str, HotKeys]:
+    """Add up (search, key, size), and give all hot keys of each search that ``columns`` names.
 
     Unless ``HOT_KEY_SETTING`` gives a number of rows, a key is hot if it outweighs both
     ``DEFAULT_HOT_KEY_ROWS`` and an average shuffle partition. Splitting a smaller one costs more
-    than it saves.
+    than it saves. So there are fewer hot keys than partitions, however large the data.
     """
-    spark = rows.sparkSession
-    configured = spark.conf.get(HOT_KEY_SETTING, None)
-    limit = int(configured or DEFAULT_HOT_KEY_ROWS)
-    if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
-        return HotKeys(column)
-
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
-    largest = (
-        rows.select(column)
-        .sample(fraction, seed=0)
-        .rollup(column)
-        .agg((F.count("*") / fraction).alias("size"), F.grouping(column).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("size"))
-        .take(1 + MAX_HOT_KEYS)
+    spark = sizes.sparkSession
+    is_configured = spark.conf.get(HOT_KEY_SETTING, None) is not None
+    least, tasks = _least_hot_rows(spark), shuffle_tasks(spark)
+    heavy = (
+        sizes.groupingSets([("search", "key"), ("search",)], "search", "key")
+        .agg(F.sum("size").alias("size"), F.grouping("key").alias("is_total"))
+        .where(F.col("size") > least)
     )
-    if largest and not configured:
-        limit = max(limit, largest[0].size / shuffle_tasks(spark))
-    sizes = {value: size for value, size, _ in largest[1:] if size > limit}
-    slices = min(MAX_SLICES, max(task_slots(spark), ceil(sum(sizes.values()) / limit)))
-    return HotKeys(column, tuple(sizes), slices)
+    if not is_configured:
+        in_order = Window.partitionBy("search").orderBy(F.desc("is_total"), F.desc("size"))
+        heavy = heavy.withColumn("rank", F.row_number().over(in_order))
+        heavy = heavy.where(F.col("rank") <= 1 + tasks)
+    found = heavy.collect()
+
+    def hot_keys(search: str, column: str) -> HotKeys:
+        own = [row for row in found if row.search == search]
+        total = sum(row.size for row in own if row.is_total)
+        limit = least if is_configured else max(least, total / tasks)
+        hot = {row.key: row.size for row in own if row.size > limit and not row.is_total}
+        return HotKeys(column, tuple(hot), max(task_slots(spark), ceil(sum(hot.values()) / limit)))
+
+    return {search: hot_keys(search, column) for search, column in columns.items()}
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows whose ``hot.column`` occurs in ``wanted``.
+def semi_join(rows: DataFrame, wanted: DataFrame, hot: HotKeys, *, anti: bool = False) -> DataFrame:
+    """The rows whose ``hot.column`` occurs in ``wanted``, or with ``anti`` all the others.
 
     Hot keys are looked up beforehand, so their rows bypass the join.
     """
-    keys = wanted.select(hot.column).dropna().distinct()
+    keys, how = wanted.select(hot.column).dropna().distinct(), "anti" if anti else "semi"
     if not hot:
-        return rows.join(keys, hot.column, "left_semi")
+        return rows.join(keys, hot.column, how)
     present = replace(hot, values=tuple(value for (value,) in hot.split(keys)[1].collect()))
-    matched = hot.split(rows)[0].join(keys, hot.column, "left_semi")
-    return matched.unionByName(present.split(rows)[1])
+    ordinary, oversized = hot.split(rows)
+    unmatched, matched = present.split(oversized)
+    return ordinary.join(keys, hot.column, how).unionByName(unmatched if anti else matched)
 
 
 @dataclass(frozen=True)
@@ -135,8 +149,8 @@ def salted_left_join(
 def join_one_per_key(rows: DataFrame, sides: Sequence[DataFrame], hot: HotKeys) -> DataFrame:
     """Left-join ``rows`` on ``hot.column`` to sides that have at most one row per key.
 
-    Such a side has at most ``MAX_HOT_KEYS`` rows for hot keys. Those are broadcast, so the rows of
-    hot keys are not shuffled at all.
+    The few rows that such a side has for hot keys are broadcast, so the rows of hot keys are not
+    shuffled at all.
     """
 
     def joined(left: DataFrame, rights: Iterable[DataFrame]) -> DataFrame:
@@ -150,6 +164,10 @@ def join_one_per_key(rows: DataFrame, sides: Sequence[DataFrame], hot: HotKeys)
     return joined(ordinary_rows, ordinary_sides).unionByName(unshuffled)
 
 
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
+
+
 def _left_join(rows: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))

@@ -28,8 +28,17 @@ class Shop:
         """The oversized sessions."""
         return self.hot_ids.sessions
 
+    @cached_property
+    def core_ids(self) -> HotIds:
+        return find_hot_ids(self.raw, fan_out=True)
+
+    @property
+    def core_hot(self) -> HotKeys:
+        """The sessions that are oversized in core, where side rows multiply their events."""
+        return self.core_ids.sessions
+
     def core(self, *, as_loaded: bool = False) -> DataFrame:
-        return core_events(self.raw, self.hot_ids, as_loaded=as_loaded)
+        return core_events(self.raw, self.core_ids, as_loaded=as_loaded)
 
     def compact_core(self) -> DataFrame:
         return compact_core(self.raw, self.hot_ids)

@@ -48,7 +48,8 @@ def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline totals with the purchases of robots left out."""
     shop = Shop(spark, data_dir)
-    return dashboard.kpi_summary(robots.without_robots(shop.purchases(), _robot_scores(shop)))
+    by_people = robots.without_robots(shop.purchases(), _robot_scores(shop), shop.hot)
+    return dashboard.kpi_summary(by_people)
 
 
 def _robot_scores(shop: Shop) -> DataFrame:

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.copies import fold_copies, unfold_copies
 from shoptrail.operators.skew import HotKeys, Lookup, find_hot_keys, salted_left_join, semi_join
 from shoptrail.session import scoped_settings
-from tests.support import assert_same, frame
-
-SHUFFLE_EVERYTHING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from shoptrail.storage.scratch import materialize
+from tests.support import SHUFFLE_EVERYTHING, assert_same, frame
 
 
 def test_sampling_finds_only_the_oversized_keys(spark):
@@ -21,6 +17,16 @@ def test_sampling_finds_only_the_oversized_keys(spark):
     assert not find_hot_keys(rows.where("key != 'robot'"), "key")
 
 
+def test_copies_of_one_row_are_hot_however_well_they_compress(spark):
+    rows = materialize(spark.range(3_000_000).selectExpr("'robot' AS key"))
+    assert find_hot_keys(rows, "key").values == ("robot",)
+
+
+def test_any_number_of_hot_keys_is_found_and_sliced_by_its_rows(spark, tiny_hot_keys):
+    hot = find_hot_keys(spark.range(36_000).selectExpr("id % 1500 AS key"), "key")
+    assert (len(hot.values), hot.slices) == (1500, 3000)
+
+
 def test_split_loses_no_row_with_a_null_key(spark):
     rows = frame(spark, [("a",), ("b",), (None,)], "key string")
     ordinary, hot = HotKeys("key", ("a",)).split(rows)
@@ -49,4 +55,6 @@ def test_folded_copies_unfold_to_the_same_rows(spark):
 def test_semi_join_keeps_only_wanted_hot_keys(spark):
     rows = frame(spark, [(key,) for key in "aaabbbcd"], "key string")
     wanted = frame(spark, [("a",), ("a",), ("c",), (None,)], "key string")
-    assert_same(semi_join(rows, wanted, HotKeys("key", ("a", "b"))), [(key,) for key in "aaac"])
+    hot = HotKeys("key", ("a", "b"))
+    assert_same(semi_join(rows, wanted, hot), [(key,) for key in "aaac"])
+    assert_same(semi_join(rows, wanted, hot, anti=True), [(key,) for key in "bbbd"])
