@@ -10,8 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.defaults import or_default, with_defaults
-from shoptrail.operators.skew import HotKeys, find_hot_keys
+from shoptrail.functions.defaults import or_default
 from shoptrail.schemas import BATCH_HOUR, BROWSER, CORE_COLUMNS, DEVICE, GEO, LOCATION, Feed
 from shoptrail.session import scoped_settings
 from shoptrail.storage.files import Folder
@@ -20,10 +19,18 @@ from shoptrail.storage.warehouse import Warehouse
 
 # A view keeps the settings it was defined under. This one makes it read hours without a zone.
 _VIEW_SETTINGS = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
+# A session's events are joined in stretches of ten minutes. Most sessions have one or two, and a
+# robot has as many as it needs, whenever it turns up.
+_STRETCH = f"hash({BATCH_HOUR}, hour(event_timestamp), minute(event_timestamp) DIV 10)"
 
 
-def create_core_view(warehouse: Warehouse, name: str = "core_events") -> None:
-    """Define core as a temporary view over the raw tables, so late side rows show at once."""
+def create_core_view(
+    warehouse: Warehouse, name: str = "core_events", namespace: str | None = None
+) -> None:
+    """Define core as a view over the raw tables, so late side rows show at once.
+
+    In a ``namespace`` of the catalog the view outlives the session, and otherwise it is temporary.
+    """
     spark = warehouse.spark
 
     def rows(feed: Feed) -> str:
@@ -31,26 +38,34 @@ def create_core_view(warehouse: Warehouse, name: str = "core_events") -> None:
         if not Folder(spark, table.path).has_match(f"{BATCH_HOUR}=*"):
             # Spark needs at least one file to learn the columns from.
             table.clear_partition(datetime(1970, 1, 1))
-        return f"parquet.{_quoted(table.path)}"
+        return f"parquet.{quoted(table.path)}"
 
     def side(feed: Feed) -> str:
         columns = ", ".join(map(or_default, feed.columns))
         return f"{columns} FROM {rows(feed)} WHERE {feed.key} != ''"
 
-    hot = find_hot_keys(with_defaults(warehouse.raw(BROWSER).read(), ["click_id"]), "click_id")
-    # Sessions that are hot now are salted. Spark can split those that become hot later by itself,
-    # but only in a single join, which is why geo and device are combined first.
-    salts = f"if({_is_hot(hot)}, {hot.salts}, 1)"
+    view = f"VIEW {quoted(namespace, name)}" if namespace else f"TEMPORARY VIEW {quoted(name)}"
+    # Events without an id match no page. They are joined by a stand-in, which spreads them out.
     definition = f"""
-        CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS
+        CREATE OR REPLACE {view} AS
+        WITH events AS (
+            SELECT *, {_STRETCH} AS stretch,
+                if(event_id != '', event_id, string(hash(click_id, event_timestamp))) AS page_key
+            FROM {rows(BROWSER)}
+        ), pages AS (
+            SELECT event_id AS page_id, * EXCEPT (event_id) FROM (SELECT {side(LOCATION)})
+        ), stretches AS (
+            SELECT DISTINCT click_id, stretch FROM events
+        ), places AS (
+            SELECT * FROM stretches JOIN (SELECT DISTINCT {side(GEO)}) USING (click_id)
+        ), devices AS (
+            SELECT * FROM stretches JOIN (SELECT DISTINCT {side(DEVICE)}) USING (click_id)
+        )
         SELECT {", ".join(map(or_default, CORE_COLUMNS))}
-        FROM (SELECT *, pmod(hash(event_id), {salts}) AS salt FROM {rows(BROWSER)})
-        LEFT JOIN (SELECT {side(LOCATION)}) USING (event_id)
-        LEFT JOIN (
-            SELECT *, explode(sequence(0, {salts} - 1)) AS salt
-            FROM (SELECT DISTINCT {side(GEO)})
-            FULL JOIN (SELECT DISTINCT {side(DEVICE)}) USING (click_id)
-        ) USING (click_id, salt)
+        FROM events
+        LEFT JOIN pages ON page_key = page_id AND event_id != ''
+        LEFT JOIN places USING (click_id, stretch)
+        LEFT JOIN devices USING (click_id, stretch)
     """
     with scoped_settings(spark, _VIEW_SETTINGS | listing_settings(spark)):
         spark.sql(definition)
@@ -59,14 +74,9 @@ def create_core_view(warehouse: Warehouse, name: str = "core_events") -> None:
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     """What the view shows now."""
     with scoped_settings(spark, listing_settings(spark)):
-        return spark.table(_quoted(name))
-
-
-def _is_hot(hot: HotKeys) -> str:
-    """Ids come from visitors, so they are written as bytes and cannot break out of the SQL."""
-    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in hot.values)
-    return f"coalesce({hot.column}, '') IN ({literals})" if hot else "false"
+        return spark.table(quoted(name))
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def quoted(*parts: str) -> str:
+    """A SQL name made of any texts."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
