@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # By default a stream would skip any new file that is a week older than the newest one.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# What reading raises for a file whose writer was stopped halfway.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
 class Folder:
@@ -34,34 +38,58 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return len(self.file_system.globStatus(self._child(pattern)) or ()) > 0
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Create a small new text file. Readers see all of it or nothing."""
-        draft = self._child(f"{name}.draft")
-        stream = self.file_system.create(draft)
+    def subfolders(self) -> list[str]:
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        stream = self.file_system.create(self._child(name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.rename(f"{name}.draft", name)
 
-    def read_note(self, name: str) -> str | None:
-        """The text of a small file, or None if there is no such file."""
-        if not self.has(name):
-            return None
+    def read_bytes(self, name: str) -> bytes:
         stream = self.file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self.file_system.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"cannot rename {name} to {new_name} in {self.hadoop_path}")
-
     def _child(self, name: str):
         return self._path_class(self.hadoop_path, name)
 
 
+class Note:
+    """A small JSON object that a job keeps between runs. It starts out empty.
+
+    Its versions go to two files in turn, so a write that is cut short leaves the one before intact.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self._folder = Folder(spark, folder)
+        self._files = (f"{name}-even.json", f"{name}-odd.json")
+
+    def read(self) -> dict:
+        return self._latest()[1]
+
+    def write(self, content: dict) -> None:
+        number = self._latest()[0] + 1
+        self._folder.write_bytes(self._files[number % 2], json.dumps([number, content]).encode())
+
+    def _latest(self) -> tuple[int, dict]:
+        versions = {0: {}}
+        for name in filter(self._folder.has, self._files):
+            try:
+                versions.update([json.loads(self._folder.read_bytes(name))])
+            except ValueError:
+                continue
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() not in _TORN_FILE_ERRORS:
+                    raise
+        return max(versions.items())
+
+
 def unused_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid4().hex}"
 

@@ -1,16 +1,15 @@
-"""Notes kept beside a table, from which a restarted job learns how far its writes had got."""
+"""A note kept beside a table, from which a restarted job learns how far its writes had got."""
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from shoptrail.storage.files import Folder
+from shoptrail.storage.files import Note
 
-_PENDING = "pending.json"
+# A job only ever repeats its latest load, so older ones are forgotten.
+REMEMBERED_LOADS = 256
 
 
 @dataclass(frozen=True)
@@ -27,26 +26,31 @@ class Journal:
 
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self.path = f"{table_path}.journal"
-        self._folder = Folder(spark, self.path)
+        self._note = Note(spark, self.path, "writes")
 
     def begin_append(self, load_id: str) -> bool:
         """Note that a load appends, and tell whether this is its first attempt."""
-        name = f"appending-{load_id}"
-        if self._folder.has(name):
+        state = self._note.read()
+        if load_id in state.get("appending", ()):
             return False
-        self._folder.write_note(name)
+        self._note.write(_remembering(state, "appending", load_id))
         return True
 
     def announce(self, rewrite: Rewrite) -> None:
         """Commit to a rewrite whose rows are completely staged."""
-        self._folder.write_note(_PENDING, json.dumps(asdict(rewrite)))
+        self._note.write(self._note.read() | {"pending": asdict(rewrite)})
 
     def pending(self) -> Rewrite | None:
-        note = self._folder.read_note(_PENDING)
-        return None if note is None else Rewrite(**json.loads(note))
+        fields = self._note.read().get("pending")
+        return fields and Rewrite(**fields)
 
     def complete(self, rewrite: Rewrite) -> None:
-        self._folder.rename(_PENDING, f"applied-{rewrite.load_id}.{uuid4().hex}.json")
+        state = self._note.read() | {"pending": None}
+        self._note.write(_remembering(state, "applied", rewrite.load_id))
 
     def has_applied(self, load_id: str) -> bool:
-        return self._folder.has_match(f"applied-{load_id}.*")
+        return load_id in self._note.read().get("applied", ())
+
+
+def _remembering(state: dict, kind: str, load_id: str) -> dict:
+    return state | {kind: [*state.get(kind, ()), load_id][-REMEMBERED_LOADS:]}

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.storage.files import Note
 from shoptrail.storage.journal import Journal
 from shoptrail.storage.scratch import materialize, new_folder, scratch_scope
 from shoptrail.storage.table import Table, by_day_of
@@ -105,6 +106,25 @@ def test_a_rewrite_stopped_while_staging_has_no_effect(table, notes, monkeypatch
     assert_same(table.read(), notes((1, 0, "again")))
 
 
+def test_the_journal_does_not_grow_with_the_number_of_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.storage.journal.REMEMBERED_LOADS", 3)
+    journal = Journal(spark, str(tmp_path / "table"))
+    assert all(journal.begin_append(f"load{number}") for number in range(20))
+    assert not journal.begin_append("load18")
+    assert [file.stat().st_size < 60 for file in Path(journal.path).glob("*.json")] == [True] * 2
+
+
+def test_a_note_that_was_cut_short_gives_way_to_the_one_before(spark, tmp_path):
+    note = Note(spark, str(tmp_path), "state")
+    note.write({"step": 1})
+    note.write({"step": 2})
+    newest = tmp_path / "state-even.json"
+    newest.write_bytes(newest.read_bytes()[:5])
+    assert note.read() == {"step": 1}
+    note.write({"step": 3})
+    assert note.read() == {"step": 3}
+
+
 def test_an_append_does_not_commit_the_files_of_a_killed_job(table, notes):
     table.append(notes((1, 0, "first")))
     (written,) = data_files(table)
