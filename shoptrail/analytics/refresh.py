@@ -7,16 +7,20 @@ that literally costs a session's length once per hour, which never-ending sessio
 Instead a session is cut into *episodes* at its confirmations. Whether a view is bought depends on
 nothing beyond the third confirmation after it, so each hour judges only the episodes that its own
 rows can have changed, on a snapshot that holds just these and the episodes they look ahead into.
+Browsing never enters a snapshot, except where it borders on a checkout page.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
 from shoptrail.functions import pages
 from shoptrail.functions.time import epoch, hours_between, start_of_hour
+from shoptrail.operators.lookup import screened
 from shoptrail.operators.sequences import PLACE, Sequences
 from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key
 from shoptrail.schemas import BATCH_HOUR, PURCHASE_COLUMNS, PURCHASE_KEY
@@ -27,6 +31,12 @@ from shoptrail.storage.table import BY_BATCH_HOUR
 # view, and the third bounds the page that the second leads to.
 _REACH = 3
 _LONG_AGO = -(2**40)
+_BLOCK_ROWS = 1000
+
+HOUR_SCHEMA = (
+    f"click_id string, hour timestamp_ntz, {BATCH_HOUR} timestamp_ntz, converts boolean, "
+    "checks_out boolean"
+)
 
 
 def refreshed_purchases(
@@ -39,9 +49,8 @@ def refreshed_purchases(
     """
     if hot is None:
         hot = find_hot_keys(core, "click_id")
-    events = materialize(_episode_events(core, F.lit(True) if is_new is None else is_new, hot))
-    snapshots = _snapshots(events, _schedule(events, hot))
-    ordered = Sequences.of(snapshots, ["click_id", "refresh"], ["event_timestamp", "turn"], hot)
+    copies = snapshots(core, F.lit(True) if is_new is None else is_new, hot)
+    ordered = Sequences.of(copies, ["click_id", "refresh"], ["event_timestamp", "turn"], hot)
     adds = funnel.cart_adds(ordered, all_converted=True)
     bought = adds.where("judged AND confirmation_time IS NOT NULL")
 
@@ -51,30 +60,72 @@ def refreshed_purchases(
     return ranked.where("age = 1").select(*PURCHASE_COLUMNS)
 
 
-def near_new_rows(core: DataFrame, is_new: Column) -> DataFrame:
+def snapshots(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
+    """One copy of each event for every refresh that needs it and that it has arrived for."""
+    events = materialize(_episode_events(core, is_new, hot))
+    schedule, episode = _schedule(events, hot), F.struct("click_id", "episode")
+    events, keys = events.withColumn("part", episode), ["part"]
+    if hot:
+        # An episode can be as long as a session, so it is joined block by block.
+        events = events.withColumn("block", F.expr(f"turn DIV {_BLOCK_ROWS}"))
+        keys.append("block")
+        schedule = schedule.join(events.select(*keys).distinct(), "part")
+    return (
+        events.join(schedule, keys)
+        .withColumn("refresh", F.expr("explode(filter(seen_at, hour -> hour >= arrival))"))
+        .select(
+            "click_id",
+            "refresh",
+            "turn",
+            *funnel.RULE_COLUMNS,
+            F.array_contains("judged_at", F.col("refresh")).alias("judged"),
+        )
+    )
+
+
+def session_hours(core: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Per session, hour of event time and batch hour: does it convert, or show a checkout page?"""
+    hour = start_of_hour("event_timestamp").alias("hour")
+    return core.groupBy("click_id", hour, BATCH_HOUR, *also_by).agg(
+        F.bool_or(pages.converts()).alias("converts"),
+        F.bool_or(pages.is_checkout()).alias("checks_out"),
+    )
+
+
+def near_new_rows(core: DataFrame, is_new: Column, hours: DataFrame | None = None) -> DataFrame:
     """The part of a long history that refreshes for the new rows can depend on.
 
-    A pass over a few columns sums up each session by hour of event time. An hour is needed unless
-    more confirmations than the rule can look across lie between it and every new row. Only the
-    batch hours that hold such rows are then read in full.
+    It is chosen from ``hours``, the ``session_hours`` of core, which are best kept stored. Only
+    converted sessions with new rows count. Their hours are needed unless more confirmations than
+    the rule can look across lie between them and every new row, or they lie within mere browsing.
+    The added column ``may_change`` marks the rows that are not just there to be looked ahead at.
     """
-    hour = start_of_hour("event_timestamp")
-    summaries = core.groupBy("click_id", hour.alias("hour")).agg(
+    hours = session_hours(core) if hours is None else hours
+    touched = screened(hours, hours.where(is_new).select("click_id"))
+    summaries = touched.groupBy("click_id", "hour").agg(
         F.bool_or(is_new).alias("has_new"),
-        F.max((~is_new & pages.converts()).cast("int")).alias("barrier"),
+        F.bool_or(is_new | F.col("checks_out")).alias("matters"),
+        F.bool_or("converts").alias("converts"),
+        F.max((~is_new & F.col("converts")).cast("int")).alias("barrier"),
         F.collect_set(BATCH_HOUR).alias("batch_hours"),
     )
-    for name, direction in (("after_new", F.asc), ("before_new", F.desc)):
-        so_far = Window.partitionBy("click_id").orderBy(direction("hour"))
+    session = Window.partitionBy("click_id")
+    borders = F.bool_or("matters").over(session.orderBy("hour").rowsBetween(-1, 1))
+    summaries = summaries.withColumn("counts", borders & F.bool_or("converts").over(session))
+    for name, direction in (("after_new", F.asc), ("may_change", F.desc)):
+        so_far = session.orderBy(direction("hour"))
         passed_at_new = F.max(F.when(F.col("has_new"), F.col("passed"))).over(so_far)
         summaries = summaries.withColumn("passed", F.sum("barrier").over(so_far)).withColumn(
             name, F.col("passed") - F.col("barrier") - passed_at_new <= _REACH
         )
-    needed = materialize(summaries.where("after_new OR before_new"))
+    needed = materialize(summaries.where("counts AND (after_new OR may_change)"))
 
     batch_hours = BY_BATCH_HOUR.values_in(needed.select(F.explode("batch_hours").alias(BATCH_HOUR)))
-    candidates = core.where(BY_BATCH_HOUR.is_among(batch_hours)).withColumn("hour", hour)
-    return candidates.join(needed, ["click_id", "hour"], "left_semi").select(*core.columns)
+    candidates = core.where(BY_BATCH_HOUR.is_among(batch_hours))
+    candidates = candidates.withColumn("hour", start_of_hour("event_timestamp"))
+    key = ["click_id", "hour"]
+    found = screened(candidates, needed.select(*key)).join(needed, key)
+    return found.select(*core.columns, "may_change")
 
 
 def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
@@ -85,11 +136,16 @@ def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
     """
     arrival = F.when(is_new, hours_between(epoch(), BATCH_HOUR)).otherwise(_LONG_AGO)
     columns = [*funnel.RULE_COLUMNS, "arrival"]
-    return (
+    converted = (
         funnel.in_session_order(core.withColumn("arrival", arrival), columns, hot)
         .total("converted_at", F.min, F.when(pages.converts(), F.col("arrival")))
         .where(F.isnotnull("converted_at"))
         .with_columns(arrival=F.greatest("arrival", "converted_at"))
+        .settle(columns)
+    )
+    return (
+        _around_checkouts(converted)
+        .settle(columns)
         .following("next", F.struct("page_url_path", "event_timestamp", "arrival"), _REACH)
         .where(~_is_shadowed())
         .settle(columns)
@@ -99,6 +155,27 @@ def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
     )
 
 
+def _around_checkouts(events: Sequences) -> Sequences:
+    """Keep the checkout pages, and the rows that some refresh may see right next to one.
+
+    Of a run of other pages, a refresh sees first a row that arrived before all earlier ones. It
+    sees a row just before a checkout page only if both arrived ahead of the row's own successor.
+    """
+    is_checkout = pages.is_checkout()
+    earliest_in_run = F.struct(-F.col("run"), "arrival", PLACE)
+    successor = F.struct("arrival", is_checkout.alias("is_checkout"))
+    opens_run = F.col("earliest")[PLACE] == F.col(PLACE)
+    ends_run = F.expr("next.is_checkout OR (next.arrival > arrival AND next.arrival > checkout_at)")
+    return (
+        events.running_sum("run", is_checkout.cast("int"))
+        .running("earliest", F.min, F.when(~is_checkout, earliest_in_run))
+        .settle()
+        .lead("next", successor)
+        .running("checkout_at", F.min, F.when(is_checkout, F.col("arrival")), backwards=True)
+        .where(is_checkout | opens_run | ends_run)
+    )
+
+
 def _is_shadowed() -> Column:
     """Whether every refresh sees so many repeats after a row that the row plays no part."""
     repeats = (
@@ -150,27 +227,13 @@ def _schedule(events: DataFrame, hot: HotKeys) -> DataFrame:
         .withColumn("around", F.concat("behind", "onwards"))
         .withColumn("onwards_open", F.array_max("onwards.opened"))
         .withColumn("around_open", F.array_max("around.opened"))
+        # Only the few episodes that wait for a late confirmation carry the session's hours.
+        .withColumn(
+            "refreshes", F.expr("if(array_min(own.arrivals) < around_open, refreshes, NULL)")
+        )
         .select(
-            F.col("click_id").alias("of_session"),
-            F.col("episode").alias("of_episode"),
+            F.struct("click_id", "episode").alias("part"),
             disturbed_by("onwards").alias("judged_at"),
             disturbed_by("around").alias("seen_at"),
         )
     )
-
-
-def _snapshots(events: DataFrame, schedule: DataFrame) -> DataFrame:
-    """One copy of each event for every refresh that needs it and that it has arrived for."""
-    same_episode = F.expr("click_id = of_session AND episode <=> of_episode")
-    return (
-        events.join(schedule, same_episode)
-        .withColumn("refresh", F.explode("seen_at"))
-        .where("refresh >= arrival")
-        .select(
-            "click_id",
-            "refresh",
-            "turn",
-            *funnel.RULE_COLUMNS,
-            F.array_contains("judged_at", F.col("refresh")).alias("judged"),
-        )
-    )

@@ -35,6 +35,11 @@ def is_product(path: str = "page_url_path") -> Column:
     return fold_case(path).startswith(PRODUCT_PREFIX) & (F.length(path) > len(PRODUCT_PREFIX))
 
 
+def is_checkout(path: str = "page_url_path") -> Column:
+    """Whether the path is the cart, the payment or the confirmation, in any case."""
+    return fold_case(path).isin(CART, PAYMENT, CONFIRMATION)
+
+
 def converts(path: str = "page_url_path") -> Column:
     """Whether the page makes its session a converted one. Unlike elsewhere, case counts."""
     return F.col(path) == CONFIRMATION

@@ -1,5 +1,6 @@
 """Which items count as bought."""
 
+import random
 import re
 
 import pytest
@@ -117,6 +118,30 @@ def test_later_refreshes_need_only_the_rows_near_new_ones(spark, first, last):
     assert mart == brute_force.hourly_purchases(core)
 
 
+@pytest.fixture(scope="module")
+def sparse_core():
+    """Sessions that mostly browse, with a page or two an hour and many rows out of order."""
+    chance = random.Random(0)
+    moves = ["h", "a", "b", "/", "xcart", "h h a", "C", "a C", "a C Y F", "Y", "F"]
+    feeds = walks(**{f"s{n}": " ".join(chance.choices(moves, k=20)) for n in range(150)})
+    for row in feeds["browser"]:
+        row["event_timestamp"] = at(minutes=40 * row["event_timestamp"].minute)
+        on_time = (row["event_timestamp"] - at()) // (at(1) - at())
+        row[BATCH_HOUR] = at(on_time if chance.random() < 0.7 else chance.randrange(26))
+    return brute_force.core(feeds)
+
+
+def test_skipping_browsed_pages_changes_no_refresh(spark, sparse_core):
+    expected = brute_force.hourly_purchases(sparse_core)
+    assert_same(refreshed_purchases(core_frame(spark, sparse_core)), expected)
+
+    is_new = F.col(BATCH_HOUR) >= utc(at(20))
+    nearby = near_new_rows(core_frame(spark, sparse_core), is_new)
+    changes = {tuple(row.values()) for row in rows_of(refreshed_purchases(nearby, is_new))}
+    old = [row for row in sparse_core if row[BATCH_HOUR] < at(20)]
+    assert brute_force.upserted(brute_force.hourly_purchases(old), changes) == expected
+
+
 def test_repair_makes_the_mart_equal_a_recomputation(spark, warehouse):
     def purchase(click_id, page, day=0):
         return {"click_id": click_id, "page_url": page, "event_timestamp": at(24 * day)}
