@@ -6,7 +6,7 @@ shift those that fall into a daylight-saving gap. The expressions here never con
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,3 +69,10 @@ def period_number(time: Column | str, period_minutes: int) -> Column:
 def hour_range(first: Column | str, last: Column | str) -> Column:
     """An array of every hour from ``first`` to ``last``, both included."""
     return F.sequence(first, last, hours(1))
+
+
+def each_hour(first: datetime, last: datetime) -> list[datetime]:
+    """The whole hours from ``first`` to ``last``, both included."""
+    start, step = first.replace(minute=0, second=0, microsecond=0), timedelta(hours=1)
+    from_start = (start + number * step for number in range((last - start) // step + 1))
+    return [hour for hour in from_start if hour >= first]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import monitoring
-from shoptrail.schemas import BATCH_HOUR, FEEDS, Feed, RawTables
+from shoptrail.schemas import BATCH_HOUR, BROWSER, FEEDS, Feed, RawTables
 from shoptrail.sources import archives, records
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import BY_BATCH_HOUR, LOAD_ID, new_load_id
@@ -22,6 +22,7 @@ from shoptrail.storage.warehouse import Warehouse
 
 LOADED = "loaded"
 MISSING_ARCHIVE = "missing_archive"
+MISSING_FOLDER = "missing_folder"
 
 
 class FaultyDelivery(ValueError):
@@ -116,9 +117,17 @@ def load(delivery: Delivery, warehouse: Warehouse, load_id: str | None = None) -
 
 
 def rejected_folders(warehouse: Warehouse) -> DataFrame:
-    """The folders that have not been loaded, with their batch hour and the reason."""
+    """The folders that have not been loaded, with their batch hour and the reason.
+
+    That includes those that a known collector never delivered, between the first and the last hour.
+    """
     reports = warehouse.folder_reports.read()
-    return reports.where(F.col("status") != LOADED).select("folder", BATCH_HOUR, "status")
+    one_each = reports.select(F.concat("folder", F.lit(f"/{BROWSER.archive_name}")).alias("path"))
+    gaps = archives.missing_archives(one_each).where(F.col("file_name") == BROWSER.archive_name)
+    parts = (part(BATCH_HOUR) for part in (F.year, F.month, F.day, F.hour))
+    folder = F.format_string("%syear=%04d/month=%02d/day=%02d/hour=%02d", "root", *parts)
+    rejected = reports.where(F.col("status") != LOADED).select("folder", BATCH_HOUR, "status")
+    return rejected.union(gaps.select(folder, BATCH_HOUR, F.lit(MISSING_FOLDER)))
 
 
 def quarantine_bad_lines(files: DataFrame, warehouse: Warehouse) -> None:

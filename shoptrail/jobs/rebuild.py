@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from shoptrail.analytics import dashboard, estimates, funnel, monitoring
+from shoptrail.analytics import estimates, funnel
 from shoptrail.analytics.core import compact_core, core_events, find_hot_ids
 from shoptrail.schemas import RawTables
 from shoptrail.session import run_together
 from shoptrail.storage.warehouse import Warehouse
+from shoptrail.streaming import first_purchases
+from shoptrail.streaming.marts import refresh_counts
 
 
 def store_raw(warehouse: Warehouse, raw: RawTables) -> None:
@@ -17,9 +19,12 @@ def store_raw(warehouse: Warehouse, raw: RawTables) -> None:
     run_together(warehouse.spark, copies)
 
 
-def bootstrap(warehouse: Warehouse, raw: RawTables) -> None:
-    """Start a warehouse from existing history: its raw tables, their core and their purchases."""
-    hot = find_hot_ids(raw)
+def bootstrap(warehouse: Warehouse, raw: RawTables, *, all_marts: bool = False) -> None:
+    """Start a warehouse from existing history: its raw tables, their core and their purchases.
+
+    The other marts are built on request, or if the warehouse had them before.
+    """
+    hot = find_hot_ids(raw, fan_out=True)
 
     def store_purchases() -> None:
         warehouse.purchases.overwrite(funnel.purchases(compact_core(raw, hot), hot.sessions))
@@ -32,16 +37,20 @@ def bootstrap(warehouse: Warehouse, raw: RawTables) -> None:
             store_purchases,
         ],
     )
+    if all_marts or first_purchases.are_kept(warehouse):
+        derive_marts(warehouse)
 
 
 def rebuild(warehouse: Warehouse) -> None:
     """Recompute core and all batch marts from the warehouse's raw tables."""
     raw = warehouse.read_raw()
-    warehouse.raw_monitoring.overwrite(monitoring.raw_counts(raw))
     warehouse.session_sketches.overwrite(estimates.hourly_session_sketches(raw.browser))
     warehouse.core.overwrite(core_events(raw))
+    warehouse.purchases.overwrite(funnel.purchases(warehouse.core.read()))
+    derive_marts(warehouse)
+
 
-    core = warehouse.core.read()
-    warehouse.events_per_hour.overwrite(dashboard.events_per_hour(core))
-    warehouse.purchases.overwrite(funnel.purchases(core))
-    warehouse.first_purchases.overwrite(funnel.first_purchases(warehouse.purchases.read()))
+def derive_marts(warehouse: Warehouse) -> None:
+    """Bring the other marts in line once the purchases equal a fresh computation from core."""
+    firsts = partial(first_purchases.build, warehouse, warehouse.purchases.read())
+    run_together(warehouse.spark, [firsts, partial(refresh_counts, warehouse)])

@@ -9,11 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.analytics import funnel
+from shoptrail.analytics.core import core_events
 from shoptrail.functions.fingerprint import FINGERPRINT, fingerprint
+from shoptrail.jobs.rebuild import derive_marts
 from shoptrail.operators.frames import union_all
 from shoptrail.schemas import BATCH_HOUR, PURCHASE_KEY
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import BY_BATCH_HOUR, Table
+from shoptrail.storage.warehouse import Warehouse
+
+
+def repair_warehouse(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Bring core and all marts in line with the raw tables, and report on core and purchases."""
+    core_report = repair_core(warehouse.core, core_events(warehouse.read_raw()))
+    purchase_report = repair_purchases(warehouse.purchases, funnel.purchases(warehouse.core.read()))
+    derive_marts(warehouse)
+    return core_report, purchase_report
 
 
 def repair_core(core: Table, wanted: DataFrame) -> DataFrame:

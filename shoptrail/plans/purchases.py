@@ -8,7 +8,8 @@ from shoptrail.analytics import funnel
 from shoptrail.analytics.refresh import refreshed_purchases
 from shoptrail.jobs import rebuild, repair
 from shoptrail.plans.inputs import Shop
-from shoptrail.sources.tables import read_raw, stream_archives
+from shoptrail.sources.landing import ArchiveTable
+from shoptrail.sources.tables import read_raw
 from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming.catchup import catch_up
 from shoptrail.streaming.marts import maintain_purchases
@@ -40,14 +41,14 @@ def hourly_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a warehouse from the raw tables, load all waiting archives, and give its purchases."""
     warehouse = Warehouse.in_scratch(spark)
     rebuild.bootstrap(warehouse, read_raw(spark, data_dir))
-    catch_up(stream_archives(spark, data_dir), warehouse, warehouse.progress("catch_up"))
+    catch_up(ArchiveTable(spark, data_dir), warehouse, warehouse.progress("catch_up"))
     return warehouse.purchases.read()
 
 
 def purchases_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a full recomputation into the hourly upserted mart, and list the changed keys."""
     shop, mart = Shop(spark, data_dir), Warehouse.in_scratch(spark).purchases
-    mart.overwrite(refreshed_purchases(shop.core(as_loaded=True), hot=shop.hot))
+    mart.overwrite(refreshed_purchases(shop.core(as_loaded=True), hot=shop.core_hot))
     return repair.repair_purchases(mart, shop.purchases())
 
 
@@ -59,13 +60,13 @@ def page_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the next page of its session and the types of both pages."""
     shop = Shop(spark, data_dir)
-    return funnel.page_transitions(shop.core(), shop.hot)
+    return funnel.page_transitions(shop.core(), shop.core_hot)
 
 
 def session_positions(spark: SparkSession, data_dir: str, min_events: int = 5) -> DataFrame:
     """The numbered core rows of all sessions of a minimum length."""
     shop = Shop(spark, data_dir)
-    return funnel.session_positions(shop.core(), min_events, shop.hot)
+    return funnel.session_positions(shop.core(), min_events, shop.core_hot)
 
 
 def converted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +77,22 @@ def converted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def converted_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events of converted sessions, with the columns that the purchase rule reads."""
     shop = Shop(spark, data_dir)
-    return funnel.converted_session_events(shop.core(), shop.hot)
+    return funnel.converted_session_events(shop.core(), shop.core_hot)
 
 
 def funnel_step_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checkout steps of converted sessions, marking those that the rule drops as abandoned."""
     shop = Shop(spark, data_dir)
-    return funnel.checkout_steps(shop.core(), shop.hot)
+    return funnel.checkout_steps(shop.core(), shop.core_hot)
 
 
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkout steps that count, with the look-aheads and the flag behind each purchase."""
     shop = Shop(spark, data_dir)
-    return funnel.funnel_steps(shop.core(), shop.hot)
+    return funnel.funnel_steps(shop.core(), shop.core_hot)
 
 
 def confirmation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which each converted session confirmed."""
     shop = Shop(spark, data_dir)
-    return funnel.confirmation_times(shop.core(), shop.hot)
+    return funnel.confirmation_times(shop.core(), shop.core_hot)

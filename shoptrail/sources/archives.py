@@ -6,6 +6,7 @@ Collectors deliver ``<root>year=YYYY/month=MM/day=DD/hour=HH/<feed>.jsonl.zip``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -33,9 +34,9 @@ _HOUR_FOLDER = "year=YYYY/month=MM/day=DD/hour=HH"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder. A filter on the path applies before any file is opened."""
-    return _as_files(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
+def read_landed_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """All files below the folders. A filter on the path applies before any file is opened."""
+    return _as_files(spark.read.format("binaryFile").load([*folders], recursiveFileLookup=True))
 
 
 def stream_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,20 +81,23 @@ def within_hours(files: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return files.where((hour >= utc(start)) & (hour < utc(end)))
 
 
-def missing_archives(files: DataFrame) -> DataFrame:
-    """The archives that a known root has not delivered for an hour in the span of all files."""
+def of_hours(files: DataFrame, batch_hours: Collection[datetime]) -> DataFrame:
+    return files.where(batch_hour_of_path().cast("string").isin([*map(str, batch_hours)]))
+
+
+def missing_archives(files: DataFrame, batch_hours: Collection[datetime] = ()) -> DataFrame:
+    """The archives that a known root has not delivered, in the span of the hours or files."""
     landed = (
         describe_paths(files)
         .where("valid")
         .groupBy("root", BATCH_HOUR)
         .agg(F.collect_set(F.when(is_archive(), F.col("file_name"))).alias("names"))
     )
-    spans = (
-        landed.select("root")
-        .distinct()
-        .withColumn("first", overall(landed, F.min(BATCH_HOUR)))
-        .withColumn("last", overall(landed, F.max(BATCH_HOUR)))
-    )
+    if batch_hours:
+        first, last = utc(min(batch_hours)), utc(max(batch_hours))
+    else:
+        first, last = overall(landed, F.min(BATCH_HOUR)), overall(landed, F.max(BATCH_HOUR))
+    spans = landed.select("root").distinct().withColumns({"first": first, "last": last})
     # Going by days first keeps the arrays small even if a stray path lies years away.
     days = spans.withColumn("day", F.explode(F.sequence("first", "last", hours(24))))
     day_hours = hour_range("day", F.least(F.col("day") + hours(23), "last"))

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from shoptrail.schemas import (
-    ARCHIVE_SCHEMA,
     BATCH_HOUR,
     BROWSER,
     CORE_COLUMNS,
@@ -70,10 +69,14 @@ class Warehouse:
         return self.table("intake/folder_reports", schema, by_day_of(BATCH_HOUR))
 
     @property
-    def waiting_archives(self) -> Table:
-        """Archives that landed before the rest of their folder."""
-        schema = f"{ARCHIVE_SCHEMA}, {BATCH_HOUR} timestamp_ntz"
-        return self.table("intake/waiting_archives", schema, BY_BATCH_HOUR)
+    def run_log(self) -> Table:
+        """The latest scheduled run of each hour, with the size of the marts after it."""
+        schema = (
+            f"{BATCH_HOUR} timestamp_ntz, status string, folders_loaded bigint, "
+            "folders_rejected bigint, folders_missing bigint, raw_rows bigint, core_rows bigint, "
+            "purchases bigint, first_purchases bigint, failed boolean, files bigint, runs int"
+        )
+        return self.table("intake/run_log", schema, sort_by=[BATCH_HOUR])
 
     @property
     def quarantine(self) -> Table:

@@ -1,7 +1,9 @@
-"""The hourly job: from landed archives through the raw tables and core into the purchases mart."""
+"""The hourly job: from landed archives through the raw tables and core into the purchase marts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,74 +11,94 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.time import utc
 from shoptrail.jobs import ingest
-from shoptrail.schemas import BATCH_HOUR, BROWSER, SIDE_FEEDS, RawTables
+from shoptrail.operators.frames import union_all
+from shoptrail.schemas import BATCH_HOUR, BROWSER, DEVICE, GEO, LOCATION, RawTables
+from shoptrail.session import run_together
 from shoptrail.sources import archives
-from shoptrail.storage.scratch import materialize
+from shoptrail.sources.landing import ArchiveSource
+from shoptrail.storage.files import Note
+from shoptrail.storage.scratch import materialize, scratch_scope
 from shoptrail.storage.table import BY_BATCH_HOUR, LOAD_ID
 from shoptrail.storage.warehouse import Warehouse
+from shoptrail.streaming import summaries
 from shoptrail.streaming.core import core_increment
 from shoptrail.streaming.marts import refresh_purchases
 from shoptrail.streaming.runner import drain
 
+HOURS_PER_LOAD = 24
+
 _BEFORE_ANY_HOUR = "0001-01-01 00:00:00"
 
 
-def catch_up(files: DataFrame, warehouse: Warehouse, progress: str) -> None:
-    """Load every waiting hour from a stream of landed files.
+def catch_up(
+    source: ArchiveSource, warehouse: Warehouse, progress: str, hours_per_load: int = HOURS_PER_LOAD
+) -> None:
+    """Load every waiting hour. A stream of the source's paths says which folders have new files.
 
-    The result is that of taking the hours one by one, oldest first, but all of them share each
-    step's pass over the data. Every step can be repeated, so the job may be stopped at any point
-    and run again. ``warehouse.folder_reports`` says what became of each folder; one that is still
-    incomplete is loaded by the run that finds its last archive.
+    The result is that of taking the hours one by one, oldest first, but up to ``hours_per_load`` of
+    them share each pass over the data. The job may be stopped at any point, and goes on with the
+    load that it had not finished. ``warehouse.folder_reports`` says what became of each folder; one
+    that is still incomplete is loaded by the run that finds its last archive.
     """
-    drain(files, progress, partial(_load, warehouse))
-
-
-def _load(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
-    warehouse.folder_reports.recover()
-    warehouse.waiting_archives.recover()
-    # A streamed batch cannot skip its content column, which the steps on paths alone should do.
-    new_files = _still_wanted(warehouse, materialize(landed), load_id)
-    waiting = _waiting_siblings(warehouse, new_files, load_id)
-    delivery = ingest.inspect(new_files.unionByName(waiting))
-    incomplete = delivery.folders.where(F.col("status") == ingest.MISSING_ARCHIVE)
-    early = new_files.where(archives.is_archive()).join(incomplete, "folder", "left_semi")
-    warehouse.waiting_archives.append(early, load_id)
-    ingest.load(delivery, warehouse, load_id)
-    if not delivery.batch_hours:
-        return
 
+    def load_backlog(paths: DataFrame, batch_id: str) -> None:
+        finished = Note(warehouse.spark, progress, "finished")
+        paths = materialize(paths.withColumn(BATCH_HOUR, archives.batch_hour_of_path()))
+        hours = sorted(map(datetime.fromisoformat, BY_BATCH_HOUR.values_in(paths)))
+        paths = paths.select("path", BY_BATCH_HOUR.value())
+        for start in range(finished.read().get(batch_id, 0), len(hours), hours_per_load):
+            own = hours[start : start + hours_per_load]
+            landed = paths.where(BY_BATCH_HOUR.is_among(own))
+            load_hours(source, own, landed, warehouse, f"{batch_id}-{start}")
+            finished.write({batch_id: start + len(own)})
+
+    drain(source.stream().select("path"), progress, load_backlog)
+
+
+def load_hours(
+    source: ArchiveSource,
+    hours: Sequence[datetime],
+    landed: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+) -> None:
+    """Load the folders of the ``landed`` paths, which lie in ``hours``, unless they have loaded.
+
+    Doing it again under the same ``load_id`` doubles nothing.
+    """
+    with scratch_scope(warehouse.spark):
+        wanted = materialize(_still_wanted(warehouse, hours, landed, load_id))
+        files = _with_folder(source.read(hours)).join(wanted, "folder", "left_semi")
+        strays = wanted.where(archives.batch_hour_of_path().isNull())
+        delivery = ingest.inspect(union_all([files, strays]))
+        ingest.load(delivery, warehouse, load_id)
+        if delivery.batch_hours:
+            warehouse.core.append(_new_core_rows(warehouse, delivery, load_id), load_id)
+            refresh_purchases(warehouse, F.col(LOAD_ID) == load_id, load_id)
+
+
+def _new_core_rows(warehouse: Warehouse, delivery: ingest.Delivery, load_id: str) -> DataFrame:
     is_this_load = F.col(LOAD_ID) == load_id
     # Rows of earlier loads are there for every hour of this one, whatever hour they carry.
     stored_by = F.when(is_this_load, F.col(BATCH_HOUR)).otherwise(utc(_BEFORE_ANY_HOUR))
     browser = warehouse.raw(BROWSER).scan(delivery.batch_hours).where(is_this_load)
-    sides = {feed.kind: warehouse.raw(feed).scan() for feed in SIDE_FEEDS}
-    warehouse.core.append(core_increment(RawTables(browser=browser, **sides), stored_by), load_id)
-    refresh_purchases(warehouse, is_this_load, load_id)
+    reads = [partial(summaries.distinct_rows, warehouse, feed) for feed in (DEVICE, GEO)]
+    sides = run_together(warehouse.spark, [*reads, warehouse.raw(LOCATION).scan])
+    return core_increment(RawTables(browser, *sides), stored_by)
 
 
-def _still_wanted(warehouse: Warehouse, landed: DataFrame, load_id: str) -> DataFrame:
-    """Drop the files of loaded folders, and stray files that could not change a verdict."""
-    verdicts = warehouse.folder_reports.scan().where(F.col(LOAD_ID) != load_id)
+def _still_wanted(
+    warehouse: Warehouse, hours: Sequence[datetime], landed: DataFrame, load_id: str
+) -> DataFrame:
+    """Drop the paths of loaded folders, and stray files that could not change a verdict."""
+    warehouse.folder_reports.recover()
+    verdicts = warehouse.folder_reports.scan({hour.date() for hour in hours})
     may_help = (F.col("status") != ingest.LOADED) & archives.is_archive()
     return (
         _with_folder(landed)
-        .join(verdicts.select("folder", "status"), "folder", "left")
+        .join(verdicts.where(F.col(LOAD_ID) != load_id), "folder", "left")
         .where(F.isnull("status") | may_help)
-        .drop("status")
-        .withColumn(BATCH_HOUR, archives.batch_hour_of_path())
-    )
-
-
-def _waiting_siblings(warehouse: Warehouse, new_files: DataFrame, load_id: str) -> DataFrame:
-    """The archives that earlier runs put aside for the folders that now have new files."""
-    hours = BY_BATCH_HOUR.values_in(new_files.where(F.isnotnull(BATCH_HOUR)))
-    waiting = warehouse.waiting_archives.scan(hours).where(F.col(LOAD_ID) != load_id)
-    return (
-        _with_folder(waiting.drop(LOAD_ID))
-        .join(new_files, "folder", "left_semi")
-        .join(new_files, "path", "left_anti")
-        .dropDuplicates(["path"])
+        .select("folder", "path")
     )
 
 

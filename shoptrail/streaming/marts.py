@@ -1,16 +1,20 @@
-"""Keep the purchases mart and the hourly event counts current as core grows."""
+"""Keep the marts current as the raw tables and core change."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.refresh import near_new_rows, refreshed_purchases
-from shoptrail.functions.time import start_of_hour, utc
-from shoptrail.schemas import BATCH_HOUR, PURCHASE_KEY
+from shoptrail.functions.time import utc
+from shoptrail.operators.frames import union_all
+from shoptrail.schemas import BATCH_HOUR, FEEDS, PURCHASE_KEY
+from shoptrail.session import run_together
 from shoptrail.storage.scratch import materialize
-from shoptrail.storage.table import BY_BATCH_HOUR
 from shoptrail.storage.warehouse import Warehouse
+from shoptrail.streaming import first_purchases, summaries
 from shoptrail.streaming.runner import drain
 
 
@@ -31,39 +35,40 @@ def maintain_purchases(warehouse: Warehouse, progress: str) -> None:
 
 
 def refresh_purchases(warehouse: Warehouse, is_new: Column, load_id: str) -> None:
-    """Bring the mart up to date, given which core rows it does not reflect yet."""
+    """Bring purchases, and first purchases if they are kept, up to date with core's new rows."""
     core = warehouse.core.scan()
-    if not core.where(~is_new).isEmpty():
-        core = near_new_rows(core, is_new)
-    changes = materialize(refreshed_purchases(core, is_new))
+    if core.where(~is_new).isEmpty():
+        nearby = core.withColumn("may_change", F.lit(True))
+    else:
+        nearby = materialize(near_new_rows(core, is_new, summaries.session_hours(warehouse)))
+    changes = materialize(refreshed_purchases(nearby, is_new))
     warehouse.purchases.upsert(changes, PURCHASE_KEY, load_id)
+    if first_purchases.are_kept(warehouse):
+        first_purchases.refresh(warehouse, nearby)
 
 
 def maintain_events_per_hour(warehouse: Warehouse, progress: str) -> None:
-    """Upsert the count of every hour that new core rows fall into, however late they are.
+    """Refresh the hourly event counts for every batch of a stream of new core rows."""
+    new_rows = warehouse.core.stream().select(BATCH_HOUR)
+    drain(new_rows, progress, lambda _, load_id: refresh_events_per_hour(warehouse, load_id))
+
 
-    Counts are kept per batch hour as well, and a batch hour with new files is counted afresh. So
-    neither a replayed batch nor a repaired partition of core is counted twice.
+def refresh_events_per_hour(warehouse: Warehouse, load_id: str | None = None) -> None:
+    """Upsert the count of every hour that has changed, however late its events came.
+
+    Counts are kept per batch hour as well, and one whose files have changed is counted afresh. So a
+    replayed batch counts once, and a repaired or emptied hour of core is followed.
     """
-    shares = warehouse.table(
-        "state/events_per_batch", f"{BATCH_HOUR} timestamp_ntz, hr timestamp_ntz, cnt bigint"
-    )
     mart = warehouse.events_per_hour
-
-    def recount(batch: DataFrame, load_id: str) -> None:
-        shares.recover()
-        mart.recover()
-        changed = BY_BATCH_HOUR.values_in(batch)
-        fresh = (
-            warehouse.core.scan(changed)
-            .groupBy(BATCH_HOUR, start_of_hour("event_timestamp").alias("hr"))
-            .agg(F.count("*").alias("cnt"))
-        )
-        outdated = shares.read().where(BY_BATCH_HOUR.is_among(changed))
-        shares.replace(outdated.select(BATCH_HOUR), fresh, load_id)
-
-        totals = shares.read().groupBy("hr").agg(F.sum("cnt").alias("cnt"))
-        stored = mart.read()
-        mart.replace(stored.subtract(totals).select("hr"), totals.subtract(stored), load_id)
-
-    drain(warehouse.core.stream().select(BATCH_HOUR), progress, recount)
+    mart.recover()
+    totals = summaries.events_per_batch(warehouse).groupBy("hr").agg(F.sum("cnt").alias("cnt"))
+    stored = mart.read()
+    mart.replace(stored.subtract(totals).select("hr"), totals.subtract(stored), load_id)
+
+
+def refresh_counts(warehouse: Warehouse) -> None:
+    """Bring the hourly event counts and the load monitoring up to date."""
+    per_feed = [partial(summaries.batch_counts, warehouse, feed) for feed in FEEDS]
+    events = partial(refresh_events_per_hour, warehouse)
+    *counts, _ = run_together(warehouse.spark, [*per_feed, events])
+    warehouse.raw_monitoring.overwrite(union_all(counts))

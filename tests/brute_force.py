@@ -90,6 +90,11 @@ def _bought(session):
             yield tuple(item[name] for name in PURCHASE_COLUMNS)
 
 
+def first_purchases(bought):
+    repeats = grouped(bought, lambda item: (item[0], item[2], *item[4:]))
+    return {(key[0], min(item[1] for item in own), *key[1:]) for key, own in repeats.items()}
+
+
 def upserted(mart, outcome):
     keys = {(item[0], item[3]) for item in outcome}
     return {item for item in mart if (item[0], item[3]) not in keys} | outcome

@@ -8,7 +8,9 @@ import pytest
 
 from shoptrail.plans import intake
 from shoptrail.schemas import ARCHIVE_SCHEMA, BATCH_HOUR, BROWSER, DEVICE, GEO, LOCATION
+from shoptrail.session import scoped_settings
 from shoptrail.sources import archives, records, unzip
+from shoptrail.sources.landing import LandingFolder
 from tests import brute_force
 from tests.support import (
     assert_same,
@@ -153,7 +155,7 @@ def test_a_line_must_be_exactly_one_json_object(spark):
             GEO,
             "geo_longitude",
             {"-4.50": -4.5, 7: 7.0, 0.00001: 0.00001},
-            ["", "4,5", "NaN", "1d", " 1", True],
+            ["", "4,5", "NaN", "1d", " 1", True, "1e999", "-1e999", 10**400],
         ),
     ],
 )
@@ -179,6 +181,40 @@ def test_text_fields_take_any_value_and_other_fields_are_ignored(spark):
     assert_same(typed, [("é ", '{"a":[1,true]}', "", "", "", "", "", "7", "", at(2))])
 
 
+def test_decimals_in_text_fields_keep_their_digits(spark):
+    written = ["20250403.5", "0.0001", "12345678901234567890.5", "-1.50", "1e999", "-7"]
+    texts = {token: token for token in written} | {
+        '[0.0001, {"a": 2.50}, "3.5"]': '[0.0001,{"a":2.50},"3.5"]',
+        r'"x\\\": 1.5,"': r'x\": 1.5,',
+    }
+    lines = [
+        b'{"event_id": "\\\\", "n": -1, "utm_content": %b }' % value.encode() for value in texts
+    ]
+    typed = records.typed_rows(parsed(spark, LOCATION, lines), LOCATION)
+    assert_same(typed.select("utm_content"), [(text,) for text in texts.values()])
+
+    broken = [
+        b'{"a": %b}' % token for token in (b"01.5", b"1.", b".5", b"1.5.5", b"+1.5", b"--1.5")
+    ]
+    verdicts = parsed(spark, LOCATION, [*broken, b"{1.5: 1}", b"{1.5}"]).select("reason")
+    assert_same(verdicts, [("bad_json",)] * 8)
+
+
+def test_field_kinds_count_a_line_that_repeats_a_nested_key_in_any_session(spark):
+    files = one_archive(spark, {"browser_events": rb'{"event_id":"\":","extra":{"k":1,"k":2}}'})
+    with scoped_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        kinds = records.field_kinds(archives.raw_lines(files)).select("field", "kind")
+        assert_same(kinds, [("event_id", "string"), ("extra", "object")])
+
+
+def test_only_the_folders_of_wanted_hours_are_listed(spark, tmp_path):
+    for root in ("edge", "far/[edge]*"):
+        land(tmp_path, [file for hour in range(3) for file in folder_files(at(hour), root)])
+    source = LandingFolder(spark, str(tmp_path))
+    assert len(source.read([at(1), at(9)]).inputFiles()) == source.read([at(1)]).count() == 8
+    assert source.read([at(9)]).isEmpty()
+
+
 def test_field_kinds_count_each_line_once_and_skip_broken_lines(spark):
     lines = [b'{"a": 1, "a": 2.5, "a": "1"}', b'{"a": [{"b": 1}], "click_id": null}', b'{"a": 1} x']
     files = one_archive(spark, {"geo_events": b"\n".join(lines), "device_events": b"", "x": b"{}"})

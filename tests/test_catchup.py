@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.jobs.ingest import rejected_folders
 from shoptrail.plans.purchases import hourly_catchup
 from shoptrail.schemas import BATCH_HOUR, FEEDS
-from shoptrail.sources.archives import stream_landed_files
+from shoptrail.sources.landing import LandingFolder
 from shoptrail.storage.table import Table
-from shoptrail.streaming import catchup
+from shoptrail.streaming import catchup, first_purchases
 from tests import brute_force
 from tests.support import (
     assert_same,
@@ -31,8 +31,8 @@ def landing(tmp_path):
 @pytest.fixture
 def run(spark, landing, warehouse):
     def catch_up(progress="catch_up"):
-        files = stream_landed_files(spark, str(landing))
-        catchup.catch_up(files, warehouse, warehouse.progress(progress))
+        source = LandingFolder(spark, str(landing))
+        catchup.catch_up(source, warehouse, warehouse.progress(progress), hours_per_load=2)
 
     return catch_up
 
@@ -51,6 +51,15 @@ def then_stop(action, when=lambda *_: True):
     return stopping
 
 
+def stop_at_hour(hour, load_hours=catchup.load_hours):
+    def stopping(source, hours, *others):
+        if hour in hours:
+            raise InterruptedError
+        load_hours(source, hours, *others)
+
+    return stopping
+
+
 def test_catching_up_on_the_test_data(spark, data_dir):
     _, arrivals = brute_force.ingest(read_rows(data_dir, "feed_archives"))
     _, expected = brute_force.catch_up(read_feeds(data_dir), arrivals)
@@ -60,6 +69,7 @@ def test_catching_up_on_the_test_data(spark, data_dir):
 def test_stops_and_restarts_neither_lose_nor_double_an_hour(run, landing, warehouse, monkeypatch):
     feeds = messy_feeds(seed=7, hours=4)
     land(landing, files_of_hour(feeds, 0))
+    first_purchases.start_keeping(warehouse)
     run()
     for hour in (1, 2, 3):
         land(landing, files_of_hour(feeds, hour))
@@ -68,19 +78,25 @@ def test_stops_and_restarts_neither_lose_nor_double_an_hour(run, landing, wareho
     stops = [
         (Table, "append", after_geo),
         (catchup, "refresh_purchases", then_stop(catchup.refresh_purchases)),
+        (catchup, "load_hours", stop_at_hour(at(3))),
     ]
     for stop in stops:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException) as failure:
             patch.setattr(*stop)
             run()
         assert "InterruptedError" in str(failure.value)
+    finished = data_files(warehouse.core)
     run()
+    assert finished < data_files(warehouse.core)
 
     core, purchases = brute_force.catch_up({}, feeds)
     for feed in FEEDS:
         assert warehouse.raw(feed).read().count() == len(feeds[feed.kind])
     assert_same(warehouse.core.read(), core)
     assert_same(warehouse.purchases.read(), purchases)
+    standing = brute_force.purchases(core)
+    assert standing < purchases, "some purchase should have been undone"
+    assert_same(warehouse.first_purchases.read(), brute_force.first_purchases(standing))
     assert_same(warehouse.folder_reports.read().select("status"), [("loaded",)] * 4)
 
 

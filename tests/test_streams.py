@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.analytics.core import core_events
+from shoptrail.analytics.dashboard import events_per_hour
 from shoptrail.jobs.repair import repair_core
 from shoptrail.schemas import ARCHIVE_SCHEMA, BATCH_HOUR, BROWSER, CORE_COLUMNS, LOCATION, schema_of
 from shoptrail.sources.tables import read_feed, read_raw, stream_archives, stream_feed
@@ -133,9 +134,7 @@ def test_folder_readiness(spark, inputs, warehouse, progress, in_steps):
     assert_same(in_steps(intake, job, deliveries).read(), by_sql(inputs, "stream_folder_readiness"))
 
 
-def test_core_from_a_stream(spark, inputs, warehouse, progress, feeds, in_steps, monkeypatch):
-    monkeypatch.setattr(core, "SHORT_HISTORY_BYTES", 0)
-
+def test_core_from_a_stream(spark, inputs, warehouse, progress, feeds, in_steps):
     def job():
         raw = read_raw(spark, inputs)._replace(browser=stream_feed(spark, inputs, BROWSER))
         core.maintain_core(raw, warehouse.core, progress)
@@ -170,6 +169,11 @@ def test_hourly_counts_follow_appends_and_repairs(
     job()
     assert_same(warehouse.events_per_hour.read(), by_sql(inputs, "events_per_hour"))
 
+    without_an_hour = core_events(read_raw(spark, inputs)).where(f"hour({BATCH_HOUR}) != 4")
+    repair_core(warehouse.core, without_an_hour)
+    job()
+    assert_same(warehouse.events_per_hour.read(), events_per_hour(warehouse.core.read()))
+
 
 def test_a_pause_of_exactly_the_gap_continues_a_visit(spark):
     times = [at(0), at(0, 30), at(1, 0, 0.000001)]
