@@ -8,16 +8,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import dashboard, funnel
-from shoptrail.analytics.core import core_events
-from shoptrail.jobs import ingest, rebuild, repair
+from shoptrail.analytics import dashboard
+from shoptrail.functions.time import each_hour
+from shoptrail.jobs import erasure, ingest, publish, rebuild, repair, schedule
 from shoptrail.plans.catalog import QUERIES
 from shoptrail.session import build_session
 from shoptrail.sources import archives, tables
+from shoptrail.sources.landing import ArchiveSource, ArchiveTable, LandingFolder
 from shoptrail.storage.scratch import scratch_scope
+from shoptrail.storage.table import BY_BATCH_HOUR
 from shoptrail.storage.warehouse import Warehouse
+from shoptrail.streaming import first_purchases
 from shoptrail.streaming.catchup import catch_up
-from shoptrail.streaming.marts import maintain_events_per_hour
+from shoptrail.streaming.marts import refresh_counts
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -47,23 +50,45 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from existing raw tables."""
-    rebuild.bootstrap(Warehouse(spark, args.warehouse), tables.read_raw(spark, args.data))
+    raw = tables.read_raw(spark, args.data)
+    rebuild.bootstrap(Warehouse(spark, args.warehouse), raw, all_marts=True)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Take all new archives through the raw tables and core into the marts. Run this hourly."""
     warehouse = Warehouse(spark, args.warehouse)
-    if args.landing:
-        files = archives.stream_landed_files(spark, args.landing)
-    else:
-        files = tables.stream_archives(spark, args.data)
-    catch_up(files, warehouse, args.progress or warehouse.progress("catch_up"))
-    maintain_events_per_hour(warehouse, warehouse.progress("events_per_hour"))
+    first_purchases.start_keeping(warehouse)
+    catch_up(_source(spark, args), warehouse, args.progress or warehouse.progress("catch_up"))
+    refresh_counts(warehouse)
+    if fault := ingest.rejected_folders(warehouse).first():
+        message = f"{fault.folder}: {fault.status}; the command 'rejected' lists all such folders"
+        if args.strict:
+            raise SystemExit(message)
+        print(message)
+
+
+def _schedule(spark: SparkSession, args: Namespace) -> None:
+    """Run and log each hour of a range, and fail if any of them is missing or incomplete."""
+    warehouse, hours = Warehouse(spark, args.warehouse), _hours(args)
+    schedule.run_hours(_source(spark, args), warehouse, hours[0], hours[-1])
+    runs = warehouse.run_log.read().where(BY_BATCH_HOUR.is_among(hours))
+    _show("runs", runs.orderBy(BY_BATCH_HOUR.column), args)
+    if failed := runs.where("failed").count():
+        raise SystemExit(f"{failed} of {len(hours)} runs failed")
+
+
+def _missing(spark: SparkSession, args: Namespace) -> None:
+    """Show the archives that should have landed but have not."""
+    _show("missing archives", archives.missing_archives(_source(spark, args).read()), args)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the archives of an hour range to the raw tables only, as for a backfill."""
-    delivery = ingest.inspect(archives.within_hours(_files(spark, args), args.start, args.end))
+    hours = _hours(args)
+    files = _source(spark, args).read(hours)
+    if args.strict and (gap := archives.missing_archives(files, hours).first()):
+        raise ingest.FaultyDelivery(f"{gap.root} has no {gap.file_name} for {gap.file_key_date}")
+    delivery = ingest.inspect(files)
     if args.strict:
         delivery.require_sound()
     ingest.load(delivery, Warehouse(spark, args.warehouse))
@@ -71,28 +96,28 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rejected(spark: SparkSession, args: Namespace) -> None:
-    """Show the folders that no load has accepted, and why."""
+    """Show the folders that never came or that no load has accepted, and why."""
     _show("rejected folders", ingest.rejected_folders(Warehouse(spark, args.warehouse)), args)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store and show the lines that keep folders from loading."""
     warehouse = Warehouse(spark, args.warehouse)
-    ingest.quarantine_bad_lines(_files(spark, args), warehouse)
+    ingest.quarantine_bad_lines(_source(spark, args).read(), warehouse)
     _show("quarantined lines", warehouse.quarantine.read().drop("line"), args)
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace batch hours of the raw tables from their archives. Run repair afterwards."""
-    ingest.reload_hours(_files(spark, args), Warehouse(spark, args.warehouse), args.hour)
+    files = _source(spark, args).read(args.hour)
+    ingest.reload_hours(files, Warehouse(spark, args.warehouse), args.hour)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Bring core and the purchases mart in line with the raw tables, rewriting what differs."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _show("core", repair.repair_core(warehouse.core, core_events(warehouse.read_raw())), args)
-    wanted = funnel.purchases(warehouse.core.read())
-    _show("purchases", repair.repair_purchases(warehouse.purchases, wanted), args)
+    """Bring core and the marts in line with the raw tables, rewriting what differs."""
+    reports = repair.repair_warehouse(Warehouse(spark, args.warehouse))
+    for title, report in zip(("core", "purchases"), reports):
+        _show(title, report, args)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -100,18 +125,36 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild.rebuild(Warehouse(spark, args.warehouse))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Give the tables and the live view of core lasting names in the catalog."""
+    publish.publish(Warehouse(spark, args.warehouse), args.namespace)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the users not seen since a cutoff, with their sessions. This cannot be undone."""
+    counts = erasure.erase_inactive_users(Warehouse(spark, args.warehouse), args.inactive_since)
+    _show("rows", counts, args)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the headline block and the nine purchase charts under one setting of the controls."""
-    mart = Warehouse(spark, args.warehouse).purchases.read()
+    """Show the events chart, and the totals and purchase charts under the given controls."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _show("events by hour", warehouse.events_per_hour.read().orderBy("hr", ascending=False), args)
     controls = args.start, args.end, args.browser, args.device, args.source
-    for title, figures in dashboard.charts(dashboard.apply_controls(mart, *controls)).items():
+    shown = dashboard.apply_controls(warehouse.purchases.read(), *controls)
+    for title, figures in dashboard.charts(shown).items():
         _show(title, figures, args)
 
 
-def _files(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.landing:
-        return archives.read_landed_files(spark, args.landing)
-    return tables.read_archives(spark, args.data)
+def _source(spark: SparkSession, args: Namespace) -> ArchiveSource:
+    return LandingFolder(spark, args.landing) if args.landing else ArchiveTable(spark, args.data)
+
+
+def _hours(args: Namespace) -> list[datetime]:
+    hours = [hour for hour in each_hour(args.start, args.end) if hour < args.end]
+    if not hours:
+        raise SystemExit("no batch hour lies from --start to before --end")
+    return hours
 
 
 def _show(title: str, rows: DataFrame, args: Namespace) -> None:
@@ -143,6 +186,9 @@ def _parser() -> ArgumentParser:
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder below which the hourly folders land")
     source.add_argument("--data", help="folder with the archives as rows of feed_archives.parquet")
+    span = ArgumentParser(add_help=False)
+    span.add_argument("--start", type=_utc_time, required=True, help="the first batch hour")
+    span.add_argument("--end", type=_utc_time, required=True, help="the hour after the last one")
 
     query = command("query", _query, data)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
@@ -150,16 +196,20 @@ def _parser() -> ArgumentParser:
     command("bootstrap", _bootstrap, data, warehouse)
     hourly = command("catch-up", _catch_up, files, warehouse)
     hourly.add_argument("--progress", help="where to record progress; by default in the warehouse")
-    load = command("load", _load, files, warehouse)
-    load.add_argument("--start", type=_utc_time, required=True, help="the first batch hour")
-    load.add_argument("--end", type=_utc_time, required=True, help="the hour after the last one")
-    load.add_argument("--strict", action="store_true", help="load nothing if a folder is faulty")
+    hourly.add_argument("--strict", action="store_true", help="fail if a folder has not loaded")
+    command("schedule", _schedule, files, warehouse, span)
+    command("missing", _missing, files)
+    load = command("load", _load, files, warehouse, span)
+    load.add_argument("--strict", action="store_true", help="load all hours or nothing")
     command("rejected", _rejected, warehouse)
     command("quarantine", _quarantine, files, warehouse)
     reload = command("reload", _reload, files, warehouse)
     reload.add_argument("--hour", type=_utc_time, action="append", required=True)
     command("repair", _repair, warehouse)
     command("rebuild", _rebuild, warehouse)
+    command("publish", _publish, warehouse).add_argument("--namespace", required=True)
+    erase = command("erase", _erase, warehouse)
+    erase.add_argument("--inactive-since", type=_utc_time, required=True, metavar="TIME")
     charts = command("dashboard", _dashboard, warehouse)
     for bound in ("--start", "--end"):
         charts.add_argument(bound, type=_utc_time)

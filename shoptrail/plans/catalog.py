@@ -14,6 +14,7 @@ from shoptrail.plans import (
     intake,
     models,
     monitoring,
+    operations,
     purchases,
     sales,
     streams,
@@ -21,7 +22,18 @@ from shoptrail.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (intake, monitoring, core, purchases, dashboard, sales, behaviour, streams, models)
+AREAS = (
+    intake,
+    monitoring,
+    core,
+    purchases,
+    operations,
+    dashboard,
+    sales,
+    behaviour,
+    streams,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -1,5 +1,7 @@
 """The command line, from landed files to the dashboard."""
 
+import pytest
+
 from shoptrail.cli import main
 from shoptrail.plans.catalog import QUERIES
 from tests.support import assert_same, at, by_sql, folder_files, land, walks
@@ -16,11 +18,38 @@ def test_query_writes_its_result(spark, data_dir, tmp_path):
     assert_same(spark.read.parquet(out), by_sql(data_dir, "raw_monitoring"))
 
 
-def test_a_rejected_hour_is_found_mended_and_reloaded(warehouse, tmp_path, capsys):
-    def run(*words):
+@pytest.fixture
+def run(warehouse, capsys):
+    def command(*words):
         main([*words, "--warehouse", warehouse.root])
         return capsys.readouterr().out
 
+    return command
+
+
+def test_the_hourly_run_keeps_all_marts_and_reports_an_hour_that_never_came(
+    spark, run, warehouse, tmp_path, capsys
+):
+    landing = ["--landing", str(tmp_path / "landing")]
+    land(landing[1], folder_files(at(), **walks(buyer="a C Y F")) + folder_files(at(2)))
+    main(["missing", *landing])
+    assert capsys.readouterr().out.count("2025-03-30 01:00:00") == 4
+    with pytest.raises(SystemExit, match="nothing was loaded.*01:00:00"):
+        run("load", *landing, "--strict", "--start", "2025-03-30", "--end", "2025-03-30T02:00")
+    with pytest.raises(SystemExit, match="hour=01: missing_folder"):
+        run("catch-up", *landing, "--strict")
+    assert "missing_folder" in run("rejected")
+
+    assert_same(warehouse.first_purchases.read().select("click_id"), [("buyer",)])
+    assert_same(warehouse.raw_monitoring.read().drop("table_name"), [(at(), 4)] * 2)
+    assert "|2025-03-30 00:00:00|4  |" in run("dashboard", "--device", "no such device")
+    run("publish", "--namespace", "from_the_command_line")
+    assert spark.newSession().table("from_the_command_line.core_live_view").count() == 4
+    with pytest.raises(SystemExit, match="1 of 1 runs failed"):
+        run("schedule", *landing, "--start", "2025-03-30T01:00", "--end", "2025-03-30T02:00")
+
+
+def test_a_rejected_hour_is_found_mended_and_reloaded(run, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
     feeds = walks(buyer="a C Y F")
     # A made-up impossible address spoils the folder.
