@@ -2,28 +2,39 @@
 
 A tokenizer needs over a hundred bytes of memory per character, so a huge text is encoded chunk by
 chunk. Tokens near a cut can be wrong, so neighbouring chunks overlap and are spliced at a boundary
-that is proven stable. The proof rests on the pre-tokenizer: it cuts the text into words from left to
-right, never looks back, and no token crosses a word. So the whole text has a boundary wherever the
-left chunk starts a word out of reach of its cut end, and if the right chunk starts a word there too,
-it goes on exactly as the whole text does. Where no such place exists, the overlap is doubled.
+that is proven stable. The proof rests on the pre-tokenizer: it cuts the text into words from left
+to right, never looks back, and no token crosses a word. So the whole text has a boundary wherever
+the left chunk starts a word out of reach of its cut end, and if the right chunk starts a word there
+too, it goes on exactly as the whole text does. Where no such place exists, the overlap is doubled.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shoptrail.llm.batches import TextFunction, id_and_text, map_texts
+from shoptrail.llm.batches import TextFunction, id_and_text, map_texts, offsets_of
 
 # How many words before a cut may be split differently than in the whole text.
 _UNSURE_WORDS = 2
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 8 << 20
+_WORDS_PER_CALL = 2048
+# Whether a UTF-8 character that begins with this byte is sure not to be white space.
+_IS_SOLID = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def count_tokens(
@@ -43,7 +54,7 @@ def count_tokens(
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkedEncoder(Tokenizer.from_str(definition.value), chunk_chars, overlap_chars)
-        return lambda texts: [[encoder.count(text) for text in texts]]
+        return lambda texts: [encoder.counts(texts)]
 
     sized = id_and_text(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
     return map_texts(sized, make_function, "n_tokens long", _SLICE_BYTES)
@@ -70,10 +81,13 @@ class ChunkedEncoder:
         added = tokenizer.get_added_tokens_decoder().values()
         self._longest_special = max((len(token.content) for token in added), default=0)
 
-    def count(self, text: str) -> int:
-        if len(text) <= self._chunk_chars:
-            return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
-        return sum(map(len, self.spliced_ids(text)))
+    def counts(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text. Those that fit into one chunk need no splicing."""
+        whole = iter(self._count_whole([text for text in texts if len(text) <= self._chunk_chars]))
+        return [
+            next(whole) if len(text) <= self._chunk_chars else sum(map(len, self.spliced_ids(text)))
+            for text in texts
+        ]
 
     def spliced_ids(self, text: str) -> Iterator[list[int]]:
         """Runs of token ids that together are the encoding of the whole text."""
@@ -116,3 +130,58 @@ class ChunkedEncoder:
             if word != before:
                 word_starts.setdefault(start + span[0], index)
         return _Chunk(min(end, len(text)), encoding.ids, word_starts)
+
+    def _count_whole(self, texts: list[str]) -> list[int]:
+        """With a byte-level tokenizer, each distinct word of the texts is encoded only once."""
+        if self._token_bytes is None or not any(texts):
+            return [len(self._ids(text)) for text in texts]
+        raw = [text.encode() for text in texts]
+        data, text_starts = b"".join(raw), offsets_of(list(map(len, raw)))
+        is_cut = _opens_word(data)
+        is_cut[text_starts - 1] = False
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+        # Words keep their tokens in any order, but a text's first one must not follow another.
+        bounds = offsets_of(pc.binary_length(words.dictionary).to_numpy())
+        distinct = words.dictionary.buffers()[2][: bounds[-1]].to_pybytes()
+        calls = np.union1d(bounds[~_opens_word(distinct)[bounds]], bounds[::_WORDS_PER_CALL])
+        ids = chain.from_iterable(self._ids(distinct[a:b].decode()) for a, b in pairwise(calls))
+        token_ends = np.cumsum(self._token_bytes[np.fromiter(ids, np.int32)])
+        per_word = np.diff(np.searchsorted(token_ends, bounds, side="right"))
+        tokens_before = offsets_of(per_word[words.indices.to_numpy()])
+        return np.diff(tokens_before[np.searchsorted(cuts, text_starts)]).tolist()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """Each token's length if this is plain byte-level BPE, where a space opens a word."""
+        tokenizer = self._tokenizer
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+        vocabulary = tokenizer.get_vocab()
+        added = tokenizer.get_added_tokens_decoder().values()
+        is_plain = (
+            isinstance(splitter, ByteLevel)
+            and isinstance(model, BPE)
+            and splitter.use_regex
+            and not (tokenizer.normalizer or splitter.add_prefix_space)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and all(re.fullmatch("[!-~]+", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
+        )
+        if not is_plain:
+            return None
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
+
+
+def _opens_word(data: bytes) -> np.ndarray:
+    """For each offset up to the end, whether a space is there that no white space follows."""
+    values = np.frombuffer(data + b"\n\n", np.uint8)
+    return (values[:-1] == ord(" ")) & _IS_SOLID[values[1:]]

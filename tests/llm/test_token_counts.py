@@ -10,7 +10,8 @@ from shoptrail.llm.token_counts import ChunkedEncoder, count_tokens
 from tests.llm.corpus import documents, prose, text_of
 from tests.support import assert_same, read_rows
 
-FRAGMENTS = [*"al' \n.7é好😀", "é", "'ll", " the", " " * 9, "x" * 40, "<|endoftext|>", "<|endof"]
+FRAGMENTS = [*"al' \n.7é好😀\xa0\u2003\x1c", "é", "'ll", " the"]
+FRAGMENTS += [" " * 9, "x" * 40, "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module", params=[queries.COUNTING_TOKENIZER, "word_bpe_49k.json"])
@@ -33,6 +34,17 @@ def test_spliced_chunks_are_the_whole_encoding(tokenizer, text, chunk_chars, ove
     assert [number for run in runs for number in run] == whole(tokenizer, text)
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return ChunkedEncoder(tokenizer, 200, 50)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text() | st.lists(st.sampled_from([*FRAGMENTS, " ", " "])).map("".join)))
+def test_texts_counted_together_have_the_counts_they_have_alone(tokenizer, encoder, texts):
+    assert encoder.counts(texts) == [len(whole(tokenizer, text)) for text in texts]
+
+
 def test_the_overlap_widens_across_a_giant_word_and_no_further(tokenizer):
     text = text_of(prose(1, 2000), ["ab" * 3000], prose(2, 20_000))
     runs = list(ChunkedEncoder(tokenizer, 500, 64).spliced_ids(text))
@@ -55,6 +67,8 @@ def test_odd_rows(spark):
     tokenizer = Tokenizer.from_file(path)
     rows = [(None, "é"), (1, None), (2, ""), (3, text_of(prose(3, 100_000))), (4, " " * 100_000)]
     rows += [(5, "<|endoftext|>")] * 2
-    expected = [(n, len((text or "").encode()), len(whole(tokenizer, text or ""))) for n, text in rows]
+    expected = [
+        (n, len((text or "").encode()), len(whole(tokenizer, text or ""))) for n, text in rows
+    ]
     assert_same(count_tokens(documents(spark, rows), path), expected)
     assert count_tokens(documents(spark, []), path).isEmpty()
