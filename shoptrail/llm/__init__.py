@@ -1,8 +1,8 @@
 """Operators that prepare text for training language models.
 
-They read fixed column names, such as ``doc_id`` and ``text``, and ignore all other columns. A report
-returns only its own columns, and a ``drop_*`` function returns the input's columns untouched, so no
-name can clash. An empty table gives an empty result.
+They read fixed column names, such as ``doc_id`` and ``text``, and ignore all other columns. A
+report returns only its own columns, and a ``drop_*`` function returns the input's columns
+untouched, so no name can clash. An empty table gives an empty result.
 """
 
 import sys

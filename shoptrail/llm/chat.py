@@ -89,14 +89,15 @@ def format_reply_trees(
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """Give (conv_id, branch, score, position, message_id) along the best root-to-leaf paths.
 
-    Paths are ranked within their conversation by their messages' mean score, a null being 0. Ties go
-    to the longer path and then to the smaller leaf id. A message whose parent is null or missing is
-    a root. One without an id, or whose replies run in a circle, lies on no path. Null is a
+    Paths are ranked within their conversation by their messages' mean score, a null being 0. Ties
+    go to the longer path and then to the smaller leaf id. A message whose parent is null or missing
+    is a root. One without an id, or whose replies run in a circle, lies on no path. Null is a
     conversation id like any other.
 
-    Self-joins double each message's reach towards its root, so depth d takes log2(d) joins up and as
-    many down, and only chosen paths are ever spelled out. They join on single messages, so a large
-    tree spreads over all tasks, and adaptive execution splits a message with very many replies.
+    Self-joins double each message's reach towards its root, so depth d takes log2(d) joins up and
+    as many down, and only chosen paths are ever spelled out. They join on single messages, so a
+    large tree spreads over all tasks, and adaptive execution splits a message with very many
+    replies.
     """
     links = materialize(
         _one_per_message(messages).selectExpr(
@@ -143,7 +144,9 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     """The unescaped text under each span of the loss mask."""
     return F.transform(
         loss_mask,
-        lambda span: _unescape(F.substr(formatted, span["start"] + 1, span["length"]), TEXT_ESCAPES),
+        lambda span: _unescape(
+            F.substr(formatted, span["start"] + 1, span["length"]), TEXT_ESCAPES
+        ),
     )
 
 
@@ -175,7 +178,9 @@ def _climb(level: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 def _look_up(rows: DataFrame, column: str, messages: DataFrame) -> DataFrame:
     """Add the message that ``column`` names in the same conversation, as the struct ``found``."""
     found = F.struct(*messages.drop("conv_id", "message_id").columns).alias("found")
-    keyed = messages.select(F.col("conv_id").alias("_conv"), F.col("message_id").alias("_id"), found)
+    keyed = messages.select(
+        F.col("conv_id").alias("_conv"), F.col("message_id").alias("_id"), found
+    )
     same = F.expr(f"conv_id <=> _conv AND {column} = _id")
     return rows.join(keyed, same, "left").drop("_conv", "_id")
 

@@ -50,11 +50,12 @@ class Matching:
     """What counts as a seed, and what as a leak."""
 
     seed_words: int = 3
-    # A seed has at most this chance to start at a given word, and occurs in at most this many items.
-    # An item with too few such n-grams is seeded by its rarest ones.
+    # A seed has at most this chance to start at a given word, and occurs in at most this many
+    # items. An item with too few such n-grams is seeded by its rarest ones.
     seed_chance: float = 1e-6
     seed_items: int = 50
-    # A leak scores this share of a verbatim copy of the item, or as much as this many verbatim words.
+    # A leak scores this share of a verbatim copy of the item, or as much as this many verbatim
+    # words.
     similarity: float = 0.45
     certain_words: int = 13
     # No match counts that scores less than this many verbatim words.
@@ -137,7 +138,7 @@ def drop_contaminated(
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment: its points, and the words ``passage[first:stop]`` that it covers."""
+    """The best local alignment: its points, and the ``passage[first:stop]`` that it covers."""
     points, item_stop, stop = _best_cell(item, passage)
     _, _, length = _best_cell(item[:item_stop][::-1], passage[:stop][::-1])
     return points, stop - length, stop

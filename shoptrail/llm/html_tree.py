@@ -11,10 +11,12 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form head header hgroup hr html legend li main menu nav ol p pre section
-    summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form head header hgroup hr html legend li main menu nav ol p pre
+    section summary table tbody td tfoot th thead tr ul""".split()
+)
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _STYLE_TAGS = frozenset("b big code em font i nobr s small strike strong tt u".split())
 _HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 # Besides a paragraph, the open blocks that a start tag ends.

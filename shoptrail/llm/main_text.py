@@ -54,9 +54,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Give (page_id, url, text, n_chars) for every row of (page_id, url, html), with no shuffle.
 
-    The text is the article's blocks in page order, joined by an empty line. Character references are
-    decoded, and white space within a block becomes one space. A null html, or a page that is nothing
-    but furniture, gives the empty text. Null and repeated ids and addresses are carried along.
+    The text is the article's blocks in page order, joined by an empty line. Character references
+    are decoded, and white space within a block becomes one space. A null html, or a page that is
+    nothing but furniture, gives the empty text. Null and repeated ids and addresses are carried
+    along.
     """
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("text"))
     texts = map_texts(rows, lambda: _main_texts, "text string")
@@ -145,8 +146,9 @@ class _Page:
                 return sibling.tag == "h1" or not _names_article(best)
             if sibling.tag in PROSE_TAGS:
                 return self.chars[sibling] >= _LONG_PARAGRAPH_CHARS
-            kind = sibling.tag, sibling.attributes.get("class")
-            if kind == (best.tag, best.attributes.get("class")) and (kind[1] or kind[0] == "section"):
+            tag, name = sibling.tag, sibling.attributes.get("class")
+            is_alike = (tag, name) == (best.tag, best.attributes.get("class"))
+            if is_alike and (name or tag == "section"):
                 return True
             is_sole_article = best.tag in ARTICLE_TAGS and not _names_article(sibling)
             least = max(10, _SIBLING_SHARE * inner_scores[best])

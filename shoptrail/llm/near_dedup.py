@@ -196,7 +196,7 @@ def _possible_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _coded_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace ``text`` by its set's size and shingle codes, and a bitmap that each shingle flips."""
+    """Replace ``text`` by its set's size and codes, and a bitmap that each shingle flips."""
 
     def make_function() -> TextFunction:
         alphabet = spaced_alphabet()

@@ -36,7 +36,8 @@ class PieceModel:
     ids: np.ndarray
     spellings: np.ndarray
     lengths: np.ndarray
-    # By piece and by number of merges done: its first part, its last part and the next merge's rank.
+    # By piece and by number of merges done: its first part, its last part and the next merge's
+    # rank.
     histories: np.ndarray
     # The sorted keys of all pairs of pieces that merge, and their ranks.
     merge_keys: np.ndarray
@@ -62,7 +63,8 @@ class PieceModel:
             finished = np.minimum(left_rank, right_rank) == _NEVER
             apart[pairs[finished & ~joined]] = True
             going, left_moves = ~(joined | finished), left_rank <= right_rank
-            left_step, right_step = (left_step + left_moves)[going], (right_step + ~left_moves)[going]
+            left_step = (left_step + left_moves)[going]
+            right_step = (right_step + ~left_moves)[going]
             pairs = pairs[going]
         return apart
 

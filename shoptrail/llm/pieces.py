@@ -69,8 +69,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Turn (doc_id, ids) into (doc_id, text).
 
-    A null list gives the empty text. Control ids vanish, null and impossible ids read as the unknown
-    piece, and each byte of broken UTF-8 becomes U+FFFD.
+    A null list gives the empty text. Control ids vanish, null and impossible ids read as the
+    unknown piece, and each byte of broken UTF-8 becomes U+FFFD.
     """
     decoder = PieceDecoder(SentencePieceProcessor(model_file=model_path))
 

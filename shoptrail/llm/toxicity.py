@@ -131,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that ``score_toxicity`` does not predict to be toxic, in one pass with no shuffle."""
+    """The rows that ``score_toxicity`` does not predict to be toxic, with no shuffle."""
     use_small_batches(docs.sparkSession)
     return docs.where(model.margin(F.col("text")) < model.threshold)
 
@@ -169,7 +169,7 @@ def _train_dictionaries(sample: DataFrame, training: Training) -> tuple[bytes, b
 
 
 def _make_vocabularies() -> TextFunction:
-    """A text's distinct words, and its smallest trigram code, which its near copies mostly share."""
+    """A text's distinct words, and its smallest trigram code, which near copies mostly share."""
     alphabet = folded_alphabet()
 
     def vocabularies(texts: list[str]) -> list:

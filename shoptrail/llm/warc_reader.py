@@ -1,8 +1,8 @@
 """Read WARC records straight out of ZIP packages, such as WACZ files, without extracting them.
 
 Three steps each give a table: the packages' members, the records' places from the indexes, and the
-records. Filter the places before the last step to fetch only some records. Both indexes and archives
-are read in ranges, so one large package spreads over many tasks.
+records. Filter the places before the last step to fetch only some records. Both indexes and
+archives are read in ranges, so one large package spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -75,9 +75,9 @@ def list_members(packages: DataFrame) -> DataFrame:
 def locate_records(listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Give (package, url, offset, length) for each record in the CDXJ indexes of listed members.
 
-    The offset counts from the start of the package. An index may be gzipped or deflated. Rather than
-    lose records, the job fails if a package has archives but no index, or if an index line does not
-    point into an archive that is stored without ZIP compression.
+    The offset counts from the start of the package. An index may be gzipped or deflated. Rather
+    than lose records, the job fails if a package has archives but no index, or if an index line
+    does not point into an archive that is stored without ZIP compression.
     """
     is_index, is_archive = (F.col("name").rlike(each) for each in (INDEX_PATTERN, ARCHIVE_PATTERN))
     indexed = listed.withColumn("indexed", F.max(is_index).over(Window.partitionBy("package")))
@@ -86,7 +86,8 @@ def locate_records(listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
 
     fields = "url string, filename string, offset string, length string"
     entry = F.from_json(F.regexp_extract("line", r"^\S+ \S+ (\{.*)", 1), fields)
-    lines = _index_lines(listed.where(is_index), range_bytes).where(~F.col("line").rlike(r"^(!|\s*$)"))
+    lines = _index_lines(listed.where(is_index), range_bytes)
+    lines = lines.where(~F.col("line").rlike(r"^(!|\s*$)"))
     entries = lines.select("package", entry.alias("entry")).select("package", "entry.*")
     archives = listed.where(is_archive & (F.col("method") == STORED)).selectExpr(
         "package", "regexp_replace(name, '^archive/', '') AS filename", "offset AS origin", "size"

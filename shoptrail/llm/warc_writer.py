@@ -41,8 +41,8 @@ def write_packages(
 ) -> DataFrame:
     """Archive (page_id, url, html) below ``folder``, and give (package, n_records) per file.
 
-    Of pages with equal payloads of at least ``revisit_bytes``, the largest ``page_id`` is written as
-    a response and the others as revisits of it. A null html is an empty payload, and a missing
+    Of pages with equal payloads of at least ``revisit_bytes``, the largest ``page_id`` is written
+    as a response and the others as revisits of it. A null html is an empty payload, and a missing
     address is ``about:blank``. A null id ranks lowest. A repeated row is written each time.
 
     Every attempt of a task writes files of its own. The returned table is stored and lists only
@@ -114,8 +114,8 @@ def _write_package(package: str, pages: Iterator[dict], limit: int, captured_at:
 
 def _record(page: dict, url: str, date: str) -> bytes:
     payload, is_revisit = page["payload"], page["original"] is not None
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    block = http % len(payload) + (b"" if is_revisit else payload)
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    block = http + b"Content-Length: %d\r\n\r\n" % len(payload) + (b"" if is_revisit else payload)
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["sha256"]),

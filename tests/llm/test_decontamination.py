@@ -54,7 +54,9 @@ def test_edited_copies_are_caught_and_lookalikes_are_not(spark):
     items += [(None, text_of(long_item)), (4, "yes, it is")]
     items += [(10 + n, text_of(template, prose(10 + n, 20))) for n in range(60)]
     texts = leaks | clean
-    docs = documents(spark, [*enumerate(texts.values()), (None, text_of(item)), (0, texts["verbatim"])])
+    docs = documents(
+        spark, [*enumerate(texts.values()), (None, text_of(item)), (0, texts["verbatim"])]
+    )
     result = contamination(docs, with_clashes(frame(spark, items, ITEMS))).toArrow()
 
     found = by_id(result)
@@ -66,7 +68,9 @@ def test_edited_copies_are_caught_and_lookalikes_are_not(spark):
 
 def test_the_query_finds_the_documents_that_hold_an_item(spark, data_dir):
     items = [" ".join(row["text"].split()) for row in read_rows(data_dir, "benchmark")]
-    docs = {row["doc_id"]: " ".join(row["text"].split()) for row in read_rows(data_dir, "documents")}
+    docs = {
+        row["doc_id"]: " ".join(row["text"].split()) for row in read_rows(data_dir, "documents")
+    }
     verbatim = {number for number, text in docs.items() if any(item in text for item in items)}
     rows = rows_of(queries.benchmark_contamination(spark, data_dir))
     flagged = {row["doc_id"] for row in rows if row["contaminated"]}

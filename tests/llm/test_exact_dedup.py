@@ -30,7 +30,9 @@ def test_odd_texts_even_when_digests_collide(spark):
 
 
 def test_content_is_compared_before_and_after_each_shuffle(spark, capsys):
-    contents = spark.range(100).selectExpr("id AS doc_id", "id % 2 AS digest", "string(id) AS content")
+    contents = spark.range(100).selectExpr(
+        "id AS doc_id", "id % 2 AS digest", "string(id) AS content"
+    )
     stages = plan_of(combine_copies(contents), capsys).split("Exchange")
     assert len(stages) == 3
     assert all(re.search(r"HashAggregate\(keys=\[digest[^\]]*content", stage) for stage in stages)

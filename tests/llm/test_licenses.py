@@ -37,7 +37,8 @@ CASES = [
     ),
     (f"A story.\n\n{MPL}\nMore of it.", ["MPL-2.0"], False),
     ("A story.\n(c) 2020 Bob. Licensed under the MIT license\nThe end.", ["MIT"], False),
-    ("word " * 300_000 + "\nSPDX-License-Identifier: ISC\nreleased under CC0", ["CC0-1.0", "ISC"], False),
+    ("SPDX-License-Identifier: ISC\nreleased under CC0", ["CC0-1.0", "ISC"], False),
+    ("word " * 300_000 + "\nAll rights reserved", [ALL_RIGHTS_RESERVED], False),
     (MIT.replace("without restriction", "with restriction"), [], False),
     (MIT + "But not on Sundays.", [], False),
     ("It was never released under the MIT License.", [], False),
@@ -65,7 +66,9 @@ def test_the_query_finds_every_notice_on_a_line_of_its_own(spark, data_dir):
 
 
 def test_an_own_catalogue_and_odd_rows(spark):
-    entries = [("A", "Use it."), ("B", "use it"), ("A", "USE IT"), (None, "x"), ("C", None), ("D", "!")]
+    entries = [
+        ("A", "Use it."), ("B", "use it"), ("A", "USE IT"), (None, "x"), ("C", None), ("D", "!")
+    ]
     known = frame(spark, entries, "license string, text string")
     docs = documents(spark, [(None, "Use it!"), (1, "x"), (1, "x"), (2, "")])
     expected = [(None, ["A", "B"]), (1, []), (2, [])]

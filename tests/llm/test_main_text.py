@@ -14,7 +14,7 @@ from tests.support import assert_same, frame, read_rows
 
 PAGES = "page_id long, url string, html string"
 ONE, TWO, THREE = (
-    f"Paragraph {name} tells, at some length, what happened, where it did, and who was there to see."
+    f"Paragraph {name} tells, at some length, what happened, where it did, and who saw it happen."
     for name in ("one", "two", "three")
 )
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
@@ -69,7 +69,9 @@ def test_deep_and_long_pages():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<", "</", ">", "<![", "<!", "&#", "p", "a", "li", "br", " ", "9"])))
+@given(
+    st.lists(st.sampled_from(["<", "</", ">", "<![", "<!", "&#", "p", "a", "li", "br", " ", "9"]))
+)
 def test_any_soup_of_markup_is_taken(parts):
     text = main_text("".join(parts))
     assert text == text.strip()

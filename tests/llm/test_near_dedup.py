@@ -39,7 +39,9 @@ def test_the_permutations_are_one_to_one():
 def test_coordinates_and_bands_agree_as_often_as_the_similarity_says():
     codes = np.random.default_rng(0).integers(2**63, size=(400, 100)).astype(np.uint64)
     starts = np.arange(400) * 90
-    a, b = (minhash.signatures(part.ravel(), starts, 175) for part in (codes[:, :90], codes[:, 10:]))
+    a, b = (
+        minhash.signatures(part.ravel(), starts, 175) for part in (codes[:, :90], codes[:, 10:])
+    )
     assert (a == b).mean() == pytest.approx(0.8, abs=0.01)
     assert (a == b).reshape(400, 5, 35).all(axis=1).mean() == pytest.approx(0.8**5, abs=0.02)
     assert Banding.reaching(0.8) == Banding(bands=35, rows=5)
@@ -55,7 +57,9 @@ def test_thresholds_chains_and_odd_texts(spark):
     texts = [text_of(base), text_of(base[:83]), text_of(base[21:])]
     texts += [text_of(chain[start : start + 103]) for start in range(0, 290, 10)]
     texts += [text_of(long), text_of(edited(long, {7, 149_000})), text_of(long[:75_000], base)]
-    texts += [None, "", " \n", "one", "ONE\t", "one two", "É", "é", "a a a a a", "a a a a", "a\xa0b"]
+    texts += [
+        None, "", " \n", "one", "ONE\t", "one two", "É", "é", "a a a a a", "a a a a", "a\xa0b"
+    ]
     rows = list(enumerate(texts))
     result = near_duplicates(documents(spark, rows), FOUR_WORDS).toArrow()
     assert_same(result, every_pair(rows))
@@ -65,7 +69,9 @@ def test_thresholds_chains_and_odd_texts(spark):
 
 def test_crowded_buckets_lose_no_link_and_compare_few_pairs(spark, monkeypatch):
     chance, base, passage = random.Random(0), prose(4, 150), prose(5, 80)
-    texts = [text_of(edited(base, chance.sample(range(150), chance.randint(1, 7)))) for _ in range(400)]
+    texts = [
+        text_of(edited(base, chance.sample(range(150), chance.randint(1, 7)))) for _ in range(400)
+    ]
     for seed in range(200):
         own = prose(100 + seed, 25)
         texts += [text_of(passage, own), text_of(passage, edited(own, {5, 15}))]

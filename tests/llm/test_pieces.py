@@ -18,7 +18,8 @@ from shoptrail.llm.pieces import (
 from tests.llm.corpus import documents, prose, text_of, with_clashes
 from tests.support import assert_same, frame, read_rows
 
-FRAGMENTS = [*"aeinst .-=*\n\0▁é好😀", "   ", "the", "ing", "<s>", "<0x41>", "====", "ass", "\U0010ffff"]
+FRAGMENTS = [*"aeinst .-=*\n\0▁é好😀", "   ", "the", "ing"]
+FRAGMENTS += ["<s>", "<0x41>", "====", "ass", "\U0010ffff"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
@@ -86,6 +87,8 @@ def test_missing_and_impossible_ids(spark, model_path):
 
 def test_a_model_of_another_type_is_refused(spark, encoder, tmp_path):
     # A further trainer section in the file overrides the model's type with "unigram".
-    (tmp_path / "other.model").write_bytes(encoder.processor.serialized_model_proto() + b"\x12\x02\x18\x01")
+    (tmp_path / "other.model").write_bytes(
+        encoder.processor.serialized_model_proto() + b"\x12\x02\x18\x01"
+    )
     with pytest.raises(ValueError, match="BPE"):
         encode_pieces(documents(spark, []), str(tmp_path / "other.model"))

@@ -24,7 +24,9 @@ def examples():
 
 def trained(spark, rows, training=Training()):
     labels = frame(spark, [(number, label) for number, _, label in rows], LABELS)
-    return train_toxicity(documents(spark, [row[:2] for row in rows]), with_clashes(labels), training)
+    return train_toxicity(
+        documents(spark, [row[:2] for row in rows]), with_clashes(labels), training
+    )
 
 
 @pytest.fixture(scope="module")

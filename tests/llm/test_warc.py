@@ -59,7 +59,9 @@ def test_the_query_matches_its_definition(spark, data_dir):
 
 
 def test_revisits_and_odd_pages(spark, tmp_path):
-    add_file(tmp_path, "pages", [*ODD_PAGES, ODD_PAGES[0], ODD_PAGES[1], (None, "x", "same")], PAGES)
+    add_file(
+        tmp_path, "pages", [*ODD_PAGES, ODD_PAGES[0], ODD_PAGES[1], (None, "x", "same")], PAGES
+    )
     expected = run_sql(queries.ARCHIVED_PAGES_SQL, tmp_path)
     assert_same(queries.archived_pages(spark, str(tmp_path)), expected)
 
@@ -116,7 +118,11 @@ def test_plain_gzipped_and_deflated_indexes_give_every_record_once(spark, tmp_pa
 
 @pytest.mark.parametrize(
     ("fault", "message"),
-    [({"index_name": "other.txt"}, "no CDXJ index"), ({"archive_method": 8}, "outside its archives")],
+    [
+        ({"index_name": "other.txt"}, "no CDXJ index"), (
+            {"archive_method": 8}, "outside its archives"
+        )
+    ],
 )
 def test_records_that_cannot_be_located_fail_the_job(spark, tmp_path, fault, message):
     packages = frame(spark, [(foreign_package(tmp_path / "notes.zip", **fault),)], "package string")
