@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,15 +28,19 @@ FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
-FURNITURE_WORDS = frozenset(
+COMMENT_WORDS = frozenset(
+    "comment commentlist comments discussion disqus replies reply respond responses".split()
+)
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
-    disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo rail recommended related replies reply respond share sharing side
-    sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget""".split()
+    breadcrumbs consent cookie cookies copyright disclaimer foot footer gdpr header login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended
+    related share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
-ARTICLE_WORDS = frozenset("article body content entry hentry main post prose story text".split())
+STORY_WORDS = frozenset("article entry hentry post story".split())
+ARTICLE_WORDS = STORY_WORDS | frozenset("body content main prose text".split())
 # A class like "has-sidebar" or "tag-social" describes an element without saying what it is.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # Elements that hold text themselves, and whose points go to the container around them.
@@ -46,6 +51,7 @@ _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
+_LEAST_SIBLING_SCORE = 10
 _LINK_LIST_DENSITY = 0.5
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -139,20 +145,27 @@ class _Page:
         for element in reversed(self.elements[1:]):
             inner_scores[element.parent] = max(inner_scores[element.parent], inner_scores[element])
 
+        # A container that calls itself the article and has the title needs nothing from outside.
+        titles = _holders(each for each in self.chars if each.tag == "h1")
+        has_title = best in titles
+        is_complete = best.tag in ARTICLE_TAGS or (has_title and _names_article(best))
+        least_score = max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * inner_scores[best])
+
         def belongs(sibling: Element) -> bool:
+            tag, name = sibling.tag, sibling.attributes.get("class")
             if self.link_density(sibling) > _LINK_LIST_DENSITY / 2:
                 return False
-            if sibling.tag in HEADINGS:
-                return sibling.tag == "h1" or not _names_article(best)
-            if sibling.tag in PROSE_TAGS:
-                return self.chars[sibling] >= _LONG_PARAGRAPH_CHARS
-            tag, name = sibling.tag, sibling.attributes.get("class")
+            if sibling in titles and not has_title and self.count[sibling] == 1:
+                return True
             is_alike = (tag, name) == (best.tag, best.attributes.get("class"))
             if is_alike and (name or tag == "section"):
                 return True
-            is_sole_article = best.tag in ARTICLE_TAGS and not _names_article(sibling)
-            least = max(10, _SIBLING_SHARE * inner_scores[best])
-            return inner_scores[sibling] >= least and not is_sole_article
+            if is_complete:
+                return _names_article(sibling) and inner_scores[sibling] >= least_score
+            if tag in PROSE_TAGS:
+                is_long = self.chars[sibling] >= _LONG_PARAGRAPH_CHARS
+                return not has_title and (tag in HEADINGS or is_long)
+            return inner_scores[sibling] >= least_score
 
         siblings = (each for each in self.chars if each.parent is best.parent)
         return {best, *filter(belongs, siblings)}
@@ -184,30 +197,34 @@ def _furniture(elements: list[Element], runs: list[list[Text]]) -> set[Element]:
     """The elements that cannot be part of the article, with all that they hold.
 
     Some sites wrap the whole page in a form or a box named after its sidebar. So an element is
-    spared if it holds ``main``, or else the top heading and most of the text.
+    spared if it holds ``main`` or the article's title, or most of the text in a box named as such.
     """
-    unread, in_article = set(), set()
+    unread, in_story = set(), set()
     for element in elements:
         if element.parent in unread or _is_unread(element):
             unread.add(element)
-        if element.parent in in_article or element.tag == "article":
-            in_article.add(element)
+        if element.parent in in_story or STORY_WORDS & {element.tag, *_name_words(element)}:
+            in_story.add(element)
 
     chars = Counter()
     for element, text in (part for run in runs for part in run if part.element not in unread):
         chars[element] += len(text.strip())
-    holds_main, holds_title = set(), set()
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        for tag, holders in (("main", holds_main), ("h1", holds_title)):
-            if element.tag == tag or element in holders:
-                holders.update((element, element.parent))
+    largest = {element for element in elements if 2 * chars[element] > chars[elements[0]]}
+    holds_main, holds_title = (
+        _holders(element for element in elements if element.tag == tag) for tag in ("main", "h1")
+    )
+    holds_story = _holders(
+        element for element in largest if _names_article(element) and not _names_furniture(element)
+    )
 
     def is_spared(element: Element) -> bool:
-        if element in holds_title and element in in_article:
+        if element in holds_main or (element in holds_title and element in in_story):
             return True
-        holds_most = element.tag != "header" and 2 * chars[element] > chars[elements[0]]
-        return element in holds_main or (element in holds_title and holds_most)
+        may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
+        has_story = element in holds_story and COMMENT_WORDS.isdisjoint(_name_words(element))
+        return may_wrap and element in largest and (has_story or element in holds_title)
 
     furniture = unread
     for element in elements:
@@ -216,6 +233,16 @@ def _furniture(elements: list[Element], runs: list[list[Text]]) -> set[Element]:
     return furniture
 
 
+def _holders(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all their ancestors."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 def _is_unread(element: Element) -> bool:
     attributes = element.attributes
     return (
@@ -229,8 +256,7 @@ def _is_unread(element: Element) -> bool:
 def _names_furniture(element: Element) -> bool:
     if element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES:
         return True
-    is_page = element.tag in ("html", "body")
-    return not is_page and not FURNITURE_WORDS.isdisjoint(_name_words(element))
+    return not FURNITURE_WORDS.isdisjoint(_name_words(element))
 
 
 def _names_article(element: Element) -> bool:
@@ -244,7 +270,8 @@ def _names_article(element: Element) -> bool:
 def _name_words(element: Element) -> list[str]:
     """The words of an element's classes and id, each name up to its first describing word."""
     words = []
-    for attribute in ("class", "id"):
+    # The names of the page as a whole say nothing about any part of it.
+    for attribute in () if element.tag in ("html", "body") else ("class", "id"):
         for name in (element.attributes.get(attribute) or "").split():
             for word in map(str.lower, _NAME_WORD.findall(name)):
                 if word in DESCRIBING_WORDS:

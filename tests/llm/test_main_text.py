@@ -44,6 +44,13 @@ LAYOUTS = {
     f"<div>{THREE}</div></div>",
     "line breaks for paragraphs": f"<p>Home</p><div>Title<br><br>{ONE}<br> <br>{TWO}<br/><br/>"
     f"{THREE}</div>",
+    "a bare notice beside the article": f"<h1>Site</h1>{CHATTER[:-4]} {ONE}<article>{STORY}",
+    "a title box beside the text": '<body class="single-post"><header><h1>Site</h1></header>'
+    '<div class="post"><div class="post-header"><h1>Title</h1></div><div class="post-content">'
+    f"<p>{ONE}<p>{TWO}<p>{THREE}</div></div>",
+    "no top heading in a furniture wrapper": '<div class="sidebar-layout"><article>'
+    f"{STORY.replace('h1', 'h2')}</article><aside>{CHATTER}</aside></div>",
+    "one long comment": f'<div>{STORY}</div><div id="comments"><div class="text">{CHATTER * 9}',
     "missing end tags": f"<head><title>Site</title><body><div><h1>Title</h1><p><b>{ONE}<br>"
     f"<p>{TWO}</b></span><p>{THREE}",
 }
