@@ -6,7 +6,7 @@ are escaped, so no message can fake a turn, and ``read_turns`` restores them exa
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ TURN_START, ROLE_END, TURN_END = '<turn role="', '">', "</turn>\n"
 TEXT_ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
 ROLE_ESCAPES = (*TEXT_ESCAPES, ('"', "&quot;"))
 
+_PAGE_CHARS = 512
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Make reply trees of flat (conv_id, turn, role, text) rows, each replying to the one before.
@@ -142,12 +144,16 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     """The unescaped text under each span of the loss mask."""
-    return F.transform(
-        loss_mask,
-        lambda span: _unescape(
-            F.substr(formatted, span["start"] + 1, span["length"]), TEXT_ESCAPES
-        ),
-    )
+
+    def cut(pages: Column, span: Column) -> Column:
+        first, offset = F.floor(span["start"] / _PAGE_CHARS), span["start"] % _PAGE_CHARS
+        count = F.ceil((offset + span["length"]) / _PAGE_CHARS)
+        around = F.array_join(F.slice(pages, (first + 1).cast("int"), count.cast("int")), "")
+        return _unescape(F.substr(around, offset + 1, span["length"]), TEXT_ESCAPES)
+
+    # Finding a code point takes a walk from the start, so the text is cut into pages, just once.
+    paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+    return F.transform(paged, lambda pages: F.transform(loss_mask, partial(cut, pages)))[0]
 
 
 def _climb(level: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

@@ -86,5 +86,12 @@ def test_no_text_or_role_can_fake_a_turn(spark):
     assert found[None]["loss"] == []
 
 
+def test_the_mask_of_a_huge_conversation_is_read_in_one_pass(spark):
+    formatted = F.expr("repeat('😀é&lt;', 500000 + int(id))")
+    mask = F.expr("transform(sequence(0, 499999), n -> struct(6 * n + 1 AS start, 5 AS length))")
+    texts = spark.range(1).select(F.explode(chat.masked_texts(formatted, mask)))
+    assert_same(texts.groupBy("col").count(), [("é<", 500_000)])
+
+
 def test_no_messages(spark):
     assert chat.format_reply_trees(chat.thread_turns(frame(spark, [], TURNS))).isEmpty()
