@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from shoptrail.llm import minhash, near_dedup, queries
 from shoptrail.llm.minhash import Banding
 from shoptrail.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from shoptrail.operators.components import connected_components
 from tests.llm.corpus import by_id, documents, edited, prose, run_sql, text_of
 from tests.support import assert_same
 
@@ -52,7 +54,9 @@ def test_the_query_matches_its_definition(spark, data_dir):
     assert_same(queries.near_duplicate_groups(spark, data_dir), expected)
 
 
-def test_thresholds_chains_and_odd_texts(spark):
+def test_thresholds_chains_and_odd_texts(spark, monkeypatch):
+    by_contraction = partial(connected_components, single_task_edges=2)
+    monkeypatch.setattr(near_dedup, "connected_components", by_contraction)
     base, chain, long = prose(1, 103), prose(2, 400), prose(3, 150_000)
     texts = [text_of(base), text_of(base[:83]), text_of(base[21:])]
     texts += [text_of(chain[start : start + 103]) for start in range(0, 290, 10)]

@@ -74,5 +74,4 @@ def test_accuracy_on_held_out_documents(spark, large_data_dir):
     judged = [row for row in scores if row["held_out"] and row["doc_id"] in labels]
     flagged = [labels[row["doc_id"]] for row in judged if row["predicted"]]
     assert sum(flagged) >= 0.95 * len(flagged)
-    # About four in ten of these toxic labels are on texts that have nothing toxic in them.
-    assert sum(flagged) >= 0.5 * sum(labels[row["doc_id"]] for row in judged)
+    assert sum(flagged) >= 0.8 * sum(labels[row["doc_id"]] for row in judged)
