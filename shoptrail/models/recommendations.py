@@ -45,7 +45,8 @@ def recommend_products(
     users, products = _numbered(seen, _USER, "user"), _numbered(seen, _PRODUCT, "item")
     views = materialize(seen.join(users, _USER).join(products, _PRODUCT).select("user", "item"))
     learner = ALS(rank=factors, maxIter=8, regParam=1, implicitPrefs=True, alpha=10, seed=0)
-    model = learner.setRatingCol("").setNumBlocks(shuffle_tasks(seen.sparkSession)).fit(views)
+    learner.setNumBlocks(shuffle_tasks(seen.sparkSession))
+    model = learner.fit(views.withColumn("rating", F.lit(1.0)))
 
     own_row, own_column = F.expr(f"user DIV {TILE_USERS}"), F.expr(f"item DIV {TILE_PRODUCTS}")
     tiled = [
