@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,11 @@ def run_hours(source: ArchiveSource, warehouse: Warehouse, first: datetime, last
         if earlier and earlier.files == files:
             continue
         run = earlier.runs + 1 if earlier else 1
+        recount = partial(refresh_counts, warehouse)
         if files:
-            load_hours(source, [hour], landed, warehouse, f"run-{hour:%Y%m%d%H}-{run}")
-        refresh_counts(warehouse)
+            load_hours(source, [hour], landed, warehouse, f"run-{hour:%Y%m%d%H}-{run}", [recount])
+        else:
+            recount()
         entry = _log_entry(warehouse, hour, collectors)
         entry = entry.withColumns({"files": F.lit(files).cast("long"), "runs": F.lit(run)})
         log.upsert(materialize(entry), [BATCH_HOUR])

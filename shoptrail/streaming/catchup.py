@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -61,10 +61,12 @@ def load_hours(
     landed: DataFrame,
     warehouse: Warehouse,
     load_id: str,
+    alongside: Sequence[Callable[[], None]] = (),
 ) -> None:
     """Load the folders of the ``landed`` paths, which lie in ``hours``, unless they have loaded.
 
-    Doing it again under the same ``load_id`` doubles nothing.
+    Doing it again under the same ``load_id`` doubles nothing. The actions ``alongside`` run once
+    core is complete, while the purchases are refreshed.
     """
     with scratch_scope(warehouse.spark):
         wanted = materialize(_still_wanted(warehouse, hours, landed, load_id))
@@ -74,7 +76,9 @@ def load_hours(
         ingest.load(delivery, warehouse, load_id)
         if delivery.batch_hours:
             warehouse.core.append(_new_core_rows(warehouse, delivery, load_id), load_id)
-            refresh_purchases(warehouse, F.col(LOAD_ID) == load_id, load_id)
+            is_new = F.col(LOAD_ID) == load_id
+            alongside = [partial(refresh_purchases, warehouse, is_new, load_id), *alongside]
+        run_together(warehouse.spark, alongside)
 
 
 def _new_core_rows(warehouse: Warehouse, delivery: ingest.Delivery, load_id: str) -> DataFrame:

@@ -6,13 +6,15 @@ a small table, and first purchases follow from the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
+from shoptrail.analytics.refresh import refreshed_purchases
 from shoptrail.functions import pages
 from shoptrail.operators.lookup import matching, screened
 from shoptrail.schemas import PURCHASE_KEY, schema_of
+from shoptrail.session import run_together
 from shoptrail.storage.files import Note
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import Table, by_day_of
@@ -41,21 +43,44 @@ def start_keeping(warehouse: Warehouse) -> None:
         build(warehouse)
 
 
-def refresh(warehouse: Warehouse, nearby: DataFrame) -> None:
-    """Follow an upsert of purchases, given the core rows that ``near_new_rows`` chose for it."""
-    mart, undone = warehouse.first_purchases, _undone(warehouse)
-    mart.recover()
+def refresh_with_purchases(
+    warehouse: Warehouse, nearby: DataFrame, is_new: Column, load_id: str
+) -> None:
+    """Upsert the purchases and bring the mart in line, given the rows that ``near_new_rows`` chose.
+
+    Neither result depends on which tables an interrupted attempt has already changed.
+    """
+    purchases, mart, undone = warehouse.purchases, warehouse.first_purchases, _undone(warehouse)
+    for table in (purchases, mart, undone):
+        table.recover()
     views = nearby.where(F.col("may_change") & pages.is_product())
     views = materialize(views.select(*_KEY, "page_url").distinct())
-    lapsed = _lapsed(warehouse.purchases.matching(views.select(*_KEY)), funnel.purchases(nearby))
-    undone.replace(views.select(*_KEY), materialize(lapsed))
-
-    products = views.select("click_id", "page_url")
-    void = screened(undone.read(), views.select("click_id"))
-    standing = matching(warehouse.purchases.read(), products).join(void, _KEY, "left_anti")
-    wanted = materialize(funnel.first_purchases(standing))
-    stored = materialize(matching(mart.read(), products))
-    mart.replace(stored.subtract(wanted), wanted.subtract(stored))
+    keys, products = views.select(*_KEY), views.select("click_id", "page_url")
+
+    def judge_views() -> tuple[DataFrame, DataFrame]:
+        bought = materialize(funnel.purchases(nearby).join(keys, _KEY, "left_semi"))
+        void = screened(undone.read(), views.select("click_id")).union(keys)
+        settled = matching(purchases.read(), products).join(void, _KEY, "left_anti")
+        return bought, materialize(funnel.first_purchases(bought.unionByName(settled)))
+
+    changes, (bought, wanted), stored = run_together(
+        warehouse.spark,
+        [
+            lambda: materialize(refreshed_purchases(nearby, is_new)),
+            judge_views,
+            lambda: materialize(matching(mart.read(), products)),
+        ],
+    )
+    upserted = purchases.matching(keys).unionByName(changes.join(keys, _KEY, "left_semi"))
+    lapsed = materialize(_lapsed(upserted, bought))
+    run_together(
+        warehouse.spark,
+        [
+            lambda: purchases.upsert(changes, _KEY, load_id),
+            lambda: undone.replace(keys, lapsed),
+            lambda: mart.replace(stored.subtract(wanted), wanted.subtract(stored)),
+        ],
+    )
 
 
 def _lapsed(stored: DataFrame, bought: DataFrame) -> DataFrame:

@@ -41,10 +41,12 @@ def refresh_purchases(warehouse: Warehouse, is_new: Column, load_id: str) -> Non
         nearby = core.withColumn("may_change", F.lit(True))
     else:
         nearby = materialize(near_new_rows(core, is_new, summaries.session_hours(warehouse)))
-    changes = materialize(refreshed_purchases(nearby, is_new))
-    warehouse.purchases.upsert(changes, PURCHASE_KEY, load_id)
+
     if first_purchases.are_kept(warehouse):
-        first_purchases.refresh(warehouse, nearby)
+        first_purchases.refresh_with_purchases(warehouse, nearby, is_new, load_id)
+    else:
+        changes = materialize(refreshed_purchases(nearby, is_new))
+        warehouse.purchases.upsert(changes, PURCHASE_KEY, load_id)
 
 
 def maintain_events_per_hour(warehouse: Warehouse, progress: str) -> None:
