@@ -40,7 +40,7 @@ def spread_join(
 
 
 def join_by_id(rows: DataFrame, few: DataFrame, how: str, column: str = "doc_id") -> DataFrame:
-    """Join wide ``rows`` to a table of fixed-width rows. Null is an id like any other.
+    """Join wide ``rows`` to a table of short rows. Null is an id like any other.
 
     The narrow table is counted, and broadcast if it is small enough, so that ``rows`` need not
     move.

@@ -220,7 +220,7 @@ class PieceDecoder:
 def suffix_array(letters: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a text of 16-bit letters, sorted by at least the next ``depth`` letters.
 
-    Each round of prefix doubling ranks the suffixes by twice as many letters as the one before.
+    Each pass of prefix doubling ranks the suffixes by twice as many letters as the one before.
     """
     size, compared = len(letters), 4
     quads = sliding_window_view(np.pad(letters, (0, compared - 1)), compared)
