@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
     }
     return build_session("local[8]", settings)
