@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -29,6 +30,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# Python refuses numbers of thousands of digits, and eight are already beyond any character.
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
 @dataclass(eq=False, slots=True)
@@ -49,8 +52,10 @@ class Text(NamedTuple):
 def parse_html(html: str) -> tuple[list[Element], list[list[Text]]]:
     """The elements, each after its parent, and the runs of text between block boundaries."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    html = _LONG_NUMBER.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html)
+    # The line feed flushes the last text. A tag or comment that never ends is dropped, as browsers
+    # do; closing the parser would instead scan it again from each "<" within it.
+    builder.feed(html + "\n")
     return builder.elements, [run for run in builder.runs if run]
 
 

@@ -6,7 +6,8 @@ position and relaxed in that order, for all words of the batch at once. An edge
 its piece stays apart from the piece chosen at its start, which yields exactly the model's BPE ids.
 
 Text is first cut into words wherever no piece can span two letters, and each distinct word of the
-batch is indexed once.
+batch is indexed once. A word is never cut, so a giant one costs about a second and up to 100 MB per
+100,000 letters.
 """
 
 from __future__ import annotations

@@ -75,6 +75,11 @@ def test_deep_and_long_pages():
     assert main_text(f"<p>{ONE}" * 20_000) == "\n\n".join([ONE] * 20_000)
 
 
+def test_endless_tags_comments_and_numbers():
+    assert main_text("text" + "<a " * 100_000) == main_text("text" + "<!-- " * 100_000) == "text"
+    assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000}; a &amp") == "A \ufffd a &"
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.sampled_from(["<", "</", ">", "<![", "<!", "&#", "p", "a", "li", "br", " ", "9"]))
