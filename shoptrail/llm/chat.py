@@ -11,7 +11,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm.joins import join_by_id
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.sequences import Sequences
+from shoptrail.operators.skew import find_hot_keys
 from shoptrail.storage.scratch import materialize
 
 TURN_START, ROLE_END, TURN_END = '<turn role="', '">', "</turn>\n"
@@ -26,13 +29,28 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """Make reply trees of flat (conv_id, turn, role, text) rows, each replying to the one before.
 
     Every row is a message, repeats too. Null turns come last, and ties go by role and then text.
+    Turns that count up one by one serve as message ids as they are, so only conversations with
+    gaps, ties or nulls are sorted, and a huge one in slices.
     """
-    turns = turns.select("conv_id", "turn", _filled("role"), _filled("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return turns.withColumn("message_id", F.row_number().over(in_order)).selectExpr(
+    turn = F.col("turn").cast("long").alias("turn")
+    turns = turns.select("conv_id", turn, _filled("role"), _filled("text"))
+    counts_up = F.expr(
+        "count(DISTINCT turn) = count(*) AND try_subtract(max(turn), min(turn)) <=> count(*) - 1"
+    )
+    checked = turns.groupBy("conv_id").agg(counts_up.alias("counts_up"))
+    irregular = materialize(checked.where("NOT counts_up").select("conv_id"))
+
+    messages = turns.withColumn("message_id", F.col("turn"))
+    if not irregular.isEmpty():
+        unsorted = join_by_id(turns, irregular, "left_semi", "conv_id")
+        unsorted = unsorted.withColumn("is_last", F.isnull("turn"))
+        in_order = Sequences.of(unsorted, ["conv_id"], ["is_last", "turn", "role", "text"])
+        renumbered = materialize(in_order.position("message_id").rows().select(messages.columns))
+        messages = join_by_id(messages, irregular, "left_anti", "conv_id").union(renumbered)
+    return messages.selectExpr(
         "conv_id",
         "message_id",
-        "nullif(message_id - 1, 0) AS parent_id",
+        "try_subtract(message_id, 1) AS parent_id",
         "role",
         "text",
         "0D AS score",
@@ -50,42 +68,21 @@ def format_reply_trees(
 
     A null role or text is empty. Of rows with the same message id, the least by parent, score, role
     and text holds. ``best_paths`` says how paths are found and ranked.
-    """
-    messages = materialize(
-        messages.select(
-            "conv_id", "message_id", "parent_id", "score", _filled("role"), _filled("text")
-        )
-    )
-    steps = best_paths(messages, branches)
-    contents = _one_per_message(messages, "role", "text").select(
-        "conv_id", "message_id", "role", "text"
-    )
-    turns = _look_up(steps, "message_id", contents).select(
-        "conv_id",
-        "branch",
-        "score",
-        "position",
-        F.concat(F.lit(TURN_START), _escape("found.role", ROLE_ESCAPES), F.lit(ROLE_END)).alias(
-            "head"
-        ),
-        _escape("found.text", TEXT_ESCAPES).alias("body"),
-        (F.col("found.role") == trained_role).alias("trained"),
-    )
 
-    length = F.length("body")
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
-    turn_end = F.sum(F.length("head") + length + len(TURN_END)).over(so_far)
-    start = (turn_end - len(TURN_END) - length).cast("int")
-    span = F.when(F.col("trained"), F.struct(start.alias("start"), length.alias("length")))
-    turn = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("text"))
-    return (
-        turns.withColumn("span", span)
-        .groupBy("conv_id", "branch", "score")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_mask"),
-        )
+    Paths are found without the texts, which are then shuffled once, by conversation. A tree that
+    is too large for a task is spread by message instead. ``messages`` is read several times.
+    """
+    messages = messages.select(
+        "conv_id", "message_id", "parent_id", "score", _filled("role"), _filled("text")
     )
+    steps = materialize(best_paths(messages, branches))
+    hot = find_hot_keys(messages, "conv_id")
+    (steps, hot_steps), (messages, hot_messages) = hot.split(steps), hot.split(messages)
+    parts = [_look_up_by_conversation(steps, messages)]
+    if hot:
+        contents = _one_per_message(hot_messages, "role", "text")
+        parts.append(_look_up(hot_steps, "message_id", contents))
+    return union_all(_format_paths(part, trained_role) for part in parts)
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -156,6 +153,35 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return F.transform(paged, lambda pages: F.transform(loss_mask, partial(cut, pages)))[0]
 
 
+def _format_paths(steps: DataFrame, trained_role: str) -> DataFrame:
+    """Fill the template with the message ``found`` at each step, and join the turns of a path."""
+    head = F.concat(F.lit(TURN_START), _escape("found.role", ROLE_ESCAPES), F.lit(ROLE_END))
+    turns = steps.select(
+        "conv_id",
+        "branch",
+        "score",
+        "position",
+        head.alias("head"),
+        _escape("found.text", TEXT_ESCAPES).alias("body"),
+        (F.col("found.role") == trained_role).alias("trained"),
+    )
+
+    length = F.length("body")
+    so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
+    turn_end = F.sum(F.length("head") + length + len(TURN_END)).over(so_far)
+    start = (turn_end - len(TURN_END) - length).cast("int")
+    span = F.when(F.col("trained"), F.struct(start.alias("start"), length.alias("length")))
+    turn = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("text"))
+    return (
+        turns.withColumn("span", span)
+        .groupBy("conv_id", "branch", "score")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
+            F.sort_array(F.collect_list("span")).alias("loss_mask"),
+        )
+    )
+
+
 def _climb(level: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The messages that reach a root, with their path's depth and total score, and the jumps.
 
@@ -191,6 +217,15 @@ def _look_up(rows: DataFrame, column: str, messages: DataFrame) -> DataFrame:
     return rows.join(keyed, same, "left").drop("_conv", "_id")
 
 
+def _look_up_by_conversation(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add each step's message as ``found``. Unlike a join, this keeps a conversation together."""
+    found = F.struct("parent_id", "score", "role", "text").alias("found")
+    both = union_all([steps, messages.select("conv_id", "message_id", found)])
+    least_first = Window.partitionBy("conv_id", "message_id").orderBy(F.asc_nulls_last("found"))
+    least = F.first("found").over(least_first.rowsBetween(Window.unboundedPreceding, 0))
+    return both.repartition("conv_id").withColumn("found", least).where("position IS NOT NULL")
+
+
 def _one_per_message(messages: DataFrame, *columns: str) -> DataFrame:
     least = F.min(F.struct("parent_id", "score", *columns)).alias("least")
     named = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id")

@@ -32,7 +32,7 @@ def ranked_paths(messages):
     return [path[-1] for path in sorted(paths)]
 
 
-def test_branches_match_walking_each_tree(spark):
+def test_branches_match_walking_each_tree(spark, either_path):
     chance, messages = random.Random(0), []
     for conv_id in [None, *range(8)]:
         for number in range(chance.randint(1, 40)):
@@ -86,6 +86,28 @@ def test_no_text_or_role_can_fake_a_turn(spark):
     assert found[None]["loss"] == []
 
 
+def test_turns_with_gaps_and_ties_make_one_thread(spark, tiny_hot_keys):
+    numbers = {
+        1: [-2, -1, 0, 1],
+        2: [0, 2, 2, 3],
+        3: [-(2**63), 2**63 - 1],
+        4: [*range(0, 60, 2), None],
+        5: [None],
+    }
+    texts = {key: [f"{place:02}" for place in range(len(own))] for key, own in numbers.items()}
+    rows = [
+        (key, turn, "user", text) for key in numbers for turn, text in zip(numbers[key], texts[key])
+    ]
+    result = read_back(chat.format_reply_trees(chat.thread_turns(frame(spark, rows[::-1], TURNS))))
+    assert_same(result.select("conv_id", "turns.text"), list(texts.items()))
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    turns = frame(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], TURNS)
+    result = chat.format_reply_trees(chat.thread_turns(turns))
+    assert plan_of(result, capsys).count("Exchange") == 1
+
+
 def test_the_mask_of_a_huge_conversation_is_read_in_one_pass(spark):
     formatted = F.expr("repeat('😀é&lt;', 500000 + int(id))")
     mask = F.expr("transform(sequence(0, 499999), n -> struct(6 * n + 1 AS start, 5 AS length))")
