@@ -6,13 +6,15 @@ saves on any window. A calibrated threshold turns that margin into a score.
 
 A few insults are a faint signal in a long text, so two sources of noise are kept out. Text is
 compressed as a run of 8-byte word codes, which makes every match a whole word instead of a chance
-syllable. And the dictionaries differ only where the two classes differ significantly.
+syllable. And the dictionaries differ only where the two classes differ significantly and widely.
+Each word follows the code of its stem, so an unseen form of a known insult still matches by half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from math import inf
 
 import numpy as np
@@ -24,13 +26,12 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import (
     TextFunction,
     id_and_text,
-    lists_of,
     map_texts,
     text_slices,
     use_small_batches,
 )
 from shoptrail.llm.joins import join_by_id
-from shoptrail.llm.words import distinct_by_text, folded_alphabet, ngrams, split_words
+from shoptrail.llm.words import folded_alphabet, ngrams, split_words
 from shoptrail.operators.frames import union_all
 from shoptrail.storage.scratch import materialize
 
@@ -43,14 +44,18 @@ _PRIMER = bytes(32)
 class Training:
     """How to fit a model."""
 
-    # The model is fitted on at most this many labelled documents of each class, chosen by hash.
+    # The dictionaries are fitted on at most this many labelled documents of each class, chosen by
+    # hash. The threshold is calibrated on all labelled documents.
     documents_per_class: int = 15_000
     # The most words that a dictionary has of its own, and how many common words both hold.
     own_words: int = 4096
     common_words: int = 1024
-    # The log-likelihood ratio (G statistic) from which a word is typical of one class.
+    # A word or stem is typical of a class from this log-likelihood ratio (G statistic), if it is
+    # also this many times as frequent there as in the other class.
     significance: float = 24.0
+    frequency_ratio: float = 16.0
     window_words: int = 128
+    stem_letters: int = 5
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,7 @@ class ToxicityModel:
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
     window_words: int
+    stem_letters: int
     threshold: float = inf
     scale: float = 1.0
 
@@ -72,7 +78,7 @@ class ToxicityModel:
             compressors = _compressor(self.toxic_dictionary), _compressor(self.ordinary_dictionary)
             for batch in batches:
                 for _, texts in text_slices(batch):
-                    words = split_words(texts, alphabet)
+                    words = split_words(texts, alphabet, self.stem_letters)
                     by_text = np.split(words.codes, words.bounds[1:-1])
                     found = [_margin(codes, self.window_words, *compressors) for codes in by_text]
                     yield pa.array(found, pa.int32())
@@ -108,15 +114,13 @@ def train_toxicity(
         for label in (0, 1)
     )
     sample = materialize(join_by_id(docs, chosen, "inner"))
-    model = ToxicityModel(*_train_dictionaries(sample, training), training.window_words)
+    dictionaries = _train_dictionaries(sample, training)
+    model = ToxicityModel(*dictionaries, training.window_words, training.stem_letters)
 
-    margins = sample.groupBy(model.margin(F.col("text")), "toxic").count().collect()
-    labelled = dict(labels.groupBy("toxic").count().collect())
-    stands_for = {
-        label: max(1, count / training.documents_per_class) for label, count in labelled.items()
-    }
-    weighted = [(margin, label, count * stands_for[label]) for margin, label, count in margins]
-    return _calibrated(model, weighted)
+    # A margin is at most a window's bytes, which bounds the rows of this histogram.
+    labelled = join_by_id(docs, labels, "inner")
+    margins = labelled.groupBy(model.margin(F.col("text")), "toxic").count()
+    return _calibrated(model, margins.collect())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,7 +142,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _train_dictionaries(sample: DataFrame, training: Training) -> tuple[bytes, bytes]:
     """The toxic and the ordinary dictionary: a class's typical words, then the commonest others."""
-    vocabularies = map_texts(sample, _make_vocabularies, "family long, words array<long>")
+    make_function = partial(_make_vocabularies, training.stem_letters)
+    vocabularies = map_texts(sample, make_function, "family long, words array<long>")
     originals = vocabularies.groupBy("family", "toxic").agg(
         F.min(F.struct("doc_id", "words"))["words"].alias("words")
     )
@@ -158,7 +163,9 @@ def _train_dictionaries(sample: DataFrame, training: Training) -> tuple[bytes, b
 
     toxic, total = F.col("toxic"), F.col("total")
     contrast = evidence(toxic, toxic_share) + evidence(total - toxic, 1 - toxic_share)
-    is_typical, leans_toxic = contrast >= training.significance, toxic > total * toxic_share
+    rates = toxic * (1 - toxic_share), (total - toxic) * toxic_share
+    is_lopsided = F.greatest(*rates) >= training.frequency_ratio * F.least(*rates)
+    is_typical, leans_toxic = is_lopsided & (contrast >= training.significance), rates[0] > rates[1]
     own = [
         leading(counts.where(is_typical & side), contrast, training.own_words)
         for side in (leans_toxic, ~leans_toxic)
@@ -168,23 +175,29 @@ def _train_dictionaries(sample: DataFrame, training: Training) -> tuple[bytes, b
     return tuple(words.rjust(max(map(len, own)), b"\xff") + common + _PRIMER for words in own)
 
 
-def _make_vocabularies() -> TextFunction:
-    """A text's distinct words, and its smallest trigram code, which near copies mostly share."""
+def _make_vocabularies(stem_letters: int) -> TextFunction:
+    """A text's smallest trigram code, which near copies mostly share, and its distinct words.
+
+    Each word brings its stem, so a stem counts once for each of its forms.
+    """
     alphabet = folded_alphabet()
 
     def vocabularies(texts: list[str]) -> list:
-        words = split_words(texts, alphabet)
-        trigrams, bounds = ngrams(words, 3)
+        words = split_words(texts, alphabet, stem_letters)
+        trigrams, bounds = ngrams(words._replace(codes=words.codes[:, 1]), 3)
         by_text = np.split(trigrams.view(np.int64), bounds[1:-1])
         families = [own.min() if len(own) else None for own in by_text]
-        codes, bounds = distinct_by_text(words.codes, words.bounds)
-        return [families, lists_of(codes.view(np.int64), bounds)]
+        distinct = [
+            own[np.unique(own[:, 1], return_index=True)[1]].ravel()
+            for own in np.split(words.codes.view(np.int64), words.bounds[1:-1])
+        ]
+        return [families, pa.array(distinct, pa.list_(pa.int64()))]
 
     return vocabularies
 
 
-def _calibrated(model: ToxicityModel, margins: Sequence[tuple[int, int, float]]) -> ToxicityModel:
-    """From (margin, label, weight), set the most accurate threshold and the likeliest scale."""
+def _calibrated(model: ToxicityModel, margins: Sequence[tuple[int, int, int]]) -> ToxicityModel:
+    """From (margin, label, documents), set the most accurate threshold and the likeliest scale."""
     margin, label, weight = np.array(sorted(margins), float).reshape(-1, 3).T
     levels = np.unique([0, *margin[margin > 0]])
     thresholds = [inf, *((levels[1:] + levels[:-1]) / 2)]

@@ -48,10 +48,16 @@ def folded_alphabet() -> np.ndarray:
     return alphabet
 
 
-def split_words(texts: Sequence[str], alphabet: np.ndarray) -> Words:
-    """Find all words. ``starts`` and ``ends`` count code points within a word's own text."""
+def split_words(
+    texts: Sequence[str], alphabet: np.ndarray, stem_letters: int | None = None
+) -> Words:
+    """Find all words. ``starts`` and ``ends`` count code points within a word's own text.
+
+    With ``stem_letters``, each word has a row of two codes: one for that many of its first letters,
+    and its own.
+    """
     text_starts = offsets_of([len(text) + 1 for text in texts])
-    blocks = _word_blocks(" ".join([*texts, ""]), alphabet)
+    blocks = _word_blocks(" ".join([*texts, ""]), alphabet, stem_letters)
     codes, starts, ends = map(np.concatenate, zip(*blocks))
     bounds = np.searchsorted(starts, text_starts)
     origins = np.repeat(text_starts[:-1], np.diff(bounds))
@@ -95,7 +101,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _word_blocks(text: str, alphabet: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _word_blocks(
+    text: str, alphabet: np.ndarray, stem_letters: int | None
+) -> Iterator[tuple[np.ndarray, ...]]:
     """(codes, starts, ends) of the words, block by block so that the work stays in the cache."""
     done, size = 0, _BLOCK_CHARS
     while done < len(text):
@@ -113,8 +121,11 @@ def _word_blocks(text: str, alphabet: np.ndarray) -> Iterator[tuple[np.ndarray,
         starts, length = cuts[:-1], cuts[-1]
         places = np.arange(length) - np.repeat(starts, np.diff(cuts))
         terms = scramble((places << 32 | letters[:length]).view(np.uint64))
+        codes = np.add.reduceat(terms, starts)
+        if stem_letters:
+            # Inverted, so that a stem differs from the short word that is spelled like it.
+            stems = ~np.add.reduceat(terms * (places < stem_letters), starts)
+            codes = np.column_stack([stems, codes])
         is_word = in_word[starts]
-        yield np.add.reduceat(terms, starts)[is_word], *(
-            ends[is_word] + done for ends in (starts, cuts[1:])
-        )
+        yield codes[is_word], starts[is_word] + done, cuts[1:][is_word] + done
         done, size = done + length, _BLOCK_CHARS

@@ -44,6 +44,17 @@ def test_insults_are_found_anywhere_in_a_text(spark, model):
     assert all(0 <= row["score"] <= 1 for row in scores.values())
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    def forms(number):
+        return [f"snarf{number}{ending}" for ending in "abc"]
+
+    rows = [(n, text_of(prose(n, 80)), 0) for n in range(100)]
+    rows += [(n, text_of(prose(n, 80), forms(n)), 1) for n in range(100, 112)]
+    unseen = [(1, text_of(prose(500, 80), forms(500))), (2, text_of(prose(501, 80)))]
+    scores = score_toxicity(documents(spark, unseen), trained(spark, rows))
+    assert_same(scores.select("doc_id", "predicted"), [(1, 1), (2, 0)])
+
+
 def test_the_filter_keeps_clean_rows_as_they_are(spark, model):
     rows = [(None, "fine"), (1, None), (2, "fine"), (2, "fine")]
     kept = drop_toxic(documents(spark, [*rows, (None, "grub snarfle")]), model)

@@ -45,6 +45,14 @@ def test_folded_words_ignore_case_and_punctuation_and_know_their_place():
     assert [texts[0][start:end] for start, end in spans] == ["Ça", "va", "BIEN", "你", "好"]
 
 
+def test_words_with_the_same_first_letters_share_a_stem():
+    texts = ["Walking walked", "", "walk wall"]
+    stems, codes = split_words(texts, FOLDED, stem_letters=4).codes.T
+    assert list(codes) == list(split_words(texts, FOLDED).codes)
+    assert stems[0] == stems[1] == stems[2] != stems[3]
+    assert not set(stems) & set(codes)
+
+
 def test_slices_hold_every_text_whole():
     texts = ["a" * 1000, None, "b", "", "c" * 150, "d"]
     slices = list(text_slices(pa.array(texts), 200))
