@@ -1,8 +1,8 @@
 """Score how machine-like sessions are, so that robots can be kept out of the sales figures.
 
-There are no labels to learn from. Each trait gives a signal from 0 to 1 instead, and the signals
-are combined like independent pieces of evidence. All of them stay in the output, so that every
-verdict can be explained.
+Too few robots reach the feeds to learn from. Each trait gives a signal from 0 to 1 instead, and the
+signals are combined like independent pieces of evidence. All of them stay in the output, so that
+every verdict can be explained.
 """
 
 from __future__ import annotations

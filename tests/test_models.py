@@ -10,7 +10,17 @@ import pytest
 from shoptrail.analytics.clean import clean_events
 from shoptrail.models import forecast, propensity, recommendations, robots, segments
 from shoptrail.plans import models
-from tests.support import START, assert_same, at, by_sql, frame, raw_tables, rows_of, walks
+from tests.support import (
+    START,
+    assert_same,
+    at,
+    by_sql,
+    frame,
+    raw_tables,
+    read_rows,
+    rows_of,
+    walks,
+)
 
 EVENT_SCHEMA = (
     "click_id string, event_id string, event_timestamp timestamp_ntz, page_url_path string, "
@@ -168,6 +178,9 @@ def test_the_busiest_session_is_a_robot_and_leaves_the_totals(spark, large_data_
     assert sorted(scores.index) == sorted(set(trail.click_id))
     assert scores.score.idxmax() == trail.click_id.value_counts().idxmax()
     assert 0 < scores.is_robot.mean() < 0.01
+    labels = read_rows(large_data_dir, "robot_labels")
+    people = scores[scores.index.isin(row["click_id"] for row in labels if row["robot"] is False)]
+    assert len(people) > 1000 and people.is_robot.mean() < 0.002
 
     bought = by_sql(large_data_dir, "purchases_mart").to_pandas()
     by_people = bought[~bought.click_id.isin(scores.index[scores.is_robot])]
