@@ -41,6 +41,31 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# What ``license_digests`` gives for the published texts of long licences: first in full, then
+# without the appendix on how to apply them. A change to the canonical form changes these too.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": (
+        "c25c8425664d67d12d093c218833ba77ff50ea115ce3679293b6934b99556d15",
+        "e89288ed745dd888f6bf44690d35589fd05286b9bbc1ae9c86e4b04c30e2e072",
+    ),
+    "CC0-1.0": ("a83267b03cb06d3ee8c8c3d1ae130169e4e84dd674f92a5b455b04eaf444821b",),
+    "GFDL-1.3": ("2eb68d3aa5766687531e81d62cf23da9b0d5570c3ccad7ae77ef0453014de39a",),
+    "GPL-2.0": (
+        "fe176cafffa2c1ba9e2dfe55a80c3ab5773119771e337955384202efd7d4ebbf",
+        "06143679bb24e36da35515f18e869f1cfafb4c0d516967c0018a0bc506af500f",
+    ),
+    "GPL-3.0": (
+        "5c104515274bd2df6b72398f6c91068fa4f50b6b2f65d8f5a418c4872f10d7dc",
+        "37d119492a85f073ce62aeaa683cdccd4b1e9f3ab9e6e4f0dbd85f7110c38de8",
+    ),
+    "LGPL-2.1": (
+        "fd58a1b985a3221582f02cc210ab8762404c72903d1bd4150b0fce9d7f153132",
+        "dd627a46666a800d1e9068037baf2f4d6c8dd28f161bc00b316426563d51136d",
+    ),
+    "LGPL-3.0": ("3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a",),
+    "MPL-2.0": ("b7ece7659c1de403fb19e9d54a59a8fa2acd1cfaa6da7920e226fe84c3a4cf3a",),
+}
+
 # A one-line notice is a subject, a verb, "under" and a name of the licence.
 NOTICE_SUBJECTS = ("work", "code", "content", "document", "file", "program", "project", "software")
 NOTICE_VERBS = ("available", "distributed", "licensed", "published", "released")
@@ -51,24 +76,19 @@ _COPYRIGHT_LINE = (
     r"(?:copyright\h*(?:\(c\)|©|\d|[<\[{])|©|\(c\)\h*\d{4})"
     rf".*?(?:(?={_NOTICE_START})|$(?:\s\W*all rights reserved\.?)?)"
 )
-_LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
+_ITEM_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})"
+_LIST_MARKER = rf"{_ITEM_NUMBER}[.)]\h"
 _LINE_OPENING = rf"(?m)^[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Give (doc_id, licenses, is_license_text, canonical_sha256) for every document.
 
-    ``known`` has (license, text) and defaults to ``known_licenses``. ``licenses`` lists the matches
-    in order, and ``is_license_text`` says that the document as a whole is one of them. A null or
-    empty text matches nothing. Null is an id like any other, and repeated rows give one result.
+    ``known`` has (license, text) and replaces the built-in list. ``licenses`` lists the matches in
+    order, and ``is_license_text`` says that the document as a whole is one of them. A null or empty
+    text matches nothing. Null is an id like any other, and repeated rows give one result.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
-    digests = (
-        known.select("license", _without_lines(canonical_lines(F.col("text"))).alias("text"))
-        .where("license IS NOT NULL AND text != ''")
-        .select("license", F.sha2("text", 256).alias("digest"))
-        .distinct()
-    )
+    digests = _built_in_digests(docs.sparkSession) if known is None else license_digests(known)
 
     lines = F.col("lines")
     paragraphs = F.split(F.replace(lines, F.lit("\n\n"), F.lit(" ")), " ")
@@ -94,9 +114,21 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def license_digests(known: DataFrame) -> DataFrame:
+    """Turn (license, text) into (license, digest), leaving out rows without a name or a word."""
+    return (
+        known.select("license", _without_lines(canonical_lines(F.col("text"))).alias("text"))
+        .where("license IS NOT NULL AND text != ''")
+        .select("license", F.sha2("text", 256).alias("digest"))
+        .distinct()
+    )
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical text, but still with its line feeds."""
     text = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
+    # A marker within a sentence opens a line or not, as the text happens to be wrapped.
+    text = F.regexp_replace(text, rf"\({_ITEM_NUMBER}\)", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}&\n]+", "")
     for spelling, canonical in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(canonical))
@@ -117,6 +149,16 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=["license", "text"]))
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    rows = [
+        {"license": spdx_id, "digest": digest}
+        for spdx_id, digests in LONG_LICENSE_DIGESTS.items()
+        for digest in digests
+    ]
+    long_ones = spark.createDataFrame(pa.Table.from_pylist(rows))
+    return license_digests(known_licenses(spark)).union(long_ones)
+
+
 def _license_names() -> Iterator[tuple[str, list[str]]]:
     """Each SPDX id with the names that the licence goes by."""
     yield "MIT", ["MIT License"]

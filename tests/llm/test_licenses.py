@@ -2,9 +2,12 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.licenses import ALL_RIGHTS_RESERVED, scan_licenses
+from shoptrail.llm.licenses import ALL_RIGHTS_RESERVED, LONG_LICENSE_DIGESTS, scan_licenses
 from tests.llm.corpus import by_id, documents, plan_of
 from tests.support import assert_same, frame, read_rows
 
@@ -12,6 +15,8 @@ MIT, BSD, APACHE, MPL = (
     files("shoptrail.llm").joinpath("license_texts", f"{name}.txt").read_text()
     for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "MPL-2.0")
 )
+# Where Debian and its derivatives keep the published texts of long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -57,6 +62,30 @@ def test_variants_match_and_changed_terms_do_not(spark, capsys):
     assert_same(result.drop("canonical_sha256"), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_match_with_or_without_their_appendix(spark):
+    cases = []
+    for spdx_id in LONG_LICENSE_DIGESTS:
+        name = spdx_id.removesuffix(".0") if "GPL" in spdx_id else spdx_id
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        signed = text.replace("[yyyy] [name of copyright owner]", "2031 Ann Example")
+        restyled = textwrap.indent(signed.upper().replace("LICENSE", "LICENCE"), "// ")
+        cases += [(variant, [spdx_id]) for variant in (text, terms, restyled)]
+        cases.append((text.replace(" not ", " ", 1), []))
+    found = by_id(scan_licenses(documents(spark, enumerate(text for text, _ in cases))))
+    for number, (_, licenses) in enumerate(cases):
+        assert found[number]["is_license_text"] == bool(licenses)
+        assert set(licenses) <= set(found[number]["licenses"])
+
+
+def test_numbered_clauses_match_however_their_lines_are_wrapped(spark):
+    terms = "Use it (i) at home, (ii) at work or (3) at sea, but (a) with care."
+    known = frame(spark, [("A", terms)], "license string, text string")
+    docs = documents(spark, [(width, textwrap.fill(terms, width)) for width in range(8, 70)])
+    assert all(row["is_license_text"] for row in by_id(scan_licenses(docs, known)).values())
+
+
 def test_the_query_finds_every_notice_on_a_line_of_its_own(spark, data_dir):
     found = by_id(queries.document_licenses(spark, data_dir))
     for row in read_rows(data_dir, "documents"):
