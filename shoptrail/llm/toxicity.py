@@ -210,9 +210,17 @@ def _calibrated(model: ToxicityModel, margins: Sequence[tuple[int, int, int]]) -
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that matches lazily, whatever the dictionary's size.
+
+    Above 16 KB the level alone would choose a greedier strategy. Those pick their entropy tables by
+    rule of thumb, so that a single match can change a window's length by dozens of bytes.
+    """
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, dict_size=len(content), strategy=zstandard.STRATEGY_LAZY
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
 
 
 def _margin(
@@ -223,5 +231,8 @@ def _margin(
 ) -> int:
     step = max(1, window_words // 2)
     starts = range(0, max(1, len(codes) - window_words + step), step)
-    windows = (_PRIMER + codes[start : start + window_words].tobytes() for start in starts)
+    # A block is stored as it is unless a 64th of it can be saved, so the primer saves twice that.
+    # Otherwise the one match that tips a window over would be credited with all its savings.
+    primer = _PRIMER + bytes(codes[:window_words].nbytes // 32)
+    windows = (primer + codes[start : start + window_words].tobytes() for start in starts)
     return max(len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows)

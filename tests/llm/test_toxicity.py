@@ -6,7 +6,14 @@ import zlib
 import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from shoptrail.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
+from shoptrail.llm.words import folded_alphabet, split_words
 from tests.llm.corpus import by_id, documents, prose, text_of, with_clashes
 from tests.support import add_file, assert_same, frame, read_rows, rows_of
 
@@ -55,6 +62,23 @@ def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
     assert_same(scores.select("doc_id", "predicted"), [(1, 1), (2, 0)])
 
 
+@pytest.mark.parametrize("own_words", [100, Training().own_words])
+def test_one_word_saves_at_most_its_own_bytes_with_dictionaries_of_any_size(spark, own_words):
+    def coded(words):
+        return split_words([text_of(words)], folded_alphabet()).codes.tobytes()
+
+    common = [f"w{n}" for n in range(1024)]
+    insults, niceties = ([f"{kind}{n}" for n in range(own_words)] for kind in ("grub", "dear"))
+    model = ToxicityModel(coded(insults + common), coded(niceties + common), 128, 5)
+    chance, texts = random.Random(0), []
+    for known in list(range(127)) * 4:
+        unknown = [f"{chance.random()}"[2:] for _ in range(127 - known)]
+        words = chance.sample(common, known) + unknown
+        texts.append(text_of([chance.choice(insults)], chance.sample(words, len(words))))
+    scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), model))
+    assert 0 < max(row["margin"] for row in scores) <= 16
+
+
 def test_the_filter_keeps_clean_rows_as_they_are(spark, model):
     rows = [(None, "fine"), (1, None), (2, "fine"), (2, "fine")]
     kept = drop_toxic(documents(spark, [*rows, (None, "grub snarfle")]), model)
