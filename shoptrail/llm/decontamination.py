@@ -5,12 +5,16 @@ aligned with it, word by word, around those seeds (Smith and Waterman, 1981).
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
 chance. Counting the n-gram itself would instead hide the items that leaked most often.
+
+Any number of items may share a passage. Its seeds are joined to them as one bundle, and their
+alignments with a document reuse the matrix rows that they have in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +44,27 @@ _PRIOR_WORDS = 10_000
 # Codes are screened by a bitmap of 2 ** 26 bits, 8 MB, however large the benchmark is.
 _SCREEN_BITS = 26
 _ITEMS_PER_ROW = 256
+# Matrix rows are kept for this many passages, 8 MB for each. Older ones are computed again.
+_CACHED_PASSAGES = 4
+_CACHED_BYTES = 8 << 20
+_CACHE_ENTRY_BYTES = 400
 _PASSAGE_SCHEMA = pa.schema(
     (name, pa.int64()) for name in ("doc_id", "item", "item_words", "points", "start", "end")
 )
 
+RowScorer = Callable[[bytes, np.uint64], tuple[bytes, int, int]]
+# Gives the row scorer of a passage.
+Scorers = Callable[[bytes], RowScorer]
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a seed, and what as a leak."""
 
     seed_words: int = 3
-    # A seed has at most this chance to start at a given word, and occurs in at most this many
-    # items. An item with too few such n-grams is seeded by its rarest ones.
+    # A seed has at most this chance to start at a given word. An item with too few such n-grams is
+    # seeded by its rarest ones.
     seed_chance: float = 1e-6
-    seed_items: int = 50
     # A leak scores this share of a verbatim copy of the item, or as much as this many verbatim
     # words.
     similarity: float = 0.45
@@ -81,12 +92,7 @@ def leaked_passages(
 
     seeds = materialize(_rare_seeds(docs, texts, matching))
     hits = materialize(_screened_ngrams(docs, _screen(seeds, "seed"), matching.seed_words))
-    candidates = materialize(
-        spread_join(hits, seeds, "seed", "doc_id")
-        .groupBy("doc_id", "item")
-        .agg(F.collect_set("seed").alias("seeds"))
-        .where(F.size("seeds") >= _SEEDS_PER_CANDIDATE)
-    )
+    candidates = materialize(_candidates(hits, seeds))
 
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("item"))
     by_document = (
@@ -137,26 +143,66 @@ def drop_contaminated(
     return without_ids(docs, leaked_passages(docs, items, matching))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def align(
+    item: np.ndarray, passage: np.ndarray, scorers: Scorers | None = None
+) -> tuple[int, int, int]:
     """The best local alignment: its points, and the ``passage[first:stop]`` that it covers."""
-    points, item_stop, stop = _best_cell(item, passage)
-    _, _, length = _best_cell(item[:item_stop][::-1], passage[:stop][::-1])
+    scorers = scorers or _row_scorer
+    points, item_stop, stop = _best_cell(item, passage, scorers)
+    _, _, length = _best_cell(item[:item_stop][::-1], passage[:stop][::-1], scorers)
     return points, stop - length, stop
 
 
-def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score of the Smith-Waterman matrix, and its row and column. Keeps one row."""
-    gaps = np.arange(len(passage) + 1) * GAP
-    row = np.zeros(len(passage) + 1, np.int64)
+def _best_cell(item: np.ndarray, passage: np.ndarray, scorers: Scorers) -> tuple[int, int, int]:
+    """The highest score of the Smith-Waterman matrix, and its row and column."""
+    next_row = scorers(passage.astype(np.uint64).tobytes())
+    row = np.zeros(len(passage) + 1, np.int32).tobytes()
     best = (0, 0, 0)
-    for number, word in enumerate(item, 1):
-        row[1:] = np.maximum(row[:-1] + np.where(passage == word, MATCH, MISMATCH), row[1:] + GAP)
+    for number, word in enumerate(item.astype(np.uint64), 1):
+        row, points, column = next_row(row, word)
+        if points > best[0]:
+            best = (points, number, column)
+    return best
+
+
+def _row_scorer(passage: bytes) -> RowScorer:
+    """A function from a matrix row and a word to the next row, its highest score and its column.
+
+    A row depends on nothing else, so words that several items share are scored once for them.
+    """
+    words = np.frombuffer(passage, np.uint64)
+    gaps = np.arange(len(words) + 1, dtype=np.int32) * GAP
+
+    @lru_cache(_CACHED_BYTES // (gaps.nbytes + _CACHE_ENTRY_BYTES))
+    def next_row(above: bytes, word: np.uint64) -> tuple[bytes, int, int]:
+        row = np.frombuffer(above, np.int32).copy()
+        row[1:] = np.maximum(row[:-1] + np.where(words == word, MATCH, MISMATCH), row[1:] + GAP)
         # A running maximum carries scores along the row, at the price of one gap per step.
         row = np.maximum.accumulate(np.maximum(row, 0) - gaps) + gaps
         column = int(row.argmax())
-        if row[column] > best[0]:
-            best = (int(row[column]), number, column)
-    return best
+        return row.tobytes(), int(row[column]), column
+
+    return next_row
+
+
+def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(doc_id, item, seeds) wherever a document holds enough seeds of an item.
+
+    Seeds of the very same items form a bundle, named by those items' hashes. A document meets an
+    item once per bundle, not once per seed.
+    """
+    seeds = materialize(with_group_values(seeds, "seed", "item", F.bit_xor("item").alias("bundle")))
+    bundles = materialize(
+        spread_join(hits, seeds.select("seed", "bundle").distinct(), "seed", "doc_id")
+        .groupBy("doc_id", "bundle")
+        .agg(F.collect_set("seed").alias("seeds"))
+    )
+    return (
+        spread_join(bundles, seeds.drop("seed").distinct(), "bundle", "doc_id")
+        .groupBy("doc_id", "item")
+        .agg(F.flatten(F.collect_list("seeds")).alias("seeds"))
+        .where(F.size("seeds") >= _SEEDS_PER_CANDIDATE)
+    )
 
 
 def _rare_seeds(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
@@ -180,7 +226,7 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     corpus_words = (counts.agg(F.sum("count")).first()[0] or 0) + _PRIOR_WORDS
     log_share = F.log(F.coalesce("count", F.lit(1)) / corpus_words)
     own_words = Window.partitionBy("item").orderBy("pos").rowsBetween(0, matching.seed_words - 1)
-    chances = materialize(
+    chances = (
         spread_join(placed, counts, "word", "item", "left")
         .withColumn("chance", F.exp(F.sum(log_share).over(own_words)))
         .where("seed IS NOT NULL")
@@ -188,12 +234,10 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
         .agg(F.min("chance").alias("chance"))
     )
 
-    is_template = (F.count("*") > matching.seed_items).alias("is_template")
-    rarest_first = Window.partitionBy("item").orderBy("is_template", "chance", "seed")
-    is_rare = ~F.col("is_template") & (F.col("chance") <= matching.seed_chance)
+    rarest_first = Window.partitionBy("item").orderBy("chance", "seed")
+    is_rare = F.col("chance") <= matching.seed_chance
     return (
-        with_group_values(chances, "seed", "item", is_template)
-        .withColumn("rank", F.row_number().over(rarest_first))
+        chances.withColumn("rank", F.row_number().over(rarest_first))
         .where(is_rare | (F.col("rank") <= _LEAST_SEEDS_PER_ITEM))
         .select("item", "seed")
     )
@@ -252,33 +296,39 @@ def _passes(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
 def _aligned(candidates: DataFrame, matching: Matching) -> DataFrame:
     """Align each (doc_id, text) with its ``items``, and give the best passage for each item."""
 
-    def passages(row: dict, alphabet: np.ndarray) -> Iterator[dict]:
+    def passages(row: dict, alphabet: np.ndarray, scorers: Scorers) -> Iterator[dict]:
         words = split_words([row["text"].decode(errors="replace")], alphabet)
         own_ngrams = ngrams(words, matching.seed_words)[0].view(np.int64)
-        for item in row["items"]:
-            codes = split_words([item["text"]], alphabet).codes
-            best = _best_passage(codes, words, np.flatnonzero(np.isin(own_ngrams, item["seeds"])))
+        item_words = split_words([item["text"] for item in row["items"]], alphabet)
+        coded = zip(row["items"], np.split(item_words.codes, item_words.bounds[1:-1]))
+        # Items of one length reach equally far around shared seeds, and so reuse each other's rows.
+        for item, codes in sorted(coded, key=lambda pair: len(pair[1])):
+            places = np.flatnonzero(np.isin(own_ngrams, item["seeds"]))
+            best = _best_passage(codes, words, places, scorers)
             yield dict(zip(_PASSAGE_SCHEMA.names, (row["doc_id"], item["item"], len(codes), *best)))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = lru_cache(_CACHED_PASSAGES)(_row_scorer)
         for batch in batches:
             alphabet = folded_alphabet()
             rows = (row.as_py() for row in batch.to_struct_array())
-            found = [passage for row in rows for passage in passages(row, alphabet)]
+            found = [passage for row in rows for passage in passages(row, alphabet, scorers)]
             yield pa.RecordBatch.from_pylist(found, _PASSAGE_SCHEMA)
 
     rows = candidates.selectExpr("doc_id", "binary(text) AS text", "items")
     return rows.mapInArrow(apply, from_arrow_schema(_PASSAGE_SCHEMA))
 
 
-def _best_passage(item: np.ndarray, words: Words, seeds: np.ndarray) -> tuple[int, int, int]:
+def _best_passage(
+    item: np.ndarray, words: Words, seeds: np.ndarray, scorers: Scorers
+) -> tuple[int, int, int]:
     """(points, start, end) of the best alignment within two item lengths of a seed's place."""
     reach = 2 * len(item)
     best = (0, 0, 0)
     for near in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
         if len(near) >= _SEEDS_PER_CANDIDATE:
             origin = max(0, near[0] - reach)
-            points, first, stop = align(item, words.codes[origin : near[-1] + reach])
+            points, first, stop = align(item, words.codes[origin : near[-1] + reach], scorers)
             if points > best[0]:
                 best = (points, words.starts[origin + first], words.ends[origin + stop - 1])
     return best

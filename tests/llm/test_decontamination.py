@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm import queries
-from shoptrail.llm.decontamination import GAP, MATCH, MISMATCH, align, contamination
+from shoptrail.llm.decontamination import GAP, MATCH, MISMATCH, align, contamination, leaked_passages
 from tests.llm.corpus import by_id, documents, edited, prose, text_of, with_clashes
 from tests.support import assert_same, frame, read_rows, rows_of
 
@@ -66,6 +66,25 @@ def test_edited_copies_are_caught_and_lookalikes_are_not(spark):
     assert texts["verbatim"][found[0]["start"] : found[0]["end"]] == text_of(item)
 
 
+def test_a_passage_leaks_every_item_that_shares_it(spark):
+    passage, around = prose(1, 100), prose(2, 30)
+    questions = [prose(100 + n, 10) for n in range(300)]
+    items = [own[: n % 11] + passage + own[n % 11 :] for n, own in enumerate(questions)]
+    # The last text has no three words in a row of the first item's question, yet they add points.
+    texts = [around + passage, passage[40:55], passage + edited(questions[0], {0, 3, 6, 9})]
+    docs = documents(spark, enumerate(map(text_of, [*texts, passage[:8] + around])))
+    benchmark = frame(spark, list(enumerate(map(text_of, items))), ITEMS)
+    rows = rows_of(leaked_passages(docs, benchmark))
+
+    found = {(row["doc_id"], row["item_id"]): row for row in rows}
+    assert len(rows) == 900 and set(found) == set(np.ndindex(3, 300))
+    for doc, item in np.ndindex(3, 11):
+        points = literal_points(items[item], texts[doc])
+        assert found[doc, item]["similarity"] == points / MATCH / 110
+    assert found[2, 0]["similarity"] > found[2, 11]["similarity"]
+    assert text_of(texts[0])[found[0, 299]["start"] : found[0, 299]["end"]] == text_of(passage)
+
+
 def test_the_query_finds_the_documents_that_hold_an_item(spark, data_dir):
     items = [" ".join(row["text"].split()) for row in read_rows(data_dir, "benchmark")]
     docs = {
