@@ -38,7 +38,6 @@ from shoptrail.storage.scratch import materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _SEEDS_PER_CANDIDATE = 2
-_LEAST_SEEDS_PER_ITEM = 4
 # Added to the corpus size, so that no word of a tiny corpus counts as frequent.
 _PRIOR_WORDS = 10_000
 # Codes are screened by a bitmap of 2 ** 26 bits, 8 MB, however large the benchmark is.
@@ -62,8 +61,8 @@ class Matching:
     """What counts as a seed, and what as a leak."""
 
     seed_words: int = 3
-    # A seed has at most this chance to start at a given word. An item with too few such n-grams is
-    # seeded by its rarest ones.
+    # A seed has at most this chance to start at a given word. A stretch of an item with too few
+    # such n-grams is seeded by all that it has.
     seed_chance: float = 1e-6
     # A leak scores this share of a verbatim copy of the item, or as much as this many verbatim
     # words.
@@ -90,7 +89,7 @@ def leaked_passages(
     items = materialize(items.where("text != ''").distinct())
     texts = items.select("item", "text").distinct()
 
-    seeds = materialize(_rare_seeds(docs, texts, matching))
+    seeds = materialize(_seeds(docs, texts, matching))
     hits = materialize(_screened_ngrams(docs, _screen(seeds, "seed"), matching.seed_words))
     candidates = materialize(_candidates(hits, seeds))
 
@@ -189,9 +188,10 @@ def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """(doc_id, item, seeds) wherever a document holds enough seeds of an item.
 
     Seeds of the very same items form a bundle, named by those items' hashes. A document meets an
-    item once per bundle, not once per seed.
+    item once per bundle, not once per seed. A seed that an item repeats is enough by itself.
     """
-    seeds = materialize(with_group_values(seeds, "seed", "item", F.bit_xor("item").alias("bundle")))
+    bundle = F.bit_xor(F.xxhash64("item", "repeats")).alias("bundle")
+    seeds = materialize(with_group_values(seeds, "seed", "item", bundle))
     bundles = materialize(
         spread_join(hits, seeds.select("seed", "bundle").distinct(), "seed", "doc_id")
         .groupBy("doc_id", "bundle")
@@ -200,13 +200,14 @@ def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     return (
         spread_join(bundles, seeds.drop("seed").distinct(), "bundle", "doc_id")
         .groupBy("doc_id", "item")
-        .agg(F.flatten(F.collect_list("seeds")).alias("seeds"))
-        .where(F.size("seeds") >= _SEEDS_PER_CANDIDATE)
+        .agg(F.flatten(F.collect_list("seeds")).alias("seeds"), F.max("repeats").alias("repeats"))
+        .where((F.size("seeds") >= _SEEDS_PER_CANDIDATE) | F.col("repeats"))
+        .drop("repeats")
     )
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """(item, seed) for the rare n-grams of every item."""
+def _seeds(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """(item, seed, repeats) for every item's seeds, and whether it has them more than once."""
 
     def make_function() -> TextFunction:
         alphabet = folded_alphabet()
@@ -226,20 +227,42 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     corpus_words = (counts.agg(F.sum("count")).first()[0] or 0) + _PRIOR_WORDS
     log_share = F.log(F.coalesce("count", F.lit(1)) / corpus_words)
     own_words = Window.partitionBy("item").orderBy("pos").rowsBetween(0, matching.seed_words - 1)
-    chances = (
+    rated = (
         spread_join(placed, counts, "word", "item", "left")
-        .withColumn("chance", F.exp(F.sum(log_share).over(own_words)))
+        .withColumn("is_rare", F.exp(F.sum(log_share).over(own_words)) <= matching.seed_chance)
+        .withColumn("item_words", F.count("*").over(Window.partitionBy("item")))
         .where("seed IS NOT NULL")
+    )
+    return (
+        _with_sparse_stretches(rated, matching)
+        .where("is_rare OR in_sparse_stretch")
         .groupBy("item", "seed")
-        .agg(F.min("chance").alias("chance"))
+        .agg((F.count("*") > 1).alias("repeats"))
     )
 
-    rarest_first = Window.partitionBy("item").orderBy("chance", "seed")
-    is_rare = F.col("chance") <= matching.seed_chance
+
+def _with_sparse_stretches(rated: DataFrame, matching: Matching) -> DataFrame:
+    """Add ``in_sparse_stretch`` to the n-grams (item, item_words, pos, seed, is_rare).
+
+    A stretch starts at any word, and is as long as the item's shortest leak. It is sparse if one
+    edit could leave it too few rare n-grams for a candidate.
+    """
+    share = F.floor(F.col("item_words") * matching.similarity)
+    least = F.lit(max(matching.least_words, matching.seed_words))
+    words = F.greatest(F.least(share, F.lit(matching.certain_words)), least).cast("int")
+    span = words - matching.seed_words + 1
+
+    in_order = Window.partitionBy("item").orderBy("pos")
+    ahead = in_order.rowsBetween(0, max(matching.certain_words, matching.least_words))
+    behind = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    rare = F.filter(F.slice("ahead", 1, span), lambda ngram: ngram["is_rare"])["seed"]
+    too_few = F.size(F.array_distinct(rare)) < _SEEDS_PER_CANDIDATE + matching.seed_words
+    fits = F.col("pos") + words <= F.col("item_words")
     return (
-        chances.withColumn("rank", F.row_number().over(rarest_first))
-        .where(is_rare | (F.col("rank") <= _LEAST_SEEDS_PER_ITEM))
-        .select("item", "seed")
+        rated.withColumn("ahead", F.collect_list(F.struct("seed", "is_rare")).over(ahead))
+        .withColumn("sparse_until", F.when(fits & too_few, F.col("pos") + span).otherwise(0))
+        .withColumn("in_sparse_stretch", F.col("pos") < F.max("sparse_until").over(behind))
+        .drop("ahead", "sparse_until")
     )
 
 

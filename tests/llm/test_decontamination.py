@@ -85,6 +85,24 @@ def test_a_passage_leaks_every_item_that_shares_it(spark):
     assert text_of(texts[0])[found[0, 299]["start"] : found[0, 299]["end"]] == text_of(passage)
 
 
+def test_frequent_words_leak_anywhere_in_an_item(spark):
+    def frequent(seed, count):
+        return [f"f{n}" for n in np.random.default_rng(seed).integers(20, size=count)]
+
+    long_item, short_item, one_word = frequent(1, 80), frequent(2, 8), ["f0"] * 15
+    items = [long_item, short_item, prose(3, 40) + frequent(4, 40), one_word]
+    leaks = [(0, long_item[start : start + 13]) for start in range(68)]
+    leaks += [(1, edited(short_item, {place})) for place in range(8)]
+    leaks += [(2, items[2][60:73]), (3, one_word)]
+    texts = [words for _, words in leaks] + [frequent(n, 30) for n in range(10, 310)]
+    docs = documents(spark, enumerate(map(text_of, texts)))
+    benchmark = frame(spark, list(enumerate(map(text_of, items))), ITEMS)
+
+    found = {(row["doc_id"], row["item_id"]) for row in rows_of(leaked_passages(docs, benchmark))}
+    assert len(found) == len(leaks)
+    assert found == {(doc, item) for doc, (item, _) in enumerate(leaks)}
+
+
 def test_the_query_finds_the_documents_that_hold_an_item(spark, data_dir):
     items = [" ".join(row["text"].split()) for row in read_rows(data_dir, "benchmark")]
     docs = {
