@@ -32,6 +32,8 @@ _ENDED_BY = {
 }
 # Python refuses numbers of thousands of digits, and eight are already beyond any character.
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+# What follows "<!--": all endings that browsers know, and "-- >", which older pages use.
+_COMMENT_REST = re.compile(r"-?>|.*?--(?:!|\s*)>", re.DOTALL)
 
 
 @dataclass(eq=False, slots=True)
@@ -100,6 +102,11 @@ class _TreeBuilder(HTMLParser):
         self.runs[-1].append(Text(self._current, data))
         self._after_line_break &= data.isspace()
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Like a browser, also end a comment at ``<!-->``, ``<!--->`` and ``--!>``."""
+        rest = _COMMENT_REST.match(self.rawdata, i + len("<!--"))
+        return rest.end() if rest else -1
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Like a browser, skip ``<![...>`` as a comment whatever it holds."""
         return self.parse_bogus_comment(i, report)

@@ -75,6 +75,15 @@ def test_deep_and_long_pages():
     assert main_text(f"<p>{ONE}" * 20_000) == "\n\n".join([ONE] * 20_000)
 
 
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- x --!>", "<!--!> x ---!>"])
+@pytest.mark.parametrize("later", ["", "<!-- y -->"])
+def test_oddly_ended_comments_keep_the_rest_of_the_page(comment, later):
+    # The malformed comments are made up for the test.
+    page = f"<p>{ONE} {comment} {TWO}</p>{later}<p>{THREE}</p>"
+    assert main_text(page) == f"{ONE} {TWO}\n\n{THREE}"
+    assert main_text(comment * 100_000 + ONE) == ONE
+
+
 def test_endless_tags_comments_and_numbers():
     assert main_text("text" + "<a " * 100_000) == main_text("text" + "<!-- " * 100_000) == "text"
     assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000}; a &amp") == "A \ufffd a &"
