@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,15 @@ from shoptrail.functions import pages
 from shoptrail.functions.defaults import with_defaults
 from shoptrail.operators.copies import fold_copies, unfold_copies
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.hourly import TASK, HourlyTasks
+from shoptrail.operators.lookup import screened
 from shoptrail.operators.skew import (
     HotKeys,
     Lookup,
     heaviest_keys,
     join_one_per_key,
+    left_join,
+    rows_per_task,
     salted_left_join,
     sample_fraction,
     size_sample,
@@ -32,6 +37,8 @@ from shoptrail.schemas import (
     Feed,
     RawTables,
 )
+from shoptrail.session import run_together
+from shoptrail.storage.scratch import materialize
 
 
 class HotIds(NamedTuple):
@@ -84,13 +91,19 @@ def core_events(
     *,
     as_loaded: bool = False,
     sides: Sequence[Feed] = SIDE_FEEDS,
+    by_hour: bool = False,
 ) -> DataFrame:
     """Join every browser row to all its matches in the side feeds.
 
     An event without a match keeps defaults, and one with several is repeated for each. With
     ``as_loaded``, an event sees only side rows of its own or an earlier batch hour, which is what
-    an hourly load finds in the raw tables when the event arrives.
+    an hourly load finds in the raw tables when the event arrives. With ``by_hour``, the rows come
+    grouped by batch hour, ready to be stored.
     """
+    columns = [*BROWSER.columns, *(name for feed in sides for name in feed.attributes), BATCH_HOUR]
+    if by_hour and _suits_hourly_join(raw, hot):
+        return with_defaults(_join_by_hour(raw, sides, as_loaded), columns)
+
     hot = hot or find_hot_ids(raw, fan_out=GEO in sides or DEVICE in sides)
     events, spread_by = _browser_rows(raw, hot)
     if LOCATION in sides:
@@ -101,8 +114,8 @@ def core_events(
         if feed is not LOCATION
     ]
     events = salted_left_join(events, per_session, hot.sessions, spread_by)
-    attributes = [name for feed in sides for name in feed.attributes]
-    return with_defaults(events, [*BROWSER.columns, *attributes, BATCH_HOUR])
+    events = with_defaults(events, columns)
+    return events.hint("rebalance", BATCH_HOUR) if by_hour else events
 
 
 def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
@@ -139,6 +152,52 @@ def compact_core(raw: RawTables, hot: HotIds | None = None) -> DataFrame:
     return with_defaults(repeated, [*BROWSER.columns, *LOCATION.attributes, *device_columns])
 
 
+def _suits_hourly_join(raw: RawTables, hot: HotIds | None) -> bool:
+    """Its passes over the keys do not pay for a few rows, and it cannot split a hot event id."""
+    if raw.browser.count() <= 2 * rows_per_task(raw.browser.sparkSession):
+        return False
+    hot = hot or find_hot_ids(raw)
+    return not hot.pages and not any(hot.events.values)
+
+
+def _join_by_hour(raw: RawTables, sides: Sequence[Feed], as_loaded: bool) -> DataFrame:
+    """Make all joins in the task that holds the event's batch hour, so that it moves only once."""
+    spark = raw.browser.sparkSession
+    events = with_defaults(raw.browser, [*BROWSER.columns, BATCH_HOUR])
+
+    def prepared(feed: Feed) -> DataFrame:
+        rows = side_rows(raw.of(feed), feed)
+        return rows if feed is LOCATION else materialize(rows)
+
+    found = dict(zip(sides, run_together(spark, [partial(prepared, feed) for feed in sides])))
+    per_session = [rows for feed, rows in found.items() if feed is not LOCATION]
+    tasks = HourlyTasks.of(_joined_sizes(events, per_session))
+    spread = F.expr("if(event_id != '', hash(event_id), hash(click_id, event_timestamp))")
+    events = tasks.assign(events, spread)
+
+    def supplied(feed: Feed) -> Lookup:
+        wanted = events.where(F.col(feed.key) != "").select(feed.key, TASK)
+        wanted = wanted if feed is LOCATION else wanted.distinct()
+        return _lookup(tasks.supply(found[feed], feed.key, wanted).hint("merge"), feed, as_loaded)
+
+    joined = tasks.send(events)
+    for feed, lookup in zip(sides, run_together(spark, [partial(supplied, f) for f in sides])):
+        joined = left_join(joined, [lookup], [feed.key, TASK])
+    return joined
+
+
+def _joined_sizes(events: DataFrame, per_session: Sequence[DataFrame]) -> DataFrame:
+    """Per session and batch hour, the ``size`` in rows once these side rows repeat its events."""
+    session = F.xxhash64("click_id").alias("session")
+    sizes = events.groupBy(session, BATCH_HOUR).agg(F.count("*").alias("size"))
+    for rows in per_session:
+        several = rows.groupBy(session).count().where("count > 1")
+        sizes = sizes.join(several, "session", "left").selectExpr(
+            "session", BATCH_HOUR, "size * coalesce(count, 1) AS size"
+        )
+    return sizes
+
+
 def _with_fan_out(sizes: DataFrame, raw: RawTables) -> DataFrame:
     """Multiply the sampled size of each session by its combinations of geo and device rows."""
     different = union_all(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import pages
+from shoptrail.operators.lookup import screened
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.skew import HotKeys, find_hot_keys, semi_join
 from shoptrail.schemas import CORE_COLUMNS, ITEM_ATTRIBUTES, PURCHASE_COLUMNS
@@ -52,6 +53,14 @@ def converted_sessions(core: DataFrame) -> DataFrame:
     return core.where(pages.converts()).select("click_id").distinct()
 
 
+def possible_buyers(core: DataFrame) -> DataFrame:
+    """All rows of converted sessions and perhaps of a few others, picked without a shuffle.
+
+    No other session can buy. Core is read twice, so this is for a stored one.
+    """
+    return screened(core, core.where(pages.converts()).select("click_id"))
+
+
 def converted_session_events(core: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """What the rule looks at: the events of converted sessions, with the columns it needs."""
     if hot is None:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.defaults import with_defaults
 from shoptrail.functions.pages import fold_case
 from shoptrail.functions.time import utc
 from shoptrail.jobs.repair import repair_warehouse
@@ -35,16 +36,20 @@ def erase_inactive_users(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
             warehouse.raw(feed).recover()
         erased = materialize(_inactive_sightings(warehouse.raw(DEVICE).read(), cutoff))
         sessions = erased.select("click_id").where("click_id != ''")
-        events = matching(warehouse.raw(BROWSER).read(), sessions).select("event_id")
+        browser = warehouse.raw(BROWSER).read()
+        events = matching(browser, sessions).select("event_id")
+        events = materialize(events.where("event_id != ''").distinct())
+        # After hourly loads or a stopped run, any session may be out of line.
+        affected = _affected_sessions(browser, sessions, events) if warehouse.is_in_line() else None
         # Each table loses its rows before the one that they were found from, so a stopped run
         # finds the rest when it is run again.
-        warehouse.raw(LOCATION).delete(materialize(events.where("event_id != ''").distinct()))
+        warehouse.raw(LOCATION).delete(events)
         deletions = [partial(warehouse.raw(feed).delete, sessions) for feed in (BROWSER, GEO)]
         run_together(warehouse.spark, deletions)
         warehouse.raw(DEVICE).delete(sessions)
         warehouse.raw(DEVICE).delete(erased.select(_USER))
 
-        repair_warehouse(warehouse)
+        repair_warehouse(warehouse, affected)
         copies = [partial(summaries.distinct_rows, warehouse, feed) for feed in (DEVICE, GEO)]
         run_together(warehouse.spark, [*copies, partial(summaries.session_hours, warehouse)])
     return before.join(_row_counts(warehouse, "rows_after"), "table_name")
@@ -62,6 +67,12 @@ def _inactive_sightings(device: DataFrame, cutoff: datetime) -> DataFrame:
     return sightings.join(active, "user", "left_anti").select(_USER, "click_id")
 
 
+def _affected_sessions(browser: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The erased sessions, and those that lose a page because they share an event id with one."""
+    sharing = with_defaults(matching(browser, events), ["click_id"])
+    return materialize(sessions.union(sharing).distinct())
+
+
 def _row_counts(warehouse: Warehouse, column: str) -> DataFrame:
     tables = {
         **{feed.table_name: warehouse.raw(feed) for feed in FEEDS},

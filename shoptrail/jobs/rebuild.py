@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from shoptrail.analytics import estimates, funnel
-from shoptrail.analytics.core import compact_core, core_events, find_hot_ids
-from shoptrail.schemas import RawTables
+from shoptrail.analytics.core import core_events
+from shoptrail.schemas import Feed, RawTables
 from shoptrail.session import run_together
+from shoptrail.storage.scratch import scratch_scope
+from shoptrail.storage.table import BY_BATCH_HOUR
 from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming import first_purchases
 from shoptrail.streaming.marts import refresh_counts
@@ -15,8 +19,11 @@ from shoptrail.streaming.marts import refresh_counts
 
 def store_raw(warehouse: Warehouse, raw: RawTables) -> None:
     """Make the warehouse's raw tables copies of the given ones."""
-    copies = [partial(warehouse.raw(feed).overwrite, rows) for feed, rows in raw.by_feed()]
-    run_together(warehouse.spark, copies)
+
+    def store(feed: Feed, rows: DataFrame) -> None:
+        warehouse.raw(feed).overwrite(rows, grouped=BY_BATCH_HOUR.is_grouped(rows))
+
+    run_together(warehouse.spark, [partial(store, feed, rows) for feed, rows in raw.by_feed()])
 
 
 def bootstrap(warehouse: Warehouse, raw: RawTables, *, all_marts: bool = False) -> None:
@@ -24,19 +31,9 @@ def bootstrap(warehouse: Warehouse, raw: RawTables, *, all_marts: bool = False)
 
     The other marts are built on request, or if the warehouse had them before.
     """
-    hot = find_hot_ids(raw, fan_out=True)
-
-    def store_purchases() -> None:
-        warehouse.purchases.overwrite(funnel.purchases(compact_core(raw, hot), hot.sessions))
-
-    run_together(
-        warehouse.spark,
-        [
-            lambda: store_raw(warehouse, raw),
-            lambda: warehouse.core.overwrite(core_events(raw, hot)),
-            store_purchases,
-        ],
-    )
+    stores = [partial(store, warehouse, raw) for store in (store_raw, _store_core_and_purchases)]
+    run_together(warehouse.spark, stores)
+    warehouse.mark_in_line()
     if all_marts or first_purchases.are_kept(warehouse):
         derive_marts(warehouse)
 
@@ -45,8 +42,8 @@ def rebuild(warehouse: Warehouse) -> None:
     """Recompute core and all batch marts from the warehouse's raw tables."""
     raw = warehouse.read_raw()
     warehouse.session_sketches.overwrite(estimates.hourly_session_sketches(raw.browser))
-    warehouse.core.overwrite(core_events(raw))
-    warehouse.purchases.overwrite(funnel.purchases(warehouse.core.read()))
+    _store_core_and_purchases(warehouse, raw)
+    warehouse.mark_in_line()
     derive_marts(warehouse)
 
 
@@ -54,3 +51,11 @@ def derive_marts(warehouse: Warehouse) -> None:
     """Bring the other marts in line once the purchases equal a fresh computation from core."""
     firsts = partial(first_purchases.build, warehouse, warehouse.purchases.read())
     run_together(warehouse.spark, [firsts, partial(refresh_counts, warehouse)])
+
+
+def _store_core_and_purchases(warehouse: Warehouse, raw: RawTables) -> None:
+    """The feeds are joined once, and the purchases are read off the stored result."""
+    with scratch_scope(warehouse.spark):
+        warehouse.core.overwrite(core_events(raw, by_hour=True), grouped=True)
+        buyers = funnel.possible_buyers(warehouse.core.read())
+        warehouse.purchases.overwrite(funnel.purchases(buyers))

@@ -11,19 +11,36 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
 from shoptrail.analytics.core import core_events
+from shoptrail.functions.defaults import with_defaults
 from shoptrail.functions.fingerprint import FINGERPRINT, fingerprint
 from shoptrail.jobs.rebuild import derive_marts
 from shoptrail.operators.frames import union_all
-from shoptrail.schemas import BATCH_HOUR, PURCHASE_KEY
-from shoptrail.storage.scratch import materialize
+from shoptrail.operators.lookup import matching, screened
+from shoptrail.schemas import BATCH_HOUR, PURCHASE_KEY, SIDE_FEEDS, RawTables
+from shoptrail.storage.scratch import materialize, new_folder, scratch_scope
 from shoptrail.storage.table import BY_BATCH_HOUR, Table
 from shoptrail.storage.warehouse import Warehouse
 
 
-def repair_warehouse(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Bring core and all marts in line with the raw tables, and report on core and purchases."""
-    core_report = repair_core(warehouse.core, core_events(warehouse.read_raw()))
-    purchase_report = repair_purchases(warehouse.purchases, funnel.purchases(warehouse.core.read()))
+def repair_warehouse(
+    warehouse: Warehouse, sessions: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Bring core and all marts in line with the raw tables, and report on core and purchases.
+
+    If only some ``sessions`` can be out of line, the others are not joined and judged again.
+    """
+    raw, core, mart = warehouse.read_raw(), warehouse.core, warehouse.purchases
+    if sessions is None:
+        core_report = repair_core(core, core_events(raw, by_hour=True))
+        bought = funnel.purchases(funnel.possible_buyers(core.read()))
+    else:
+        core.recover()
+        mart.recover()
+        fresh = materialize(core_events(_rows_of(raw, sessions)))
+        core_report = repair_core(core, core.replaced(core.read(), sessions, fresh))
+        bought = mart.replaced(mart.read(), sessions, funnel.purchases(fresh))
+    purchase_report = repair_purchases(mart, bought)
+    warehouse.mark_in_line()
     derive_marts(warehouse)
     return core_report, purchase_report
 
@@ -31,11 +48,14 @@ def repair_warehouse(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def repair_core(core: Table, wanted: DataFrame) -> DataFrame:
     """Rewrite the batch hours of core that differ from ``wanted``, and report on each of them."""
     core.recover()
-    report = materialize(_differences(core.read(), wanted, [BATCH_HOUR]))
-    changed = BY_BATCH_HOUR.values_in(report)
-    if changed:
-        emptied = BY_BATCH_HOUR.values_in(report.where("rows_after = 0"))
-        core.overwrite_partitions(wanted.where(BY_BATCH_HOUR.is_among(changed)), emptied)
+    report_path = new_folder(core.spark, "report")
+    with scratch_scope(core.spark):
+        wanted = materialize(wanted)
+        report = materialize(_differences(core.read(), wanted, [BATCH_HOUR]), report_path)
+        changed = BY_BATCH_HOUR.values_in(report)
+        if changed:
+            emptied = BY_BATCH_HOUR.values_in(report.where("rows_after = 0"))
+            core.overwrite_partitions(wanted.where(BY_BATCH_HOUR.is_among(changed)), emptied)
     return report
 
 
@@ -54,6 +74,13 @@ def repair_purchases(mart: Table, wanted: DataFrame) -> DataFrame:
     return changes.select(*key, action.alias("action"), "rows_before", "rows_after")
 
 
+def _rows_of(raw: RawTables, sessions: DataFrame) -> RawTables:
+    """The browser rows of some sessions, and at least the side rows that they match."""
+    browser = materialize(matching(with_defaults(raw.browser, raw.browser.columns), sessions))
+    sides = {feed.kind: screened(raw.of(feed), browser.select(feed.key)) for feed in SIDE_FEEDS}
+    return RawTables(browser, **sides)
+
+
 def _differences(stored: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
     """Row counts of the groups in which the two differ. All columns count, and so do copies."""
     identity = [*by, *fingerprint(stored.columns)]

@@ -12,7 +12,12 @@ _BITS_PER_KEY = 4
 
 
 def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match ``keys`` on its columns, and perhaps a few others.
+    """All rows that match ``keys`` on its columns, and perhaps a few others."""
+    return sifted(rows, keys)[0]
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match ``keys`` on its columns, and those that certainly do not.
 
     The keys make a Bloom filter, which is broadcast as a table of its non-empty words.
     """
@@ -25,7 +30,10 @@ def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = typed.select(hashed).groupBy(F.expr(word).alias("_word"))
     words = words.agg(F.expr(f"bit_or({bits})").alias("_bits"))
     passes = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
-    return rows.select("*", hashed).join(F.broadcast(words), passes, "left_semi").drop("_hash")
+    return tuple(
+        rows.select("*", hashed).join(F.broadcast(words), passes, how).drop("_hash")
+        for how in ("left_semi", "left_anti")
+    )
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

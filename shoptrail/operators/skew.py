@@ -54,9 +54,14 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     return heaviest_keys(sizes, {"": column})[""]
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task handles with ease. No smaller key is hot."""
+    return int(spark.conf.get(HOT_KEY_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
+
+
 def sample_fraction(spark: SparkSession) -> float:
     """A share of the rows that is enough to tell hot keys by."""
-    return min(1.0, _SAMPLES_PER_HOT_KEY / _least_hot_rows(spark))
+    return min(1.0, _SAMPLES_PER_HOT_KEY / rows_per_task(spark))
 
 
 def size_sample(rows: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def heaviest_keys(sizes: DataFrame, columns: Mapping[str, str]) -> dict[str, Hot
     """
     spark = sizes.sparkSession
     is_configured = spark.conf.get(HOT_KEY_SETTING, None) is not None
-    least, tasks = _least_hot_rows(spark), shuffle_tasks(spark)
+    least, tasks = rows_per_task(spark), shuffle_tasks(spark)
     heavy = (
         sizes.groupingSets([("search", "key"), ("search",)], "search", "key")
         .agg(F.sum("size").alias("size"), F.grouping("key").alias("is_total"))
@@ -128,7 +133,7 @@ def salted_left_join(
     A retried task deals the same way, which a random salt would not.
     """
     if not hot or not lookups:
-        return _left_join(rows, lookups, [hot.column])
+        return left_join(rows, lookups, [hot.column])
 
     ordinary_rows, hot_rows = hot.split(rows)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(hot.salts - 1)))
@@ -141,8 +146,8 @@ def salted_left_join(
     salted = hot_rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(hot.salts)))
     # Left to itself, Spark would merge these partitions again whenever they compress well.
     salted = salted.repartition(hot.slices, hot.column, _SALT)
-    return _left_join(ordinary_rows, ordinary_lookups, [hot.column]).unionByName(
-        _left_join(salted, hot_lookups, [hot.column, _SALT]).drop(_SALT)
+    return left_join(ordinary_rows, ordinary_lookups, [hot.column]).unionByName(
+        left_join(salted, hot_lookups, [hot.column, _SALT]).drop(_SALT)
     )
 
 
@@ -154,7 +159,7 @@ def join_one_per_key(rows: DataFrame, sides: Sequence[DataFrame], hot: HotKeys)
     """
 
     def joined(left: DataFrame, rights: Iterable[DataFrame]) -> DataFrame:
-        return _left_join(left, [Lookup(right) for right in rights], [hot.column])
+        return left_join(left, [Lookup(right) for right in rights], [hot.column])
 
     if not hot:
         return joined(rows, sides)
@@ -164,11 +169,8 @@ def join_one_per_key(rows: DataFrame, sides: Sequence[DataFrame], hot: HotKeys)
     return joined(ordinary_rows, ordinary_sides).unionByName(unshuffled)
 
 
-def _least_hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
-
-
-def _left_join(rows: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str]) -> DataFrame:
+def left_join(rows: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to each lookup on ``keys``, with no care for hot ones."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
     for lookup in lookups:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # By default a stream would skip any new file that is a week older than the newest one.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# Most stored bytes are ids in hexadecimal, which the default codec cannot shorten.
+COMPRESSION = "zstd"
 # What reading raises for a file whose writer was stopped halfway.
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.storage.files import own_folder, unused_path
+from shoptrail.storage.files import COMPRESSION, own_folder, unused_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,15 +26,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return unused_path(_scope.get() or _shared_root(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back.
 
     This cuts the lineage like ``checkpoint()``, but later steps can still prune columns, and Spark
-    knows the true size when it chooses how to join them.
+    knows the true size when it chooses how to join them. A ``path`` that ``new_folder`` gave
+    outside the current scope lets the rows outlive that scope.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    path = path or new_folder(spark, "rows")
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

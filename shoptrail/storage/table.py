@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.time import epoch
-from shoptrail.operators.lookup import matching
+from shoptrail.operators.lookup import matching, sifted
 from shoptrail.schemas import BATCH_HOUR
-from shoptrail.session import scoped_settings, task_slots
-from shoptrail.storage.files import FILE_STREAM_OPTIONS, Folder, own_folder
+from shoptrail.session import scoped_settings, shuffle_tasks, task_slots
+from shoptrail.storage.files import COMPRESSION, FILE_STREAM_OPTIONS, Folder, own_folder
 from shoptrail.storage.journal import Journal, Rewrite
 
 LOAD_ID = "load_id"
 
+# Rows are written where they are if that makes at most this many files per partition and task.
+_FILES_IN_PLACE = 3
+
 
 def new_load_id() -> str:
     return uuid4().hex
@@ -62,6 +65,13 @@ class Partitioning:
         distinct = rows.select(self.value()).distinct()
         return {text for (text,) in distinct.selectExpr(f"string({self.column})").collect()}
 
+    def is_grouped(self, rows: DataFrame) -> bool:
+        """Whether writing the rows without a shuffle makes few files. This reads one column."""
+        with scoped_settings(rows.sparkSession, _short_splits(rows.sparkSession)):
+            files = rows.select(self.value(), F.spark_partition_id().alias("task")).distinct()
+            fewest = F.count_distinct(self.column) + F.zeroifnull(F.max("task"))
+            return files.agg(F.count("*") <= _FILES_IN_PLACE * fewest).first()[0]
+
 
 BY_BATCH_HOUR = Partitioning(BATCH_HOUR, "timestamp_ntz", BATCH_HOUR)
 
@@ -75,8 +85,16 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
 
 
+def _short_splits(spark: SparkSession) -> dict[str, str]:
+    """Read files in as many parts as a shuffle has, so that a task can sort its part in memory."""
+    return {"spark.sql.files.minPartitionNum": str(shuffle_tasks(spark))}
+
+
 class Table:
-    """A stored table with a fixed schema. One that was never written reads as empty."""
+    """A stored table with a fixed schema. One that was never written reads as empty.
+
+    Rows are shuffled by partition before a write, unless they are said to be ``grouped`` already.
+    """
 
     def __init__(
         self,
@@ -122,6 +140,17 @@ class Table:
         partitions = self._partitions_with(keys) if self.partitioning else None
         return matching(self.scan(partitions), keys).select(*self.columns)
 
+    def replaced(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """``stored`` with ``rows`` in place of those that match ``keys``. Nothing is written.
+
+        Tables by batch hour are the large ones, so their other rows bypass the join.
+        """
+        if self.partitioning != BY_BATCH_HOUR:
+            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+        doubtful, untouched = sifted(stored, keys)
+        rest = doubtful.join(keys, keys.columns, "left_anti").unionByName(rows)
+        return untouched.unionByName(rest.hint("rebalance", BATCH_HOUR))
+
     def partition_versions(self) -> dict[str, str]:
         """For each partition, a digest of its files' names, which changes with every write."""
         digests = defaultdict(sha256)
@@ -138,17 +167,17 @@ class Table:
         with scoped_settings(self.spark, listing_settings(self.spark)):
             return reader.option("ignoreMissingFiles", True).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, grouped: bool = False) -> None:
         """Replace the whole table by rows that do not come from it."""
         self.recover()
-        self._writer(self._stamped(rows, new_load_id()), "static").parquet(self.path)
+        self._write(self._stamped(rows, new_load_id()), "static", grouped)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None, *, grouped: bool = False) -> None:
         """Add rows. Appending again under the same ``load_id`` replaces the earlier attempt."""
         self.recover()
         stamped = self._stamped(rows, load_id or new_load_id())
         if load_id is None or self._journal.begin_append(load_id):
-            self._writer(stamped).parquet(self.path)
+            self._write(stamped, None, grouped)
         else:
             self._replace_matches(stamped, stamped.select(LOAD_ID).distinct(), load_id)
 
@@ -182,7 +211,8 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and clear the ``emptied`` ones.
 
-        The rows must not come from the table. After an interruption, simply do it again.
+        The rows must not come from the table, and are read twice. After an interruption, simply
+        do it again.
         """
         self.recover()
         self._write_partitions(self._stamped(rows, new_load_id()), emptied)
@@ -214,8 +244,7 @@ class Table:
         if self.partitioning and self.exists():
             found = self._partitions_with(keys) if found is None else found
             touched = found | self.partitioning.values_in(stamped)
-        kept = self.scan(touched).join(keys, keys.columns, "left_anti")
-        self._rewrite(kept.unionByName(stamped), touched or set(), load_id)
+        self._rewrite(self.replaced(self.scan(touched), keys, stamped), touched or set(), load_id)
 
     def _partitions_with(self, keys: DataFrame) -> set[str]:
         """The partitions that may hold the keys, from the keys or else from a narrow scan."""
@@ -228,14 +257,15 @@ class Table:
     def _rewrite(self, stamped: DataFrame, partitions: set[str], load_id: str) -> None:
         """Make ``stamped`` the content of its own partitions and of the named ones."""
         with own_folder(self.spark, self._journal.path, "staged", keep_on_error=True) as staged:
-            stamped.write.parquet(staged)
+            stamped.write.parquet(staged, compression=COMPRESSION)
             if partitions:
                 partitions = partitions - self.partitioning.values_in(self._read_staged(staged))
             self._journal.announce(Rewrite(load_id, staged, emptied=sorted(partitions)))
             self.recover()
 
     def _write_partitions(self, stamped: DataFrame, emptied: Iterable[object]) -> None:
-        self._writer(stamped, "dynamic").parquet(self.path)
+        grouped = self.partitioning == BY_BATCH_HOUR and BY_BATCH_HOUR.is_grouped(stamped)
+        self._write(stamped, "dynamic", grouped)
         for value in emptied:
             self.clear_partition(value)
 
@@ -252,10 +282,14 @@ class Table:
         nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self._stored_schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _writer(self, stamped: DataFrame, overwrite: str | None = None) -> DataFrameWriter:
+    def _write(self, stamped: DataFrame, overwrite: str | None, grouped: bool) -> None:
+        with scoped_settings(self.spark, _short_splits(self.spark) if grouped else {}):
+            self._writer(stamped, overwrite, grouped).parquet(self.path, compression=COMPRESSION)
+
+    def _writer(self, stamped: DataFrame, overwrite: str | None, grouped: bool) -> DataFrameWriter:
         """Rebalancing merges small partitions into one task and splits large ones over many."""
         folders = [self.partitioning.column] if self.partitioning else []
-        arranged = stamped.hint("rebalance", *folders)
+        arranged = stamped if grouped else stamped.hint("rebalance", *folders)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*folders, *self.sort_by)
         writer = arranged.write.partitionBy(*folders)

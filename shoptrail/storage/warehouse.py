@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ from shoptrail.schemas import (
     schema_of,
 )
 from shoptrail.session import run_together
+from shoptrail.storage.files import Note
 from shoptrail.storage.scratch import new_folder
 from shoptrail.storage.table import BY_BATCH_HOUR, Partitioning, Table, by_day_of
 
@@ -61,6 +63,26 @@ class Warehouse:
         run_together(self.spark, sides)
         self.raw(BROWSER).append(rows.browser, load_id)
 
+    def mark_in_line(self) -> None:
+        """Note that core and the purchases now equal a fresh computation from the raw tables."""
+        self._in_line_note().write({"files": self._files_digest()})
+
+    def is_in_line(self) -> bool:
+        """Whether none of these tables has been written since ``mark_in_line``."""
+        for table in self._in_line_tables():
+            table.recover()
+        return self._in_line_note().read().get("files") == self._files_digest()
+
+    def _in_line_note(self) -> Note:
+        return Note(self.spark, f"{self.root}/state", "in_line")
+
+    def _in_line_tables(self) -> list[Table]:
+        return [*map(self.raw, FEEDS), self.core, self.purchases]
+
+    def _files_digest(self) -> str:
+        listings = [table.partition_versions for table in self._in_line_tables()]
+        return sha256(repr(run_together(self.spark, listings)).encode()).hexdigest()
+
     @property
     def folder_reports(self) -> Table:
         """The latest verdict on each folder of archives."""
