@@ -48,5 +48,6 @@ def core_increment(raw: RawTables, stored_by: Column | None = None) -> DataFrame
 
 def _hours_with_matches(side: DataFrame, keys: DataFrame) -> DataFrame:
     """Narrow a wide table to the few batch hours that matter, by a pass over its keys alone."""
-    matches = matching(side.select(*keys.columns, BATCH_HOUR), keys)
+    hashed = F.xxhash64(*keys.columns).alias("key")
+    matches = matching(side.select(hashed, BATCH_HOUR), keys.select(hashed))
     return side.where(BY_BATCH_HOUR.is_among(BY_BATCH_HOUR.values_in(matches)))
