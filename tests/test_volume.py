@@ -33,6 +33,7 @@ TEXT_BYTES = 4000
 TEXT_SHUFFLES = {
     "inactive_user_erasure": 1,
     "hourly_catchup": 1,
+    "warehouse_publish": 1,
 }
 
 
