@@ -20,7 +20,7 @@ from shoptrail.streaming.marts import maintain_events_per_hour
 def core_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every browser event with its page, marketing tags, place, device and user."""
     table = Warehouse.in_scratch(spark).core
-    table.overwrite(Shop(spark, data_dir).core())
+    table.overwrite(Shop(spark, data_dir).core_by_hour(), grouped=True)
     return table.read()
 
 
@@ -51,8 +51,8 @@ def core_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring side rows that came late into core as loaded, and report the changes per batch hour."""
     shop, table = Shop(spark, data_dir), Warehouse.in_scratch(spark).core
-    table.overwrite(shop.core(as_loaded=True))
-    return repair.repair_core(table, shop.core())
+    table.overwrite(shop.core_by_hour(as_loaded=True), grouped=True)
+    return repair.repair_core(table, shop.core_by_hour())
 
 
 def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,10 @@ class Shop:
     def core(self, *, as_loaded: bool = False) -> DataFrame:
         return core_events(self.raw, self.core_ids, as_loaded=as_loaded)
 
+    def core_by_hour(self, *, as_loaded: bool = False) -> DataFrame:
+        """Core grouped by batch hour, ready to be stored."""
+        return core_events(self.raw, as_loaded=as_loaded, by_hour=True)
+
     def compact_core(self) -> DataFrame:
         return compact_core(self.raw, self.hot_ids)
 

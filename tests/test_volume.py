@@ -34,6 +34,7 @@ TEXT_SHUFFLES = {
     "inactive_user_erasure": 1,
     "hourly_catchup": 1,
     "warehouse_publish": 1,
+    "core_late_repair": 2,
 }
 
 
