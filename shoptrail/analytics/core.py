@@ -73,6 +73,26 @@ def find_hot_ids(raw: RawTables, *, fan_out: bool = False) -> HotIds:
     return hot._replace(**heaviest_keys(sizes.union(swollen), {"sessions": "click_id"}))
 
 
+def converted_parts(raw: RawTables, hot: HotIds) -> list[tuple[RawTables, HotIds]]:
+    """The raw rows of all converted sessions and perhaps a few others, found without moving them.
+
+    No other session can buy. Each part holds whole sessions and comes with its hot ids. Hot
+    sessions are a part of their own, so their separate pass does not shuffle all side rows again.
+    """
+    browser = with_defaults(raw.browser, [*BROWSER.columns, BATCH_HOUR])
+    confirmations = screened(browser, raw.location.where(pages.converts()).select("event_id"))
+    converted = materialize(confirmations.select("click_id").distinct())
+
+    def rows_of(events: DataFrame, sessions: DataFrame) -> RawTables:
+        events, device, geo = (screened(rows, sessions) for rows in (events, raw.device, raw.geo))
+        return RawTables(events, device, geo, screened(raw.location, events.select("event_id")))
+
+    if not hot.sessions:
+        return [(rows_of(browser, converted), hot)]
+    ordinary, oversized = map(rows_of, hot.sessions.split(browser), hot.sessions.split(converted))
+    return [(ordinary, hot._replace(sessions=HotKeys("click_id"))), (oversized, hot)]
+
+
 def side_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows of a side feed that events can match, with defaults in place of nulls.
 

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import funnel, sessions
 from shoptrail.analytics.clean import clean_events
-from shoptrail.analytics.core import HotIds, compact_core, core_events, find_hot_ids
+from shoptrail.analytics.core import (
+    HotIds,
+    compact_core,
+    converted_parts,
+    core_events,
+    find_hot_ids,
+)
+from shoptrail.operators.frames import union_all
 from shoptrail.operators.skew import HotKeys
 from shoptrail.sources.tables import read_raw
 
@@ -48,7 +55,10 @@ class Shop:
         return compact_core(self.raw, self.hot_ids)
 
     def purchases(self) -> DataFrame:
-        return funnel.purchases(self.compact_core(), self.hot)
+        return union_all(
+            funnel.purchases(compact_core(raw, hot), hot.sessions)
+            for raw, hot in converted_parts(self.raw, self.hot_ids)
+        )
 
     def events(self, *columns: str) -> DataFrame:
         """Clean events with the given core columns."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import funnel
+from shoptrail.analytics.core import converted_parts, core_events
 from shoptrail.analytics.refresh import refreshed_purchases
 from shoptrail.jobs import rebuild, repair
+from shoptrail.operators.frames import union_all
 from shoptrail.plans.inputs import Shop
 from shoptrail.sources.landing import ArchiveTable
 from shoptrail.sources.tables import read_raw
@@ -48,7 +50,11 @@ def hourly_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a full recomputation into the hourly upserted mart, and list the changed keys."""
     shop, mart = Shop(spark, data_dir), Warehouse.in_scratch(spark).purchases
-    mart.overwrite(refreshed_purchases(shop.core(as_loaded=True), hot=shop.core_hot))
+    upserted = union_all(
+        refreshed_purchases(core_events(raw, hot, as_loaded=True), hot=hot.sessions)
+        for raw, hot in converted_parts(shop.raw, shop.core_ids)
+    )
+    mart.overwrite(upserted)
     return repair.repair_purchases(mart, shop.purchases())
 
 

@@ -35,6 +35,7 @@ TEXT_SHUFFLES = {
     "hourly_catchup": 1,
     "warehouse_publish": 1,
     "core_late_repair": 2,
+    "purchases_repair": 0,
 }
 
 
