@@ -36,6 +36,7 @@ TEXT_SHUFFLES = {
     "warehouse_publish": 1,
     "core_late_repair": 2,
     "purchases_repair": 0,
+    "core_live_view": 2,
 }
 
 
