@@ -65,7 +65,7 @@ def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_per_hour_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly event counts current from a stream of new core rows."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.core.append(Shop(spark, data_dir).core(as_loaded=True))
+    warehouse.core.append(Shop(spark, data_dir).core_by_hour(as_loaded=True), grouped=True)
     maintain_events_per_hour(warehouse, warehouse.progress("events_per_hour"))
     return warehouse.events_per_hour.read()
 

@@ -34,7 +34,7 @@ def purchases_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the purchases mart by hourly upserts from a stream of core rows."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.core.append(Shop(spark, data_dir).core(as_loaded=True))
+    warehouse.core.append(Shop(spark, data_dir).core_by_hour(as_loaded=True), grouped=True)
     maintain_purchases(warehouse, warehouse.progress("purchases"))
     return warehouse.purchases.read()
 

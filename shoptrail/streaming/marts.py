@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.funnel import possible_buyers
 from shoptrail.analytics.refresh import near_new_rows, refreshed_purchases
 from shoptrail.functions.time import utc
 from shoptrail.operators.frames import union_all
@@ -45,7 +46,7 @@ def refresh_purchases(warehouse: Warehouse, is_new: Column, load_id: str) -> Non
     if first_purchases.are_kept(warehouse):
         first_purchases.refresh_with_purchases(warehouse, nearby, is_new, load_id)
     else:
-        changes = materialize(refreshed_purchases(nearby, is_new))
+        changes = materialize(refreshed_purchases(possible_buyers(nearby), is_new))
         warehouse.purchases.upsert(changes, PURCHASE_KEY, load_id)
 
 

@@ -37,6 +37,7 @@ TEXT_SHUFFLES = {
     "core_late_repair": 2,
     "purchases_repair": 0,
     "core_live_view": 2,
+    "purchases_incremental": 1,
 }
 
 
