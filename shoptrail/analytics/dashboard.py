@@ -15,6 +15,9 @@ from shoptrail.functions import measures
 from shoptrail.functions.time import hour_label, start_of_hour, utc
 from shoptrail.operators.frames import overall, union_all
 from shoptrail.operators.ranking import top_per_key
+from shoptrail.operators.skew import rows_per_task
+from shoptrail.schemas import ORDER_KEY
+from shoptrail.session import task_slots
 from shoptrail.storage.scratch import materialize
 
 TOP_PAGES = 10
@@ -149,8 +152,11 @@ def refresh_all(purchases: DataFrame, filters: DataFrame) -> DataFrame:
     }
     places = F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
     cells = ["filter_id", "chart", "label"]
+    # Spark sizes tasks before every purchase is multiplied by the charts, and they would spill.
+    spark, shown = purchases.sparkSession, apply_saved_filters(materialize(purchases), filters)
+    tasks = max(task_slots(spark), shown.count() * len(labels) // rows_per_task(spark))
     figures = (
-        apply_saved_filters(purchases, filters)
+        shown.repartition(tasks, *ORDER_KEY)
         .select("*", F.explode(places).alias("chart", "label"))
         .groupBy(*cells)
         .agg(*_totals())

@@ -38,6 +38,7 @@ TEXT_SHUFFLES = {
     "purchases_repair": 0,
     "core_live_view": 2,
     "purchases_incremental": 1,
+    "dashboard_refresh": 0,
 }
 
 
