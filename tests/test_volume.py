@@ -39,6 +39,7 @@ TEXT_SHUFFLES = {
     "core_live_view": 2,
     "purchases_incremental": 1,
     "dashboard_refresh": 0,
+    "kpi_without_robots": 0,
 }
 
 
