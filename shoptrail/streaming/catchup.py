@@ -75,7 +75,8 @@ def load_hours(
         delivery = ingest.inspect(union_all([files, strays]))
         ingest.load(delivery, warehouse, load_id)
         if delivery.batch_hours:
-            warehouse.core.append(_new_core_rows(warehouse, delivery, load_id), load_id)
+            new_rows = _new_core_rows(warehouse, delivery, load_id)
+            warehouse.core.append(new_rows, load_id, grouped=True)
             is_new = F.col(LOAD_ID) == load_id
             alongside = [partial(refresh_purchases, warehouse, is_new, load_id), *alongside]
         run_together(warehouse.spark, alongside)

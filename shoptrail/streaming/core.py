@@ -23,7 +23,7 @@ def maintain_core(raw: RawTables, core: Table, progress: str) -> None:
     """
 
     def extend(browser: DataFrame, load_id: str) -> None:
-        core.append(core_increment(raw._replace(browser=browser)), load_id)
+        core.append(core_increment(raw._replace(browser=browser)), load_id, grouped=True)
 
     drain(raw.browser, progress, extend)
 
@@ -32,7 +32,7 @@ def core_increment(raw: RawTables, stored_by: Column | None = None) -> DataFrame
     """The core rows of a batch of browser rows, given side tables with a long history.
 
     Only side rows with a key of the batch are shuffled. ``stored_by`` is the first batch hour whose
-    events see a side row, by default the row's own.
+    events see a side row, by default the row's own. The rows come grouped by batch hour.
     """
 
     def side(feed: Feed) -> DataFrame:
@@ -43,7 +43,7 @@ def core_increment(raw: RawTables, stored_by: Column | None = None) -> DataFrame
 
     found = run_together(raw.browser.sparkSession, [partial(side, feed) for feed in SIDE_FEEDS])
     sides = {feed.kind: rows for feed, rows in zip(SIDE_FEEDS, found)}
-    return core_events(raw._replace(**sides), as_loaded=True)
+    return core_events(raw._replace(**sides), as_loaded=True, by_hour=True)
 
 
 def _hours_with_matches(side: DataFrame, keys: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ TEXT_SHUFFLES = {
     "purchases_incremental": 1,
     "dashboard_refresh": 0,
     "kpi_without_robots": 0,
+    "core_incremental": 1,
 }
 
 
