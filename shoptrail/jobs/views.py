@@ -6,11 +6,13 @@ text over the tables' folders instead, which Spark resolves anew for every query
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.defaults import or_default
+from shoptrail.functions.ids import packed, unpacked
 from shoptrail.schemas import BATCH_HOUR, BROWSER, CORE_COLUMNS, DEVICE, GEO, LOCATION, Feed
 from shoptrail.session import scoped_settings
 from shoptrail.storage.files import Folder
@@ -19,9 +21,12 @@ from shoptrail.storage.warehouse import Warehouse
 
 # A view keeps the settings it was defined under. This one makes it read hours without a zone.
 _VIEW_SETTINGS = {"spark.sql.timestampType": "TIMESTAMP_NTZ"}
-# A session's events are joined in stretches of ten minutes. Most sessions have one or two, and a
-# robot has as many as it needs, whenever it turns up.
-_STRETCH = f"hash({BATCH_HOUR}, hour(event_timestamp), minute(event_timestamp) DIV 10)"
+# A session is joined in one slice for each such share of core that it makes up. So there are fewer
+# sliced sessions than shares, however large the data, and a robot is sliced whenever it turns up.
+_SHARES = 1000
+# Sizes only steer where rows are joined, so sessions may share a hash.
+_SESSION = "xxhash64(click_id)"
+_IDS = ("event_id", "click_id", "user_domain_id")
 
 
 def create_core_view(
@@ -42,30 +47,55 @@ def create_core_view(
 
     def side(feed: Feed) -> str:
         columns = ", ".join(map(or_default, feed.columns))
-        return f"{columns} FROM {rows(feed)} WHERE {feed.key} != ''"
+        return f"(SELECT {columns} FROM {rows(feed)} WHERE {feed.key} != '')"
+
+    def variants(feed: Feed) -> str:
+        attributes = ", ".join(feed.attributes)
+        different = f"SELECT DISTINCT {_SESSION} AS session, hash({attributes}) FROM {side(feed)}"
+        return f"SELECT session, '{feed.kind}' FROM ({different})"
+
+    def in_every_slice(feed: Feed) -> str:
+        return f"""
+            SELECT /*+ BROADCAST(large) */ different.*,
+                explode(sequence(0, coalesce(slices, 1) - 1)) AS slice
+            FROM (SELECT DISTINCT {_with_ids(packed, feed.columns)} FROM {side(feed)}) AS different
+            LEFT JOIN large ON xxhash64({unpacked("click_id")}) = session
+        """
 
     view = f"VIEW {quoted(namespace, name)}" if namespace else f"TEMPORARY VIEW {quoted(name)}"
-    # Events without an id match no page. They are joined by a stand-in, which spreads them out.
+    # Events without an id match no page. They are joined by a stand-in, which spreads them out and
+    # is too short to equal a packed id.
     definition = f"""
         CREATE OR REPLACE {view} AS
-        WITH events AS (
-            SELECT *, {_STRETCH} AS stretch,
-                if(event_id != '', event_id, string(hash(click_id, event_timestamp))) AS page_key
-            FROM {rows(BROWSER)}
+        WITH sizes AS (
+            SELECT session, count_if(kind = 'browser') AS events,
+                double(count_if(kind = 'browser')) * greatest(count_if(kind = 'geo'), 1)
+                    * greatest(count_if(kind = 'device'), 1) AS size
+            FROM (
+                SELECT {_SESSION} AS session, 'browser' AS kind FROM {rows(BROWSER)}
+                UNION ALL {variants(GEO)}
+                UNION ALL {variants(DEVICE)}
+            )
+            GROUP BY session
+        ), large AS (
+            SELECT session, int(least(events, ceil(size / share))) AS slices
+            FROM (SELECT *, (SELECT sum(size) / {_SHARES} FROM sizes) AS share FROM sizes)
+            WHERE size > share
+        ), events AS (
+            SELECT /*+ BROADCAST(large) */ {_with_ids(packed, BROWSER.columns)}, {BATCH_HOUR},
+                pmod(hash(event_id, event_timestamp, {BATCH_HOUR}), coalesce(slices, 1)) AS slice,
+                if(event_id != '', NULL, string(hash(click_id, event_timestamp))) AS stand_in
+            FROM {rows(BROWSER)} LEFT JOIN large ON {_SESSION} = session
         ), pages AS (
-            SELECT event_id AS page_id, * EXCEPT (event_id) FROM (SELECT {side(LOCATION)})
-        ), stretches AS (
-            SELECT DISTINCT click_id, stretch FROM events
-        ), places AS (
-            SELECT * FROM stretches JOIN (SELECT DISTINCT {side(GEO)}) USING (click_id)
-        ), devices AS (
-            SELECT * FROM stretches JOIN (SELECT DISTINCT {side(DEVICE)}) USING (click_id)
+            SELECT {packed("event_id")} AS page_id, * EXCEPT (event_id) FROM {side(LOCATION)}
+        ), joined AS (
+            SELECT {_with_ids(unpacked, CORE_COLUMNS)}
+            FROM events
+            LEFT JOIN pages ON coalesce(binary(stand_in), event_id) = page_id
+            LEFT JOIN ({in_every_slice(GEO)}) USING (click_id, slice)
+            LEFT JOIN ({in_every_slice(DEVICE)}) USING (click_id, slice)
         )
-        SELECT {", ".join(map(or_default, CORE_COLUMNS))}
-        FROM events
-        LEFT JOIN pages ON page_key = page_id AND event_id != ''
-        LEFT JOIN places USING (click_id, stretch)
-        LEFT JOIN devices USING (click_id, stretch)
+        SELECT {", ".join(map(or_default, CORE_COLUMNS))} FROM joined
     """
     with scoped_settings(spark, _VIEW_SETTINGS | listing_settings(spark)):
         spark.sql(definition)
@@ -80,3 +110,8 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
 def quoted(*parts: str) -> str:
     """A SQL name made of any texts."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def _with_ids(convert: Callable[[str], str], columns: Iterable[str]) -> str:
+    """A SQL select list of the columns, in which ids are converted."""
+    return ", ".join(f"{convert(name)} AS {name}" if name in _IDS else name for name in columns)
