@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.analytics import estimates, funnel
 from shoptrail.analytics.core import core_events
-from shoptrail.schemas import Feed, RawTables
+from shoptrail.schemas import BATCH_HOUR, GEO, Feed, RawTables
 from shoptrail.session import run_together
 from shoptrail.storage.scratch import scratch_scope
 from shoptrail.storage.table import BY_BATCH_HOUR
@@ -16,6 +16,10 @@ from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming import first_purchases
 from shoptrail.streaming.marts import refresh_counts
 
+# A core built in full pairs each place of a session with each of its devices. Only an event's last
+# repeat can be bought, and it has the same item attributes whether or not these columns are sorted.
+_IDLE_TIE_BREAKERS = (*GEO.attributes, "user_domain_id", BATCH_HOUR)
+
 
 def store_raw(warehouse: Warehouse, raw: RawTables) -> None:
     """Make the warehouse's raw tables copies of the given ones."""
@@ -57,5 +61,5 @@ def _store_core_and_purchases(warehouse: Warehouse, raw: RawTables) -> None:
     """The feeds are joined once, and the purchases are read off the stored result."""
     with scratch_scope(warehouse.spark):
         warehouse.core.overwrite(core_events(raw, by_hour=True), grouped=True)
-        buyers = funnel.possible_buyers(warehouse.core.read())
+        buyers = funnel.possible_buyers(warehouse.core.read().drop(*_IDLE_TIE_BREAKERS))
         warehouse.purchases.overwrite(funnel.purchases(buyers))
