@@ -64,6 +64,11 @@ def clean_events(
     return events.withColumn("stage", pages.stage()) if "page_url_path" in wanted else events
 
 
+def session_addresses(raw: RawTables) -> DataFrame:
+    """The ip_address that all clean events of a session have, for the sessions with geo rows."""
+    return _greatest_rows(raw, GEO, {"ip_address"}).select("click_id", "ip_address")
+
+
 def by_session(events: DataFrame, keep: Sequence[str], hot: HotKeys | None) -> Sequences:
     """Clean events in the order of their sessions."""
     if hot:

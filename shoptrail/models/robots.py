@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.clean import by_session
 from shoptrail.analytics.navigation import MAX_DWELL_SECONDS
+from shoptrail.functions import pages
 from shoptrail.functions.time import seconds_between
 from shoptrail.operators.skew import HotKeys, find_hot_keys, join_one_per_key, semi_join
 from shoptrail.schemas import UNKNOWN_ADDRESS
 from shoptrail.storage.scratch import materialize
 
-EVENT_INPUTS = ("page_url_path", "ip_address")
+EVENT_INPUTS = ("page_url_path",)
 ROBOT_THRESHOLD = 0.5
 
 # The most that each signal can prove alone. Gateways and loyal buyers are common enough that an
@@ -27,24 +28,37 @@ ROBOT_THRESHOLD = 0.5
 SIGNAL_WEIGHTS = {"pace": 0.9, "length": 0.95, "route": 0.45, "address": 0.2}
 
 
-def session_traits(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Per session, the measures that the score rests on."""
+def session_traits(
+    events: DataFrame, hot: HotKeys | None = None, addresses: DataFrame | None = None
+) -> DataFrame:
+    """Per session, the measures that the score rests on.
+
+    Events need an ip_address too, unless the ``addresses`` of their sessions spare them that join.
+    """
     pause = seconds_between("event_timestamp", "next.event_timestamp").cast("double")
     dwell = F.when(pause <= MAX_DWELL_SECONDS, pause)
-    sessions = materialize(
-        by_session(events, ["event_timestamp", "stage", *EVENT_INPUTS], hot)
+    carried = ["ip_address"] if addresses is None else []
+    sessions = (
+        by_session(events, ["event_timestamp", *EVENT_INPUTS, *carried], hot)
         .lead("next", F.struct("event_timestamp", "page_url_path"))
         .rows()
-        .groupBy("click_id", "ip_address")
+        .groupBy("click_id", *carried)
         .agg(
             F.count("*").alias("events"),
             F.expr("bit_count(bit_or(shiftleft(1, hour(event_timestamp))))").alias("hours_of_day"),
             F.avg(dwell).alias("mean_pause_seconds"),
             F.try_divide(F.stddev_samp(dwell), F.avg(dwell)).alias("pause_variation"),
             F.count_if(F.expr("next.page_url_path = page_url_path")).alias("reloads"),
-            F.count_if(F.col("stage") == "confirmation").alias("confirmations"),
+            F.count_if(pages.is_page(pages.CONFIRMATION)).alias("confirmations"),
         )
     )
+    if addresses is not None:
+        sessions = sessions.join(addresses, "click_id", "left").select(
+            "click_id",
+            F.coalesce("ip_address", F.lit(UNKNOWN_ADDRESS)).alias("ip_address"),
+            *sessions.columns[1:],
+        )
+    sessions = materialize(sessions)
     crowds = (
         sessions.where(~F.col("ip_address").isin("", UNKNOWN_ADDRESS))
         .groupBy("ip_address")
@@ -54,7 +68,9 @@ def session_traits(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return join_one_per_key(sessions, [crowds], gateways).fillna({"address_sessions": 1})
 
 
-def robot_scores(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def robot_scores(
+    events: DataFrame, hot: HotKeys | None = None, addresses: DataFrame | None = None
+) -> DataFrame:
     """Every session's traits, its four signals, its score from 0 to 1, and is_robot."""
     size = F.col("events")
     # A handful of events says little about rhythm or habits.
@@ -78,7 +94,7 @@ def robot_scores(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     }
     doubts = [1 - weight * F.col(f"{name}_signal") for name, weight in SIGNAL_WEIGHTS.items()]
     return (
-        session_traits(events, hot)
+        session_traits(events, hot, addresses)
         .withColumns({f"{name}_signal": signal for name, signal in signals.items()})
         .withColumn("score", 1 - prod(doubts))
         .withColumn("is_robot", F.col("score") >= ROBOT_THRESHOLD)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import dashboard
+from shoptrail.analytics.clean import session_addresses
 from shoptrail.models import forecast, propensity, recommendations, robots, segments
 from shoptrail.plans.inputs import Shop
 
@@ -53,4 +54,5 @@ def kpi_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _robot_scores(shop: Shop) -> DataFrame:
-    return robots.robot_scores(shop.events(*robots.EVENT_INPUTS), shop.hot)
+    events = shop.events(*robots.EVENT_INPUTS)
+    return robots.robot_scores(events, shop.hot, session_addresses(shop.raw))
