@@ -32,6 +32,8 @@ from shoptrail.storage.table import BY_BATCH_HOUR
 _REACH = 3
 _LONG_AGO = -(2**40)
 _BLOCK_ROWS = 1000
+# Hours are narrowed down in steps of ten seconds, so a session has at most 360 of them an hour.
+_MOMENT = "minute(event_timestamp) * 6 + second(event_timestamp) DIV 10"
 
 HOUR_SCHEMA = (
     f"click_id string, hour timestamp_ntz, {BATCH_HOUR} timestamp_ntz, converts boolean, "
@@ -40,15 +42,23 @@ HOUR_SCHEMA = (
 
 
 def refreshed_purchases(
-    core: DataFrame, is_new: Column | None = None, hot: HotKeys | None = None
+    core: DataFrame,
+    is_new: Column | None = None,
+    hot: HotKeys | None = None,
+    *,
+    one_hour: bool = False,
 ) -> DataFrame:
     """The rows to upsert for one refresh per batch hour of the new rows, oldest hour first.
 
     ``is_new`` tells the rows that the mart does not reflect yet, by default all; the others are
     visible to every refresh. ``core`` must hold whole sessions, or at least ``near_new_rows``.
+    ``one_hour`` says that it is the latter, for new rows of a single batch hour. The only refresh
+    then sees every row, so the rows are their own snapshot.
     """
     if hot is None:
         hot = find_hot_keys(core, "click_id")
+    if one_hour:
+        return standing_purchases(core, hot)
     copies = snapshots(core, F.lit(True) if is_new is None else is_new, hot)
     ordered = Sequences.of(copies, ["click_id", "refresh"], ["event_timestamp", "turn"], hot)
     adds = funnel.cart_adds(ordered, all_converted=True)
@@ -60,6 +70,18 @@ def refreshed_purchases(
     return ranked.where("age = 1").select(*PURCHASE_COLUMNS)
 
 
+def open_views(nearby: DataFrame) -> DataFrame:
+    """The product views among ``near_new_rows`` whose outcome the new rows may have changed."""
+    return nearby.where(F.col("may_change") & pages.is_product())
+
+
+def standing_purchases(nearby: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The purchases that the rule, applied to all of core, finds for the ``open_views``."""
+    keys = open_views(nearby).select(*PURCHASE_KEY)
+    bought = funnel.purchases(nearby, hot).join(keys, keys.columns, "left_semi")
+    return bought.select(*PURCHASE_COLUMNS)
+
+
 def snapshots(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
     """One copy of each event for every refresh that needs it and that it has arrived for."""
     events = materialize(_episode_events(core, is_new, hot))
@@ -98,36 +120,62 @@ def near_new_rows(core: DataFrame, is_new: Column, hours: DataFrame | None = Non
     It is chosen from ``hours``, the ``session_hours`` of core, which are best kept stored. Only
     converted sessions with new rows count. Their hours are needed unless more confirmations than
     the rule can look across lie between them and every new row, or they lie within mere browsing.
+    A busy session confirms many times an hour, so those hours are then narrowed down likewise.
     The added column ``may_change`` marks the rows that are not just there to be looked ahead at.
     """
     hours = session_hours(core) if hours is None else hours
     touched = screened(hours, hours.where(is_new).select("click_id"))
+    has_new = F.bool_or(is_new).alias("has_new")
+    barrier = F.max((~is_new & F.col("converts")).cast("int")).alias("barrier")
     summaries = touched.groupBy("click_id", "hour").agg(
-        F.bool_or(is_new).alias("has_new"),
+        has_new,
+        barrier,
         F.bool_or(is_new | F.col("checks_out")).alias("matters"),
         F.bool_or("converts").alias("converts"),
-        F.max((~is_new & F.col("converts")).cast("int")).alias("barrier"),
         F.collect_set(BATCH_HOUR).alias("batch_hours"),
     )
     session = Window.partitionBy("click_id")
     borders = F.bool_or("matters").over(session.orderBy("hour").rowsBetween(-1, 1))
     summaries = summaries.withColumn("counts", borders & F.bool_or("converts").over(session))
-    for name, direction in (("after_new", F.asc), ("may_change", F.desc)):
-        so_far = session.orderBy(direction("hour"))
-        passed_at_new = F.max(F.when(F.col("has_new"), F.col("passed"))).over(so_far)
-        summaries = summaries.withColumn("passed", F.sum("barrier").over(so_far)).withColumn(
-            name, F.col("passed") - F.col("barrier") - passed_at_new <= _REACH
-        )
-    needed = materialize(summaries.where("counts AND (after_new OR may_change)"))
+    needed = materialize(_within_reach(summaries, "hour").where("counts"))
 
     batch_hours = BY_BATCH_HOUR.values_in(needed.select(F.explode("batch_hours").alias(BATCH_HOUR)))
-    candidates = core.where(BY_BATCH_HOUR.is_among(batch_hours))
-    candidates = candidates.withColumn("hour", start_of_hour("event_timestamp"))
-    key = ["click_id", "hour"]
-    found = screened(candidates, needed.select(*key)).join(needed, key)
+    candidates = core.where(BY_BATCH_HOUR.is_among(batch_hours)).withColumns(
+        {
+            "hour": start_of_hour("event_timestamp"),
+            "moment": F.expr(_MOMENT),
+            "converts": pages.converts(),
+        }
+    )
+    hour_key, key = ["click_id", "hour"], ["click_id", "hour", "moment"]
+    moments = (
+        screened(candidates, needed.select(*hour_key))
+        .groupBy(*key)
+        .agg(has_new, barrier)
+        .join(needed, hour_key, "left_semi")
+    )
+    near = materialize(_within_reach(moments, "hour", "moment").select(*key, "may_change"))
+    found = screened(candidates, near.select(*key)).join(near, key)
     return found.select(*core.columns, "may_change")
 
 
+def _within_reach(spans: DataFrame, *order: str) -> DataFrame:
+    """The spans of each session that few enough barriers part from a span with new rows.
+
+    A barrier is a span with an old confirmation. A session without one has only now converted,
+    which may change any of its views.
+    """
+    session = Window.partitionBy("click_id")
+    for name, direction in (("after_new", F.asc), ("before_new", F.desc)):
+        so_far = session.orderBy(*map(direction, order))
+        passed_at_new = F.max(F.when(F.col("has_new"), F.col("passed"))).over(so_far)
+        spans = spans.withColumn("passed", F.sum("barrier").over(so_far)).withColumn(
+            name, F.col("passed") - F.col("barrier") - passed_at_new <= _REACH
+        )
+    may_change = F.col("before_new") | (F.max("barrier").over(session) == 0)
+    return spans.withColumn("may_change", may_change).where("after_new OR may_change")
+
+
 def _episode_events(core: DataFrame, is_new: Column, hot: HotKeys) -> DataFrame:
     """The events of converted sessions, with their episode and the refresh that first sees them.
 

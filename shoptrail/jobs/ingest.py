@@ -5,21 +5,25 @@ A folder loads whole or not at all, and a faulty one never holds up the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import monitoring
 from shoptrail.schemas import BATCH_HOUR, BROWSER, FEEDS, Feed, RawTables
+from shoptrail.session import run_together
 from shoptrail.sources import archives, records
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import BY_BATCH_HOUR, LOAD_ID, new_load_id
 from shoptrail.storage.warehouse import Warehouse
 
+T = TypeVar("T")
+
 LOADED = "loaded"
 MISSING_ARCHIVE = "missing_archive"
 MISSING_FOLDER = "missing_folder"
@@ -82,9 +86,13 @@ class Delivery:
         )
 
 
-def inspect(files: DataFrame) -> Delivery:
-    """Unzip and parse every archive once, and decide which folders are sound."""
-    parsed = records.parse_lines(archives.raw_lines(files))
+def inspect(files: DataFrame, tasks: int | None = None) -> Delivery:
+    """Unzip and parse every archive once, and decide which folders are sound.
+
+    Parsing in fewer ``tasks`` than the cluster has slots leaves the others to another job.
+    """
+    unzipped = archives.raw_lines(files)
+    parsed = records.parse_lines(unzipped.coalesce(tasks) if tasks else unzipped)
     fault = (
         F.when(F.isnull("member"), "bad_zip")
         .when(F.isnull("table_name"), "unknown_member")
@@ -103,17 +111,20 @@ def inspect(files: DataFrame) -> Delivery:
     return Delivery(lines, materialize(_judge_folders(files, lines)))
 
 
-def load(delivery: Delivery, warehouse: Warehouse, load_id: str | None = None) -> None:
-    """Append the sound folders to the raw tables, verify the counts and record every verdict."""
+def load(
+    delivery: Delivery,
+    warehouse: Warehouse,
+    load_id: str | None = None,
+    alongside: Sequence[Callable[[], T]] = (),
+) -> list[T]:
+    """Append the sound folders to the raw tables, verify the counts and record every verdict.
+
+    The actions ``alongside`` run while the stored rows are verified. Their results are returned.
+    """
     load_id = load_id or new_load_id()
     warehouse.append_raw(delivery.raw(), load_id)
-    stored = (warehouse.raw(feed).scan(delivery.batch_hours) for feed in FEEDS)
-    added = RawTables(*(rows.where(F.col(LOAD_ID) == load_id) for rows in stored))
-    checked = monitoring.reconcile(delivery.line_counts(only_loaded=True), added)
-    mismatch = checked.where("loaded != expected").first()
-    if mismatch:
-        raise LoadMismatch(f"load {load_id} is incomplete: {mismatch.asDict()}")
-    warehouse.folder_reports.upsert(delivery.report(), ["folder"], load_id)
+    verify = partial(_verify_and_report, delivery, warehouse, load_id)
+    return run_together(warehouse.spark, [verify, *alongside])[1:]
 
 
 def rejected_folders(warehouse: Warehouse) -> DataFrame:
@@ -156,6 +167,16 @@ def reload_hours(
         warehouse.folder_reports.upsert(delivery.report(), ["folder"])
 
 
+def _verify_and_report(delivery: Delivery, warehouse: Warehouse, load_id: str) -> None:
+    stored = (warehouse.raw(feed).scan(delivery.batch_hours) for feed in FEEDS)
+    added = RawTables(*(rows.where(F.col(LOAD_ID) == load_id) for rows in stored))
+    checked = monitoring.reconcile(delivery.line_counts(only_loaded=True), added)
+    mismatch = checked.where("loaded != expected").first()
+    if mismatch:
+        raise LoadMismatch(f"load {load_id} is incomplete: {mismatch.asDict()}")
+    warehouse.folder_reports.upsert(delivery.report(), ["folder"], load_id)
+
+
 def _judge_folders(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per folder, its status and its lines per feed, which are null if no member has that feed."""
     listed = files.groupBy(archives.folder_of_path().alias("folder")).agg(

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.functions.time import each_hour, utc
 from shoptrail.jobs.ingest import LOADED
 from shoptrail.operators.frames import overall
 from shoptrail.schemas import BATCH_HOUR
+from shoptrail.session import run_in_turn, task_slots
 from shoptrail.sources import archives
 from shoptrail.sources.landing import ArchiveSource
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, scratch_scope
 from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming import first_purchases
-from shoptrail.streaming.catchup import load_hours
+from shoptrail.streaming.catchup import inspect_hours, load_delivery, verdicts_on
 from shoptrail.streaming.marts import refresh_counts
 
 
@@ -27,28 +29,59 @@ def run_hours(source: ArchiveSource, warehouse: Warehouse, first: datetime, last
     Every collector that has ever delivered is expected in every hour. ``warehouse.run_log`` marks
     an hour as failed if a folder is missing or rejected, but no hour holds up the later ones. An
     hour that has run is run again only if its number of files has changed.
+
+    The next hour's archives are parsed during a run, but nothing of them is stored in the
+    warehouse until that run is logged.
     """
+    spark, hours = warehouse.spark, list(each_hour(first, last))
     paths = materialize(archives.describe_paths(source.read().select("path")).where("valid"))
     collectors = paths.select("root").distinct().count()
     first_purchases.start_keeping(warehouse)
     log = warehouse.run_log
     log.recover()
-    for hour in each_hour(first, last):
-        is_this_hour = F.col(BATCH_HOUR) == utc(hour)
-        landed = paths.where(is_this_hour)
-        files = landed.count()
-        earlier = log.read().where(is_this_hour).select("files", "runs").first()
-        if earlier and earlier.files == files:
-            continue
-        run = earlier.runs + 1 if earlier else 1
-        recount = partial(refresh_counts, warehouse)
-        if files:
-            load_hours(source, [hour], landed, warehouse, f"run-{hour:%Y%m%d%H}-{run}", [recount])
-        else:
-            recount()
-        entry = _log_entry(warehouse, hour, collectors)
-        entry = entry.withColumns({"files": F.lit(files).cast("long"), "runs": F.lit(run)})
-        log.upsert(materialize(entry), [BATCH_HOUR])
+    # A copy, since a run rewrites the table while the next one needs it.
+    verdicts = materialize(verdicts_on(warehouse, hours))
+    due = _due_runs(hours, paths, log.read())
+
+    def run(hour: datetime, wait_for_turn: Callable[[], None]) -> None:
+        files, number = due[hour]
+        load_id, recount = f"run-{hour:%Y%m%d%H}-{number}", partial(refresh_counts, warehouse)
+        # Spark serves jobs in order, so parsing in all slots would stall the run before this one.
+        tasks = None if hour == min(due) else max(1, task_slots(spark) // 2)
+        with scratch_scope(spark):
+            if files:
+                landed = paths.where(F.col(BATCH_HOUR) == utc(hour))
+                delivery = inspect_hours(source, [hour], landed, verdicts, load_id, tasks)
+                wait_for_turn()
+                load_delivery(delivery, warehouse, load_id, [recount])
+            else:
+                wait_for_turn()
+                recount()
+            entry = _log_entry(warehouse, hour, collectors)
+            entry = entry.withColumns({"files": F.lit(files).cast("long"), "runs": F.lit(number)})
+            log.upsert(materialize(entry), [BATCH_HOUR])
+
+    run_in_turn(spark, [partial(run, hour) for hour in due])
+
+
+def _due_runs(
+    hours: list[datetime], paths: DataFrame, log: DataFrame
+) -> dict[datetime, tuple[int, int]]:
+    """The hours that have to run, each with its number of files and the number of that run."""
+
+    def by_hour(rows: DataFrame) -> dict[str, Row]:
+        named = rows.withColumn(BATCH_HOUR, F.col(BATCH_HOUR).cast("string"))
+        return {row[BATCH_HOUR]: row for row in named.collect()}
+
+    landed = by_hour(paths.groupBy(BATCH_HOUR).agg(F.count("*").alias("files")))
+    logged = by_hour(log.select(BATCH_HOUR, "files", "runs"))
+    due = {}
+    for hour in hours:
+        files = landed[str(hour)].files if str(hour) in landed else 0
+        earlier = logged.get(str(hour))
+        if not earlier or earlier.files != files:
+            due[hour] = files, earlier.runs + 1 if earlier else 1
+    return due
 
 
 def _log_entry(warehouse: Warehouse, hour: datetime, collectors: int) -> DataFrame:

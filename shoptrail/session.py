@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: its own value, under None, and then that of each open block.
+_scoped_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_scopes_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,25 +58,60 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block and put the previous values back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings within a block and put the previous values back afterwards.
+
+    Blocks of several threads may overlap: one that ends leaves the others their settings.
+    """
+    block = object()
     try:
+        with _scopes_lock:
+            for key, value in settings.items():
+                previous = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+                _scoped_values.setdefault((spark, key), {None: previous})[block] = value
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            elif value != settings[key]:
-                spark.conf.set(key, value)
+        with _scopes_lock:
+            for key in settings:
+                _withdraw_setting(spark, key, block)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that they share the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        running = [_submit(pool, spark, action) for action in actions]
         return [future.result() for future in running]
+
+
+def run_in_turn(
+    spark: SparkSession, actions: Iterable[Callable[[Callable[[], None]], None]]
+) -> None:
+    """Run actions in order, letting each prepare itself while the one before it is at work.
+
+    An action is given a function that waits for the one before it, and raises if that has failed.
+    """
+    with ThreadPoolExecutor(2) as pool:
+        previous = pool.submit(lambda: None)
+        for action in actions:
+            current = _submit(pool, spark, partial(action, previous.result))
+            previous.result()
+            previous = current
+        previous.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
+def _withdraw_setting(spark: SparkSession, key: str, block: object) -> None:
+    values = _scoped_values.get((spark, key), {})
+    if block not in values:
+        return
+    del values[block]
+    if len(values) == 1:
+        del _scoped_values[spark, key]
+    *_, value = values.values()
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

@@ -52,13 +52,9 @@ def folder_of_path() -> Column:
 
 def batch_hour_of_path() -> Column:
     """The hour that the path names, or null if the path breaks the layout."""
-    hour_folder = F.right(folder_of_path(), F.lit(len(_HOUR_FOLDER)))
-
-    def digits(mask: str) -> Column:
-        return F.substring(hour_folder, _HOUR_FOLDER.index(mask) + 1, len(mask))
-
-    text = F.format_string("%s-%s-%s %s:00", *map(digits, ("YYYY", "MM", "DD", "HH")))
-    return F.when(F.col("path").rlike(_LAYOUT), text).try_cast("timestamp_ntz")
+    layout = F.regexp_extract("path", _LAYOUT, 0)
+    text = F.regexp_replace(layout, r"\D+(\d+)\D+(\d+)\D+(\d+)\D+(\d+).*", "$1-$2-$3 $4:00")
+    return text.try_cast("timestamp_ntz")
 
 
 def is_archive() -> Column:
@@ -82,7 +78,11 @@ def within_hours(files: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 
 def of_hours(files: DataFrame, batch_hours: Collection[datetime]) -> DataFrame:
-    return files.where(batch_hour_of_path().cast("string").isin([*map(str, batch_hours)]))
+    """The files of some batch hours. A plain text search spares most other paths the parsing."""
+    names = (f"{hour:/month=%m/day=%d/hour=%H/}" for hour in batch_hours)
+    mentions = F.array(F.lit(False), *map(F.col("path").contains, names))
+    is_named = batch_hour_of_path().cast("string").isin([*map(str, batch_hours)])
+    return files.where(F.array_max(mentions) & is_named)
 
 
 def missing_archives(files: DataFrame, batch_hours: Collection[datetime] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from shoptrail.functions.time import utc
 from shoptrail.jobs import ingest
 from shoptrail.operators.frames import union_all
 from shoptrail.schemas import BATCH_HOUR, BROWSER, DEVICE, GEO, LOCATION, RawTables
-from shoptrail.session import run_together
+from shoptrail.session import run_together, scoped_settings, task_slots
 from shoptrail.sources import archives
 from shoptrail.sources.landing import ArchiveSource
 from shoptrail.storage.files import Note
@@ -29,6 +29,11 @@ HOURS_PER_LOAD = 24
 
 _BEFORE_ANY_HOUR = "0001-01-01 00:00:00"
 
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_LEAST_TASK_BYTES, _USUAL_TASK_BYTES = 2 << 20, 64 << 20
+# About what one table's shuffle takes for each delivered line, of whatever feed.
+_BYTES_PER_LINE = 32
+
 
 def catch_up(
     source: ArchiveSource, warehouse: Warehouse, progress: str, hours_per_load: int = HOURS_PER_LOAD
@@ -69,19 +74,59 @@ def load_hours(
     core is complete, while the purchases are refreshed.
     """
     with scratch_scope(warehouse.spark):
-        wanted = materialize(_still_wanted(warehouse, hours, landed, load_id))
-        files = _with_folder(source.read(hours)).join(wanted, "folder", "left_semi")
-        strays = wanted.where(archives.batch_hour_of_path().isNull())
-        delivery = ingest.inspect(union_all([files, strays]))
-        ingest.load(delivery, warehouse, load_id)
-        if delivery.batch_hours:
-            new_rows = _new_core_rows(warehouse, delivery, load_id)
-            warehouse.core.append(new_rows, load_id, grouped=True)
+        delivery = inspect_hours(source, hours, landed, verdicts_on(warehouse, hours), load_id)
+        load_delivery(delivery, warehouse, load_id, alongside)
+
+
+def verdicts_on(warehouse: Warehouse, hours: Sequence[datetime]) -> DataFrame:
+    """What earlier loads made of the folders of these hours' days."""
+    warehouse.folder_reports.recover()
+    return warehouse.folder_reports.scan({hour.date() for hour in hours})
+
+
+def inspect_hours(
+    source: ArchiveSource,
+    hours: Sequence[datetime],
+    landed: DataFrame,
+    verdicts: DataFrame,
+    load_id: str,
+    tasks: int | None = None,
+) -> ingest.Delivery:
+    """The first half of ``load_hours``, which writes only scratch data."""
+    wanted = materialize(_still_wanted(verdicts, landed, load_id))
+    files = _with_folder(source.read(hours)).join(wanted, "folder", "left_semi")
+    strays = wanted.where(archives.batch_hour_of_path().isNull())
+    return ingest.inspect(union_all([files, strays]), tasks)
+
+
+def load_delivery(
+    delivery: ingest.Delivery,
+    warehouse: Warehouse,
+    load_id: str,
+    alongside: Sequence[Callable[[], None]] = (),
+) -> None:
+    """The second half of ``load_hours``: the raw tables, core and the purchase marts."""
+    hours = delivery.batch_hours
+    joins = [partial(_new_core_rows, warehouse, delivery, load_id)] if hours else []
+    with scoped_settings(warehouse.spark, _task_size(delivery)):
+        joined = ingest.load(delivery, warehouse, load_id, joins)
+        if hours:
+            warehouse.core.append(joined[0], load_id, grouped=True)
             is_new = F.col(LOAD_ID) == load_id
-            alongside = [partial(refresh_purchases, warehouse, is_new, load_id), *alongside]
+            refresh = partial(refresh_purchases, warehouse, is_new, load_id, len(hours) == 1)
+            alongside = [refresh, *alongside]
         run_together(warehouse.spark, alongside)
 
 
+def _task_size(delivery: ingest.Delivery) -> dict[str, str]:
+    """An hour is one partition of each table. Size tasks so that all slots write and read it."""
+    spark = delivery.lines.sparkSession
+    if spark.conf.get(_TASK_SIZE_SETTING, None):
+        return {}
+    share = _BYTES_PER_LINE * delivery.lines.count() // task_slots(spark)
+    return {_TASK_SIZE_SETTING: str(min(max(share, _LEAST_TASK_BYTES), _USUAL_TASK_BYTES))}
+
+
 def _new_core_rows(warehouse: Warehouse, delivery: ingest.Delivery, load_id: str) -> DataFrame:
     is_this_load = F.col(LOAD_ID) == load_id
     # Rows of earlier loads are there for every hour of this one, whatever hour they carry.
@@ -92,12 +137,8 @@ def _new_core_rows(warehouse: Warehouse, delivery: ingest.Delivery, load_id: str
     return core_increment(RawTables(browser, *sides), stored_by)
 
 
-def _still_wanted(
-    warehouse: Warehouse, hours: Sequence[datetime], landed: DataFrame, load_id: str
-) -> DataFrame:
+def _still_wanted(verdicts: DataFrame, landed: DataFrame, load_id: str) -> DataFrame:
     """Drop the paths of loaded folders, and stray files that could not change a verdict."""
-    warehouse.folder_reports.recover()
-    verdicts = warehouse.folder_reports.scan({hour.date() for hour in hours})
     may_help = (F.col("status") != ingest.LOADED) & archives.is_archive()
     return (
         _with_folder(landed)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel
-from shoptrail.analytics.refresh import refreshed_purchases
-from shoptrail.functions import pages
+from shoptrail.analytics.refresh import open_views, refreshed_purchases, standing_purchases
 from shoptrail.operators.lookup import matching, screened
 from shoptrail.schemas import PURCHASE_KEY, schema_of
 from shoptrail.session import run_together
@@ -44,7 +43,7 @@ def start_keeping(warehouse: Warehouse) -> None:
 
 
 def refresh_with_purchases(
-    warehouse: Warehouse, nearby: DataFrame, is_new: Column, load_id: str
+    warehouse: Warehouse, nearby: DataFrame, is_new: Column, load_id: str, one_hour: bool = False
 ) -> None:
     """Upsert the purchases and bring the mart in line, given the rows that ``near_new_rows`` chose.
 
@@ -53,26 +52,31 @@ def refresh_with_purchases(
     purchases, mart, undone = warehouse.purchases, warehouse.first_purchases, _undone(warehouse)
     for table in (purchases, mart, undone):
         table.recover()
-    views = nearby.where(F.col("may_change") & pages.is_product())
-    views = materialize(views.select(*_KEY, "page_url").distinct())
+    views, changes, bought = run_together(
+        warehouse.spark,
+        [
+            lambda: materialize(open_views(nearby).select(*_KEY, "page_url").distinct()),
+            lambda: materialize(refreshed_purchases(nearby, is_new, one_hour=one_hour)),
+            lambda: None if one_hour else materialize(standing_purchases(nearby)),
+        ],
+    )
+    # No later hour has undone anything that a single refresh upserts.
+    bought = changes if one_hour else bought
     keys, products = views.select(*_KEY), views.select("click_id", "page_url")
 
-    def judge_views() -> tuple[DataFrame, DataFrame]:
-        bought = materialize(funnel.purchases(nearby).join(keys, _KEY, "left_semi"))
+    def find_wanted() -> DataFrame:
         void = screened(undone.read(), views.select("click_id")).union(keys)
         settled = matching(purchases.read(), products).join(void, _KEY, "left_anti")
-        return bought, materialize(funnel.first_purchases(bought.unionByName(settled)))
+        return materialize(funnel.first_purchases(bought.unionByName(settled)))
 
-    changes, (bought, wanted), stored = run_together(
+    def find_lapsed() -> DataFrame:
+        upserted = purchases.matching(keys).unionByName(changes.join(keys, _KEY, "left_semi"))
+        return materialize(_lapsed(upserted, bought))
+
+    wanted, lapsed, stored = run_together(
         warehouse.spark,
-        [
-            lambda: materialize(refreshed_purchases(nearby, is_new)),
-            judge_views,
-            lambda: materialize(matching(mart.read(), products)),
-        ],
+        [find_wanted, find_lapsed, lambda: materialize(matching(mart.read(), products))],
     )
-    upserted = purchases.matching(keys).unionByName(changes.join(keys, _KEY, "left_semi"))
-    lapsed = materialize(_lapsed(upserted, bought))
     run_together(
         warehouse.spark,
         [

@@ -35,8 +35,13 @@ def maintain_purchases(warehouse: Warehouse, progress: str) -> None:
     drain(warehouse.core.stream().select(BATCH_HOUR), progress, refresh)
 
 
-def refresh_purchases(warehouse: Warehouse, is_new: Column, load_id: str) -> None:
-    """Bring purchases, and first purchases if they are kept, up to date with core's new rows."""
+def refresh_purchases(
+    warehouse: Warehouse, is_new: Column, load_id: str, one_hour: bool = False
+) -> None:
+    """Bring purchases, and first purchases if they are kept, up to date with core's new rows.
+
+    ``one_hour`` says that all new rows have the same batch hour.
+    """
     core = warehouse.core.scan()
     if core.where(~is_new).isEmpty():
         nearby = core.withColumn("may_change", F.lit(True))
@@ -44,10 +49,10 @@ def refresh_purchases(warehouse: Warehouse, is_new: Column, load_id: str) -> Non
         nearby = materialize(near_new_rows(core, is_new, summaries.session_hours(warehouse)))
 
     if first_purchases.are_kept(warehouse):
-        first_purchases.refresh_with_purchases(warehouse, nearby, is_new, load_id)
+        first_purchases.refresh_with_purchases(warehouse, nearby, is_new, load_id, one_hour)
     else:
-        changes = materialize(refreshed_purchases(possible_buyers(nearby), is_new))
-        warehouse.purchases.upsert(changes, PURCHASE_KEY, load_id)
+        changes = refreshed_purchases(possible_buyers(nearby), is_new, one_hour=one_hour)
+        warehouse.purchases.upsert(materialize(changes), PURCHASE_KEY, load_id)
 
 
 def maintain_events_per_hour(warehouse: Warehouse, progress: str) -> None:
